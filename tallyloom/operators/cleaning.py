@@ -73,8 +73,7 @@ def row_missing_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows in which none of ``cols`` (by default, no column) is missing."""
-    flags = [_is_missing(df, name) for name in cols or df.columns]
-    return df.where(~reduce(operator.or_, flags))
+    return df.where(reduce(operator.and_, (~_is_missing(df, name) for name in cols or df.columns)))
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:

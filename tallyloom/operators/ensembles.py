@@ -1,21 +1,21 @@
 """Scoring hundreds of tree models in passes that they all share.
 
-A model search fits many settings on many *trials* (training sets, such as folds). Fitted one by one,
-every tree level of every model is a Spark job of its own: well over 100,000 for the churn search.
-Here one job serves the next level of all models in all trials:
+Fitted one by one, every tree level of every model in a search is a Spark job of its own: well over
+100,000 for the churn comparison. Here one job serves the next level of all models in all trials:
 
 1. each task sums histograms over its own rows,
 2. a shuffle adds them up per grove and picks the splits,
 3. only the splits are collected, and go out again with the next pass.
 
-Rows never leave their partitions, and a smaller forest or shorter boosting run is read off the
-larger one. Scores are checkpointed along the way, so a lost executor costs a single pass.
+Rows never leave their partitions, scores are checkpointed along the way, and a smaller forest or
+shorter boosting run is read off the larger one. Trials that are no larger than one partition have
+nothing to add up, so their passes run back to back, a task per chain, with identical results.
 """
 
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
@@ -30,255 +30,247 @@ from pyspark.sql import functions as F
 from tallyloom.functions.vectors import from_matrix, to_matrix
 from tallyloom.operators.classifiers import Boosting, Forest
 from tallyloom.operators.groves import BaggedGrove, Batch, BoostedGrove, Grove
-from tallyloom.operators.quantiles import ranked_values
 from tallyloom.operators.splits import DEFAULT_SEED
-from tallyloom.runtime import materialize
+from tallyloom.operators.trials import Binning, bin_trials, by_trial
+from tallyloom.runtime import materialize, small_table
 
-BINS = 32
-PASSES_PER_CHECKPOINT = 10
+PARTITION_ROWS = 50_000
+PASSES_PER_CHECKPOINT = 25
 MAX_GROVE_TREES = 50
 # Upper limits on nodes, counted as if every tree were as large as its depth and rows allow.
 MAX_GROVE_NODES = 2**19
 MAX_BROADCAST_NODES = 2**24
 
-_SUMS = "grove int, slots binary, sums binary"
+_SCORES = "trial int, id long, label int, place int, score double"
 
 
-class Trial(NamedTuple):
-    """A training set's size, and the thresholds that bin each of its features."""
+class Chain(NamedTuple):
+    """Groves of one trial that grow one after another, and the most nodes they hold at a time."""
 
-    rows: int
-    thresholds: list[np.ndarray]
+    trial: int
+    length: int
+    nodes: int
+    grove: Callable[[int], Grove]
 
-    @property
-    def widths(self) -> np.ndarray:
-        """The number of bins per feature."""
-        return np.array([len(cuts) + 1 for cuts in self.thresholds])
 
-
-class BinnedTrials(NamedTuple):
-    """Stored rows with one byte per feature, and what is known about each trial."""
-
-    rows: DataFrame
-    trials: dict[int, Trial]
-
-
-def bin_trials(rows: DataFrame, seed: int = DEFAULT_SEED) -> BinnedTrials:
-    """Bin ``(trial, id, label, trains, features)`` rows at exact quantiles of their training rows.
-
-    Trials without training rows are left out.
-    """
-    cells = rows.where("trains").select("trial", F.posexplode("features").alias("feature", "value"))
-    upto, total = F.col("cum_frequency"), F.col("total_frequency")
-    below = upto - F.col("frequency")
-    ends_bin = (below == 0) | (F.floor(upto * BINS / total) > F.floor(below * BINS / total))
-    cuts = F.sort_array(F.collect_list(F.when(ends_bin & (upto < total), F.col("value"))))
-    summary = ranked_values(cells, "value", ["trial", "feature"]).groupBy("trial", "feature", total)
-    trials: dict[int, Trial] = {}
-    for trial, _, size, thresholds in sorted(summary.agg(cuts).collect()):
-        trials.setdefault(trial, Trial(size, [])).thresholds.append(np.array(thresholds))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trial, part in _by_trial(batches):
-            columns = zip(trials[trial].thresholds, to_matrix(part["features"]).T)
-            bins = np.stack([cuts.searchsorted(x) for cuts, x in columns], axis=1).astype(np.int8)
-            yield part.drop_columns("features").append_column("bins", from_matrix(bins))
-
-    # Each trial gets its own share of the cores, which keeps the histograms to shuffle few.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    shards = math.ceil(tasks / max(len(trials), 1))
-    place = F.array_position(F.lit(list(trials)).cast("array<int>"), F.col("trial"))
-    placed = (
-        rows.where(place > 0)
-        .select("trial", "id", "label", "trains", F.xxhash64(F.lit(seed), "id").alias("draw"), "features")
-        .repartitionById(tasks, F.pmod(place * shards + F.pmod("draw", shards), tasks).cast("int"))
-        .sortWithinPartitions("trial")
-    )
-    schema = placed.drop("features").withColumn("bins", F.lit(None).cast("array<tinyint>")).schema
-    return BinnedTrials(materialize(placed.mapInArrow(encode, schema)), trials)
-
-
-def forest_scores(binned: BinnedTrials, learners: Mapping[int, Sequence[Forest]]) -> DataFrame:
-    """For each held-out row, the array ``scores``: a probability per learner of its trial."""
-    cohorts, room = [], 0
-    for trial, known in binned.trials.items():
-        for grove, nodes in _bagged_groves(trial, known, learners[trial]):
-            if nodes > room:
-                cohorts.append([])
-                room = MAX_BROADCAST_NODES
-            cohorts[-1].append(grove)
-            room -= nodes
-    return _grow(binned.rows, learners, cohorts, overlap=False)
-
-
-def boosting_scores(
-    binned: BinnedTrials, learners: Mapping[int, Sequence[Boosting]], overlap: bool = True
+def ensemble_scores(
+    trials: DataFrame,
+    learners: Mapping[int, Sequence[Forest | Boosting]],
+    partition_rows: int = PARTITION_ROWS,
 ) -> DataFrame:
-    """For each held-out row, the array ``scores``: a probability per learner of its trial.
-
-    With ``overlap``, every pass starts a new tree while the previous ones are still growing, so a
-    model takes ``rounds + depth`` passes, not their product. A tree's upper splits then rest on
-    gradients that are a few trees old; its leaf values never do.
-    """
-    longest = max((learner.rounds for plan in learners.values() for learner in plan), default=0)
-    cohorts = (
-        [
-            grove
-            for trial, known in binned.trials.items()
-            for grove in _boosted_groves(trial, known, learners[trial], number)
-        ]
-        for number in range(longest)
-    )
-    margins = _grow(binned.rows, learners, cohorts, overlap)
-    return margins.withColumn("scores", F.transform("scores", lambda odds: 1 / (1 + F.exp(-odds))))
-
-
-def _bagged_groves(trial: int, known: Trial, forests: Sequence[Forest]) -> Iterator[tuple[Grove, int]]:
-    """The groves that serve all ``forests``, each with the most nodes that it can have."""
-    families = defaultdict(dict)
-    for score, forest in enumerate(forests):
-        families[forest.min_leaf, forest.bagged][score] = forest
+    """Each held-out row's ``probability`` under the learner at each ``place`` of its trial's list."""
+    rows, binnings = bin_trials(trials.withColumn("draw", F.xxhash64(F.lit(DEFAULT_SEED), "id")))
+    chains = [
+        chain
+        for plan in (_boosting_chains, _forest_chains)
+        for trial, binning in binnings.items()
+        for chain in plan(trial, binning, learners[trial])
+    ]
+    width = max(map(len, learners.values()))
+    rows = rows.withColumn("scores", F.array_repeat(F.lit(0.0), width))
+    if all(binning.rows <= partition_rows for binning in binnings.values()):
+        scores = _grow_per_chain(rows, chains)
+    else:
+        scores = _grow_in_passes(rows, chains)
+    sizes = [
+        (trial, place, learner.trees if isinstance(learner, Forest) else None)
+        for trial, plan in learners.items()
+        for place, learner in enumerate(plan)
+    ]
+    listed = F.broadcast(small_table(trials.sparkSession, sizes, "trial int, place int, trees int"))
+    probability = F.coalesce(F.col("score") / F.col("trees"), 1 / (1 + F.exp(-F.col("score"))))
+    scored = scores.join(listed, ["trial", "place"])
+    return scored.withColumn("probability", probability).drop("score", "trees")
+
+
+def _forest_chains(trial: int, binning: Binning, learners: Sequence) -> Iterator[Chain]:
+    families, widths = defaultdict(dict), binning.widths
+    for score, forest in enumerate(learners):
+        if isinstance(forest, Forest):
+            families[forest.min_leaf, forest.bagged][score] = forest
     for (min_leaf, bagged), family in families.items():
-        depth, trees = (max(getattr(f, size) for f in family.values()) for size in ("depth", "trees"))
-        nodes = min(2 ** (depth + 1), 2 * known.rows // min_leaf + 1)
+        depth, trees = max(f.depth for f in family.values()), max(f.trees for f in family.values())
+        nodes = min(2 ** (depth + 1), 2 * binning.training_rows // min_leaf + 1)
         step = max(1, min(MAX_GROVE_TREES, MAX_GROVE_NODES // nodes, trees))
         for first in range(0, trees, step):
-            users = {score: forest for score, forest in family.items() if forest.trees > first}
-            grove = BaggedGrove(
-                trial=trial,
+            grove = partial(
+                BaggedGrove,
                 number=first,
                 trees=min(step, trees - first),
                 depth=depth,
-                widths=known.widths,
-                tried=math.isqrt(len(known.thresholds)) if bagged else len(known.thresholds),
+                widths=widths,
+                tried=math.isqrt(len(widths)) if bagged else len(widths),
                 min_weight=min_leaf,
                 penalty=0.0,
                 bootstrap=bagged,
-                readouts=[(score, f.depth, f.trees - first, f.trees) for score, f in users.items()],
+                readouts={s: (f.depth, f.trees - first) for s, f in family.items() if f.trees > first},
             )
-            yield grove, nodes * grove.trees
-
-
-def _boosted_groves(
-    trial: int, known: Trial, models: Sequence[Boosting], number: int
-) -> Iterator[Grove]:
-    """The groves that hold tree ``number`` of all ``models``."""
-    shapes = defaultdict(lambda: defaultdict(list))
-    for score, model in enumerate(models):
-        if number < model.rounds:
-            shapes[model.depth, model.max_features][model.rate, model.subsample].append(score)
-    for (depth, max_features), chains in shapes.items():
-        yield BoostedGrove(
-            trial=trial,
-            number=number,
-            trees=len(chains),
-            depth=depth,
-            widths=known.widths,
-            tried=max_features or len(known.thresholds),
-            min_weight=1.0,
-            penalty=1.0,
-            margins=[scores[0] for scores in chains.values()],
-            rates=[rate for rate, _ in chains],
-            subsamples=[subsample for _, subsample in chains],
-            readouts=[(s, tree) for tree, scores in enumerate(chains.values()) for s in scores],
-        )
+            yield Chain(trial, 1, nodes * step, lambda _, only=grove: only())
 
 
-def _grow(
-    rows: DataFrame, learners: Mapping[int, Sequence], cohorts: Iterable[list[Grove]], overlap: bool
-) -> DataFrame:
-    width = max(map(len, learners.values()), default=0)
-    rows = rows.withColumn("scores", F.array_repeat(F.lit(0.0), width))
-    waiting, growing, grown, passes = iter(cohorts), [], [], 0
-    while growing := growing + (next(waiting, []) if overlap or not growing else []):
-        decisions = _one_pass(rows, growing, [grove for grove in grown if grove.feeds_back])
-        for place, grove in enumerate(growing):
-            grove.advance(np.frombuffer(decisions.get(place, b"")))
-        grown += [grove for grove in growing if grove.done]
-        growing = [grove for grove in growing if not grove.done]
+def _boosting_chains(trial: int, binning: Binning, learners: Sequence) -> Iterator[Chain]:
+    families = defaultdict(dict)
+    for score, model in enumerate(learners):
+        if isinstance(model, Boosting):
+            families[model.depth, model.max_features][score] = model
+    for (depth, _), family in families.items():
+        rounds = max(model.rounds for model in family.values())
+        nodes = len(family) * 2 ** (depth + 1) * PASSES_PER_CHECKPOINT
+        yield Chain(trial, rounds, nodes, partial(_boosted_grove, binning.widths, family))
+
+
+def _boosted_grove(widths: np.ndarray, family: Mapping[int, Boosting], number: int) -> Grove:
+    """Tree ``number`` of equally deep models; those that differ only in length share a tree."""
+    running = {s: (m.rate, m.subsample) for s, m in family.items() if number < m.rounds}
+    settings, shape = sorted(set(running.values())), next(iter(family.values()))
+    return BoostedGrove(
+        number=number,
+        trees=len(settings),
+        depth=shape.depth,
+        widths=widths,
+        tried=shape.max_features or len(widths),
+        min_weight=1.0,
+        penalty=1.0,
+        rates=[rate for rate, _ in settings],
+        subsamples=[subsample for _, subsample in settings],
+        readouts={score: settings.index(setting) for score, setting in running.items()},
+    )
+
+
+def _arrays(part: pa.RecordBatch) -> Batch:
+    return Batch(
+        draws=part["draw"].to_numpy().view(np.uint64),
+        labels=part["label"].to_numpy().astype(float),
+        bins=to_matrix(part["bins"]).view(np.uint8),
+        scores=to_matrix(part["scores"]).copy(order="F"),
+    )
+
+
+def _grow_in_passes(rows: DataFrame, chains: list[Chain]) -> DataFrame:
+    """Advance as many chains at a time as may be broadcast, one tree level per Spark job."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A task then holds few trials, which keeps the histograms to shuffle few.
+    rows = materialize(rows.repartitionByRange(cores, "trial", "draw").sortWithinPartitions("trial"))
+    waiting, active, grown, passes = chains[::-1], [], [], 0
+    while waiting or active:
+        if not active:
+            active = [(chain, 0, chain.grove(0)) for chain in _take_within_budget(waiting)]
+        growing = [(chain.trial, grove) for chain, _, grove in active]
+        _advance_all(rows, growing, [(trial, grove) for trial, grove in grown if grove.feeds_back])
+        grown += [(trial, grove) for trial, grove in growing if grove.done]
+        active = [
+            (chain, number + 1, chain.grove(number + 1)) if grove.done else (chain, number, grove)
+            for chain, number, grove in active
+            if not (grove.done and number + 1 == chain.length)
+        ]
         passes += 1
-        if grown and (passes % PASSES_PER_CHECKPOINT == 0 or not growing):
+        if passes % PASSES_PER_CHECKPOINT == 0 or not active:
             with _shipped(rows, [], grown) as groves:
                 rows = materialize(rows.mapInArrow(partial(_store_scores, groves), rows.schema))
             grown = []
-    return rows.where(~F.col("trains")).select("trial", "id", "label", "scores")
+    scores = F.posexplode("scores").alias("place", "score")
+    return rows.where(~F.col("trains")).select("trial", "id", "label", scores)
+
+
+def _take_within_budget(waiting: list[Chain]) -> list[Chain]:
+    taken = [waiting.pop()]
+    room = MAX_BROADCAST_NODES - taken[0].nodes
+    while waiting and (room := room - waiting[-1].nodes) >= 0:
+        taken.append(waiting.pop())
+    return taken
 
 
 @contextmanager
-def _shipped(rows: DataFrame, growing: list[Grove], grown: list[Grove]) -> Iterator[Broadcast]:
-    """Broadcast the groves for the length of one job."""
-    groves = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((growing, grown)))
+def _shipped(rows: DataFrame, *groves: list[tuple[int, Grove]]) -> Iterator[Broadcast]:
+    """Broadcast the growing and the grown groves, each with its trial, for one job."""
+    shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(groves))
     try:
-        yield groves
+        yield shipped
     finally:
-        groves.destroy()
+        shipped.destroy()
 
 
-def _one_pass(rows: DataFrame, growing: list[Grove], grown: list[Grove]) -> dict[int, bytes]:
-    """Each growing grove's decision, by its place in the list."""
+def _advance_all(rows: DataFrame, growing: list[tuple[int, Grove]], grown: list) -> None:
     tasks = min(len(growing), rows.sparkSession.sparkContext.defaultParallelism)
     with _shipped(rows, growing, grown) as groves:
-        return dict(
-            rows.mapInArrow(partial(_sum_statistics, groves), _SUMS)
+        decisions = (
+            rows.where("trains")
+            .mapInArrow(partial(_sum_statistics, groves), "grove long, slots binary, sums binary")
             .repartition(tasks, "grove")
             .sortWithinPartitions("grove")
-            .mapInArrow(partial(_decide, groves), "grove int, decision binary")
+            .mapInArrow(partial(_decide, groves), "grove long, decision binary")
             .collect()
         )
+    for place, decision in decisions:
+        grove = growing[place][1]
+        grove.advance(np.frombuffer(decision).reshape(-1, len(grove.frontier)))
 
 
-def _by_trial(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches that are sorted by trial at the trials' borders."""
-    for batch in batches:
-        runs = np.unique(batch["trial"].to_numpy(), return_index=True, return_counts=True)
-        for trial, start, length in zip(*(run.tolist() for run in runs)):
-            yield trial, batch.slice(start, length)
-
-
-def _scored(part: pa.RecordBatch, trial: int, grown: list[Grove]) -> Batch:
-    """The rows as arrays, their stored scores brought up to date with the ``grown`` groves."""
-    batch = Batch(
-        draws=part["draw"].to_numpy().view(np.uint64),
-        labels=part["label"].to_numpy().astype(float),
-        trains=part["trains"].to_numpy(zero_copy_only=False),
-        bins=to_matrix(part["bins"]).view(np.uint8),
-        scores=to_matrix(part["scores"]).copy(order="F"),
-    )
-    for grove in grown:
-        if grove.trial == trial:
+def _up_to_date(part: pa.RecordBatch, trial: int, grown: list[tuple[int, Grove]]) -> Batch:
+    batch = _arrays(part)
+    for owner, grove in grown:
+        if owner == trial:
             grove.add_scores(batch)
     return batch
 
 
 def _store_scores(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _, grown = pickle.loads(groves.value)
-    for trial, part in _by_trial(batches):
-        scores = from_matrix(_scored(part, trial, grown).scores)
+    for trial, part in by_trial(batches):
+        scores = from_matrix(_up_to_date(part, trial, grown).scores)
         yield part.drop_columns("scores").append_column("scores", scores)
 
 
 def _sum_statistics(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     growing, grown = pickle.loads(groves.value)
-    for trial, parts in groupby(_by_trial(batches), key=lambda item: item[0]):
-        totals = {place: 0.0 for place, grove in enumerate(growing) if grove.trial == trial}
+    for trial, parts in groupby(by_trial(batches), key=lambda item: item[0]):
+        totals = {place: 0.0 for place, (owner, _) in enumerate(growing) if owner == trial}
         for _, part in parts:
-            batch = _scored(part.filter(part["trains"]), trial, grown)
-            for place in totals if len(batch.bins) else ():
-                totals[place] += growing[place].statistics(batch)
+            batch = _up_to_date(part, trial, grown)
+            for place in totals:
+                totals[place] += growing[place][1].statistics(batch)
         for place, sums in totals.items():
-            if np.any(sums):
-                slots = np.flatnonzero(sums[1]).astype(np.int32)
-                columns = [pa.array([place], pa.int32()), [slots.tobytes()], [sums[:, slots].tobytes()]]
-                yield pa.record_batch(columns, names=["grove", "slots", "sums"])
+            slots = np.flatnonzero(sums[1])
+            occupied = {"slots": [slots.tobytes()], "sums": [sums[:, slots].tobytes()]}
+            yield pa.record_batch({"grove": [place], **occupied})
 
 
 def _decide(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     growing, _ = pickle.loads(groves.value)
     partials = (row for batch in batches for row in batch.to_pylist())
     for place, rows in groupby(partials, key=lambda row: row["grove"]):
-        totals = np.zeros((2, growing[place].statistics_size))
+        grove = growing[place][1]
+        totals = np.zeros((2, grove.layout[2]))
         for row in rows:
-            totals[:, np.frombuffer(row["slots"], np.int32)] += np.frombuffer(row["sums"]).reshape(2, -1)
-        slots = np.flatnonzero(totals[1])
-        decision = growing[place].decide(slots, totals.take(slots, axis=1)).tobytes()
-        yield pa.record_batch([pa.array([place], pa.int32()), [decision]], names=["grove", "decision"])
+            totals[:, np.frombuffer(row["slots"], int)] += np.frombuffer(row["sums"]).reshape(2, -1)
+        yield pa.record_batch({"grove": [place], "decision": [grove.decide(totals).tobytes()]})
+
+
+def _grow_per_chain(rows: DataFrame, chains: list[Chain]) -> DataFrame:
+    def grow(copy: pa.Table) -> pa.Table:
+        return _grow_chain(chains[copy["chain"][0].as_py()], copy)
+
+    owners = enumerate(chain.trial for chain in chains)
+    listed = F.broadcast(small_table(rows.sparkSession, owners, "chain int, trial int"))
+    copies = rows.join(listed, "trial").repartitionById(max(len(chains), 1), "chain")
+    parts = copies.groupBy("chain").applyInArrow(grow, _SCORES)
+    return parts.groupBy("trial", "id", "label", "place").agg(F.sum("score").alias("score"))
+
+
+def _grow_chain(chain: Chain, rows: pa.Table) -> pa.Table:
+    trains = rows["trains"].to_numpy()
+    train, everyone = _arrays(rows.filter(trains)), _arrays(rows)
+    for number in range(chain.length):
+        grove = chain.grove(number)
+        while not grove.done:
+            grove.advance(grove.decide(grove.statistics(train)))
+        grove.add_scores(everyone)
+        for place in grove.readouts:
+            train.scores[:, place] = everyone.scores[trains, place]
+    held_out = rows.select(["trial", "id", "label"]).filter(~trains)
+    return pa.concat_tables(
+        held_out.append_column("place", [np.full(len(held_out), place, np.int32)]).append_column(
+            "score", [everyone.scores[~trains, place]]
+        )
+        for place in chain.grove(0).readouts
+    )

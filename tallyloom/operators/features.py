@@ -16,8 +16,8 @@ from tallyloom.runtime import collect_bounded, in_parallel
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    """Numeric columns as one array of doubles."""
-    return F.array(*map(column, features)).cast("array<double>")
+    """Numeric columns as one array of doubles; a constant stands in if there are none."""
+    return F.array(*map(column, features or [F.lit(0)])).cast("array<double>")
 
 
 def feature_vector(features: Sequence[str]) -> Column:

@@ -1,15 +1,14 @@
 """The arithmetic that tasks do in one pass of :mod:`tallyloom.operators.ensembles`.
 
 A *grove* is a set of trees that gain one level per pass. It turns a batch of rows into additive
-``statistics``, turns their sum over all batches into a decision, and ``advance``s by that decision.
+``statistics``, turns their sum over all batches into a decision, and advances by that decision.
 All statistics are multiples of a power of two, so their sums do not depend on the order of adding.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 
@@ -18,21 +17,30 @@ _GRADIENT_STEP = 2.0**-16
 _POISSON_BELOW = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
-class Batch(NamedTuple):
-    """Rows of one trial: hashed ids, labels, who trains, binned features, a score per learner."""
+@dataclass
+class Batch:
+    """Rows of one trial: hashed ids, labels, binned features, and a score per learner."""
 
     draws: np.ndarray
     labels: np.ndarray
-    trains: np.ndarray
     bins: np.ndarray
     scores: np.ndarray
 
+    @cached_property
+    def sparse(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, feature and bin of the cells above bin 0; indicators and counts have few."""
+        rows, features = np.nonzero(self.bins)
+        return rows.copy(), features.copy(), self.bins[rows, features]
+
 
 @dataclass(kw_only=True)
 class Grove:
-    """Trees as node arrays. Node ``t`` is the root of tree ``t``, and a leaf is its own child."""
+    """Trees as node arrays. Node ``t`` is the root of tree ``t``, and a leaf is its own child.
+
+    Statistics have two rows, target sums and weights. Their first slots hold the totals of the open
+    nodes, and the others one bin each of the features that are counted at those nodes.
+    """
 
-    trial: int
     number: int
     trees: int
     depth: int
@@ -49,6 +57,11 @@ class Grove:
         self.cut = np.full(self.trees, NEVER, dtype=np.uint8)
         self.value = np.zeros(self.trees, dtype=np.float32)
 
+    @property
+    def done(self) -> bool:
+        """Whether the trees are complete."""
+        return self.level == self.depth or not len(self.frontier)
+
     def _uniform(self, draws: np.ndarray) -> np.ndarray:
         """A repeatable random number per tree and row, from the SplitMix64 mixing steps."""
         seeds = np.random.default_rng(self.number).integers(2**64, size=self.trees, dtype=np.uint64)
@@ -56,180 +69,187 @@ class Grove:
         mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
         return (mixed >> np.uint64(40)).astype(np.float32) / 2**24
 
-    def _descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: int):
-        cells, first = bins.ravel(), rows * bins.shape[1]
-        for _ in range(min(levels, self.level)):
-            above = cells.take(first + self.feature.take(nodes)) > self.cut.take(nodes)
-            nodes = self.left.take(nodes) + above
-        return nodes
+    def _all_features(self) -> np.ndarray:
+        return np.tile(np.arange(len(self.widths), dtype=np.int16), (len(self.frontier), 1))
+
+    def _drawn_features(self) -> np.ndarray:
+        random = np.random.default_rng([self.number, self.level])
+        return random.permuted(self._all_features(), axis=1)[:, : self.tried].copy()
 
-    def _values(self, bins: np.ndarray, rows: np.ndarray, levels: int) -> np.ndarray:
-        """What each tree, cut off after ``levels``, says about each row."""
-        roots = np.arange(self.trees).repeat(len(rows)).reshape(self.trees, -1)
-        return self.value[self._descend(bins, rows, roots, levels)]
+    def _counted_features(self) -> np.ndarray:
+        return self._drawn_features()
 
     @cached_property
-    def _layout(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """The features tried at each open node, where their bins start in a histogram, its size."""
-        features = np.tile(np.arange(len(self.widths), dtype=np.int16), (len(self.frontier), 1))
-        if self.tried < len(self.widths):
-            random = np.random.default_rng([self.number, self.level])
-            features = random.permuted(features, axis=1)[:, : self.tried].copy()
+    def layout(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The features counted at each open node, their first slots, and the number of slots."""
+        features = self._counted_features()
         widths = self.widths[features]
-        return features, widths.cumsum().reshape(widths.shape) - widths, int(widths.sum())
+        ends = len(self.frontier) + widths.cumsum().reshape(widths.shape)
+        return features, ends - widths, int(ends[-1, -1])
 
-    @property
-    def statistics_size(self) -> int:
-        """How many slots the statistics of this pass can have."""
-        return self._layout[2] if self.level < self.depth else len(self.left)
+    def _descend(self, batch: Batch, rows: np.ndarray, nodes: np.ndarray, levels: int):
+        first = rows * batch.bins.shape[1]
+        for _ in range(min(levels, self.level)):
+            above = batch.bins.take(first + self.feature.take(nodes)) > self.cut.take(nodes)
+            nodes = self.left.take(nodes) + above
+        return nodes
 
-    def _histogram(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, amounts: np.ndarray):
-        """Sum the targets and weights in ``amounts`` by open node, tried feature and bin."""
-        features, starts, size = self._layout
+    def _reached(self, batch: Batch, levels: int) -> np.ndarray:
+        """The node of each tree that each row reaches after ``levels`` splits."""
+        rows = np.arange(len(batch.bins))
+        return self._descend(batch, rows, np.c_[: self.trees].repeat(len(rows), axis=1), levels)
+
+    def _places(self, nodes: np.ndarray) -> np.ndarray:
+        """The nodes' places in the frontier, or -1 for a leaf."""
         places = np.full(len(self.left), -1)
         places[self.frontier] = np.arange(len(self.frontier))
-        places = places[nodes]
-        rows, amounts, places = rows[places >= 0], amounts[:, places >= 0], places[places >= 0]
-        slots = starts.take(places, axis=0)
-        if self.tried < len(self.widths):
-            slots += bins.take(rows[:, None] * bins.shape[1] + features.take(places, axis=0))
-        else:
-            slots += bins.take(rows, axis=0)
-        return np.stack([np.bincount(slots.ravel(), a.repeat(slots.shape[1]), size) for a in amounts])
-
-    def decide(self, slots: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """From the occupied histogram slots: node, feature, cut, then left and overall sums."""
-        features, starts, _ = self._layout
-        segment = np.searchsorted(starts.ravel(), slots, side="right") - 1
-        firsts = np.flatnonzero(np.diff(segment, prepend=-1))
-        lengths = np.diff(firsts, append=len(slots))
-        left = sums.cumsum(axis=1)
-        left -= (left[:, firsts] - sums[:, firsts]).repeat(lengths, axis=1)
-        total = left[:, firsts + lengths - 1].repeat(lengths, axis=1)
-        right = total - left
-        gain = self._merit(left) + self._merit(right) - self._merit(total) * (1 + 1e-12)
-        gain[np.minimum(left[1], right[1]) < self.min_weight] = 0.0
-        place = segment // features.shape[1]
-        firsts = np.flatnonzero(np.diff(place, prepend=-1))
-        highest = np.maximum.reduceat(gain, firsts).repeat(np.diff(firsts, append=len(slots)))
-        ties = np.flatnonzero(gain == highest)
-        best = ties[np.diff(place[ties], prepend=-1) > 0]
-        cut = np.where(gain[best] > 0, slots[best] - starts.ravel()[segment[best]], NEVER)
-        where = self.frontier[place[best]], features.ravel()[segment[best]], cut
-        return np.vstack([*where, left[:, best], total[:, best]])
+        return places[nodes]
+
+    def _eligible(self, segments: np.ndarray) -> np.ndarray | bool:
+        return True
+
+    def decide(self, statistics: np.ndarray) -> np.ndarray:
+        """Per open node: the best feature and cut, the sums above that cut, and all its sums."""
+        features, starts, _ = self.layout
+        decision = np.vstack([np.zeros((4, len(features))), statistics[:, : len(features)]])
+        decision[1] = NEVER
+        slots = np.flatnonzero(statistics[1, len(features) :]) + len(features)
+        if not len(slots):
+            return decision
+        sums, segments = statistics[:, slots], starts.ravel().searchsorted(slots, "right") - 1
+        running, places = sums.cumsum(axis=1), segments // features.shape[1]
+        firsts, lengths = _runs(segments)
+        right = running[:, firsts + lengths - 1].repeat(lengths, axis=1) - running + sums
+        total = statistics.take(places, axis=1)
+        gain = self._merit(total - right) + self._merit(right) - self._merit(total) * (1 + 1e-12)
+        smaller_side = np.minimum(right[1], total[1] - right[1])
+        gain *= (smaller_side >= self.min_weight) & self._eligible(segments)
+        firsts, lengths = _runs(places)
+        best = np.flatnonzero((gain > 0) & (gain == np.maximum.reduceat(gain, firsts).repeat(lengths)))
+        best = best[_runs(places[best])[0]]
+        cuts = slots[best] - starts.take(segments[best]) - 1
+        decision[:4, places[best]] = features.take(segments[best]), cuts, *right[:, best]
+        return decision
 
     def _merit(self, sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + (self.penalty or 1e-30))
-
-    def _split(self, decision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add the decided splits. Returns the new nodes and their sums."""
-        nodes, features, cuts = decision.reshape(7, -1)[:3].astype(int)
-        left, total = decision.reshape(7, -1)[3:].reshape(2, 2, -1)
-        splits = cuts != NEVER
-        sums = np.stack([left[:, splits], (total - left)[:, splits]], axis=2).reshape(2, -1)
+        return sums[0] * self._leaf_value(sums)
+
+    def _leaf_value(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] / (sums[1] + (self.penalty or 1e-30))
+
+    def _may_split(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] >= 2 * self.min_weight
+
+    def advance(self, decision: np.ndarray) -> None:
+        """Add the decided splits as a new level."""
+        nodes, splits = self.frontier, decision[1] != NEVER
+        right, total = decision[2:4], decision[4:]
+        sums = np.stack([(total - right)[:, splits], right[:, splits]], axis=2).reshape(2, -1)
         children = len(self.left) + np.arange(sums.shape[1], dtype=np.int32)
-        self.value[nodes] = total[0] / (total[1] + self.penalty)
-        self.feature[nodes], self.cut[nodes], self.left[nodes[splits]] = features, cuts, children[::2]
+        self.feature[nodes], self.cut[nodes] = decision[:2]
+        self.value[nodes], self.left[nodes[splits]] = self._leaf_value(total), children[::2]
         self.left = np.concatenate([self.left, children])
         self.feature = np.concatenate([self.feature, np.zeros(len(children), np.int16)])
         self.cut = np.concatenate([self.cut, np.full(len(children), NEVER, np.uint8)])
-        self.value = np.concatenate([self.value, sums[0] / (sums[1] + self.penalty)], dtype=np.float32)
+        self.value = np.concatenate([self.value, self._leaf_value(sums)], dtype=np.float32)
+        self.frontier = children[self._may_split(sums)]
         self.level += 1
-        return children, sums
+        vars(self).pop("layout", None)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and its length."""
+    borders = np.ones(len(values) + 1, dtype=bool)
+    borders[1:-1] = values[1:] != values[:-1]
+    edges = np.flatnonzero(borders)
+    return edges[:-1], edges[1:] - edges[:-1]
+
+
+def _tally(size: int, places: np.ndarray, slots: np.ndarray, amounts) -> np.ndarray:
+    """Statistics from pairs of amounts: those for the nodes' totals, and those for the slots."""
+    statistics = np.empty((2, size))
+    for sums, (per_place, per_slot) in zip(statistics, amounts):
+        totals = np.bincount(places.ravel(), per_place.ravel())
+        sums[:] = np.bincount(slots.ravel(), per_slot.ravel(), size)
+        sums[: len(totals)] = totals
+    return statistics
 
 
 @dataclass(kw_only=True)
 class BaggedGrove(Grove):
     """Some trees of a forest. For 0/1 labels, the squared-error split is the Gini split.
 
-    ``readouts`` holds, for each learner that uses them: its score column, its depth, how many of
-    these trees it uses, and how many trees it has in all.
+    ``readouts`` maps a learner's score column to its depth, and how many of these trees it uses.
     """
 
     bootstrap: bool
-    readouts: Sequence[tuple[int, int, int, int]]
+    readouts: Mapping[int, tuple[int, int]]
     feeds_back = False
 
-    @property
-    def done(self) -> bool:
-        """Whether the trees are complete."""
-        return self.level == self.depth or not len(self.frontier)
+    def _may_split(self, sums: np.ndarray) -> np.ndarray:
+        return super()._may_split(sums) & (sums[0] > 0) & (sums[0] < sums[1])
 
     def statistics(self, batch: Batch) -> np.ndarray:
         """Label sums and row counts, each row counting as often as its tree drew it."""
-        rows = np.flatnonzero(batch.trains)
-        counts = np.ones((self.trees, len(rows)))
+        features, starts, size = self.layout
+        counts = np.ones((self.trees, len(batch.bins)))
         if self.bootstrap:
-            counts = np.searchsorted(_POISSON_BELOW, self._uniform(batch.draws[rows]))
-        trees, drawn = np.nonzero(counts)
-        rows, weights = rows[drawn], counts[trees, drawn]
-        nodes = self._descend(batch.bins, rows, trees, self.level)
-        return self._histogram(batch.bins, rows, nodes, np.stack([weights * batch.labels[rows], weights]))
-
-    def advance(self, decision: np.ndarray) -> None:
-        """Grow by one level; nodes that are pure or too small to split become leaves."""
-        children, (positives, weights) = self._split(decision)
-        mixed = (positives > 0) & (positives < weights)
-        self.frontier = children[mixed & (weights >= 2 * self.min_weight)]
+            counts = _POISSON_BELOW.searchsorted(self._uniform(batch.draws))
+        trees, rows = np.nonzero(counts)
+        places = self._places(self._descend(batch, rows, trees, self.level))
+        trees, rows, places = (values[places >= 0] for values in (trees, rows, places))
+        cells = rows[:, None] * batch.bins.shape[1] + features.take(places, axis=0)
+        slots, weights = starts.take(places, axis=0) + batch.bins.take(cells), counts[trees, rows]
+        amounts = weights * batch.labels[rows], weights.astype(float)
+        return _tally(size, places, slots, ((a, a.repeat(features.shape[1])) for a in amounts))
 
     def add_scores(self, batch: Batch) -> None:
-        """Add these trees' part of each forest's probability to the held-out rows."""
-        rows = np.flatnonzero(~batch.trains)
-        votes = {depth: self._values(batch.bins, rows, depth) for depth in {r[1] for r in self.readouts}}
-        for score, depth, used, overall in self.readouts:
-            batch.scores[rows, score] += votes[depth][:used].sum(axis=0, dtype=float) / overall
+        """Add the trees' leaf shares to each forest's votes."""
+        for depth in {depth for depth, _ in self.readouts.values()}:
+            votes = self.value[self._reached(batch, depth)]
+            for score, (wanted, used) in self.readouts.items():
+                if wanted == depth:
+                    batch.scores[:, score] += votes[:used].sum(axis=0, dtype=float)
 
 
 @dataclass(kw_only=True)
 class BoostedGrove(Grove):
-    """The next tree of several boosted models, whose log odds are the score columns ``margins``.
+    """The next tree of several boosted models, with second-order gain (Chen and Guestrin 2016).
 
-    Splits use second-order gain (Chen and Guestrin 2016). A last pass sets the leaves by a Newton
-    step from the margins of that moment. ``readouts`` pairs score columns with the tree they take.
+    ``readouts`` maps a learner's score column, which holds its log odds, to the tree it takes.
     """
 
-    margins: list[int]
     rates: list[float]
     subsamples: list[float]
-    readouts: Sequence[tuple[int, int]]
+    readouts: Mapping[int, int]
     feeds_back = True
 
-    @property
-    def done(self) -> bool:
-        """Whether the trees are complete and their leaves set."""
-        return self.level > self.depth
+    def _counted_features(self) -> np.ndarray:
+        return self._all_features()
+
+    def _eligible(self, segments: np.ndarray) -> np.ndarray | bool:
+        if self.tried >= len(self.widths):
+            return True
+        drawn = np.zeros((len(self.frontier), len(self.widths)), dtype=bool)
+        np.put_along_axis(drawn, self._drawn_features(), True, axis=1)
+        return drawn.take(segments)
 
     def statistics(self, batch: Batch) -> np.ndarray:
         """Sums of the log loss's negative gradient and its curvature over each tree's sample."""
-        rows = np.flatnonzero(batch.trains)
-        trees, drawn = np.nonzero(self._uniform(batch.draws[rows]) < np.c_[self.subsamples])
-        rows = rows[drawn]
-        chance = (1 + np.tanh(batch.scores[rows, np.take(self.margins, trees)] / 2)) / 2
-        amounts = np.stack([batch.labels[rows] - chance, chance * (1 - chance) + _GRADIENT_STEP])
-        amounts = np.rint(amounts / _GRADIENT_STEP) * _GRADIENT_STEP
-        nodes = self._descend(batch.bins, rows, trees, self.level)
-        if self.level < self.depth:
-            return self._histogram(batch.bins, rows, nodes, amounts)
-        return np.stack([np.bincount(nodes, amount, len(self.left)) for amount in amounts])
-
-    def decide(self, slots: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """The best splits or, in the last pass, each leaf and its value."""
-        if self.level < self.depth:
-            return super().decide(slots, sums)
-        return np.vstack([slots, sums[0] / (sums[1] + self.penalty)])
-
-    def advance(self, decision: np.ndarray) -> None:
-        """Grow by one level or, in the last pass, set the leaves."""
-        if self.level < self.depth:
-            children, (_, weights) = self._split(decision)
-            self.frontier = children[weights >= 2 * self.min_weight]
-        else:
-            leaves, values = decision.reshape(2, -1)
-            self.value[leaves.astype(int)] = values
-            self.level += 1
+        _, starts, size = self.layout
+        margins = {tree: score for score, tree in self.readouts.items()}
+        chance = (1 + np.tanh(batch.scores.T[[margins[t] for t in range(self.trees)]] / 2)) / 2
+        places = self._places(self._reached(batch, self.level))
+        counted = (places >= 0) & (self._uniform(batch.draws) < np.c_[self.subsamples])
+        exact = batch.labels - chance, chance * (1 - chance) + _GRADIENT_STEP
+        amounts = [np.rint(amount / _GRADIENT_STEP) * _GRADIENT_STEP * counted for amount in exact]
+        (rows, features, bins), places = batch.sparse, places * counted
+        slots = (places * self.widths.sum()).take(rows, axis=1)
+        slots += starts[0].take(features) + bins
+        return _tally(size, places, slots, ((a, a.take(rows, axis=1)) for a in amounts))
 
     def add_scores(self, batch: Batch) -> None:
-        """Add the shrunken leaf values to the log odds of all rows."""
-        values = self._values(batch.bins, np.arange(len(batch.bins)), self.depth)
-        for score, tree in self.readouts:
+        """Add the shrunken leaf values to each model's log odds."""
+        values = self.value[self._reached(batch, self.depth)]
+        for score, tree in self.readouts.items():
             batch.scores[:, score] += self.rates[tree] * values[tree]

@@ -1,0 +1,89 @@
+"""Scoring many logistic models in Newton passes that they all share.
+
+Each pass sums every unfinished model's gradient and Hessian over the rows; about five passes reach
+the optimum. Only those sums are collected, so this suits up to a few hundred features.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.vectors import from_matrix, to_matrix
+from tallyloom.operators.classifiers import Logistic
+from tallyloom.operators.trials import by_trial
+
+MAX_PASSES = 50
+
+Weights = dict[tuple[int, int], np.ndarray]
+
+
+def logistic_scores(trials: DataFrame, learners: Mapping[int, Sequence[Logistic]]) -> DataFrame:
+    """Each held-out row's ``probability`` under the learner at each ``place`` of its trial's list."""
+    train = trials.where("trains").select("trial", "label", "features")
+    shapes = train.groupBy("trial").agg(F.count("*"), F.max(F.size("features"))).collect()
+    rows = {trial: count for trial, count, _ in shapes}
+    weights = {(t, place): np.zeros(size + 1) for t, _, size in shapes for place in range(len(learners[t]))}
+    unfinished = dict(weights)
+    for _ in range(MAX_PASSES):
+        for (trial, place), (gradient, hessian) in _summed_derivatives(train, unfinished).items():
+            learner, current = learners[trial][place], weights[trial, place]
+            penalty = np.r_[np.full(len(current) - 1, 1 / learner.c), 0.0]
+            gradient = gradient + penalty * current
+            if np.abs(gradient).max() <= learner.tol * rows[trial]:
+                del unfinished[trial, place]
+            else:
+                current -= np.linalg.solve(hessian + np.diag(penalty + 1e-12), gradient)
+        if not unfinished:
+            break
+    schema = "trial int, id long, label int, scores array<double>"
+    scored = trials.where(~F.col("trains")).mapInArrow(partial(_score, weights), schema)
+    return scored.select("trial", "id", "label", F.posexplode("scores").alias("place", "probability"))
+
+
+def _summed_derivatives(train: DataFrame, weights: Weights) -> dict:
+    sums = (
+        train.mapInArrow(partial(_derivatives, weights), "model long, sums array<double>")
+        .select("model", F.posexplode("sums"))
+        .groupBy("model", "pos")
+        .agg(F.sum("col").alias("total"))
+        .toArrow()
+    )
+    flat = sums.sort_by([("model", "ascending"), ("pos", "ascending")])["total"].to_numpy()
+    derivatives = {}
+    for model, current in weights.items():
+        own, flat = np.split(flat, [len(current) * (len(current) + 1)])
+        derivatives[model] = own[: len(current)], own[len(current) :].reshape(len(current), -1)
+    return derivatives
+
+
+def _design(part: pa.RecordBatch) -> np.ndarray:
+    return np.c_[to_matrix(part["features"]), np.ones(len(part))]
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(odds / 2)) / 2
+
+
+def _derivatives(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for trial, part in by_trial(batches):
+        design, labels = _design(part), part["label"].to_numpy()
+        for model, ((owner, _), current) in enumerate(weights.items()):
+            if owner == trial:
+                chance = _chance(design @ current)
+                sums = np.vstack([chance - labels, design.T * (chance * (1 - chance))]) @ design
+                totals[model] = totals.get(model, 0.0) + sums
+    for model, sums in totals.items():
+        yield pa.record_batch({"model": [model], "sums": from_matrix(sums.reshape(1, -1))})
+
+
+def _score(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for trial, part in by_trial(batches):
+        if models := [current for (owner, _), current in weights.items() if owner == trial]:
+            # Rounding keeps rows with equal features tied, whatever the matrix product does.
+            scores = _chance(_design(part) @ np.transpose(models)).round(12)
+            yield part.select(["trial", "id", "label"]).append_column("scores", from_matrix(scores))

@@ -1,0 +1,67 @@
+"""Several training sets in one table, so that a pass over it serves all of them.
+
+A *trial* is one training set with its held-out rows, such as a fold. Rows have the columns
+``trial``, ``id``, a 0/1 ``label``, ``trains``, and a non-empty array of ``features``.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.vectors import from_matrix, to_matrix
+from tallyloom.operators.quantiles import ranked_values
+from tallyloom.runtime import materialize
+
+BINS = 32
+
+
+class Binning(NamedTuple):
+    """A trial's row counts, and the thresholds that bin each of its features."""
+
+    rows: int
+    training_rows: int
+    thresholds: list[np.ndarray]
+
+    @property
+    def widths(self) -> np.ndarray:
+        """The number of bins per feature."""
+        return np.array([len(cuts) + 1 for cuts in self.thresholds])
+
+
+def by_trial(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Inside a task: cut each batch into one part per trial."""
+    for batch in batches:
+        trials = batch["trial"].to_numpy()
+        for trial in np.unique(trials).tolist():
+            yield trial, batch.filter(trials == trial)
+
+
+def bin_trials(rows: DataFrame) -> tuple[DataFrame, dict[int, Binning]]:
+    """Replace ``features`` by one-byte ``bins``, cut at exact quantiles of the training rows.
+
+    Trials without training rows are left out.
+    """
+    cells = rows.where("trains").select("trial", F.posexplode("features").alias("feature", "value"))
+    upto, total = F.col("cum_frequency"), F.col("total_frequency")
+    below = upto - F.col("frequency")
+    ends_bin = (below == 0) | (F.floor(upto * BINS / total) > F.floor(below * BINS / total))
+    cuts = F.sort_array(F.collect_list(F.when(ends_bin & (upto < total), F.col("value"))))
+    summary = ranked_values(cells, "value", ["trial", "feature"]).groupBy("trial", "feature", total)
+    sizes, binnings = dict(rows.groupBy("trial").count().collect()), {}
+    for trial, _, training_rows, thresholds in sorted(summary.agg(cuts).collect()):
+        binning = binnings.setdefault(trial, Binning(sizes[trial], training_rows, []))
+        binning.thresholds.append(np.array(thresholds))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trial, part in by_trial(batches):
+            columns = zip(binnings[trial].thresholds, to_matrix(part["features"]).T)
+            bins = np.stack([cuts.searchsorted(x).astype(np.int8) for cuts, x in columns], axis=1)
+            yield part.drop_columns("features").append_column("bins", from_matrix(bins))
+
+    schema = rows.drop("features").withColumn("bins", F.lit(None).cast("array<tinyint>")).schema
+    trained = rows.where(F.col("trial").isin(list(binnings)))
+    return materialize(trained.mapInArrow(encode, schema)), binnings

@@ -15,6 +15,7 @@ from tallyloom.plans.cases.series import CASES, REPORT_SCHEMA, recent_reports
 from tallyloom.runtime import materialize
 from tallyloom.sources.delimited import delimited_scan
 from tallyloom.sources.reports import Tables, publish
+from tallyloom.sources.tables import load_table
 
 NATION = Series(keys=("scope",), ts=CASES.ts, value=CASES.value)
 HISTOGRAM_BINS = 50
@@ -80,12 +81,20 @@ def weekly_hotspots(weekly: DataFrame, states: int = HOTSPOTS) -> DataFrame:
     return leaders.withColumnsRenamed({"group_mean": "avg_weekly", "group_rank": "state_rank"})
 
 
+def _ranked_states(weekly: DataFrame) -> DataFrame:
+    averages = weekly.groupBy("state_name").agg(F.avg("weekly_cases").alias("avg_weekly"))
+    return row_index(averages, [F.desc("avg_weekly"), "state_name"], name="state_rank")
+
+
+def state_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state's average weekly cases, ranked from the highest down."""
+    return _ranked_states(weekly_cases(load_table(spark, folder, "case_counts")))
+
+
 def run_hotspot_report(spark: SparkSession, cases_csv: str, output: str | None = None) -> Tables:
     """Total cases per state and week, rank the states, and pick out the hardest hit."""
     reports = materialize(delimited_scan(spark, cases_csv, REPORT_SCHEMA, multiline=True))
     recent, weekly = recent_reports(reports), materialize(weekly_cases(reports))
-    averages = weekly.groupBy("state_name").agg(F.avg("weekly_cases").alias("avg_weekly"))
-    ranking = [F.desc("avg_weekly"), "state_name"]
     tables = {
         "hotspots": weekly_hotspots(weekly),
         "coverage": recent.select(
@@ -94,7 +103,7 @@ def run_hotspot_report(spark: SparkSession, cases_csv: str, output: str | None =
             F.count("*").alias("reports"),
             F.count_if(F.isnull(CASES.value)).alias("null_counts"),
         ),
-        "state_averages": lambda: row_index(averages, ranking, name="state_rank"),
+        "state_averages": lambda: _ranked_states(weekly),
         "state_by_week": lambda: pivot_mean(weekly, CASES.keys, "week_end", "weekly_cases"),
         "daily_statistics": lambda: describe(recent, [CASES.value]),
         "weekly_statistics": lambda: describe(weekly, ["weekly_cases"]),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import timeseries
-from tallyloom.operators.profiling import kernel_density
+from tallyloom.operators.profiling import describe, kernel_density, zero_share
 from tallyloom.operators.quantiles import iqr_outliers
 from tallyloom.operators.relational import filter_since
 from tallyloom.operators.timeseries import WEEK, Series
@@ -54,6 +54,13 @@ def case_series_prepare(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.lag_pairs(timeseries.smooth_series(daily_cases(spark, folder), CASES), SMOOTHED)
 
 
+def case_state_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's daily cases in figures: exact quartiles, moments and the share of zero days."""
+    daily, state = materialize(daily_cases(spark, folder)), list(CASES.keys)
+    figures = describe(daily, [CASES.value], state).drop("column_name", "missing")
+    return figures.join(zero_share(daily, CASES.value, state), state)
+
+
 def case_high_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a state's cases lie above its upper outlier fence."""
     daily = materialize(daily_cases(spark, folder).drop("was_filled"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import row_total
+from tallyloom.functions.numeric import map_values, row_total
 from tallyloom.operators.classifiers import (
     GaussianNaiveBayes,
     Logistic,
@@ -14,7 +14,7 @@ from tallyloom.operators.cleaning import coerce_numeric, drop_incomplete, recode
 from tallyloom.operators.evaluation import classification_report
 from tallyloom.operators.features import feature_vector, one_hot
 from tallyloom.operators.inference import correlation_matrix
-from tallyloom.operators.profiling import crosstab, describe
+from tallyloom.operators.profiling import crosstab, describe, distinct_values
 from tallyloom.operators.quantiles import box_stats
 from tallyloom.operators.relational import to_long, union_results
 from tallyloom.operators.splits import DEFAULT_SEED, random_split, sample_rows, training_layout
@@ -97,6 +97,14 @@ def telco_churn_crosstabs(spark: SparkSession, folder: str) -> DataFrame:
     return _churn_crosstabs(telco_recode_clean(spark, folder))
 
 
+def telco_answer_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling in the coded columns, its number of accounts, and whether recoding knows it."""
+    accounts = load_table(spark, folder, "telco_accounts").select(ID, *CODES).distinct()
+    known = map_values("column_name", {name: list(codes) for name, codes in CODES.items()})
+    is_coded = F.array_contains(known, F.col("value")).eqNullSafe(True)
+    return distinct_values(accounts, list(CODES)).withColumn("is_coded", is_coded)
+
+
 def telco_random_sample(
     spark: SparkSession, folder: str, size: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:

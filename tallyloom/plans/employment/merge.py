@@ -122,14 +122,18 @@ def run_employment_merge(
     )
     stages["deduplicated"] = materialize(stages["deduplicated"])
     _require_text(stages["deduplicated"], REQUIRED_TEXT)
-    means = dict(zip(("avg_hours", "avg_productivity", "avg_well_being"), ANSWERS))
-    by_type = group_summary(stages["cleaned"], ["employment_type"], means)
-    published = publish(spark, output, {**stages, "audit": audit(stages), "by_type": by_type})
+    summaries = {"audit": audit(stages), "by_type": _means_by_type(stages["cleaned"])}
+    published = publish(spark, output, stages | summaries)
     removed = published["audit"].where(F.col("stage") == "cleaned").first()["removed_rows"]
     log.info("Cleaning removed %d rows", removed)
     return published
 
 
+def _means_by_type(cleaned: DataFrame) -> DataFrame:
+    means = dict(zip(("avg_hours", "avg_productivity", "avg_well_being"), ANSWERS))
+    return group_summary(cleaned, ["employment_type"], means)
+
+
 def _require_text(df: DataFrame, cols: Sequence[str]) -> None:
     gaps = row_missing_count(df, cols).where(F.col("missing_count") > 0).count()
     if gaps:
@@ -141,6 +145,11 @@ def employment_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit(stages_from_tables(spark, folder))
 
 
+def employment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours, productivity and well-being of the cleaned rows per employment type."""
+    return _means_by_type(stages_from_tables(spark, folder)["cleaned"])
+
+
 def job_frequency_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, percents and running totals of the adverts' main text columns, missing included."""
     cols = ["work_type", "job_title", "comp_name", "industry"]

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +63,7 @@ def run_text_classify(
 
 def review_boosting_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy of boosted stumps for each number of candidate terms per split."""
-    vocabulary, rows = labelled_features(load_reviews(spark, folder), load_stop_words(spark, folder))
-    size = vocabulary.count()
-    learners = {count: replace(STUMPS, max_features=min(count, size)) for count in TERMS_PER_SPLIT}
-    train = training_layout(_part(rows, "train"), [ID])
-    return parameter_sweep(train, _part(rows, "test"), "max_features", learners)
+    _, rows = labelled_features(load_reviews(spark, folder), load_stop_words(spark, folder))
+    holdout = rows.select(ID, "label", F.col("split") == "train", vector_to_array("features", "float32"))
+    learners = {count: replace(STUMPS, max_features=count) for count in TERMS_PER_SPLIT}
+    return parameter_sweep(holdout.toDF("id", "label", "trains", "features"), "max_features", learners)

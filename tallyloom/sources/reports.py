@@ -4,6 +4,7 @@ A report replaces the one before it in the same output folder in a single step:
 :func:`latest_report`, so they never see half a report, and a failed run changes nothing.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tallyloom.sources.commits import list_commits, new_commit
 Tables = dict[str, DataFrame]
 Writer = Callable[[str], None]
 
+log = logging.getLogger(__name__)
+
 
 def publish(
     spark: SparkSession,
@@ -39,6 +42,7 @@ def publish(
 
     with new_commit(spark, output or scratch_path(spark, "report"), "report") as commit:
         written = in_parallel(spark, write, [*tables, *exports])
+    log.info("Published %s under %s", ", ".join([*tables, *exports]), commit.path)
     return dict(zip(tables, written))
 
 

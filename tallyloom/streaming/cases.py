@@ -1,10 +1,11 @@
 """Weekly case totals that stay current as reports and late corrections arrive."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import week_end
 from tallyloom.plans.cases.series import CASES, REPORT_SCHEMA, recent_reports
+from tallyloom.runtime import materialize
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.reports import Tables
 from tallyloom.streaming.batches import file_stream, start_batches
@@ -35,5 +36,10 @@ def run_weekly_totals(
         )
         .fillna(0)
     )
-    start_batches(totals, target, table.upsert, every).awaitTermination()
+
+    def handle(batch: DataFrame, label: str) -> None:
+        # Spark saves its state as the batch is computed, so compute it even if the table has it.
+        table.upsert(materialize(batch), label)
+
+    start_batches(totals, target, handle, every).awaitTermination()
     return {"totals": table.read()}
