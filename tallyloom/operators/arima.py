@@ -5,6 +5,7 @@ Hyndman and Khandakar (2008), started from (0, 0).
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from tallyloom.operators.stationarity import differencing_order, is_flat, per_se
 from tallyloom.operators.timeseries import Series
 
 MAX_STEPS = 60
+MIN_IMPROVEMENT = 1e-7
 # Inverse roots stay this far inside the unit circle, so that models are stationary and invertible.
 MAX_ROOT = 0.999
 
@@ -108,7 +110,7 @@ def _forecast(history: np.ndarray, p: int, d: int, q: int, horizon: int) -> dict
 
 
 def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma | None:
-    """Minimise the conditional sum of squares by Levenberg-Marquardt steps from white noise.
+    """Fit by conditional sum of squares.
 
     Returns None if the series is too short for the order, or if the model leaves no error at all.
     """
@@ -118,23 +120,7 @@ def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma |
     centre = values.mean() if with_constant else 0.0
     target = values[p:] - centre
     regressors = np.c_[_lagged(values - centre, p)[p:], np.ones((count, int(with_constant)))]
-    estimate, errors, damping = np.zeros(size), target, 1e-3
-    for _ in range(MAX_STEPS if size else 0):
-        undo_ma = _inverse(np.r_[1.0, estimate[size - q :]], count)
-        slopes = _filter(np.c_[regressors, _lagged(errors, q)], undo_ma)
-        curvature, descent, before = slopes.T @ slopes, slopes.T @ errors, errors @ errors
-        while damping < 1e8:
-            ridge = np.diag(damping * np.diag(curvature) + 1e-300)
-            trial = estimate + np.linalg.solve(curvature + ridge, descent)
-            if _is_stable(-trial[:p]) and _is_stable(trial[size - q :]):
-                undo_ma = _inverse(np.r_[1.0, trial[size - q :]], count)
-                trial_errors = _filter(target - regressors @ trial[: size - q], undo_ma)
-                if trial_errors @ trial_errors < before:
-                    estimate, errors, damping = trial, trial_errors, max(damping / 5, 1e-9)
-                    break
-            damping *= 5
-        if before - errors @ errors <= 1e-7 * before:
-            break
+    estimate, errors = _least_squares(target, regressors, p, q) if size else (np.empty(0), target)
     variance = errors @ errors / count
     if not variance > 1e-20 * np.mean((values - centre) ** 2):
         return None
@@ -144,6 +130,29 @@ def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma |
     return Arma(ar, ma, float(constant), errors, aic)
 
 
+def _least_squares(target: np.ndarray, regressors: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt steps from white noise: the coefficients, MA terms last, and the errors."""
+    linear = regressors.shape[1]
+    estimate, errors, damping = np.zeros(linear + q), target, 1e-3
+    undo_ma = _inverse_filter(estimate[linear:], len(target))
+    for _ in range(MAX_STEPS):
+        slopes = undo_ma(np.vstack([regressors.T, _lagged(errors, q).T]))
+        curvature, descent, before = slopes @ slopes.T, slopes @ errors, errors @ errors
+        while damping < 1e8:
+            ridge = np.diag(damping * curvature.diagonal() + 1e-300)
+            trial = estimate + np.linalg.solve(curvature + ridge, descent)
+            if _is_stable(-trial[:p]) and _is_stable(trial[linear:]):
+                undo_ma = _inverse_filter(trial[linear:], len(target))
+                trial_errors = undo_ma(target - regressors @ trial[:linear])
+                if trial_errors @ trial_errors < before:
+                    estimate, errors, damping = trial, trial_errors, max(damping / 3, 1e-9)
+                    break
+            damping *= 5
+        if before - errors @ errors <= MIN_IMPROVEMENT * before:
+            break
+    return estimate, errors
+
+
 def _is_stable(coefficients: np.ndarray) -> bool:
     """Whether the inverse roots of 1 + c1 B + c2 B^2 + ... lie within ``MAX_ROOT`` (Schur-Cohn)."""
     terms = [c / MAX_ROOT**power for power, c in enumerate(coefficients.tolist(), start=1)]
@@ -172,8 +181,10 @@ def _inverse(polynomial: np.ndarray, length: int) -> np.ndarray:
     return series[: max(length, 1)]
 
 
-def _filter(signals: np.ndarray, response: np.ndarray) -> np.ndarray:
-    """Convolve each column with an impulse response of its length, keeping the causal part."""
-    size = 1 << (2 * len(response)).bit_length()
-    spectrum = np.fft.rfft(signals.T, size) * np.fft.rfft(response, size)
-    return np.fft.irfft(spectrum, size).T[: len(response)]
+def _inverse_filter(ma: np.ndarray, length: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that undoes the moving average on each row of ``length`` values."""
+    if not ma.any():
+        return lambda signals: signals
+    size = 1 << (2 * length).bit_length()
+    response = np.fft.rfft(_inverse(np.append(1.0, ma), length), size)
+    return lambda signals: np.fft.irfft(np.fft.rfft(signals, size) * response, size)[..., :length]

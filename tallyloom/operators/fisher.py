@@ -43,7 +43,7 @@ def fisher_exact(df: DataFrame, row: str, col: str, keys: Sequence[str] = ()) ->
         F.max("rows").alias("rows"),
         F.sort_array(F.collect_list(F.struct("total", "top"))).alias("table"),
     )
-    testable = spread(tables.where((F.col("rows") == 2) & (F.col("columns") > 1)), *keys)
+    testable = spread(tables.where((F.col("rows") == 2) & (F.col("columns") > 1)))
     tested = testable.withColumn("test", _test_tables("table.top", "table.total"))
     return tested.select(*keys, "n", "columns", "test.*")
 

@@ -16,7 +16,7 @@ from tallyloom.functions.distributions import (
 from tallyloom.functions.numeric import finite, safe_ratio
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.profiling import levels
-from tallyloom.runtime import materialize
+from tallyloom.runtime import materialize, small_table
 
 MAX_COMPARED_GROUPS = 1_000
 # An unexplained share of variance below this is rounding error, and the fit counts as perfect.
@@ -47,6 +47,9 @@ def _correlations(
     codes = F.from_json(F.lit(str([a * len(cols) + b for a, b in pairs])), "array<int>")
     a, b = (F.col("_pair") / len(cols)).cast("int"), F.col("_pair") % len(cols)
     values = df.select(*keys, F.array(*map(finite, cols)).alias("_values"))
+    if not keys:
+        # A row of nulls counts for nothing, but keeps every pair in the result of an empty table.
+        values = values.union(small_table(df.sparkSession, [(None,)], "_values array<double>"))
     paired = values.withColumn("_pair", F.explode(codes)).select(
         *keys, "_pair", F.get("_values", a).alias("x"), F.get("_values", b).alias("y")
     )

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column
@@ -39,6 +39,14 @@ def lookup_join(
     return _salted_join(rows, lookup, on, how)
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Cogroup into a fixed number of tasks, for Python work that is heavy for its size in bytes."""
+    tasks = shuffle_partitions(left.sparkSession)
+    # Renaming gives each side its own columns, even if both stem from one table.
+    sides = [df.toDF(*df.columns).repartition(tasks, *keys).groupBy(*keys) for df in (left, right)]
+    return sides[0].cogroup(sides[1])
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     counts = materialize(rows.groupBy(*map(column, on)).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / counts.select(F.sum("_rows")).scalar()

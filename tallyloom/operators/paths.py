@@ -1,14 +1,15 @@
 """Cheapest paths in many graphs at once, each of any size.
 
 Every node belongs to a *block* of bounded size. In one pass, each task runs Dijkstra's algorithm
-inside its blocks, and Spark carries the costs that cross a border to the neighbouring blocks. The
-number of passes thus follows the blocks on a route, not its edges, and a graph that fits in one
-block is done after one.
+inside its blocks, and Spark carries the costs that cross a border to the neighbouring blocks as
+*offers*. The number of passes thus follows the blocks on a route, not its edges, and a graph that
+fits in one block is done after one. Between passes, a search's labels in a block are one row.
 """
 
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -16,145 +17,142 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyloom.operators.joins import lookup_join
-from tallyloom.runtime import arrow_table, materialize_table, shuffle_partitions
+from tallyloom.operators.joins import cogroup
+from tallyloom.runtime import arrow_table, materialize_table
 
 SEARCH = ["graph", "search"]
 BLOCK = ["graph", "block"]
+PIECE = ["graph", "search", "block"]
 
-_LABELS = pa.schema(
-    [
-        *((name, pa.int64()) for name in (*SEARCH, "target", "node", "block")),
-        ("cost", pa.float64()),
-        *((name, pa.int64()) for name in ("previous", "previous_block")),
-        ("pending", pa.bool_()),
-    ]
-)
-_PIECES = pa.schema(
-    [*((name, pa.int64()) for name in (*SEARCH, "node", "block")), ("nodes", pa.list_(pa.int64()))]
-)
+_IDS = pa.list_(pa.int64())
+_LABEL = {"node": _IDS, "cost": pa.list_(pa.float64()), "previous": _IDS, "previous_block": _IDS}
+_KEYS = dict.fromkeys([*PIECE, "target"], pa.int64())
+# ``frontier`` is the cheapest of a row of offers, and ``arrival`` the target's cost if it is in the row.
+_LABELS = pa.schema(_KEYS | {"frontier": pa.float64(), "arrival": pa.float64()} | _LABEL)
+_WALKS = pa.schema(_KEYS | {"nodes": _IDS})
+
+# A node's cost, the node before it and that node's block. A source comes before itself.
+Labels = dict[int, tuple[float, int, int]]
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least ``cost`` of each reached ``node``, and its smallest ``previous`` node at that cost.
+    """The least ``cost`` of every reachable ``node``, and its smallest ``previous`` node at that cost.
+
+    ``edges`` has ``graph``, ``block``, ``src``, ``dst``, ``dst_block`` and a positive ``weight``, and
+    is scanned once per pass. ``sources`` has ``graph``, ``search``, ``block`` and ``node``, all
+    bigint; a search may have several.
+    """
+    labels = _search(edges, sources.withColumn("target", F.lit(None).cast("long")))
+    nodes = labels.select(*SEARCH, F.inline(F.arrays_zip("node", "cost", "previous")))
+    return nodes.withColumn("previous", F.nullif("previous", "node"))
+
+
+def shortest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each search that can reach its ``target``: the ``cost``, and the ``route`` as nodes.
 
-    ``edges`` has ``graph``, ``block``, ``src``, ``dst``, ``dst_block`` and a positive ``weight``;
-    it is read once per pass. ``sources`` has ``graph``, ``search``, ``node``, ``block`` and
-    ``target``, all bigint. A search may have several sources. With a null target it labels all that
-    is reachable; otherwise only the target, and the nodes on its route, are sure to be final.
+    Inputs are as for :func:`shortest_paths`. A search goes no further than its target's cost.
     """
-    nothing = F.lit(None).cast("long")
-    labels = sources.withColumns(
-        {
-            "cost": F.lit(0.0),
-            "previous": nothing,
-            "previous_block": nothing,
-            "pending": F.lit(True),
-            "bound": F.lit(math.inf),
-        }
-    )
-    active, finished = labels, []
+    labels = materialize_table(_search(edges, sources))
+    arrived = labels.dropna(subset="arrival")
+    cursors, walks = arrived.select(*_KEYS), []
+    while not walks or not cursors.isEmpty():
+        at_cursor = labels.drop("target").join(cursors, PIECE)
+        walked = materialize_table(at_cursor.mapInArrow(_walk_back, from_arrow_schema(_WALKS)))
+        walks.append(walked.withColumn("order", F.lit(-len(walks))))
+        cursors = walked.dropna(subset="target").drop("nodes")
+    route = F.flatten(F.sort_array(F.collect_list(F.struct("order", "nodes")))["nodes"])
+    routes = reduce(DataFrame.unionByName, walks).groupBy(SEARCH).agg(route.alias("route"))
+    return arrived.select(*SEARCH, F.col("arrival").alias("cost")).join(routes, SEARCH)
+
+
+def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Relax until no offer is left. A pass touches only blocks with offers, and their edges."""
+    start = dict(zip(_LABEL, map(F.array, ["node", F.lit(0.0), "node", "block"])))
+    active = sources.select(*_KEYS, "node").withColumns(start | {"frontier": F.lit(0.0)})
+    active, resting, finished = active.withColumn("bound", F.lit(math.inf)), [], []
+    waiting = sources
     while True:
-        improved = _per_block(active, edges, _relax_block, _LABELS)
-        settled = labels.drop("bound").withColumn("pending", F.lit(False))
-        labels = materialize_table(_best_labels(settled.unionByName(improved)))
-        unfinished = materialize_table(_unfinished_searches(labels))
-        if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, finished, labels).drop("pending")
-        finished.append(lookup_join(labels, unfinished, SEARCH, "left_anti"))
-        labels = lookup_join(labels, unfinished, SEARCH)
-        waiting = labels.where(F.col("pending") & (F.col("cost") < F.col("bound")))
-        active = labels.join(waiting, [*SEARCH, "block"], "left_semi")
-
-
-def _per_block(left: DataFrame, right: DataFrame, function, schema: pa.Schema) -> DataFrame:
-    tasks = shuffle_partitions(left.sparkSession)
-    sides = [df.toDF(*df.columns).repartition(tasks, *BLOCK).groupBy(*BLOCK) for df in (left, right)]
-    return sides[0].cogroup(sides[1]).applyInArrow(function, from_arrow_schema(schema))
-
-
-def _best_labels(labels: DataFrame) -> DataFrame:
-    """Keep each node's cheapest label. It is pending only if no settled label was as cheap."""
-    best = labels.groupBy(*SEARCH, "target", "node", "block").agg(
-        F.min(F.struct("cost", "previous", "previous_block")).alias("best"),
-        F.min(F.struct("cost", "pending"))["pending"].alias("pending"),
-    )
-    return best.select(*SEARCH, "target", "node", "block", "best.*", "pending")
-
-
-def _unfinished_searches(labels: DataFrame) -> DataFrame:
-    """The searches with a pending label below ``bound``, the cost of their target so far."""
-    at_target = F.min(F.when(F.col("node") == F.col("target"), F.col("cost")))
-    searches = labels.groupBy(*SEARCH).agg(
-        F.coalesce(at_target, F.lit(math.inf)).alias("bound"),
-        F.min(F.when(F.col("pending"), F.col("cost"))).alias("frontier"),
-    )
-    return searches.where(F.col("frontier") < F.col("bound")).drop("frontier")
-
-
-def _rows(table: pa.Table, *names: str):
-    return zip(*(table[name].to_pylist() for name in names))
-
-
-def _relax_block(labels: pa.Table, edges: pa.Table) -> pa.Table:
-    """Continue every search that is pending in this block, and return the labels that improved."""
-    if not len(labels):
-        return _LABELS.empty_table()
-    graph, here = labels["graph"][0].as_py(), labels["block"][0].as_py()
-    leaving = defaultdict(list)
-    columns = (edges[name].to_numpy().tolist() for name in ("src", "dst", "dst_block", "weight"))
-    for src, *edge in zip(*columns):
+        needed = edges.join(waiting.select(BLOCK).distinct(), BLOCK, "left_semi")
+        relaxed = cogroup(active, needed, BLOCK).applyInArrow(_relax_block, from_arrow_schema(_LABELS))
+        state = materialize_table(reduce(DataFrame.unionByName, resting, relaxed))
+        settled, waiting = state.where(F.isnull("frontier")), materialize_table(_waiting_pieces(state))
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, finished, settled)
+        unfinished = waiting.select(SEARCH).distinct()
+        finished.append(settled.join(unfinished, SEARCH, "left_anti"))
+        resting = [settled.join(unfinished, SEARCH, "left_semi").join(waiting, PIECE, "left_anti")]
+        active = state.join(waiting, PIECE)
+
+
+def _waiting_pieces(state: DataFrame) -> DataFrame:
+    """Where a search has an offer below its ``bound``, the cost of its target so far."""
+    bounds = state.groupBy(SEARCH).agg(F.coalesce(F.min("arrival"), F.lit(math.inf)).alias("bound"))
+    offers = state.join(bounds, SEARCH).where(F.col("frontier") < F.col("bound"))
+    return offers.select(*PIECE, "bound").distinct()
+
+
+def _unpacked(rows: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    """Each row's named values, followed by its labels as (node, label) pairs."""
+    arrays = zip(*(rows[name].to_numpy(zero_copy_only=False) for name in _LABEL))
+    for *values, (nodes, *label) in zip(*(rows[name].to_pylist() for name in names), arrays):
+        yield *values, zip(nodes.tolist(), zip(*(part.tolist() for part in label)))
+
+
+def _relax_block(rows: pa.Table, edges: pa.Table) -> pa.Table:
+    """Accept one block's offers and follow them up, for every search that has any."""
+    graph, here = rows["graph"][0].as_py(), rows["block"][0].as_py()
+    leaving, held, offered = defaultdict(list), defaultdict(dict), defaultdict(list)
+    for src, *edge in zip(*(edges[n].to_numpy().tolist() for n in ("src", "dst", "dst_block", "weight"))):
         leaving[src].append(edge)
-    known, queues = defaultdict(dict), defaultdict(list)
-    for *task, node, cost, previous, pending in _rows(
-        labels, "search", "target", "bound", "node", "cost", "previous", "pending"
-    ):
-        known[task[0]][node] = (cost, previous)
-        if pending:
-            heapq.heappush(queues[tuple(task)], (cost, node))
-    improved = []
-    for (search, target, bound), queue in queues.items():
-        best, touched = known[search], {}
-        while queue:
-            cost, node = heapq.heappop(queue)
-            if cost >= bound or node == target:
-                break
-            for neighbour, block, weight in leaving[node] if cost == best[node][0] else ():
-                offer, held = (cost + weight, node), best.get(neighbour, (math.inf,))
-                if offer < held:
-                    best[neighbour], touched[neighbour] = offer, block
-                    if block == here and offer[0] < held[0]:
-                        heapq.heappush(queue, (offer[0], neighbour))
-        improved += [
-            (graph, search, target, node, block, *best[node], here, block != here)
-            for node, block in touched.items()
-        ]
-    return arrow_table(improved, _LABELS)
-
-
-def trace_routes(labels: DataFrame) -> DataFrame:
-    """For each search that reached its target: the ``cost``, and the ``route`` as an array of nodes."""
-    arrived = labels.where(F.col("node") == F.col("target"))
-    cursors, pieces = arrived.select(*SEARCH, "node", "block"), []
-    while not pieces or not cursors.isEmpty():
-        nearby = labels.join(cursors, [*SEARCH, "block"], "left_semi")
-        walked = materialize_table(_per_block(cursors, nearby, _walk_back, _PIECES))
-        pieces.append(walked.withColumn("order", F.lit(-len(pieces))))
-        cursors = walked.dropna(subset="node").drop("nodes")
-    route = F.flatten(F.sort_array(F.collect_list(F.struct("order", "nodes")))["nodes"])
-    routes = reduce(DataFrame.unionByName, pieces).groupBy(*SEARCH).agg(route.alias("route"))
-    return arrived.select(*SEARCH, "cost").join(routes, SEARCH)
-
-
-def _walk_back(cursors: pa.Table, labels: pa.Table) -> pa.Table:
-    """Follow each cursor to the block's border or to a source, and say where it goes on."""
-    steps = _rows(labels, "search", "node", "previous", "previous_block")
-    before = {(search, node): step for search, node, *step in steps}
-    pieces = []
-    for graph, search, node, here in _rows(cursors, *SEARCH, "node", "block"):
-        nodes, block = [], here
-        while block == here:
-            nodes.append(node)
-            node, block = before[search, node]
-        pieces.append((graph, search, node, block, nodes[::-1]))
-    return arrow_table(pieces, _PIECES)
+    for search, target, bound, frontier, labels in _unpacked(rows, "search", "target", "bound", "frontier"):
+        if frontier is None:
+            held[search] = dict(labels)
+        else:
+            offered[search, target, bound] += labels
+    results = []
+    for (search, target, bound), offers in offered.items():
+        for block, labels in _dijkstra(leaving, here, held[search], offers, target, bound).items():
+            costs, *steps = zip(*labels.values())
+            arrival = labels[target][0] if target in labels else None
+            marks = (None, arrival) if block == here else (min(costs), None)
+            results.append((graph, search, block, target, *marks, list(labels), costs, *steps))
+    return arrow_table(results, _LABELS)
+
+
+def _dijkstra(
+    leaving: dict[int, list], here: int, held: Labels, offers: list, target: int | None, bound: float
+) -> dict[int, Labels]:
+    """This block's labels after the offers, and the offers that follow for other blocks."""
+    blocks, queue = defaultdict(dict, {here: held}), []
+
+    def offer(block: int, node: int, label: tuple[float, int, int]) -> None:
+        best = blocks[block].get(node, (math.inf,))
+        if label < best:
+            blocks[block][node] = label
+            if block == here and label[0] < best[0]:
+                heapq.heappush(queue, (label[0], node))
+
+    for node, label in offers:
+        offer(here, node, label)
+    while queue:
+        cost, node = heapq.heappop(queue)
+        if cost >= bound or node == target:
+            break
+        if cost == held[node][0]:
+            for neighbour, block, weight in leaving[node]:
+                offer(block, neighbour, (cost + weight, node, here))
+    return blocks
+
+
+def _walk_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each target back to its block's border or to a source, and say where the walk goes on."""
+    for batch in batches:
+        walks = []
+        for graph, search, here, node, pairs in _unpacked(batch, *_KEYS):
+            labels, nodes, block = dict(pairs), [], here
+            while node is not None and block == here:
+                nodes.append(node)
+                _, previous, block = labels[node]
+                node = None if previous == node else previous
+            walks.append((graph, search, block, node, nodes[::-1]))
+        yield from arrow_table(walks, _WALKS).to_batches()

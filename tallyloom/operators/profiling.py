@@ -13,7 +13,7 @@ from tallyloom.operators.joins import lookup_join, null_safe_join
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.quantiles import quartiles, ranked_values
 from tallyloom.operators.relational import to_long, union_results
-from tallyloom.runtime import collect_bounded, materialize, small_table
+from tallyloom.runtime import collect_bounded, materialize, small_table, spread
 
 MAX_PIVOT_LEVELS = 10_000
 
@@ -256,7 +256,7 @@ def kernel_density(
     z = (x - F.col("_value")) / F.col("bandwidth")
     kernel = F.exp(-z * z / 2) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
-        counts.where(F.col("_span") > 0)
+        spread(counts.where(F.col("_span") > 0))
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy(*keys, "point")
         .agg(

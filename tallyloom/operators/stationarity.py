@@ -34,7 +34,7 @@ def series_arrays(df: DataFrame, series: Series) -> DataFrame:
     """One row per series, spread over the cores, with its ``history`` as an array in time order."""
     points = F.sort_array(F.collect_list(F.struct(series.ts, series.value)))
     history = points[series.value].cast("array<double>").alias("history")
-    return spread(df.groupBy(*series.keys).agg(history), *series.keys)
+    return spread(df.groupBy(*series.keys).agg(history))
 
 
 def per_series(function: Callable[..., dict], schema: str) -> Callable:

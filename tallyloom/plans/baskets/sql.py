@@ -25,13 +25,19 @@ itemsets AS (
 def rules(support_percent: int, confidence_percent: int) -> str:
     """The association rules at the given thresholds."""
     return f"""
-WITH RECURSIVE {_itemsets(support_percent)}
+WITH RECURSIVE {_itemsets(support_percent)},
+parts AS (
+    SELECT itemset, basket_count, support, []::VARCHAR[] AS taken FROM itemsets
+    UNION ALL
+    SELECT itemset, basket_count, support, list_append(taken, item)
+    FROM (SELECT *, unnest(itemset) AS item FROM parts) WHERE item > coalesce(taken[-1], '')
+)
 SELECT a.itemset AS antecedent, c.itemset AS consequent, a.support AS antecedent_support,
     c.support AS consequent_support, whole.support, whole.basket_count / a.basket_count AS confidence,
     confidence / c.support AS lift, whole.support - a.support * c.support AS leverage,
     CASE WHEN confidence = 1 THEN 'Infinity'::DOUBLE ELSE (1 - c.support) / (1 - confidence) END AS conviction
-FROM itemsets a CROSS JOIN itemsets c
-JOIN itemsets whole ON whole.itemset = list_sort(a.itemset || c.itemset)
+FROM parts whole JOIN itemsets a ON a.itemset = taken
+JOIN itemsets c ON c.itemset = [item FOR item IN whole.itemset IF NOT list_contains(taken, item)]
 WHERE 100 * whole.basket_count >= {confidence_percent} * a.basket_count
 """
 

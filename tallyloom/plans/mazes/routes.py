@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.hexagons import METRICS, col_of, node_at, row_of, tile_of
 from tallyloom.functions.numeric import map_values
 from tallyloom.operators.grids import BLOCK_SIDE_BITS, greedy_tour, hex_grid_edges, nearest_target
-from tallyloom.operators.paths import shortest_paths, trace_routes
+from tallyloom.operators.paths import shortest_paths, shortest_routes
 from tallyloom.operators.relational import union_results
 from tallyloom.runtime import in_parallel, materialize_table
 from tallyloom.sources.tables import load_table
@@ -42,8 +42,8 @@ def _position(node: Column | str, prefix: str) -> tuple[Column, Column]:
 
 def _flood(edges: DataFrame, starts: DataFrame, side_bits: int) -> DataFrame:
     """Label everything that can be reached from any of a map's ``starts``."""
-    search = {"search": F.lit(0).cast("long"), "target": F.lit(None).cast("long")}
-    return shortest_paths(edges, starts.withColumns(search | {"block": tile_of("node", side_bits)}))
+    search = {"search": F.lit(0).cast("long"), "block": tile_of("node", side_bits)}
+    return shortest_paths(edges, starts.withColumns(search))
 
 
 def maze_hex_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def maze_treasure_routes(
         F.col("leg").cast("long").alias("search"),
         tile_of("node", side_bits).alias("block"),
     )
-    return trace_routes(shortest_paths(edges, legs)).select(
+    return shortest_routes(edges, legs).select(
         _maze_id(),
         F.col("search").cast("int").alias("leg"),
         *_position(F.element_at("route", 1), "from"),

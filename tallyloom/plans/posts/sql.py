@@ -46,7 +46,7 @@ FROM cells JOIN doubled USING (measure) CROSS JOIN range(20) bins(bin) GROUP BY
 POST_CORRELATION_MATRIX = f"""
 WITH cells AS (
     SELECT post, unnest({list(METRICS)}) AS name, unnest([{", ".join(METRICS)}]) AS x
-    FROM (SELECT *, row_number() OVER () AS post FROM page_posts)
+    FROM (SELECT *, row_number() OVER () AS post FROM page_posts UNION ALL BY NAME SELECT 0 AS post)
 )
 SELECT a.name AS column_a, b.name AS column_b, regr_count(a.x, b.x)::BIGINT AS n,
     nullif(corr(a.x, b.x), 'NaN') AS pearson_r

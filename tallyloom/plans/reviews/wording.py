@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import strip_special, terms
 from tallyloom.operators import text
 from tallyloom.plans.words import load_stop_words
-from tallyloom.runtime import materialize
+from tallyloom.runtime import materialize, widen
 from tallyloom.sources.reports import publish
 from tallyloom.sources.tables import load_table
 
@@ -23,7 +23,7 @@ def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def stem_counts(reviews: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The commonest stems of two or more letters, and each review's counts of them."""
-    stems = text.stem_corpus(reviews, "review", stop_words)
+    stems = text.stem_corpus(widen(reviews.select(ID, "review")), "review", stop_words)
     long_stems = F.filter("stems", lambda stem: F.length(stem) >= 2).alias("stems")
     stems = materialize(stems.select(ID, long_stems))
     vocabulary = text.top_vocabulary(stems, "stems", VOCABULARY_SIZE)
@@ -39,14 +39,14 @@ def top_words(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
 def _weighted_reviews(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The TF-IDF vocabulary of the cleaned reviews, and their weights with each one's ailment."""
     tokens = terms(strip_special("review")).alias("terms")
-    documents = materialize(load_reviews(spark, folder).select(ID, "ailment", tokens))
+    documents = materialize(widen(load_reviews(spark, folder)).select(ID, "ailment", tokens))
     vocabulary = text.fit_tfidf(documents, "terms", load_stop_words(spark, folder))
     return vocabulary, text.tfidf(documents, [ID, "ailment"], "terms", vocabulary)
 
 
 def review_stem_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every review reduced to its word stems, without stop words."""
-    stems = text.stem_corpus(load_reviews(spark, folder), "review", load_stop_words(spark, folder))
+    stems = text.stem_corpus(widen(load_reviews(spark, folder)), "review", load_stop_words(spark, folder))
     return stems.select(
         ID, F.array_join("stems", " ").alias("stemmed_text"), F.size("stems").alias("stem_count")
     )

@@ -94,12 +94,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of work that is heavy for its size in bytes.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a summary's rows out over all cores, ahead of work that is heavy for its size in bytes.
 
     Adaptive execution sizes tasks by bytes, and would run such work in a few long tasks.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
+def widen(scan: DataFrame) -> DataFrame:
+    """:func:`spread` a scan only if it would leave most cores idle; a large one stays put."""
+    too_few = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism // 2
+    return spread(scan) if too_few else scan
 
 
 def in_parallel(

@@ -122,7 +122,11 @@ def test_kmeans_separates_distant_groups_and_measures_from_their_means(table):
     assert len({(n % 3, cluster) for n, cluster, _ in found}) == len({cluster for _, cluster, _ in found}) == 3
     assert {distance for *_, distance in found} == {0.5}
     assert unusable == (30, None, None)
-    assert set(tuples(kmeans_cluster(df.where("x < 2"), "id", ["x"], restarts=1), "distance")) == {(0.0,)}
+
+
+def test_kmeans_accepts_fewer_distinct_points_than_clusters(table):
+    df = table([(n, 1.0, 2.0, 3.0, 4.0 + n % 2) for n in range(6)], "id int, a double, b double, c double, d double")
+    assert set(tuples(kmeans_cluster(df, "id", list("abcd"), restarts=1), "cluster", "distance")) == {(0, 0), (1, 0)}
 
 
 def test_tied_scores_count_half_in_the_roc_area(table, at_scale):
