@@ -8,16 +8,17 @@ Fitted one by one, every tree level of every model in a search is a Spark job of
 3. only the splits are collected, and go out again with the next pass.
 
 Rows never leave their partitions, scores are checkpointed along the way, and a smaller forest or
-shorter boosting run is read off the larger one. Trials that are no larger than one partition have
-nothing to add up, so their passes run back to back, a task per chain, with identical results.
+shorter boosting run is read off the larger one. A trial that is measured to fit in one small
+partition has nothing to add up, so its passes run back to back inside tasks, with identical results.
 """
 
 import math
+import operator
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -34,14 +35,16 @@ from tallyloom.operators.splits import DEFAULT_SEED
 from tallyloom.operators.trials import Binning, bin_trials, by_trial
 from tallyloom.runtime import materialize, small_table
 
-PARTITION_ROWS = 50_000
+PARTITION_BYTES = 32 * 1024 * 1024
+LANES_PER_CORE = 3
+LANE_BATCH_ROWS = 32_768
 PASSES_PER_CHECKPOINT = 25
 MAX_GROVE_TREES = 50
 # Upper limits on nodes, counted as if every tree were as large as its depth and rows allow.
 MAX_GROVE_NODES = 2**19
 MAX_BROADCAST_NODES = 2**24
 
-_SCORES = "trial int, id long, label int, place int, score double"
+_SCORES = "trial int, id long, label int, scores array<double>"
 
 
 class Chain(NamedTuple):
@@ -56,7 +59,7 @@ class Chain(NamedTuple):
 def ensemble_scores(
     trials: DataFrame,
     learners: Mapping[int, Sequence[Forest | Boosting]],
-    partition_rows: int = PARTITION_ROWS,
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """Each held-out row's ``probability`` under the learner at each ``place`` of its trial's list."""
     rows, binnings = bin_trials(trials.withColumn("draw", F.xxhash64(F.lit(DEFAULT_SEED), "id")))
@@ -67,11 +70,10 @@ def ensemble_scores(
         for chain in plan(trial, binning, learners[trial])
     ]
     width = max(map(len, learners.values()))
-    rows = rows.withColumn("scores", F.array_repeat(F.lit(0.0), width))
-    if all(binning.rows <= partition_rows for binning in binnings.values()):
-        scores = _grow_per_chain(rows, chains)
+    if all(binning.size_in_bytes <= partition_bytes for binning in binnings.values()):
+        scores = _grow_in_lanes(rows, chains, width)
     else:
-        scores = _grow_in_passes(rows, chains)
+        scores = _grow_in_passes(rows, chains, width)
     sizes = [
         (trial, place, learner.trees if isinstance(learner, Forest) else None)
         for trial, plan in learners.items()
@@ -141,16 +143,21 @@ def _arrays(part: pa.RecordBatch) -> Batch:
     return Batch(
         draws=part["draw"].to_numpy().view(np.uint64),
         labels=part["label"].to_numpy().astype(float),
-        bins=to_matrix(part["bins"]).view(np.uint8),
+        bins=np.frombuffer(b"".join(part["bins"].to_pylist()), np.uint8).reshape(len(part), -1),
         scores=to_matrix(part["scores"]).copy(order="F"),
     )
 
 
-def _grow_in_passes(rows: DataFrame, chains: list[Chain]) -> DataFrame:
+def _one_row_per_score(rows: DataFrame) -> DataFrame:
+    return rows.select("trial", "id", "label", F.posexplode("scores").alias("place", "score"))
+
+
+def _grow_in_passes(rows: DataFrame, chains: list[Chain], width: int) -> DataFrame:
     """Advance as many chains at a time as may be broadcast, one tree level per Spark job."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # A task then holds few trials, which keeps the histograms to shuffle few.
     rows = materialize(rows.repartitionByRange(cores, "trial", "draw").sortWithinPartitions("trial"))
+    rows = rows.withColumn("scores", F.array_repeat(F.lit(0.0), width))
     waiting, active, grown, passes = chains[::-1], [], [], 0
     while waiting or active:
         if not active:
@@ -168,8 +175,7 @@ def _grow_in_passes(rows: DataFrame, chains: list[Chain]) -> DataFrame:
             with _shipped(rows, [], grown) as groves:
                 rows = materialize(rows.mapInArrow(partial(_store_scores, groves), rows.schema))
             grown = []
-    scores = F.posexplode("scores").alias("place", "score")
-    return rows.where(~F.col("trains")).select("trial", "id", "label", scores)
+    return _one_row_per_score(rows.where(~F.col("trains")))
 
 
 def _take_within_budget(waiting: list[Chain]) -> list[Chain]:
@@ -246,31 +252,35 @@ def _decide(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"grove": [place], "decision": [grove.decide(totals).tobytes()]})
 
 
-def _grow_per_chain(rows: DataFrame, chains: list[Chain]) -> DataFrame:
+def _grow_in_lanes(rows: DataFrame, chains: list[Chain], width: int) -> DataFrame:
+    """Deal each small trial's chains out over a few *lanes*, each a task with a copy of the trial."""
+    trials = {chain.trial for chain in chains}
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    lanes = []
+    for trial in trials:
+        own = [chain for chain in chains if chain.trial == trial]
+        count = min(len(own), math.ceil(LANES_PER_CORE * cores / len(trials)))
+        lanes += [own[lane::count] for lane in range(count)]
+
     def grow(copy: pa.Table) -> pa.Table:
-        return _grow_chain(chains[copy["chain"][0].as_py()], copy)
+        return _grow_lane(lanes[copy["lane"][0].as_py()], copy, width)
 
-    owners = enumerate(chain.trial for chain in chains)
-    listed = F.broadcast(small_table(rows.sparkSession, owners, "chain int, trial int"))
-    copies = rows.join(listed, "trial").repartitionById(max(len(chains), 1), "chain")
-    parts = copies.groupBy("chain").applyInArrow(grow, _SCORES)
+    owners = enumerate(lane[0].trial for lane in lanes)
+    listed = F.broadcast(small_table(rows.sparkSession, owners, "lane int, trial int"))
+    copies = rows.join(listed, "trial").repartitionById(max(len(lanes), 1), "lane")
+    parts = _one_row_per_score(copies.groupBy("lane").applyInArrow(grow, _SCORES))
     return parts.groupBy("trial", "id", "label", "place").agg(F.sum("score").alias("score"))
 
 
-def _grow_chain(chain: Chain, rows: pa.Table) -> pa.Table:
+def _grow_lane(chains: list[Chain], rows: pa.Table, width: int) -> pa.Table:
+    rows = rows.append_column("scores", from_matrix(np.zeros((len(rows), width)))).combine_chunks()
     trains = rows["trains"].to_numpy()
-    train, everyone = _arrays(rows.filter(trains)), _arrays(rows)
-    for number in range(chain.length):
-        grove = chain.grove(number)
+    training = [_arrays(part) for part in rows.filter(trains).to_batches(LANE_BATCH_ROWS)]
+    held_out = _arrays(rows.filter(~trains))
+    for grove in (chain.grove(number) for chain in chains for number in range(chain.length)):
         while not grove.done:
-            grove.advance(grove.decide(grove.statistics(train)))
-        grove.add_scores(everyone)
-        for place in grove.readouts:
-            train.scores[:, place] = everyone.scores[trains, place]
-    held_out = rows.select(["trial", "id", "label"]).filter(~trains)
-    return pa.concat_tables(
-        held_out.append_column("place", [np.full(len(held_out), place, np.int32)]).append_column(
-            "score", [everyone.scores[~trains, place]]
-        )
-        for place in chain.grove(0).readouts
-    )
+            grove.advance(grove.decide(reduce(operator.iadd, map(grove.statistics, training))))
+        for batch in [held_out, *training] if grove.feeds_back else [held_out]:
+            grove.add_scores(batch)
+    scored = rows.select(["trial", "id", "label"]).filter(~trains)
+    return scored.append_column("scores", from_matrix(held_out.scores))

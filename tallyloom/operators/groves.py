@@ -25,12 +25,14 @@ class Batch:
     labels: np.ndarray
     bins: np.ndarray
     scores: np.ndarray
+    _sparse: tuple[np.ndarray, np.ndarray] | None = None
 
-    @cached_property
-    def sparse(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, feature and bin of the cells above bin 0; indicators and counts have few."""
-        rows, features = np.nonzero(self.bins)
-        return rows.copy(), features.copy(), self.bins[rows, features]
+    def sparse(self, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells above bin 0, of which indicators and counts have few: their rows and slots."""
+        if self._sparse is None:
+            rows, features = np.divmod(np.flatnonzero(self.bins > 0), len(widths))
+            self._sparse = rows, (widths.cumsum() - widths)[features] + self.bins[rows, features]
+        return self._sparse
 
 
 @dataclass(kw_only=True)
@@ -157,6 +159,10 @@ class Grove:
         vars(self).pop("layout", None)
 
 
+def _quantised(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRADIENT_STEP) * _GRADIENT_STEP
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values starts, and its length."""
     borders = np.ones(len(values) + 1, dtype=bool)
@@ -165,16 +171,6 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:] - edges[:-1]
 
 
-def _tally(size: int, places: np.ndarray, slots: np.ndarray, amounts) -> np.ndarray:
-    """Statistics from pairs of amounts: those for the nodes' totals, and those for the slots."""
-    statistics = np.empty((2, size))
-    for sums, (per_place, per_slot) in zip(statistics, amounts):
-        totals = np.bincount(places.ravel(), per_place.ravel())
-        sums[:] = np.bincount(slots.ravel(), per_slot.ravel(), size)
-        sums[: len(totals)] = totals
-    return statistics
-
-
 @dataclass(kw_only=True)
 class BaggedGrove(Grove):
     """Some trees of a forest. For 0/1 labels, the squared-error split is the Gini split.
@@ -199,9 +195,12 @@ class BaggedGrove(Grove):
         places = self._places(self._descend(batch, rows, trees, self.level))
         trees, rows, places = (values[places >= 0] for values in (trees, rows, places))
         cells = rows[:, None] * batch.bins.shape[1] + features.take(places, axis=0)
-        slots, weights = starts.take(places, axis=0) + batch.bins.take(cells), counts[trees, rows]
-        amounts = weights * batch.labels[rows], weights.astype(float)
-        return _tally(size, places, slots, ((a, a.repeat(features.shape[1])) for a in amounts))
+        slots = (starts.take(places, axis=0) + batch.bins.take(cells)).ravel()
+        weights, statistics = counts[trees, rows].astype(float), np.empty((2, size))
+        for sums, amounts in zip(statistics, (weights * batch.labels[rows], weights)):
+            sums[:] = np.bincount(slots, amounts.repeat(features.shape[1]), size)
+            sums[: len(features)] = np.bincount(places, amounts, len(features))
+        return statistics
 
     def add_scores(self, batch: Batch) -> None:
         """Add the trees' leaf shares to each forest's votes."""
@@ -236,17 +235,20 @@ class BoostedGrove(Grove):
 
     def statistics(self, batch: Batch) -> np.ndarray:
         """Sums of the log loss's negative gradient and its curvature over each tree's sample."""
-        _, starts, size = self.layout
         margins = {tree: score for score, tree in self.readouts.items()}
-        chance = (1 + np.tanh(batch.scores.T[[margins[t] for t in range(self.trees)]] / 2)) / 2
         places = self._places(self._reached(batch, self.level))
         counted = (places >= 0) & (self._uniform(batch.draws) < np.c_[self.subsamples])
-        exact = batch.labels - chance, chance * (1 - chance) + _GRADIENT_STEP
-        amounts = [np.rint(amount / _GRADIENT_STEP) * _GRADIENT_STEP * counted for amount in exact]
-        (rows, features, bins), places = batch.sparse, places * counted
-        slots = (places * self.widths.sum()).take(rows, axis=1)
-        slots += starts[0].take(features) + bins
-        return _tally(size, places, slots, ((a, a.take(rows, axis=1)) for a in amounts))
+        rows, slots = batch.sparse(self.widths)
+        # As one complex number, gradient and curvature are added up in a single sweep.
+        sums = np.zeros(self.layout[2], dtype=complex)
+        for tree, place in enumerate(places * counted):
+            chance = (1 + np.tanh(batch.scores[:, margins[tree]] / 2)) / 2
+            gradient, curvature = batch.labels - chance, chance * (1 - chance) + _GRADIENT_STEP
+            amounts = (_quantised(gradient) + 1j * _quantised(curvature)) * counted[tree]
+            first_slots = len(self.frontier) + place * self.widths.sum()
+            np.add.at(sums, place, amounts)
+            np.add.at(sums, first_slots.take(rows) + slots, amounts.take(rows))
+        return np.stack([sums.real, sums.imag])
 
     def add_scores(self, batch: Batch) -> None:
         """Add the shrunken leaf values to each model's log odds."""

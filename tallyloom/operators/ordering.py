@@ -4,10 +4,10 @@ A plain window puts each group on one executor. Here rows are range-partitioned
 group spans many *slices*, and each slice only needs the totals of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, column
@@ -75,35 +75,28 @@ def running_totals(
     piece = ["_slice", *keys]
     whole = Window.partitionBy(*piece)
     so_far = whole.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {}
-    for amount in amounts:
-        before, elsewhere = F.col(f"_before.{amount}"), F.col(f"_elsewhere.{amount}")
-        totals[f"cum_{amount}"] = F.sum(amount).over(so_far) + F.coalesce(before, F.lit(0))
-        totals[f"total_{amount}"] = F.sum(amount).over(whole) + F.coalesce(elsewhere, F.lit(0))
+    frames = {"cum": so_far, "total": whole}
+    totals = {f"{kind}_{a}": F.sum(a).over(frame) for a in amounts for kind, frame in frames.items()}
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.withColumns(totals).drop("_slice")
     # Only a slice's first and last group can reach beyond it: two rows per partition at most.
     carried = F.broadcast(_totals_in_other_slices(sliced, amounts, keys))
     joined = null_safe_join(sliced, carried, piece, "left")
-    return joined.withColumns(totals).drop("_slice", "_before", "_elsewhere")
+    overall = {name: own + F.coalesce(F.col("_carried")[name], F.lit(0)) for name, own in totals.items()}
+    return joined.withColumns(overall).drop("_slice", "_carried")
 
 
-def _totals_in_other_slices(
-    sliced: DataFrame, amounts: Sequence[str], keys: Sequence[str]
-) -> DataFrame:
+def _totals_in_other_slices(sliced: DataFrame, amounts: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """What each piece of a group has to add to its own totals. The windows see one row per piece."""
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = sliced.groupBy("_slice", *keys).agg(*(F.sum(a).alias(a) for a in amounts))
-    carried = pieces.select(
-        "_slice",
-        *keys,
-        _named_struct({a: F.sum(a).over(earlier) for a in amounts}).alias("_before"),
-        _named_struct({a: F.sum(a).over(group) - F.col(a) for a in amounts}).alias("_elsewhere"),
-        F.count("*").over(group).alias("_pieces"),
+    carried = F.struct(
+        *(F.sum(a).over(earlier).alias(f"cum_{a}") for a in amounts),
+        *((F.sum(a).over(group) - F.col(a)).alias(f"total_{a}") for a in amounts),
     )
-    return carried.where(F.col("_pieces") > 1).drop("_pieces")
-
-
-def _named_struct(fields: Mapping[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    pieces = sliced.groupBy("_slice", *keys).agg(*(F.sum(a).alias(a) for a in amounts))
+    spans_slices = F.count("*").over(group) > 1
+    return pieces.select("_slice", *keys, F.when(spans_slices, carried).alias("_carried")).dropna(subset="_carried")
 
 
 def top_k(

@@ -15,7 +15,7 @@ from tallyloom.operators.quantiles import quartiles, ranked_values
 from tallyloom.operators.relational import to_long, union_results
 from tallyloom.runtime import collect_bounded, materialize, small_table, spread
 
-MAX_PIVOT_LEVELS = 10_000
+MAX_PIVOT_LEVELS = 2_000
 
 
 def schema_profile(df: DataFrame) -> DataFrame:

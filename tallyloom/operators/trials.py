@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.vectors import from_matrix, to_matrix
+from tallyloom.functions.vectors import to_matrix
 from tallyloom.operators.quantiles import ranked_values
 from tallyloom.runtime import materialize
 
 BINS = 32
+_OTHER_BYTES_PER_ROW = 64
 
 
 class Binning(NamedTuple):
@@ -31,6 +32,11 @@ class Binning(NamedTuple):
         """The number of bins per feature."""
         return np.array([len(cuts) + 1 for cuts in self.thresholds])
 
+    @property
+    def size_in_bytes(self) -> int:
+        """The size of the trial's binned rows."""
+        return self.rows * (len(self.thresholds) + _OTHER_BYTES_PER_ROW)
+
 
 def by_trial(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Inside a task: cut each batch into one part per trial."""
@@ -43,7 +49,7 @@ def by_trial(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 def bin_trials(rows: DataFrame) -> tuple[DataFrame, dict[int, Binning]]:
     """Replace ``features`` by one-byte ``bins``, cut at exact quantiles of the training rows.
 
-    Trials without training rows are left out.
+    Trials without training rows, or without held-out rows, are left out.
     """
     cells = rows.where("trains").select("trial", F.posexplode("features").alias("feature", "value"))
     upto, total = F.col("cum_frequency"), F.col("total_frequency")
@@ -53,15 +59,16 @@ def bin_trials(rows: DataFrame) -> tuple[DataFrame, dict[int, Binning]]:
     summary = ranked_values(cells, "value", ["trial", "feature"]).groupBy("trial", "feature", total)
     sizes, binnings = dict(rows.groupBy("trial").count().collect()), {}
     for trial, _, training_rows, thresholds in sorted(summary.agg(cuts).collect()):
-        binning = binnings.setdefault(trial, Binning(sizes[trial], training_rows, []))
-        binning.thresholds.append(np.array(thresholds))
+        if training_rows < sizes[trial]:
+            binning = binnings.setdefault(trial, Binning(sizes[trial], training_rows, []))
+            binning.thresholds.append(np.array(thresholds))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trial, part in by_trial(batches):
             columns = zip(binnings[trial].thresholds, to_matrix(part["features"]).T)
-            bins = np.stack([cuts.searchsorted(x).astype(np.int8) for cuts, x in columns], axis=1)
-            yield part.drop_columns("features").append_column("bins", from_matrix(bins))
+            bins = np.stack([cuts.searchsorted(x).astype(np.uint8) for cuts, x in columns], axis=1)
+            yield part.drop_columns("features").append_column("bins", pa.array(map(bytes, bins), pa.binary()))
 
-    schema = rows.drop("features").withColumn("bins", F.lit(None).cast("array<tinyint>")).schema
+    schema = rows.drop("features").withColumn("bins", F.lit(None).cast("binary")).schema
     trained = rows.where(F.col("trial").isin(list(binnings)))
     return materialize(trained.mapInArrow(encode, schema)), binnings

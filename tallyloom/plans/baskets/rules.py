@@ -9,14 +9,16 @@ from tallyloom.operators.baskets import (
     encode_baskets,
     frequent_itemsets,
 )
+from tallyloom.runtime import materialize, widen
 from tallyloom.sources.delimited import first_record, text_fields
-from tallyloom.sources.reports import Tables, publish
+from tallyloom.sources.reports import Tables, publish, wide_or_long
 from tallyloom.sources.tables import load_table
 
 
 def load_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Every basket's id and its distinct ``items``."""
-    return baskets_from_lists(load_table(spark, folder, "baskets"), "item_list").drop("item_list")
+    lists = widen(load_table(spark, folder, "baskets"))
+    return baskets_from_lists(lists, "item_list").drop("item_list")
 
 
 def basket_frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.1) -> DataFrame:
@@ -32,12 +34,12 @@ def run_list_rules(
     min_confidence: float = 0.8,
 ) -> Tables:
     """Mine strong rules from product lists, and publish the baskets in wide form as well."""
-    baskets = load_baskets(spark, folder)
+    baskets = materialize(load_baskets(spark, folder))
     itemsets = frequent_itemsets(baskets, min_support)
     tables = {
         "rules": lambda: association_rules(itemsets, min_confidence),
         "itemsets": itemsets,
-        "indicators": lambda: encode_baskets(baskets, "basket_id"),
+        "indicators": wide_or_long(lambda: encode_baskets(baskets, "basket_id"), baskets),
     }
     return publish(spark, output, tables)
 

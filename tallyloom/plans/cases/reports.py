@@ -14,7 +14,7 @@ from tallyloom.operators.timeseries import WEEK, Series
 from tallyloom.plans.cases.series import CASES, REPORT_SCHEMA, recent_reports
 from tallyloom.runtime import materialize
 from tallyloom.sources.delimited import delimited_scan
-from tallyloom.sources.reports import Tables, publish
+from tallyloom.sources.reports import Tables, publish, wide_or_long
 from tallyloom.sources.tables import load_table
 
 NATION = Series(keys=("scope",), ts=CASES.ts, value=CASES.value)
@@ -104,7 +104,7 @@ def run_hotspot_report(spark: SparkSession, cases_csv: str, output: str | None =
             F.count_if(F.isnull(CASES.value)).alias("null_counts"),
         ),
         "state_averages": lambda: _ranked_states(weekly),
-        "state_by_week": lambda: pivot_mean(weekly, CASES.keys, "week_end", "weekly_cases"),
+        "state_by_week": wide_or_long(lambda: pivot_mean(weekly, CASES.keys, "week_end", "weekly_cases"), weekly),
         "daily_statistics": lambda: describe(recent, [CASES.value]),
         "weekly_statistics": lambda: describe(weekly, ["weekly_cases"]),
         "weekly_boxes": lambda: box_stats(weekly, "weekly_cases", CASES.keys),

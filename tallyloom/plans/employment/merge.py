@@ -17,7 +17,7 @@ from tallyloom.operators.cleaning import (
     row_missing_count,
 )
 from tallyloom.operators.profiling import cleaning_audit, frequency_table, group_summary, moments
-from tallyloom.operators.relational import ordinal_left_join
+from tallyloom.operators.relational import ordinal_left_join, union_results
 from tallyloom.runtime import materialize
 from tallyloom.sources.delimited import csv_scan_typed
 from tallyloom.sources.reports import Tables, publish
@@ -70,15 +70,16 @@ def usable_jobs(typed: DataFrame) -> DataFrame:
     return replace_values(jobs, {SENTINEL: MISSING_MARK})
 
 
-def cleaning_stages(typed_jobs: DataFrame, typed_answers: DataFrame) -> Tables:
-    """The ``merged``, ``cleaned`` and ``deduplicated`` tables.
-
-    The two sources share no key, so rows are paired by employment type and sorted position.
-    """
-    jobs = usable_jobs(typed_jobs).select("line_no", F.col("work_type").alias("employment_type"), *ADVERT)
+def pair_rows(jobs: DataFrame, typed_answers: DataFrame, scope: str = "global") -> DataFrame:
+    """Give each usable job an answer. The sources share no key, so type and sorted position serve."""
+    adverts = jobs.select("line_no", F.col("work_type").alias("employment_type"), *ADVERT)
     answers = replace_values(typed_answers.drop("bad_number"), {"In-Office": ON_SITE})
-    paired = ordinal_left_join(jobs, answers, "employment_type", "line_no", "employee_id")
-    merged = materialize(paired.select("row_index", "employment_type", *ADVERT, *ANSWERS))
+    return ordinal_left_join(adverts, answers, "employment_type", "line_no", "employee_id", scope)
+
+
+def cleaning_stages(jobs: DataFrame, typed_answers: DataFrame) -> Tables:
+    """The ``merged``, ``cleaned`` and ``deduplicated`` tables."""
+    merged = materialize(pair_rows(jobs, typed_answers).select("row_index", "employment_type", *ADVERT, *ANSWERS))
     cleaned = drop_incomplete(merged, [*REQUIRED_TEXT, *ANSWERS]).withColumn(
         "productivity_per_hour", safe_ratio("productivity_score", "hours_worked_per_week")
     )
@@ -86,12 +87,14 @@ def cleaning_stages(typed_jobs: DataFrame, typed_answers: DataFrame) -> Tables:
     return {"merged": merged, "cleaned": cleaned, "deduplicated": firsts.select(cleaned.columns)}
 
 
+def _typed_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    jobs = usable_jobs(apply_fields(load_table(spark, folder, "job_postings"), JOB_FIELDS))
+    return jobs, apply_fields(load_table(spark, folder, "work_survey"), ANSWER_FIELDS)
+
+
 def stages_from_tables(spark: SparkSession, folder: str) -> Tables:
     """:func:`cleaning_stages` of the Parquet tables in ``folder``."""
-    return cleaning_stages(
-        apply_fields(load_table(spark, folder, "job_postings"), JOB_FIELDS),
-        apply_fields(load_table(spark, folder, "work_survey"), ANSWER_FIELDS),
-    )
+    return cleaning_stages(*_typed_tables(spark, folder))
 
 
 def audit(stages: Tables) -> DataFrame:
@@ -101,9 +104,13 @@ def audit(stages: Tables) -> DataFrame:
     return cleaning_audit(stages, [*ANSWERS, "total_applicants"], classes)
 
 
+def _load_jobs(spark: SparkSession, jobs_csv: str) -> DataFrame:
+    return materialize(usable_jobs(csv_scan_typed(spark, jobs_csv, JOB_FIELDS, multiline=True)))
+
+
 def run_job_load(spark: SparkSession, jobs_csv: str, output: str | None = None) -> Tables:
     """Load the job adverts under their declared layout, and summarise their applicants."""
-    jobs = materialize(usable_jobs(csv_scan_typed(spark, jobs_csv, JOB_FIELDS, multiline=True)))
+    jobs = _load_jobs(spark, jobs_csv)
     tables = {
         "jobs": jobs,
         "applicant_statistics": moments(jobs, ["total_applicants"]),
@@ -116,13 +123,17 @@ def run_employment_merge(
     spark: SparkSession, jobs_csv: str, answers_csv: str, output: str | None = None
 ) -> Tables:
     """Load both files, pair and clean them, and publish every stage with an audit."""
-    stages = cleaning_stages(
-        csv_scan_typed(spark, jobs_csv, JOB_FIELDS, multiline=True),
-        csv_scan_typed(spark, answers_csv, ANSWER_FIELDS, multiline=True),
-    )
+    jobs = _load_jobs(spark, jobs_csv)
+    answers = materialize(csv_scan_typed(spark, answers_csv, ANSWER_FIELDS, multiline=True))
+    stages = cleaning_stages(jobs, answers)
     stages["deduplicated"] = materialize(stages["deduplicated"])
     _require_text(stages["deduplicated"], REQUIRED_TEXT)
-    summaries = {"audit": audit(stages), "by_type": _means_by_type(stages["cleaned"])}
+    summaries = {
+        "audit": audit(stages),
+        "by_type": _means_by_type(stages["cleaned"]),
+        "flagged_jobs": jobs.where("bad_number"),
+        "flagged_answers": answers.where("bad_number"),
+    }
     published = publish(spark, output, stages | summaries)
     removed = published["audit"].where(F.col("stage") == "cleaned").first()["removed_rows"]
     log.info("Cleaning removed %d rows", removed)
@@ -150,6 +161,15 @@ def employment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _means_by_type(stages_from_tables(spark, folder)["cleaned"])
 
 
+def employment_pairing_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many jobs find an answer when rows are numbered across the table, and within each type."""
+    tables = _typed_tables(spark, folder)
+    paired = union_results({scope: pair_rows(*tables, scope) for scope in ("global", "group")}, "scope")
+    return paired.groupBy("scope", "employment_type").agg(
+        F.count("*").alias("jobs"), F.count("employee_id").alias("paired")
+    )
+
+
 def job_frequency_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, percents and running totals of the adverts' main text columns, missing included."""
     cols = ["work_type", "job_title", "comp_name", "industry"]

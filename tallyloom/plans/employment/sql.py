@@ -74,6 +74,16 @@ SELECT employment_type, count(*) AS frequency, avg(hours_worked_per_week) AS avg
 FROM cleaned GROUP BY employment_type
 """
 
+EMPLOYMENT_PAIRING_COVERAGE = f"""
+WITH {STAGES}
+SELECT 'global' AS scope, work_type AS employment_type, count(*) AS jobs, count(employee_id) AS paired
+FROM jobs LEFT JOIN answers USING (work_type, row_index) GROUP BY work_type
+UNION ALL
+SELECT 'group', work_type, count(*),
+    least(count(*), (SELECT count(*) FROM answers WHERE work_type = jobs.work_type))
+FROM jobs GROUP BY work_type
+"""
+
 JOB_FREQUENCY_TABLES = union_all(
     f"""SELECT '{name}' AS column_name, value, count(*) AS frequency,
         100 * frequency / sum(count(*)) OVER () AS percent,

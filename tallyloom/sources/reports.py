@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.runtime import in_parallel, scratch_path
+from tallyloom.runtime import TooManyRowsError, in_parallel, scratch_path
 from tallyloom.sources.commits import list_commits, new_commit
 
 Tables = dict[str, DataFrame]
@@ -46,6 +46,19 @@ def publish(
     return dict(zip(tables, written))
 
 
+def wide_or_long(wide: Callable[[], DataFrame], long: DataFrame) -> Callable[[], DataFrame]:
+    """A table for :func:`publish`: the wide form, or the long one if that needs too many columns."""
+
+    def build() -> DataFrame:
+        try:
+            return wide()
+        except TooManyRowsError as problem:
+            log.warning("%s; publishing the long form in place of a wide table", problem)
+            return long
+
+    return build
+
+
 def latest_report(spark: SparkSession, output: str) -> str:
     """The folder of the newest complete report, which holds one subfolder per table."""
     commits = list_commits(spark, output)

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.cleaning import Field
+from tallyloom.operators.profiling import MAX_PIVOT_LEVELS, pivot_mean
 from tallyloom.sources import delimited
 from tallyloom.sources.database import db_table_scan
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.sources.reports import latest_report, publish
+from tallyloom.sources.reports import latest_report, publish, wide_or_long
 from tallyloom.sources.tables import load_table
 from tests.odd_rows import TEXTS
 from tests.support import tuples
@@ -111,6 +112,11 @@ def test_a_report_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
     assert bystander.read_text() == "kept"
 
 
+def test_a_pivot_with_too_many_columns_is_published_in_long_form(spark):
+    long = spark.range(MAX_PIVOT_LEVELS + 1).withColumn("key", F.lit("a"))
+    assert wide_or_long(lambda: pivot_mean(long, ["key"], "id", "id"), long)() is long
+
+
 def test_the_keyed_table_keeps_the_greatest_version_through_repeats_and_compaction(spark, table, tmp_path):
     schema = "key string, version int, body string"
     keyed = KeyedTable(spark, str(tmp_path / "new"), schema, ["key"], "version", compact_after=2)
