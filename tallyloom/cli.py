@@ -15,12 +15,17 @@ from tallyloom.session import build_session
 
 def commands() -> dict[str, Callable]:
     """The ``run_*`` jobs and the queries of the job packages, by name."""
-    found = {}
-    for package in (plans, streaming):
-        for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
-            found |= {name: f for name, f in members if f.__module__ == listed.name and _is_command(f)}
-    return found
+    modules = [
+        importlib.import_module(listed.name)
+        for package in (plans, streaming)
+        for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_command(function)
+    }
 
 
 def _is_command(function: Callable) -> bool:
@@ -44,7 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is not parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
         if not name.startswith("run_"):
-            command.add_argument("--save-to", help="a new Parquet folder; without it, rows are shown")
+            command.add_argument(
+                "--save-to", help="a new Parquet folder; without it, rows are shown"
+            )
     return parser
 
 
@@ -63,7 +70,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(argv))
-    function, save_to = options.pop("function"), options.pop("save_to", None)
+    function = options.pop("function")
+    save_to = options.pop("save_to", None)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()

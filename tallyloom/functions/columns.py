@@ -1,5 +1,6 @@
-"""Ways to refer to columns."""
+"""Ways to name and build columns."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,6 +16,16 @@ def column(source: ColumnOrName) -> Column:
     return F.col("`" + source.replace("`", "``") + "`")
 
 
+def number_array(numbers: Iterable[int]) -> Column:
+    """A constant array of any length, sent to the JVM in one call where ``lit`` makes one each."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
+def ordered_list(value: str, order_by: str) -> Column:
+    """An aggregate: a small group's values as an array, sorted by another column."""
+    return F.sort_array(F.collect_list(F.struct(order_by, value)))[value]
+
+
 def distinct_names(labels: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Column names for data values. Spark ignores case, so a clash gets ``#2``, ``#3``, ..."""
     used = {name.casefold() for name in taken}

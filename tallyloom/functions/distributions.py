@@ -41,7 +41,8 @@ def normal_quantile(probability: Column) -> Column:
     """The standard normal value below which the given probability lies."""
     offset = probability - 0.5
     tail = F.least(probability, 1 - probability)
-    square, depth = offset * offset, F.sqrt(-2 * F.log(tail))
+    square = offset * offset
+    depth = F.sqrt(-2 * F.log(tail))
     central = offset * polynomial(square, _CENTRE[0]) / polynomial(square, _CENTRE[1])
     outer = -F.signum(offset) * polynomial(depth, _TAIL[0]) / polynomial(depth, _TAIL[1])
     return F.when(tail < _TAIL_SHARE, outer).otherwise(central)
@@ -134,7 +135,8 @@ def _f_tail(statistic: float, df_top: float, df_bottom: float) -> float:
     if statistic <= 0:
         return 1.0
     a, b = df_bottom / 2, df_top / 2
-    x, y = a / (a + b * statistic), b * statistic / (a + b * statistic)
+    x = a / (a + b * statistic)
+    y = b * statistic / (a + b * statistic)
     if x < (a + 1) / (a + b + 2):
         return _beta_below(x, y, a, b)
     return 1 - _beta_below(y, x, b, a)

@@ -35,7 +35,8 @@ def tile_of(node: ColumnOrName, side_bits: int) -> Column:
 
 def neighbours(row: ColumnOrName, col: ColumnOrName) -> Column:
     """The six adjacent cells, as an array of ``(row, col)``."""
-    r, c = column(row).cast("long"), column(col).cast("long")
+    r = column(row).cast("long")
+    c = column(col).cast("long")
     diagonal = r + 2 * F.pmod(c, 2) - 1
     cells = [(r - 1, c), (r + 1, c), (r, c - 1), (r, c + 1), (diagonal, c - 1), (diagonal, c + 1)]
     return F.array(*(F.struct(a.alias("row"), b.alias("col")) for a, b in cells))

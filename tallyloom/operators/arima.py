@@ -114,7 +114,8 @@ def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma |
 
     Returns None if the series is too short for the order, or if the model leaves no error at all.
     """
-    count, size = len(values) - p, p + q + with_constant
+    count = len(values) - p
+    size = p + q + with_constant
     if count <= size + 1:
         return None
     centre = values.mean() if with_constant else 0.0
@@ -124,20 +125,27 @@ def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma |
     variance = errors @ errors / count
     if not variance > 1e-20 * np.mean((values - centre) ** 2):
         return None
-    ar, ma = estimate[:p], estimate[size - q :]
+    ar = estimate[:p]
+    ma = estimate[size - q :]
     constant = estimate[p] + centre * (1 - ar.sum()) if with_constant else 0.0
     aic = len(values) * (math.log(2 * math.pi * variance) + 1) + 2 * (size + 1)
     return Arma(ar, ma, float(constant), errors, aic)
 
 
-def _least_squares(target: np.ndarray, regressors: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt steps from white noise: the coefficients, MA terms last, and the errors."""
+def _least_squares(
+    target: np.ndarray, regressors: np.ndarray, p: int, q: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt from white noise: the coefficients, MA terms last, and the errors."""
     linear = regressors.shape[1]
-    estimate, errors, damping = np.zeros(linear + q), target, 1e-3
+    estimate = np.zeros(linear + q)
+    errors = target
+    damping = 1e-3
     undo_ma = _inverse_filter(estimate[linear:], len(target))
     for _ in range(MAX_STEPS):
         slopes = undo_ma(np.vstack([regressors.T, _lagged(errors, q).T]))
-        curvature, descent, before = slopes @ slopes.T, slopes @ errors, errors @ errors
+        curvature = slopes @ slopes.T
+        descent = slopes @ errors
+        before = errors @ errors
         while damping < 1e8:
             ridge = np.diag(damping * curvature.diagonal() + 1e-300)
             trial = estimate + np.linalg.solve(curvature + ridge, descent)
@@ -145,7 +153,9 @@ def _least_squares(target: np.ndarray, regressors: np.ndarray, p: int, q: int) -
                 undo_ma = _inverse_filter(trial[linear:], len(target))
                 trial_errors = undo_ma(target - regressors @ trial[:linear])
                 if trial_errors @ trial_errors < before:
-                    estimate, errors, damping = trial, trial_errors, max(damping / 3, 1e-9)
+                    estimate = trial
+                    errors = trial_errors
+                    damping = max(damping / 3, 1e-9)
                     break
             damping *= 5
         if before - errors @ errors <= MIN_IMPROVEMENT * before:

@@ -48,7 +48,9 @@ def product_columns(baskets: DataFrame) -> dict[str, str]:
 def encode_baskets(baskets: DataFrame, id_col: str) -> DataFrame:
     """The wide form: the id, and one boolean column per product of :func:`product_columns`."""
     columns = product_columns(baskets).items()
-    return baskets.select(id_col, *(F.array_contains("items", p).alias(name) for name, p in columns))
+    return baskets.select(
+        id_col, *(F.array_contains("items", p).alias(name) for name, p in columns)
+    )
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
@@ -89,11 +91,17 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
         known = itemsets.select("itemset", "basket_count", "support")
         rules = lookup_join(rules, known.toDF(side, f"{side}_count", f"{side}_support"), [side])
     threshold = Fraction(str(min_confidence))
-    together, given = F.col("basket_count"), F.col("antecedent_count")
-    confidence, expected = together / given, F.col("consequent_support")
+    together = F.col("basket_count")
+    given = F.col("antecedent_count")
+    confidence = together / given
+    expected = F.col("consequent_support")
     conviction = F.when(together < given, (1 - expected) * given / (given - together))
     return rules.where(together * threshold.denominator >= given * threshold.numerator).select(
-        *("antecedent", "consequent", "antecedent_support", "consequent_support", "support"),
+        "antecedent",
+        "consequent",
+        "antecedent_support",
+        "consequent_support",
+        "support",
         confidence.alias("confidence"),
         (confidence / expected).alias("lift"),
         (F.col("support") - F.col("antecedent_support") * expected).alias("leverage"),

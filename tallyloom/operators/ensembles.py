@@ -9,7 +9,8 @@ Fitted one by one, every tree level of every model in a search is a Spark job of
 
 Rows never leave their partitions, scores are checkpointed along the way, and a smaller forest or
 shorter boosting run is read off the larger one. A trial that is measured to fit in one small
-partition has nothing to add up, so its passes run back to back inside tasks, with identical results.
+partition has nothing to add up, so its passes run back to back inside tasks, with identical
+results.
 """
 
 import math
@@ -55,13 +56,17 @@ class Chain(NamedTuple):
     nodes: int
     grove: Callable[[int], Grove]
 
+    def groves(self) -> Iterator[Grove]:
+        """The groves in order, each made only when its turn comes."""
+        return map(self.grove, range(self.length))
+
 
 def ensemble_scores(
     trials: DataFrame,
     learners: Mapping[int, Sequence[Forest | Boosting]],
     partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
-    """Each held-out row's ``probability`` under the learner at each ``place`` of its trial's list."""
+    """Each held-out row's ``probability`` under its trial's learner at each list ``place``."""
     rows, binnings = bin_trials(trials.withColumn("draw", F.xxhash64(F.lit(DEFAULT_SEED), "id")))
     chains = [
         chain
@@ -86,28 +91,36 @@ def ensemble_scores(
 
 
 def _forest_chains(trial: int, binning: Binning, learners: Sequence) -> Iterator[Chain]:
-    families, widths = defaultdict(dict), binning.widths
+    """Forests that differ only in size and depth are one *family*, and share their trees."""
+    families = defaultdict(dict)
     for score, forest in enumerate(learners):
         if isinstance(forest, Forest):
             families[forest.min_leaf, forest.bagged][score] = forest
-    for (min_leaf, bagged), family in families.items():
-        depth, trees = max(f.depth for f in family.values()), max(f.trees for f in family.values())
-        nodes = min(2 ** (depth + 1), 2 * binning.training_rows // min_leaf + 1)
-        step = max(1, min(MAX_GROVE_TREES, MAX_GROVE_NODES // nodes, trees))
-        for first in range(0, trees, step):
-            grove = partial(
-                BaggedGrove,
-                number=first,
-                trees=min(step, trees - first),
-                depth=depth,
-                widths=widths,
-                tried=math.isqrt(len(widths)) if bagged else len(widths),
-                min_weight=min_leaf,
-                penalty=0.0,
-                bootstrap=bagged,
-                readouts={s: (f.depth, f.trees - first) for s, f in family.items() if f.trees > first},
-            )
-            yield Chain(trial, 1, nodes * step, lambda _, only=grove: only())
+    for (min_leaf, _), family in families.items():
+        depth = max(forest.depth for forest in family.values())
+        trees = range(max(forest.trees for forest in family.values()))
+        nodes_per_tree = min(2 ** (depth + 1), 2 * binning.training_rows // min_leaf + 1)
+        step = max(1, min(MAX_GROVE_TREES, MAX_GROVE_NODES // nodes_per_tree))
+        for first in trees[::step]:
+            part = trees[first : first + step]
+            grove = partial(_bagged_grove, binning.widths, family, part)
+            yield Chain(trial, 1, nodes_per_tree * len(part), grove)
+
+
+def _bagged_grove(widths: np.ndarray, family: Mapping[int, Forest], trees: range, _: int) -> Grove:
+    users = {score: forest for score, forest in family.items() if forest.trees > trees.start}
+    shape = max(users.values(), key=lambda forest: forest.depth)
+    return BaggedGrove(
+        number=trees.start,
+        trees=len(trees),
+        depth=shape.depth,
+        widths=widths,
+        tried=math.isqrt(len(widths)) if shape.bagged else len(widths),
+        min_weight=shape.min_leaf,
+        penalty=0.0,
+        bootstrap=shape.bagged,
+        readouts={score: (f.depth, f.trees - trees.start) for score, f in users.items()},
+    )
 
 
 def _boosting_chains(trial: int, binning: Binning, learners: Sequence) -> Iterator[Chain]:
@@ -124,7 +137,8 @@ def _boosting_chains(trial: int, binning: Binning, learners: Sequence) -> Iterat
 def _boosted_grove(widths: np.ndarray, family: Mapping[int, Boosting], number: int) -> Grove:
     """Tree ``number`` of equally deep models; those that differ only in length share a tree."""
     running = {s: (m.rate, m.subsample) for s, m in family.items() if number < m.rounds}
-    settings, shape = sorted(set(running.values())), next(iter(family.values()))
+    settings = sorted(set(running.values()))
+    shape = next(iter(family.values()))
     return BoostedGrove(
         number=number,
         trees=len(settings),
@@ -156,34 +170,44 @@ def _grow_in_passes(rows: DataFrame, chains: list[Chain], width: int) -> DataFra
     """Advance as many chains at a time as may be broadcast, one tree level per Spark job."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # A task then holds few trials, which keeps the histograms to shuffle few.
-    rows = materialize(rows.repartitionByRange(cores, "trial", "draw").sortWithinPartitions("trial"))
+    rows = materialize(
+        rows.repartitionByRange(cores, "trial", "draw").sortWithinPartitions("trial")
+    )
     rows = rows.withColumn("scores", F.array_repeat(F.lit(0.0), width))
-    waiting, active, grown, passes = chains[::-1], [], [], 0
-    while waiting or active:
-        if not active:
-            active = [(chain, 0, chain.grove(0)) for chain in _take_within_budget(waiting)]
-        growing = [(chain.trial, grove) for chain, _, grove in active]
+    for cohort in _cohorts(chains):
+        rows = _grow_cohort(rows, cohort)
+    return _one_row_per_score(rows.where(~F.col("trains")))
+
+
+def _cohorts(chains: list[Chain]) -> list[list[Chain]]:
+    """Group the chains so that the trees of each group are sure to fit in a broadcast."""
+    cohorts, room = [], 0
+    for chain in chains:
+        if chain.nodes > room:
+            cohorts.append([])
+            room = MAX_BROADCAST_NODES
+        cohorts[-1].append(chain)
+        room -= chain.nodes
+    return cohorts
+
+
+def _grow_cohort(rows: DataFrame, chains: list[Chain]) -> DataFrame:
+    """Grow the chains side by side, and return the rows with their scores added."""
+    queues = [chain.groves() for chain in chains]
+    current = [next(queue) for queue in queues]
+    grown, passes = [], 0
+    while growing := [(chain.trial, grove) for chain, grove in zip(chains, current) if grove]:
         _advance_all(rows, growing, [(trial, grove) for trial, grove in grown if grove.feeds_back])
         grown += [(trial, grove) for trial, grove in growing if grove.done]
-        active = [
-            (chain, number + 1, chain.grove(number + 1)) if grove.done else (chain, number, grove)
-            for chain, number, grove in active
-            if not (grove.done and number + 1 == chain.length)
-        ]
+        for place, grove in enumerate(current):
+            if grove and grove.done:
+                current[place] = next(queues[place], None)
         passes += 1
-        if passes % PASSES_PER_CHECKPOINT == 0 or not active:
+        if passes % PASSES_PER_CHECKPOINT == 0 or not any(current):
             with _shipped(rows, [], grown) as groves:
                 rows = materialize(rows.mapInArrow(partial(_store_scores, groves), rows.schema))
             grown = []
-    return _one_row_per_score(rows.where(~F.col("trains")))
-
-
-def _take_within_budget(waiting: list[Chain]) -> list[Chain]:
-    taken = [waiting.pop()]
-    room = MAX_BROADCAST_NODES - taken[0].nodes
-    while waiting and (room := room - waiting[-1].nodes) >= 0:
-        taken.append(waiting.pop())
-    return taken
+    return rows
 
 
 @contextmanager
@@ -227,7 +251,9 @@ def _store_scores(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         yield part.drop_columns("scores").append_column("scores", scores)
 
 
-def _sum_statistics(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_statistics(
+    groves: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     growing, grown = pickle.loads(groves.value)
     for trial, parts in groupby(by_trial(batches), key=lambda item: item[0]):
         totals = {place: 0.0 for place, (owner, _) in enumerate(growing) if owner == trial}
@@ -253,7 +279,7 @@ def _decide(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _grow_in_lanes(rows: DataFrame, chains: list[Chain], width: int) -> DataFrame:
-    """Deal each small trial's chains out over a few *lanes*, each a task with a copy of the trial."""
+    """Deal each small trial's chains out over a few *lanes*: tasks with a copy of the trial."""
     trials = {chain.trial for chain in chains}
     cores = rows.sparkSession.sparkContext.defaultParallelism
     lanes = []
@@ -277,7 +303,7 @@ def _grow_lane(chains: list[Chain], rows: pa.Table, width: int) -> pa.Table:
     trains = rows["trains"].to_numpy()
     training = [_arrays(part) for part in rows.filter(trains).to_batches(LANE_BATCH_ROWS)]
     held_out = _arrays(rows.filter(~trains))
-    for grove in (chain.grove(number) for chain in chains for number in range(chain.length)):
+    for grove in (grove for chain in chains for grove in chain.groves()):
         while not grove.done:
             grove.advance(grove.decide(reduce(operator.iadd, map(grove.statistics, training))))
         for batch in [held_out, *training] if grove.feeds_back else [held_out]:

@@ -32,11 +32,10 @@ def indicator_levels(
     if not cols:
         return {}
     found = collect_bounded(to_long(df, cols).dropna().distinct(), MAX_PIVOT_LEVELS, "text values")
-    pairs = [
-        (name, value)
-        for name in cols
-        for value in sorted(row.value for row in found if row.column_name == name)[int(drop_first) :]
-    ]
+    pairs = []
+    for name in cols:
+        values = sorted(row.value for row in found if row.column_name == name)
+        pairs += [(name, value) for value in (values[1:] if drop_first else values)]
     return dict(zip(distinct_names(map("=".join, pairs), taken=df.columns), pairs))
 
 
@@ -61,7 +60,7 @@ def active_indicators(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Medians for numbers, commonest values for text, and indicators for all but the first value."""
+    """Medians for numbers, modes for text, and indicators for all but each first value."""
 
     medians: Mapping[str, float | None]
     modes: Mapping[str, str | None]

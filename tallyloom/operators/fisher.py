@@ -71,7 +71,9 @@ def _test_table(top: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
 
 def _log_factorial(n: np.ndarray) -> np.ndarray:
     x = n + 1.0
-    stirling = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + (1 - 1 / (30 * x * x)) / 12 / x
+    stirling = (
+        (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + (1 - 1 / (30 * x * x)) / 12 / x
+    )
     small = _SMALL_LOG_FACTORIALS.take(n, mode="clip")
     return np.where(n < len(_SMALL_LOG_FACTORIALS), small, stirling)
 
@@ -93,7 +95,8 @@ def _balanced_halves(totals: np.ndarray, drawn: int) -> tuple[list[int], list[in
 
 def _fillings(totals: Sequence[int], drawn: int) -> dict[int, np.ndarray]:
     """For each possible first-row sum over these columns, its fillings' sorted log weights."""
-    sums, weights = np.zeros(1, dtype=np.int64), np.zeros(1)
+    sums = np.zeros(1, dtype=np.int64)
+    weights = np.zeros(1)
     for total in totals:
         counts = np.arange(min(total, drawn) + 1)
         sums = np.add.outer(sums, counts).ravel()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from tallyloom.functions.columns import ColumnOrName
 from tallyloom.functions.hexagons import col_of, euclidean, neighbours, node_at, row_of, tile_of
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import top_k
@@ -16,8 +17,13 @@ from tallyloom.runtime import materialize_table
 
 BLOCK_SIDE_BITS = 7
 MAX_TILE_TARGETS = 64
+REFINEMENT_BITS = 2
 TOUR_BATCH = 900
 
+_TILE = ["graph", "_tile"]
+
+Metric = Callable[[ColumnOrName, ColumnOrName], Column]
+
 
 def hex_grid_edges(cells: DataFrame, side_bits: int = BLOCK_SIDE_BITS) -> DataFrame:
     """Directed edges between adjacent ``(graph, node, weight)`` cells, weighted by the one entered.
@@ -38,60 +44,65 @@ def hex_grid_edges(cells: DataFrame, side_bits: int = BLOCK_SIDE_BITS) -> DataFr
 def nearest_target(
     cells: DataFrame,
     targets: DataFrame,
-    metric: Callable[..., Column],
+    metric: Metric,
     max_tile_targets: int = MAX_TILE_TARGETS,
 ) -> DataFrame:
-    """Add the nearest ``target`` node of the same graph and its ``distance``; the smallest wins a tie.
+    """Add the graph's nearest ``target`` node and its ``distance``; the smallest wins a tie.
 
     A cell is compared with ``max_tile_targets`` targets at most. A map with more is cut into ever
     smaller tiles, each of which keeps only the targets that could be nearest to one of its cells.
     """
+    cells = cells.withColumn("_tile", F.lit(0))
     candidates = targets.select("graph", F.lit(0).alias("_tile"), F.col("node").alias("target"))
-    tile, side_bits, answers = F.lit(0), None, []
+    side_bits = None
+    answers = []
     while True:
-        counts = candidates.groupBy("graph", "_tile").count()
+        counts = candidates.groupBy(_TILE).count()
         crowded = materialize_table(counts.where(F.col("count") > max_tile_targets))
-        done = crowded.isEmpty()
-        few = candidates if done else lookup_join(candidates, crowded, ["graph", "_tile"], "left_anti")
-        answers.append(_pick_nearest(cells.withColumn("_tile", tile), few, metric))
-        if done:
-            return reduce(DataFrame.unionByName, answers)
-        cells = lookup_join(cells.withColumn("_tile", tile), crowded, ["graph", "_tile"], "left_semi")
-        cells = materialize_table(cells)
-        side_bits = max((_extent_bits(cells) if side_bits is None else side_bits) - 2, 0)
-        tile = tile_of("node", side_bits)
-        parts = materialize_table(cells.select("graph", "_tile", tile.alias("_part")).distinct())
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, answers, _pick_nearest(cells, candidates, metric))
+        few = lookup_join(candidates, crowded, _TILE, "left_anti")
+        answers.append(_pick_nearest(cells, few, metric))
+
+        cells = materialize_table(lookup_join(cells, crowded, _TILE, "left_semi"))
+        side_bits = max((side_bits or _extent_bits(cells)) - REFINEMENT_BITS, 0)
+        part = tile_of("node", side_bits)
+        parts = materialize_table(cells.select(*_TILE, part.alias("_part")).distinct())
         candidates = _refine(candidates, parts, side_bits, metric)
+        cells = cells.withColumn("_tile", part)
 
 
 def _extent_bits(cells: DataFrame) -> int:
     spans = [F.max(axis("node").cast("long")) - F.min(axis("node")) for axis in (row_of, col_of)]
-    return max(cells.select(*spans).fillna(0).first()).bit_length()
+    return max(span or 0 for span in cells.select(*spans).first()).bit_length()
+
 
+def _pick_nearest(cells: DataFrame, candidates: DataFrame, metric: Metric) -> DataFrame:
+    def measure(target: Column) -> Column:
+        return F.struct(metric("node", target).alias("distance"), target.alias("target"))
 
-def _pick_nearest(cells: DataFrame, candidates: DataFrame, metric: Callable[..., Column]) -> DataFrame:
-    lists = candidates.groupBy("graph", "_tile").agg(F.collect_list("target").alias("_targets"))
-    measured = F.transform(
-        "_targets", lambda node: F.struct(metric("node", node).alias("distance"), node.alias("target"))
+    lists = candidates.groupBy(_TILE).agg(F.collect_list("target").alias("_targets"))
+    return (
+        lookup_join(cells, lists, _TILE)
+        .withColumn("_best", F.array_min(F.transform("_targets", measure)))
+        .select("*", "_best.*")
+        .drop("_tile", "_targets", "_best")
     )
-    nearest = lookup_join(cells, lists, ["graph", "_tile"]).withColumn("_best", F.array_min(measured))
-    return nearest.select("*", "_best.*").drop("_tile", "_targets", "_best")
 
 
-def _refine(
-    candidates: DataFrame, parts: DataFrame, side_bits: int, metric: Callable[..., Column]
-) -> DataFrame:
-    """Hand each tile's targets to its parts, and drop those that the triangle inequality rules out."""
+def _refine(candidates: DataFrame, parts: DataFrame, side_bits: int, metric: Metric) -> DataFrame:
+    """Hand each tile's targets to its parts, but for those the triangle inequality rules out."""
     half = 2**side_bits // 2
     centre = node_at(row_of("_part") + half, col_of("_part") + half)
     offer = F.struct(metric(centre, "target").alias("distance"), "target")
     offers = lookup_join(candidates, parts, ["graph", "_tile"]).select(
         "graph", F.col("_part").alias("_tile"), offer.alias("_offer")
     )
-    best = materialize_table(offers.groupBy("graph", "_tile").agg(F.min("_offer").alias("_best")))
+    best = materialize_table(offers.groupBy(_TILE).agg(F.min("_offer").alias("_best")))
+    # In either metric, no cell of a part is further than this from its centre.
     reach = 1.5 * half + 1
     possible = F.col("_offer.distance") <= F.col("_best.distance") + 2 * reach
-    kept = lookup_join(offers, best, ["graph", "_tile"]).where(
+    kept = lookup_join(offers, best, _TILE).where(
         possible if side_bits else F.col("_offer") == F.col("_best")
     )
     return materialize_table(kept.select("graph", "_tile", "_offer.target"))
@@ -101,8 +112,8 @@ def greedy_tour(starts: DataFrame, stops: DataFrame, batch: int = TOUR_BATCH) ->
     """Legs ``(graph, leg, node, target)`` that always head for the nearest stop not yet visited.
 
     ``starts`` has one ``node`` per graph. A tour ends before the first stop that is not
-    ``reachable``. Each pass fetches only the ``batch`` stops nearest to a tour's position, and walks
-    among them for as long as no other stop can be nearer.
+    ``reachable``. Each pass fetches only the ``batch`` stops nearest to a tour's position, and
+    walks among them for as long as no other stop can be nearer.
     """
     walkers = starts.select("graph", F.col("node").alias("_at"), F.lit(0).alias("_legs"))
     tours = []

@@ -12,7 +12,9 @@ from functools import cached_property
 
 import numpy as np
 
+# The cut of a leaf: no bin lies above it.
 NEVER = 255
+_ROUNDING_MARGIN = 1 + 1e-12
 _GRADIENT_STEP = 2.0**-16
 _POISSON_BELOW = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
@@ -108,31 +110,38 @@ class Grove:
         return places[nodes]
 
     def _eligible(self, segments: np.ndarray) -> np.ndarray | bool:
+        """Which of the counted features may be split on."""
         return True
 
     def decide(self, statistics: np.ndarray) -> np.ndarray:
-        """Per open node: the best feature and cut, the sums above that cut, and all its sums."""
+        """Choose each open node's split; the first of equally good ones wins.
+
+        The result has a column per node, and the rows: feature, cut (``NEVER`` for no split), the
+        two sums of the rows above the cut, and the two sums of all the node's rows.
+        """
         features, starts, _ = self.layout
-        decision = np.vstack([np.zeros((4, len(features))), statistics[:, : len(features)]])
+        nodes, per_node = features.shape
+        decision = np.vstack([np.zeros((4, nodes)), statistics[:, :nodes]])
         decision[1] = NEVER
-        slots = np.flatnonzero(statistics[1, len(features) :]) + len(features)
+        # Each occupied slot stands for the split just below its bin.
+        slots = nodes + np.flatnonzero(statistics[1, nodes:])
         if not len(slots):
             return decision
-        sums, segments = statistics[:, slots], starts.ravel().searchsorted(slots, "right") - 1
-        running, places = sums.cumsum(axis=1), segments // features.shape[1]
-        firsts, lengths = _runs(segments)
-        right = running[:, firsts + lengths - 1].repeat(lengths, axis=1) - running + sums
-        total = statistics.take(places, axis=1)
-        gain = self._merit(total - right) + self._merit(right) - self._merit(total) * (1 + 1e-12)
-        smaller_side = np.minimum(right[1], total[1] - right[1])
-        gain *= (smaller_side >= self.min_weight) & self._eligible(segments)
-        firsts, lengths = _runs(places)
-        best = np.flatnonzero((gain > 0) & (gain == np.maximum.reduceat(gain, firsts).repeat(lengths)))
-        best = best[_runs(places[best])[0]]
+        # A segment is one feature of one node.
+        segments = starts.ravel().searchsorted(slots, "right") - 1
+        places = segments // per_node
+        right = _sums_to_end_of_run(statistics[:, slots], segments)
+        gain = self._gain(right, statistics.take(places, axis=1)) * self._eligible(segments)
+        best = _first_positive_maximum(gain, places)
         cuts = slots[best] - starts.take(segments[best]) - 1
         decision[:4, places[best]] = features.take(segments[best]), cuts, *right[:, best]
         return decision
 
+    def _gain(self, right: np.ndarray, total: np.ndarray) -> np.ndarray:
+        left = total - right
+        gain = self._merit(left) + self._merit(right) - self._merit(total) * _ROUNDING_MARGIN
+        return gain * (np.minimum(left[1], right[1]) >= self.min_weight)
+
     def _merit(self, sums: np.ndarray) -> np.ndarray:
         return sums[0] * self._leaf_value(sums)
 
@@ -144,12 +153,14 @@ class Grove:
 
     def advance(self, decision: np.ndarray) -> None:
         """Add the decided splits as a new level."""
-        nodes, splits = self.frontier, decision[1] != NEVER
+        nodes = self.frontier
+        splits = decision[1] != NEVER
         right, total = decision[2:4], decision[4:]
         sums = np.stack([(total - right)[:, splits], right[:, splits]], axis=2).reshape(2, -1)
         children = len(self.left) + np.arange(sums.shape[1], dtype=np.int32)
         self.feature[nodes], self.cut[nodes] = decision[:2]
-        self.value[nodes], self.left[nodes[splits]] = self._leaf_value(total), children[::2]
+        self.value[nodes] = self._leaf_value(total)
+        self.left[nodes[splits]] = children[::2]
         self.left = np.concatenate([self.left, children])
         self.feature = np.concatenate([self.feature, np.zeros(len(children), np.int16)])
         self.cut = np.concatenate([self.cut, np.full(len(children), NEVER, np.uint8)])
@@ -171,6 +182,21 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:] - edges[:-1]
 
 
+def _sums_to_end_of_run(sums: np.ndarray, run_ids: np.ndarray) -> np.ndarray:
+    """Each column of ``sums`` added to the later columns of its run."""
+    firsts, lengths = _runs(run_ids)
+    running = sums.cumsum(axis=1)
+    return running[:, firsts + lengths - 1].repeat(lengths, axis=1) - running + sums
+
+
+def _first_positive_maximum(values: np.ndarray, run_ids: np.ndarray) -> np.ndarray:
+    """The position of the highest value in each run that has a positive one."""
+    firsts, lengths = _runs(run_ids)
+    highest = np.maximum.reduceat(values, firsts).repeat(lengths)
+    ties = np.flatnonzero((values > 0) & (values == highest))
+    return ties[_runs(run_ids[ties])[0]]
+
+
 @dataclass(kw_only=True)
 class BaggedGrove(Grove):
     """Some trees of a forest. For 0/1 labels, the squared-error split is the Gini split.
@@ -196,7 +222,8 @@ class BaggedGrove(Grove):
         trees, rows, places = (values[places >= 0] for values in (trees, rows, places))
         cells = rows[:, None] * batch.bins.shape[1] + features.take(places, axis=0)
         slots = (starts.take(places, axis=0) + batch.bins.take(cells)).ravel()
-        weights, statistics = counts[trees, rows].astype(float), np.empty((2, size))
+        weights = counts[trees, rows].astype(float)
+        statistics = np.empty((2, size))
         for sums, amounts in zip(statistics, (weights * batch.labels[rows], weights)):
             sums[:] = np.bincount(slots, amounts.repeat(features.shape[1]), size)
             sums[: len(features)] = np.bincount(places, amounts, len(features))
@@ -243,7 +270,8 @@ class BoostedGrove(Grove):
         sums = np.zeros(self.layout[2], dtype=complex)
         for tree, place in enumerate(places * counted):
             chance = (1 + np.tanh(batch.scores[:, margins[tree]] / 2)) / 2
-            gradient, curvature = batch.labels - chance, chance * (1 - chance) + _GRADIENT_STEP
+            gradient = batch.labels - chance
+            curvature = chance * (1 - chance) + _GRADIENT_STEP
             amounts = (_quantised(gradient) + 1j * _quantised(curvature)) * counted[tree]
             first_slots = len(self.frontier) + place * self.widths.sum()
             np.add.at(sums, place, amounts)

@@ -1,4 +1,4 @@
-"""Correlations and hypothesis tests. Rows are reduced to counts and moments per segment ``keys``."""
+"""Correlations and hypothesis tests, from counts and moments per segment of ``keys``."""
 
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
@@ -6,6 +6,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import number_array
 from tallyloom.functions.distributions import (
     chi_square_tail,
     f_tail,
@@ -24,8 +25,9 @@ PERFECT_FIT = 1e-13
 
 
 def _paired_moments(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce complete ``(x, y)`` pairs to centred sums and ``pearson_r``, null if one is constant."""
-    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
+    """Centred sums of the complete ``(x, y)`` pairs, and ``pearson_r`` if both vary."""
+    x = F.when(F.col("y").isNotNull(), F.col("x"))
+    y = F.when(F.col("x").isNotNull(), F.col("y"))
     sums = pairs.groupBy(*keys).agg(
         F.count(x).alias("n"),
         F.avg(x).alias("mean_x"),
@@ -44,8 +46,9 @@ def _correlations(
     df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]], keys: Sequence[str]
 ) -> DataFrame:
     """Correlate the listed column positions. A row's pairs are aggregated in its own task."""
-    codes = F.from_json(F.lit(str([a * len(cols) + b for a, b in pairs])), "array<int>")
-    a, b = (F.col("_pair") / len(cols)).cast("int"), F.col("_pair") % len(cols)
+    codes = number_array(a * len(cols) + b for a, b in pairs)
+    a = (F.col("_pair") / len(cols)).cast("int")
+    b = (F.col("_pair") % len(cols)).cast("int")
     values = df.select(*keys, F.array(*map(finite, cols)).alias("_values"))
     if not keys:
         # A row of nulls counts for nothing, but keeps every pair in the result of an empty table.
@@ -55,7 +58,11 @@ def _correlations(
     )
     names = F.lit(list(cols))
     return _paired_moments(paired, [*keys, "_pair"]).select(
-        *keys, F.get(names, a).alias("column_a"), F.get(names, b).alias("column_b"), "n", "pearson_r"
+        *keys,
+        F.get(names, a).alias("column_a"),
+        F.get(names, b).alias("column_b"),
+        "n",
+        "pearson_r",
     )
 
 
@@ -83,7 +90,8 @@ def simple_regression(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -
 
     A segment needs three rows and two varying columns. A perfect fit has null test statistics.
     """
-    n, r_squared = F.col("n"), F.col("pearson_r") ** 2
+    n = F.col("n")
+    r_squared = F.col("pearson_r") ** 2
     slope = F.col("sxy") / F.col("sxx")
     mse = F.col("syy") * (1 - r_squared) / (n - 2)
 
@@ -155,12 +163,17 @@ def t_test(
         method("satterthwaite", part_a + part_b, welch),
     )
     difference = F.col("mean_a") - F.col("mean_b")
-    t_value, margin = difference / F.col("std_error"), t_critical(alpha, "df") * F.col("std_error")
+    t_value = difference / F.col("std_error")
+    margin = t_critical(alpha, "df") * F.col("std_error")
     folded = F.greatest(var_a, var_b) / F.least(var_a, var_b)
     n_top = F.when(var_a >= var_b * (1 - PERFECT_FIT), n_a).otherwise(n_b)
     return groups.select("*", F.inline(methods)).select(
         *keys,
-        *("method", "n_a", "n_b", "mean_a", "mean_b"),
+        "method",
+        "n_a",
+        "n_b",
+        "mean_a",
+        "mean_b",
         difference.alias("mean_diff"),
         "std_error",
         t_value.alias("t_value"),
@@ -279,8 +292,11 @@ def chi_square(df: DataFrame, row: str, col: str, keys: Sequence[str] = ()) -> D
     Empty cells count. Segments with fewer than two rows or columns are left out, and in a
     two-by-two table phi and Cramer's V carry the direction of the association.
     """
-    cell, n, x = F.col("cell").cast("double"), F.col("n"), F.col("row_no")
-    row_total, y = F.col("row_total").cast("double"), F.col("col_no")
+    cell = F.col("cell").cast("double")
+    n = F.col("n")
+    x = F.col("row_no")
+    row_total = F.col("row_total").cast("double")
+    y = F.col("col_no")
     expected = row_total * F.col("col_total") / n
     # An empty cell adds its expected count to Pearson's statistic.
     empty_cells = row_total * (n - F.sum("col_total")) / n
@@ -295,7 +311,8 @@ def chi_square(df: DataFrame, row: str, col: str, keys: Sequence[str] = ()) -> D
             F.max(y).alias("columns"),
         )
     )
-    sum_x, sum_y = F.sum(row_total * x), F.sum("sum_y")
+    sum_x = F.sum(row_total * x)
+    sum_y = F.sum("sum_y")
     spreads = (n * F.sum(row_total * x * x) - sum_x**2) * (n * F.sum("sum_yy") - sum_y**2)
     tables = per_row.groupBy(*keys, "n").agg(
         ((F.max(x) - 1) * (F.max("columns") - 1)).alias("df"),
@@ -304,7 +321,8 @@ def chi_square(df: DataFrame, row: str, col: str, keys: Sequence[str] = ()) -> D
         F.greatest(F.sum("deviance"), F.lit(0.0)).alias("likelihood_ratio"),
         safe_ratio(n * F.sum(x * F.col("sum_y")) - sum_x * sum_y, F.sqrt(spreads)).alias("r"),
     )
-    chi, mantel = F.col("chi_square"), (n - 1) * F.col("r") ** 2
+    chi = F.col("chi_square")
+    mantel = (n - 1) * F.col("r") ** 2
     phi = F.when(F.col("df") == 1, F.signum("r")).otherwise(1) * F.sqrt(chi / n)
     return tables.where(F.col("df") > 0).select(
         *keys,

@@ -22,15 +22,18 @@ Weights = dict[tuple[int, int], np.ndarray]
 
 
 def logistic_scores(trials: DataFrame, learners: Mapping[int, Sequence[Logistic]]) -> DataFrame:
-    """Each held-out row's ``probability`` under the learner at each ``place`` of its trial's list."""
+    """Each held-out row's ``probability`` under its trial's learner at each list ``place``."""
     train = trials.where("trains").select("trial", "label", "features")
     shapes = train.groupBy("trial").agg(F.count("*"), F.max(F.size("features"))).collect()
     rows = {trial: count for trial, count, _ in shapes}
-    weights = {(t, place): np.zeros(size + 1) for t, _, size in shapes for place in range(len(learners[t]))}
+    weights = {
+        (t, place): np.zeros(size + 1) for t, _, size in shapes for place in range(len(learners[t]))
+    }
     unfinished = dict(weights)
     for _ in range(MAX_PASSES):
         for (trial, place), (gradient, hessian) in _summed_derivatives(train, unfinished).items():
-            learner, current = learners[trial][place], weights[trial, place]
+            learner = learners[trial][place]
+            current = weights[trial, place]
             penalty = np.r_[np.full(len(current) - 1, 1 / learner.c), 0.0]
             gradient = gradient + penalty * current
             if np.abs(gradient).max() <= learner.tol * rows[trial]:
@@ -41,7 +44,9 @@ def logistic_scores(trials: DataFrame, learners: Mapping[int, Sequence[Logistic]
             break
     schema = "trial int, id long, label int, scores array<double>"
     scored = trials.where(~F.col("trains")).mapInArrow(partial(_score, weights), schema)
-    return scored.select("trial", "id", "label", F.posexplode("scores").alias("place", "probability"))
+    return scored.select(
+        "trial", "id", "label", F.posexplode("scores").alias("place", "probability")
+    )
 
 
 def _summed_derivatives(train: DataFrame, weights: Weights) -> dict:
@@ -71,7 +76,8 @@ def _chance(odds: np.ndarray) -> np.ndarray:
 def _derivatives(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for trial, part in by_trial(batches):
-        design, labels = _design(part), part["label"].to_numpy()
+        design = _design(part)
+        labels = part["label"].to_numpy()
         for model, ((owner, _), current) in enumerate(weights.items()):
             if owner == trial:
                 chance = _chance(design @ current)

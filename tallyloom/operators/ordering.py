@@ -7,10 +7,10 @@ group spans many *slices*, and each slice only needs the totals of the slices be
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnOrName, column
+from tallyloom.functions.columns import ColumnOrName, column, number_array
 from tallyloom.operators.joins import lookup_join, null_safe_join
 from tallyloom.runtime import materialize
 
@@ -51,11 +51,7 @@ def row_index(
     order = [*keys, *order_by]
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    slice_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(sliced.groupBy(slice_no).count().collect())
-    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), slice_no)
-    numbered = sliced.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+    numbered = sliced.withColumn(name, _consecutive(sliced, name))
     if not keys:
         return numbered
     firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
@@ -63,6 +59,15 @@ def row_index(
     return joined.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
+def _consecutive(sliced: DataFrame, increasing_id: str) -> Column:
+    """Close the gaps between the slices' ids, from one collected row count per slice."""
+    slice_no = F.shiftright(increasing_id, _ROW_BITS).cast("int")
+    row_in_slice = F.col(increasing_id).bitwiseAND(2**_ROW_BITS - 1)
+    counts = dict(sliced.groupBy(slice_no).count().collect())
+    sizes = [counts.get(number, 0) for number in range(max(counts, default=0))]
+    return F.get(number_array(accumulate(sizes, initial=1)), slice_no) + row_in_slice
+
+
 def running_totals(
     df: DataFrame,
     order_by: Sequence[ColumnOrName],
@@ -76,18 +81,24 @@ def running_totals(
     whole = Window.partitionBy(*piece)
     so_far = whole.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     frames = {"cum": so_far, "total": whole}
-    totals = {f"{kind}_{a}": F.sum(a).over(frame) for a in amounts for kind, frame in frames.items()}
+    totals = {
+        f"{kind}_{a}": F.sum(a).over(frame) for a in amounts for kind, frame in frames.items()
+    }
     if sliced.rdd.getNumPartitions() <= 1:
         return sliced.withColumns(totals).drop("_slice")
     # Only a slice's first and last group can reach beyond it: two rows per partition at most.
     carried = F.broadcast(_totals_in_other_slices(sliced, amounts, keys))
     joined = null_safe_join(sliced, carried, piece, "left")
-    overall = {name: own + F.coalesce(F.col("_carried")[name], F.lit(0)) for name, own in totals.items()}
+    overall = {
+        name: own + F.coalesce(F.col("_carried")[name], F.lit(0)) for name, own in totals.items()
+    }
     return joined.withColumns(overall).drop("_slice", "_carried")
 
 
-def _totals_in_other_slices(sliced: DataFrame, amounts: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """What each piece of a group has to add to its own totals. The windows see one row per piece."""
+def _totals_in_other_slices(
+    sliced: DataFrame, amounts: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """What each piece of a group adds to its own totals. The windows see one row per piece."""
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(
@@ -96,7 +107,8 @@ def _totals_in_other_slices(sliced: DataFrame, amounts: Sequence[str], keys: Seq
     )
     pieces = sliced.groupBy("_slice", *keys).agg(*(F.sum(a).alias(a) for a in amounts))
     spans_slices = F.count("*").over(group) > 1
-    return pieces.select("_slice", *keys, F.when(spans_slices, carried).alias("_carried")).dropna(subset="_carried")
+    marked = pieces.select("_slice", *keys, F.when(spans_slices, carried).alias("_carried"))
+    return marked.dropna(subset="_carried")
 
 
 def top_k(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyloom.functions.columns import ordered_list
 from tallyloom.operators.joins import cogroup
 from tallyloom.runtime import arrow_table, materialize_table
 
@@ -27,7 +28,7 @@ PIECE = ["graph", "search", "block"]
 _IDS = pa.list_(pa.int64())
 _LABEL = {"node": _IDS, "cost": pa.list_(pa.float64()), "previous": _IDS, "previous_block": _IDS}
 _KEYS = dict.fromkeys([*PIECE, "target"], pa.int64())
-# ``frontier`` is the cheapest of a row of offers, and ``arrival`` the target's cost if it is in the row.
+# A row of offers has its least cost as frontier; a row that labels the target, its cost as arrival.
 _LABELS = pa.schema(_KEYS | {"frontier": pa.float64(), "arrival": pa.float64()} | _LABEL)
 _WALKS = pa.schema(_KEYS | {"nodes": _IDS})
 
@@ -36,10 +37,10 @@ Labels = dict[int, tuple[float, int, int]]
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least ``cost`` of every reachable ``node``, and its smallest ``previous`` node at that cost.
+    """Each reachable ``node``, its least ``cost``, and its smallest ``previous`` at that cost.
 
-    ``edges`` has ``graph``, ``block``, ``src``, ``dst``, ``dst_block`` and a positive ``weight``, and
-    is scanned once per pass. ``sources`` has ``graph``, ``search``, ``block`` and ``node``, all
+    ``edges`` has ``graph``, ``block``, ``src``, ``dst``, ``dst_block`` and a positive ``weight``,
+    and is scanned once per pass. ``sources`` has ``graph``, ``search``, ``block`` and ``node``, all
     bigint; a search may have several.
     """
     labels = _search(edges, sources.withColumn("target", F.lit(None).cast("long")))
@@ -60,22 +61,22 @@ def shortest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
         walked = materialize_table(at_cursor.mapInArrow(_walk_back, from_arrow_schema(_WALKS)))
         walks.append(walked.withColumn("order", F.lit(-len(walks))))
         cursors = walked.dropna(subset="target").drop("nodes")
-    route = F.flatten(F.sort_array(F.collect_list(F.struct("order", "nodes")))["nodes"])
+    route = F.flatten(ordered_list("nodes", "order"))
     routes = reduce(DataFrame.unionByName, walks).groupBy(SEARCH).agg(route.alias("route"))
     return arrived.select(*SEARCH, F.col("arrival").alias("cost")).join(routes, SEARCH)
 
 
 def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Relax until no offer is left. A pass touches only blocks with offers, and their edges."""
-    start = dict(zip(_LABEL, map(F.array, ["node", F.lit(0.0), "node", "block"])))
-    active = sources.select(*_KEYS, "node").withColumns(start | {"frontier": F.lit(0.0)})
-    active, resting, finished = active.withColumn("bound", F.lit(math.inf)), [], []
-    waiting = sources
+    waiting = active = _first_offers(sources)
+    resting, finished = [], []
     while True:
         needed = edges.join(waiting.select(BLOCK).distinct(), BLOCK, "left_semi")
-        relaxed = cogroup(active, needed, BLOCK).applyInArrow(_relax_block, from_arrow_schema(_LABELS))
+        blocks = cogroup(active, needed, BLOCK)
+        relaxed = blocks.applyInArrow(_relax_block, from_arrow_schema(_LABELS))
         state = materialize_table(reduce(DataFrame.unionByName, resting, relaxed))
-        settled, waiting = state.where(F.isnull("frontier")), materialize_table(_waiting_pieces(state))
+        settled = state.where(F.isnull("frontier"))
+        waiting = materialize_table(_waiting_pieces(state))
         if waiting.isEmpty():
             return reduce(DataFrame.unionByName, finished, settled)
         unfinished = waiting.select(SEARCH).distinct()
@@ -84,6 +85,18 @@ def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
         active = state.join(waiting, PIECE)
 
 
+def _first_offers(sources: DataFrame) -> DataFrame:
+    return sources.select(
+        *_KEYS,
+        F.lit(0.0).alias("frontier"),
+        F.lit(math.inf).alias("bound"),
+        F.array("node").alias("node"),
+        F.array(F.lit(0.0)).alias("cost"),
+        F.array("node").alias("previous"),
+        F.array("block").alias("previous_block"),
+    )
+
+
 def _waiting_pieces(state: DataFrame) -> DataFrame:
     """Where a search has an offer below its ``bound``, the cost of its target so far."""
     bounds = state.groupBy(SEARCH).agg(F.coalesce(F.min("arrival"), F.lit(math.inf)).alias("bound"))
@@ -91,39 +104,56 @@ def _waiting_pieces(state: DataFrame) -> DataFrame:
     return offers.select(*PIECE, "bound").distinct()
 
 
-def _unpacked(rows: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    """Each row's named values, followed by its labels as (node, label) pairs."""
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[dict, Labels]]:
+    """Each row's plain columns, and its labels by node."""
     arrays = zip(*(rows[name].to_numpy(zero_copy_only=False) for name in _LABEL))
-    for *values, (nodes, *label) in zip(*(rows[name].to_pylist() for name in names), arrays):
-        yield *values, zip(nodes.tolist(), zip(*(part.tolist() for part in label)))
+    for row, parts in zip(rows.drop_columns(list(_LABEL)).to_pylist(), arrays):
+        nodes, *fields = (part.tolist() for part in parts)
+        yield row, dict(zip(nodes, zip(*fields)))
+
+
+def _edges_by_source(edges: pa.Table) -> dict[int, list]:
+    columns = [edges[name].to_numpy().tolist() for name in ("src", "dst", "dst_block", "weight")]
+    leaving = defaultdict(list)
+    for src, *edge in zip(*columns):
+        leaving[src].append(edge)
+    return leaving
 
 
 def _relax_block(rows: pa.Table, edges: pa.Table) -> pa.Table:
     """Accept one block's offers and follow them up, for every search that has any."""
-    graph, here = rows["graph"][0].as_py(), rows["block"][0].as_py()
-    leaving, held, offered = defaultdict(list), defaultdict(dict), defaultdict(list)
-    for src, *edge in zip(*(edges[n].to_numpy().tolist() for n in ("src", "dst", "dst_block", "weight"))):
-        leaving[src].append(edge)
-    for search, target, bound, frontier, labels in _unpacked(rows, "search", "target", "bound", "frontier"):
-        if frontier is None:
-            held[search] = dict(labels)
+    graph, here = (rows[name][0].as_py() for name in BLOCK)
+    leaving = _edges_by_source(edges)
+    held = defaultdict(dict)
+    offered = defaultdict(list)
+    for row, labels in _unpacked(rows):
+        if row["frontier"] is None:
+            held[row["search"]] = labels
         else:
-            offered[search, target, bound] += labels
+            offered[row["search"], row["target"], row["bound"]] += labels.items()
     results = []
     for (search, target, bound), offers in offered.items():
         for block, labels in _dijkstra(leaving, here, held[search], offers, target, bound).items():
             costs, *steps = zip(*labels.values())
-            arrival = labels[target][0] if target in labels else None
-            marks = (None, arrival) if block == here else (min(costs), None)
-            results.append((graph, search, block, target, *marks, list(labels), costs, *steps))
+            frontier = None if block == here else min(costs)
+            arrival = labels[target][0] if block == here and target in labels else None
+            results.append(
+                (graph, search, block, target, frontier, arrival, [*labels], costs, *steps)
+            )
     return arrow_table(results, _LABELS)
 
 
 def _dijkstra(
-    leaving: dict[int, list], here: int, held: Labels, offers: list, target: int | None, bound: float
+    leaving: dict[int, list],
+    here: int,
+    held: Labels,
+    offers: list,
+    target: int | None,
+    bound: float,
 ) -> dict[int, Labels]:
     """This block's labels after the offers, and the offers that follow for other blocks."""
-    blocks, queue = defaultdict(dict, {here: held}), []
+    blocks = defaultdict(dict, {here: held})
+    queue = []
 
     def offer(block: int, node: int, label: tuple[float, int, int]) -> None:
         best = blocks[block].get(node, (math.inf,))
@@ -145,14 +175,14 @@ def _dijkstra(
 
 
 def _walk_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each target back to its block's border or to a source, and say where the walk goes on."""
+    """Follow each target back to its block's border or a source, and say where to go on."""
     for batch in batches:
         walks = []
-        for graph, search, here, node, pairs in _unpacked(batch, *_KEYS):
-            labels, nodes, block = dict(pairs), [], here
-            while node is not None and block == here:
+        for row, labels in _unpacked(batch):
+            node, block, nodes = row["target"], row["block"], []
+            while node is not None and block == row["block"]:
                 nodes.append(node)
                 _, previous, block = labels[node]
                 node = None if previous == node else previous
-            walks.append((graph, search, block, node, nodes[::-1]))
+            walks.append((row["graph"], row["search"], block, node, nodes[::-1]))
         yield from arrow_table(walks, _WALKS).to_batches()

@@ -209,7 +209,11 @@ def cleaning_audit(
             F.col("_size").alias("stage_rows"),
             F.coalesce(previous - F.col("_size"), F.lit(0)).alias("removed_rows"),
             *classes,
-            *("n", "mean", "stddev", "minimum", "maximum"),
+            "n",
+            "mean",
+            "stddev",
+            "minimum",
+            "maximum",
         )
     )
 
@@ -219,18 +223,16 @@ def histogram(df: DataFrame, value: str, bins: int, keys: Sequence[str] = ()) ->
 
     A range of one value is widened by 0.5 on both sides. Whole numbers are binned exactly.
     """
-    exact = isinstance(df.schema[value].dataType, IntegralType)
     values = df.where(finite(value).isNotNull()).select(*keys, column(value).alias("_value"))
-    ranges = values.groupBy(*keys).agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-    ranges = materialize(ranges.where(F.col("_low").isNotNull()))
-    low, flat = F.col("_low"), F.col("_low") == F.col("_high")
-    wide = "decimal(25,0)" if exact else "double"
-    offset, span = (F.col("_value").cast(wide) - low) * bins, F.col("_high").cast(wide) - low
-    quotient = F.call_function("div", offset, span) if exact else F.floor(offset / span)
-    index = F.when(flat, bins // 2).otherwise(F.least(quotient, F.lit(bins - 1))).cast("int")
-    counts = group_summary(lookup_join(values, ranges, keys).withColumn("bin", index), [*keys, "bin"])
-    start = F.when(flat, low - 0.5).otherwise(low.cast("double"))
-    length = F.when(flat, 1.0).otherwise(span.cast("double"))
+    ends = [F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    ranges = materialize(values.groupBy(*keys).agg(*ends).dropna(subset="_low"))
+    whole_numbers = isinstance(df.schema[value].dataType, IntegralType)
+    binned = lookup_join(values, ranges, keys).withColumn("bin", _bin_index(bins, whole_numbers))
+    counts = group_summary(binned, [*keys, "bin"])
+
+    padding = F.when(F.col("_low") == F.col("_high"), 0.5).otherwise(0.0)
+    start = F.col("_low") - padding
+    length = F.col("_high") + padding - start
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return null_safe_join(grid, counts, [*keys, "bin"], "left").select(
         *keys,
@@ -241,6 +243,14 @@ def histogram(df: DataFrame, value: str, bins: int, keys: Sequence[str] = ()) ->
     )
 
 
+def _bin_index(bins: int, whole_numbers: bool) -> Column:
+    low = F.col("_low").cast("decimal(25,0)" if whole_numbers else "double")
+    offset = (F.col("_value") - low) * bins
+    span = F.col("_high") - low
+    index = F.call_function("div", offset, span) if whole_numbers else F.floor(offset / span)
+    return F.when(span == 0, bins // 2).otherwise(F.least(index, F.lit(bins - 1))).cast("int")
+
+
 def kernel_density(
     df: DataFrame, value: str, keys: Sequence[str] = (), points: int = 200
 ) -> DataFrame:

@@ -37,7 +37,8 @@ def quantile(p: float, method: str = "interpolated") -> Column:
     n = F.col("total_frequency")
     if method == "interpolated":
         position = p * (n - 1) + 1
-        low, high = _value_at(F.floor(position)), _value_at(F.ceil(position))
+        low = _value_at(F.floor(position))
+        high = _value_at(F.ceil(position))
         return low + F.max(position - F.floor(position)) * (high - low)
     if method == "averaged":
         return (_value_at(F.ceil(p * n)) + _value_at(F.least(F.floor(p * n) + 1, n))) / 2
@@ -55,7 +56,8 @@ def _value_at(rank: Column) -> Column:
 
 def fences(factor: float = FENCE_FACTOR) -> tuple[Column, Column]:
     """The lower and upper outlier fence, from the columns ``q1`` and ``q3``."""
-    q1, q3 = F.col("q1").cast("double"), F.col("q3").cast("double")
+    q1 = F.col("q1").cast("double")
+    q3 = F.col("q3").cast("double")
     return q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
 
 

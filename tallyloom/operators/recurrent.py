@@ -5,9 +5,11 @@ Each pass, every task runs mini-batch Adam over its own windows and Spark averag
 changes of the log-scaled series, so that large and small series teach it alike.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,28 @@ from tallyloom.operators.timeseries import Series
 
 BATCH_ROWS = 64
 LEARNING_RATE = 0.01
+MOMENTUM_DECAY = 0.9
+ENERGY_DECAY = 0.999
 # Daily changes of a smoothed log series are a few percent; this brings them to the order of one.
 CHANGE_SCALE = 10.0
 
 
+class _Step(NamedTuple):
+    """What the cell computed for one day. Its three doors open from 0 to 1."""
+
+    inputs: np.ndarray
+    keep: np.ndarray
+    admit: np.ndarray
+    emit: np.ndarray
+    candidate: np.ndarray
+    memory_before: np.ndarray
+    shown: np.ndarray
+
+
+def _door_slope(opening: np.ndarray) -> np.ndarray:
+    return 2 * opening * (1 - opening)
+
+
 @dataclass(frozen=True)
 class Lstm:
     """A one-layer LSTM that maps the last ``lookback`` changes to the next one."""
@@ -37,37 +57,43 @@ class Lstm:
         """Views of the gate matrix, whose rows are [state, input, bias], and the output weights."""
         return flat[: -self.hidden].reshape(self.hidden + 2, -1), flat[-self.hidden :]
 
-    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        """Predictions for a batch of windows, the final state, and what backpropagation needs."""
+    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, list[_Step]]:
+        """Predictions for a batch of windows, and the steps that led to them."""
         gates, readout = self._parts(self.weights)
         state = memory = np.zeros((len(windows), self.hidden))
-        tape = []
+        steps = []
         for change in windows.T:
             inputs = np.column_stack([state, change, np.ones_like(change)])
-            squashed = np.tanh(inputs @ gates).reshape(len(windows), 4, -1).swapaxes(0, 1)
-            (keep, admit, emit), candidate = (squashed[:3] + 1) / 2, squashed[3]
-            before, memory = memory, keep * memory + admit * candidate
-            shown = np.tanh(memory)
-            state = emit * shown
-            tape.append((inputs, squashed, before, shown))
-        return state @ readout, state, tape
+            *doors, candidate = np.hsplit(np.tanh(inputs @ gates), 4)
+            keep, admit, emit = ((door + 1) / 2 for door in doors)
+            before = memory
+            memory = keep * memory + admit * candidate
+            steps.append(_Step(inputs, keep, admit, emit, candidate, before, np.tanh(memory)))
+            state = emit * steps[-1].shown
+        return state @ readout, steps
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the batch's mean Huber loss, by backpropagation through time."""
         gates, readout = self._parts(self.weights)
-        predictions, state, tape = self.forward(windows)
+        predictions, steps = self.forward(windows)
         error = np.clip(predictions - targets, -1, 1) / len(targets)
         total = np.zeros_like(self.weights)
         to_gates, to_readout = self._parts(total)
-        to_readout += error @ state
+        to_readout += error @ (steps[-1].emit * steps[-1].shown)
         to_state, to_memory = np.outer(error, readout), 0.0
-        for inputs, squashed, before, shown in reversed(tape):
-            (keep, admit, emit), candidate = (squashed[:3] + 1) / 2, squashed[3]
-            to_memory = to_memory + to_state * emit * (1 - shown**2)
-            sigmoids = np.stack([to_memory * before, to_memory * candidate, to_state * shown]) / 2
-            to_sums = np.hstack(np.vstack([sigmoids, [to_memory * admit]]) * (1 - squashed**2))
-            to_gates += inputs.T @ to_sums
-            to_state, to_memory = to_sums @ gates[: self.hidden].T, to_memory * keep
+        for step in reversed(steps):
+            to_memory = to_memory + to_state * step.emit * (1 - step.shown**2)
+            to_sums = np.hstack(
+                [
+                    to_memory * step.memory_before * _door_slope(step.keep),
+                    to_memory * step.candidate * _door_slope(step.admit),
+                    to_state * step.shown * _door_slope(step.emit),
+                    to_memory * step.admit * (1 - step.candidate**2),
+                ]
+            )
+            to_gates += step.inputs.T @ to_sums
+            to_state = to_sums @ gates[: self.hidden].T
+            to_memory = to_memory * step.keep
         return total
 
     def forecast(self, history: np.ndarray, horizon: int) -> dict:
@@ -115,16 +141,19 @@ def fit_lstm(
 
 def _train(start: Lstm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = Lstm(start.weights.copy(), start.hidden, start.lookback)
-    weights, momentum, energy, steps, rows = model.weights, 0.0, 0.0, 0, 0
+    weights = model.weights
+    momentum = energy = 0.0
+    updates = rows = 0
     for batch in batches:
         windows = to_matrix(batch["window"])
         rows += len(windows)
-        for chunk in np.array_split(windows, -(-len(windows) // BATCH_ROWS)):
+        for chunk in np.array_split(windows, math.ceil(len(windows) / BATCH_ROWS)):
             gradient = model.gradient(chunk[:, :-1], chunk[:, -1])
-            steps += 1
-            momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
-            scale = np.sqrt(energy / (1 - 0.999**steps)) + 1e-8
-            weights -= LEARNING_RATE * momentum / (1 - 0.9**steps) / scale
+            updates += 1
+            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+            energy += (1 - ENERGY_DECAY) * (gradient**2 - energy)
+            scale = np.sqrt(energy / (1 - ENERGY_DECAY**updates)) + 1e-8
+            weights -= LEARNING_RATE * momentum / (1 - MOMENTUM_DECAY**updates) / scale
     if rows:
         slots = np.arange(len(weights))
         yield pa.record_batch({"slot": slots, "weight": weights, "rows": np.full_like(slots, rows)})

@@ -1,4 +1,4 @@
-"""Least squares from one aggregation: the means and covariances hold all that a linear fit needs."""
+"""Least squares from one aggregation: means and covariances hold all that a linear fit needs."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -51,7 +51,8 @@ def joint_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
 
 def least_squares(moments: Moments) -> np.ndarray | None:
     """The slopes of the last column on the others, or None if they are not unique."""
-    features, target = moments.covariance[:-1, :-1], moments.covariance[:-1, -1]
+    features = moments.covariance[:-1, :-1]
+    target = moments.covariance[:-1, -1]
     scale = np.sqrt(np.diag(features))
     if not (np.isfinite(moments.covariance).all() and scale.all()):
         return None

@@ -22,7 +22,8 @@ def project(
     ignore_missing: bool = False,
 ) -> DataFrame:
     """Keep, drop and rename columns. Naming an absent one is an error unless ``ignore_missing``."""
-    keep, rename = df.columns if keep is None else keep, rename or {}
+    keep = df.columns if keep is None else keep
+    rename = rename or {}
     absent = [name for name in (*keep, *drop, *rename) if name not in df.columns]
     if absent and not ignore_missing:
         raise ValueError(f"No such columns: {', '.join(absent)}")
@@ -87,7 +88,7 @@ def ordinal_left_join(
 
 
 def top_groups_semi_join(df: DataFrame, key: str, value: str, k: int = 4) -> DataFrame:
-    """All rows of the ``k`` groups with the highest mean, with ``group_mean`` and ``group_rank``."""
+    """All rows of the ``k`` groups with the highest ``group_mean``, with their ``group_rank``."""
     means = df.groupBy(key).agg(F.avg(value).alias("group_mean"))
     leaders = top_k(means, [F.desc("group_mean"), key], k, name="group_rank")
     return null_safe_join(df, F.broadcast(leaders), [key])

@@ -90,7 +90,8 @@ def training_layout(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Store rows in partitions, and in an order, that depend on the rows alone.
 
     Seeded learners draw per partition, so this is what makes their reruns agree. Partitions grow
-    with the square root of the row count, since each costs a task in every pass, until they are full.
+    with the square root of the row count, since each costs a task in every pass, until they are
+    full.
     """
     rows = materialize(df)
     count = rows.count()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.columns import ordered_list
 from tallyloom.functions.numeric import polynomial
 from tallyloom.operators.timeseries import Series
 from tallyloom.runtime import spread
@@ -32,8 +33,7 @@ _CRITICAL = {
 
 def series_arrays(df: DataFrame, series: Series) -> DataFrame:
     """One row per series, spread over the cores, with its ``history`` as an array in time order."""
-    points = F.sort_array(F.collect_list(F.struct(series.ts, series.value)))
-    history = points[series.value].cast("array<double>").alias("history")
+    history = ordered_list(series.value, series.ts).cast("array<double>").alias("history")
     return spread(df.groupBy(*series.keys).agg(history))
 
 
@@ -116,10 +116,12 @@ def is_flat(values: np.ndarray, d: int) -> bool:
 
 def kpss_statistic(values: np.ndarray) -> float:
     """The level KPSS statistic with Bartlett weights (Kwiatkowski et al. 1992)."""
-    count, deviations = len(values), values - values.mean()
+    count = len(values)
+    deviations = values - values.mean()
     lags = min(math.floor(4 * (count / 100) ** 0.25), count - 1)
     long_run = deviations @ deviations + 2 * sum(
-        (1 - lag / (lags + 1)) * (deviations[lag:] @ deviations[:-lag]) for lag in range(1, lags + 1)
+        (1 - lag / (lags + 1)) * (deviations[lag:] @ deviations[:-lag])
+        for lag in range(1, lags + 1)
     )
     return float((np.cumsum(deviations) ** 2).sum() / (count * long_run))
 

@@ -36,7 +36,9 @@ def drop_stop_words(
         return df.withColumn(words, F.filter(words, lambda word: ~word.isin(listed)))
     tokens = df.select(words).distinct().withColumn("word", F.explode(F.array_distinct(words)))
     digest = F.sha2(F.to_json(words), 256)
-    stops = lookup_join(tokens.select(digest.alias("_text"), "word"), stop_words, ["word"], "left_semi")
+    stops = lookup_join(
+        tokens.select(digest.alias("_text"), "word"), stop_words, ["word"], "left_semi"
+    )
     found = materialize(stops.groupBy("_text").agg(F.collect_list("word").alias("_stops")))
     kept = F.filter(words, lambda word: ~F.array_contains("_stops", word).eqNullSafe(True))
     joined = lookup_join(df.withColumn("_text", digest), found, ["_text"], "left")
@@ -44,7 +46,9 @@ def drop_stop_words(
 
 
 def _without_stop_terms(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return lookup_join(counts, stop_words.select(F.col("word").alias("term")), ["term"], "left_anti")
+    return lookup_join(
+        counts, stop_words.select(F.col("word").alias("term")), ["term"], "left_anti"
+    )
 
 
 def clean_text(df: DataFrame, text: str, stop_words: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def stem_corpus(df: DataFrame, text: str, stop_words: DataFrame) -> DataFrame:
 def word_frequencies(
     df: DataFrame, terms: str, stop_words: DataFrame, by: str, k: int = 200
 ) -> DataFrame:
-    """The ``k`` most used terms per ``scope``: ``all``, and each non-null value of ``by`` as text."""
+    """The ``k`` most used terms per ``scope``: ``all``, and each non-null value of ``by``."""
     tokens = df.select(F.col(by).cast("string").alias("scope"), F.explode(terms).alias("term"))
     counts = _without_stop_terms(tokens.groupBy("scope", "term").count(), stop_words)
     scoped = (
@@ -84,8 +88,10 @@ def top_vocabulary(df: DataFrame, terms: str, max_features: int = 1500) -> DataF
     return materialize(numbered.select("entry.term", "term_index", "entry.occurrences"))
 
 
-def _term_counts(df: DataFrame, keys: Sequence[str], terms: str, vocabulary: DataFrame) -> DataFrame:
-    """Count known terms per text, leaving the rows partitioned by text for the steps that follow."""
+def _term_counts(
+    df: DataFrame, keys: Sequence[str], terms: str, vocabulary: DataFrame
+) -> DataFrame:
+    """Count known terms per text, leaving the rows partitioned by text for later steps."""
     tokens = lookup_join(df.select(*keys, F.explode(terms).alias("term")), vocabulary, ["term"])
     counts = tokens.repartition(*keys).groupBy(*keys, *vocabulary.columns)
     return counts.agg(F.count("*").cast("int").alias("term_count"))
@@ -116,7 +122,8 @@ def fit_tfidf(
     It keeps the terms found in at least ``min_df`` texts and in at most the share ``max_df`` of all
     texts, empty ones included.
     """
-    texts, frequency = df.count(), F.col("doc_frequency")
+    texts = df.count()
+    frequency = F.col("doc_frequency")
     counts = (
         df.select(F.explode(F.array_distinct(terms)).alias("term"))
         .groupBy("term")
@@ -170,9 +177,13 @@ def cosine_pairs(centroids: DataFrame, groups: DataFrame, group: str) -> DataFra
     Products are formed through shared terms only, for one triangle, and summed before the shuffle.
     """
     numbered = row_index(groups.select(group), [group], name="_a")
-    lengths = centroids.groupBy(group).agg(F.sqrt(F.sum(F.col("mean_weight") ** 2)).alias("_length"))
+    lengths = centroids.groupBy(group).agg(
+        F.sqrt(F.sum(F.col("mean_weight") ** 2)).alias("_length")
+    )
     unit = lookup_join(centroids, materialize(lengths.join(numbered, group)), [group])
-    unit = materialize(unit.select("term", "_a", ratio_or_zero("mean_weight", "_length").alias("_x")))
+    unit = materialize(
+        unit.select("term", "_a", ratio_or_zero("mean_weight", "_length").alias("_x"))
+    )
     triangle = (
         lookup_join(unit, unit.toDF("term", "_b", "_y"), ["term"])
         .where(F.col("_a") <= F.col("_b"))
@@ -189,10 +200,14 @@ def cosine_pairs(centroids: DataFrame, groups: DataFrame, group: str) -> DataFra
     return matrix.select(f"{group}_a", f"{group}_b", "cosine")
 
 
-def rising_terms(df: DataFrame, day: str, terms: str, stop_words: DataFrame, k: int = 20) -> DataFrame:
+def rising_terms(
+    df: DataFrame, day: str, terms: str, stop_words: DataFrame, k: int = 20
+) -> DataFrame:
     """Per month, the ``k`` terms whose share of texts rose most over the calendar month before."""
     month = F.col("month_start")
-    dated = df.select(F.trunc(day, "month").alias("month_start"), terms).dropna(subset="month_start")
+    dated = df.select(F.trunc(day, "month").alias("month_start"), terms).dropna(
+        subset="month_start"
+    )
     # A null term in every text makes the same aggregation count the month's texts.
     mentioned = F.array_append(F.array_distinct(terms), F.lit(None).cast("string"))
     counts = materialize(

@@ -63,7 +63,7 @@ def daily_series(df: DataFrame, series: Series) -> DataFrame:
 
 
 def resample_weekly(df: DataFrame, series: Series) -> DataFrame:
-    """Sum Monday to Sunday under the Sunday as ``week_end``; weeks without values in between are 0."""
+    """Sum Monday to Sunday under the Sunday as ``week_end``; empty weeks in between are 0."""
     weekly = replace(series, ts="week_end")
     totals = (
         df.dropna(subset=[*series.keys, series.ts])
@@ -82,7 +82,7 @@ def fill_gaps(df: DataFrame, series: Series, direction: str = "forward") -> Data
 
 
 def rolling_stats(df: DataFrame, series: Series, n: int = WEEK) -> DataFrame:
-    """Add the trailing ``rolling_mean`` and sample ``rolling_std``, null until ``n`` values are in."""
+    """Add the trailing ``rolling_mean`` and sample ``rolling_std`` of ``n`` present values."""
     trailing = series.in_time.rowsBetween(1 - n, Window.currentRow)
     full = F.count(series.value).over(trailing) == n
     return df.withColumns(
@@ -133,8 +133,11 @@ def seasonal_decompose(df: DataFrame, series: Series, period: int = WEEK) -> Dat
     The trend is a centred mean. At the start it continues the line through its first ``period``
     values, and at the end the line through the ``period`` values before its last.
     """
-    half, value = period // 2, F.col(series.value)
-    step, length, centred = F.col("_step"), F.col("_length"), F.col("_centred")
+    half = period // 2
+    value = F.col(series.value)
+    step = F.col("_step")
+    length = F.col("_length")
+    centred = F.col("_centred")
 
     def mean_between(start: int) -> Column:
         return F.avg(value).over(series.in_time.rowsBetween(start, start + period - 1))
@@ -169,8 +172,9 @@ def seasonal_decompose(df: DataFrame, series: Series, period: int = WEEK) -> Dat
 
 
 def autocorrelation(df: DataFrame, series: Series, lags: int = 50) -> DataFrame:
-    """``acf`` and its 95% Bartlett half-width per ``lag`` below the length ``n`` of varying series."""
-    value, whole = F.col(series.value), series.whole
+    """``acf`` and its 95% Bartlett band per ``lag`` below the length ``n`` of varying series."""
+    value = F.col(series.value)
+    whole = series.whole
     centred = df.select(
         *series.keys,
         series.ts,
@@ -180,9 +184,13 @@ def autocorrelation(df: DataFrame, series: Series, lags: int = 50) -> DataFrame:
     recent = F.collect_list("_deviation").over(series.in_time.rowsBetween(-lags, Window.currentRow))
     sums = (
         centred.withColumn("_recent", recent)
-        .select(*series.keys, "_deviation", F.posexplode(F.reverse("_recent")).alias("lag", "_past"))
+        .select(
+            *series.keys, "_deviation", F.posexplode(F.reverse("_recent")).alias("lag", "_past")
+        )
         .groupBy(*series.keys, "lag")
-        .agg(F.sum(F.col("_deviation") * F.col("_past")).alias("_sum"), F.count("*").alias("_pairs"))
+        .agg(
+            F.sum(F.col("_deviation") * F.col("_past")).alias("_sum"), F.count("*").alias("_pairs")
+        )
     )
     by_lag = whole.orderBy("lag")
     correlations = sums.select(
@@ -201,11 +209,14 @@ def partial_autocorrelation(df: DataFrame, series: Series, lags: int = 50) -> Da
     acf = F.col("_acf")
 
     def raise_order(state: Column, order: Column) -> Column:
-        """One Durbin-Levinson step, from the coefficients of ``order - 1`` to those of ``order``."""
-        known, previous = F.slice(acf, 1, order - 1), state["coefficients"]
+        """One Durbin-Levinson step: the coefficients of ``order`` from those of the one before."""
+        known = F.slice(acf, 1, order - 1)
+        previous = state["coefficients"]
         unexplained = F.get(acf, order - 1) - dot(previous, F.reverse(known))
         newest = F.try_divide(unexplained, 1 - dot(previous, known))
-        shift = F.zip_with(F.reverse(previous), F.array_repeat(newest, order - 1), lambda a, b: a * b)
+        shift = F.zip_with(
+            F.reverse(previous), F.array_repeat(newest, order - 1), lambda a, b: a * b
+        )
         updated = F.zip_with(previous, shift, lambda a, b: a - b)
         return F.struct(
             F.array_append(updated, newest).alias("coefficients"),
@@ -228,7 +239,9 @@ def partial_autocorrelation(df: DataFrame, series: Series, lags: int = 50) -> Da
     )
 
 
-def ljung_box(df: DataFrame, series: Series, lags: Sequence[int] = (7, 14, 21, 28, 35)) -> DataFrame:
+def ljung_box(
+    df: DataFrame, series: Series, lags: Sequence[int] = (7, 14, 21, 28, 35)
+) -> DataFrame:
     """The Ljung-Box test for autocorrelation up to each lag, with ``lag`` degrees of freedom."""
     n = F.col("n").cast("double")
     running = F.sum(F.col("acf") ** 2 / (n - F.col("lag"))).over(series.whole.orderBy("lag"))
@@ -242,7 +255,8 @@ def ljung_box(df: DataFrame, series: Series, lags: Sequence[int] = (7, 14, 21, 2
 
 def qq_points(df: DataFrame, series: Series) -> DataFrame:
     """Sorted values beside normal quantiles, and the line that normal values would follow."""
-    value, whole = F.col(series.value), series.whole
+    value = F.col(series.value)
+    whole = series.whole
     position = F.row_number().over(whole.orderBy(value))
     ranked = df.select(
         *series.keys,
@@ -289,7 +303,8 @@ def forecast_accuracy(
 
 def random_walk_backtest(df: DataFrame, series: Series, train_fraction: float = 0.7) -> DataFrame:
     """Score "tomorrow equals the last training day", the yardstick for any fitted model."""
-    value, horizon = F.col(series.value), F.col("horizon")
+    value = F.col(series.value)
+    horizon = F.col("horizon")
     step = value - F.lag(value).over(series.in_time)
     days = time_split(df, series, train_fraction).withColumns(
         {

@@ -40,7 +40,7 @@ class Condition(NamedTuple):
 
 @dataclass(frozen=True)
 class Tree:
-    """The conditions that lead to each leaf, from the root down. An untrained tree has no leaves."""
+    """The conditions that lead to each leaf, from the root down; none if untrained."""
 
     features: Sequence[str]
     paths: Sequence[Sequence[Condition]]
@@ -110,7 +110,7 @@ def tree_regress(
 def tree_classify(
     df: DataFrame, id_col: str, features: Sequence[str], label: str, max_depth: int = 4
 ) -> DataFrame:
-    """Fit on the complete rows, then give every row its ``leaf`` and that leaf's commonest label."""
+    """Fit on the complete rows, then give every row its ``leaf`` and its commonest label."""
     train = df.where(all_finite(features)).dropna(subset=label)
     as_text = train.withColumn(label, F.col(label).cast("string"))
     tree = fit_tree(as_text, id_col, features, label, max_depth)
@@ -127,4 +127,6 @@ def tree_rules(train: DataFrame, tree: Tree, label: str) -> DataFrame:
         F.count("*").alias("rows"), F.sum(label).alias("positives")
     )
     majority = (2 * F.col("positives") > F.col("rows")).cast("int").alias("prediction")
-    return counts.select("leaf", F.get(rules, "leaf").alias("conditions"), "rows", "positives", majority)
+    return counts.select(
+        "leaf", F.get(rules, "leaf").alias("conditions"), "rows", "positives", majority
+    )

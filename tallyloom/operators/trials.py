@@ -52,12 +52,14 @@ def bin_trials(rows: DataFrame) -> tuple[DataFrame, dict[int, Binning]]:
     Trials without training rows, or without held-out rows, are left out.
     """
     cells = rows.where("trains").select("trial", F.posexplode("features").alias("feature", "value"))
-    upto, total = F.col("cum_frequency"), F.col("total_frequency")
+    upto = F.col("cum_frequency")
+    total = F.col("total_frequency")
     below = upto - F.col("frequency")
     ends_bin = (below == 0) | (F.floor(upto * BINS / total) > F.floor(below * BINS / total))
     cuts = F.sort_array(F.collect_list(F.when(ends_bin & (upto < total), F.col("value"))))
     summary = ranked_values(cells, "value", ["trial", "feature"]).groupBy("trial", "feature", total)
-    sizes, binnings = dict(rows.groupBy("trial").count().collect()), {}
+    sizes = dict(rows.groupBy("trial").count().collect())
+    binnings = {}
     for trial, _, training_rows, thresholds in sorted(summary.agg(cuts).collect()):
         if training_rows < sizes[trial]:
             binning = binnings.setdefault(trial, Binning(sizes[trial], training_rows, []))
@@ -67,7 +69,9 @@ def bin_trials(rows: DataFrame) -> tuple[DataFrame, dict[int, Binning]]:
         for trial, part in by_trial(batches):
             columns = zip(binnings[trial].thresholds, to_matrix(part["features"]).T)
             bins = np.stack([cuts.searchsorted(x).astype(np.uint8) for cuts, x in columns], axis=1)
-            yield part.drop_columns("features").append_column("bins", pa.array(map(bytes, bins), pa.binary()))
+            yield part.drop_columns("features").append_column(
+                "bins", pa.array(map(bytes, bins), pa.binary())
+            )
 
     schema = rows.drop("features").withColumn("bins", F.lit(None).cast("binary")).schema
     trained = rows.where(F.col("trial").isin(list(binnings)))

@@ -21,7 +21,9 @@ def load_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return baskets_from_lists(lists, "item_list").drop("item_list")
 
 
-def basket_frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.1) -> DataFrame:
+def basket_frequent_itemsets(
+    spark: SparkSession, folder: str, min_support: float = 0.1
+) -> DataFrame:
     """Every set of products found in at least a tenth of the baskets."""
     return frequent_itemsets(load_baskets(spark, folder), min_support)
 

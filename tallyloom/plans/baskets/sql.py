@@ -17,7 +17,8 @@ grown(itemset, holders) AS (
     WHERE 100 * len(shared) >= {support_percent} * n
 ),
 itemsets AS (
-    SELECT itemset, len(itemset)::INT AS item_count, len(holders) AS basket_count, basket_count / n AS support
+    SELECT itemset, len(itemset)::INT AS item_count, len(holders) AS basket_count,
+        basket_count / n AS support
     FROM grown CROSS JOIN total
 )"""
 
@@ -33,9 +34,11 @@ parts AS (
     FROM (SELECT *, unnest(itemset) AS item FROM parts) WHERE item > coalesce(taken[-1], '')
 )
 SELECT a.itemset AS antecedent, c.itemset AS consequent, a.support AS antecedent_support,
-    c.support AS consequent_support, whole.support, whole.basket_count / a.basket_count AS confidence,
+    c.support AS consequent_support, whole.support,
+        whole.basket_count / a.basket_count AS confidence,
     confidence / c.support AS lift, whole.support - a.support * c.support AS leverage,
-    CASE WHEN confidence = 1 THEN 'Infinity'::DOUBLE ELSE (1 - c.support) / (1 - confidence) END AS conviction
+    CASE WHEN confidence = 1 THEN 'Infinity'::DOUBLE ELSE (1 - c.support) / (1 - confidence) END
+        AS conviction
 FROM parts whole JOIN itemsets a ON a.itemset = taken
 JOIN itemsets c ON c.itemset = [item FOR item IN whole.itemset IF NOT list_contains(taken, item)]
 WHERE 100 * whole.basket_count >= {confidence_percent} * a.basket_count

@@ -38,11 +38,9 @@ def _fitted_models(days: DataFrame) -> DataFrame:
 
 def _by_test_day(days: DataFrame, models: DataFrame, **arrays: str) -> DataFrame:
     """Lay each state's forecast arrays beside its ``actual`` test values."""
-    steps = models.select(
-        *STATE, "p", "d", "q", *(F.col(source).alias(name) for name, source in arrays.items()),
-        F.explode(F.sequence(F.lit(1), "test_days")).alias("horizon"),
-    )
-    values = steps.withColumns({name: F.get(name, F.col("horizon") - 1) for name in arrays})
+    steps = models.withColumn("horizon", F.explode(F.sequence(F.lit(1), "test_days")))
+    picks = [F.get(source, F.col("horizon") - 1).alias(name) for name, source in arrays.items()]
+    values = steps.select(*STATE, "horizon", "p", "d", "q", *picks)
     actual = days.select(*STATE, "horizon", SMOOTHED.ts, F.col(SMOOTHED.value).alias("actual"))
     return actual.join(values, [*STATE, "horizon"])
 
@@ -62,9 +60,13 @@ def case_random_walk_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.random_walk_backtest(smoothed_cases(spark, folder), SMOOTHED)
 
 
-def case_arima_order_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def case_arima_order_search(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each state's ARIMA order by stepwise search. Every order tried is published with it."""
-    orders = materialize(auto_arima(_training(modelled_days(spark, folder)), SMOOTHED).drop("history"))
+    orders = materialize(
+        auto_arima(_training(modelled_days(spark, folder)), SMOOTHED).drop("history")
+    )
     tried = orders.select(*STATE, "d", F.inline("tried")).withColumn("failed", F.isnull("aic"))
     return publish(spark, output, {"orders": orders.drop("tried"), "orders_tried": tried})["orders"]
 
@@ -73,9 +75,12 @@ def run_arima_forecast(spark: SparkSession, folder: str, output: str | None = No
     """Choose, fit and evaluate an ARIMA model per state, with diagnostics of its residuals."""
     days = materialize(modelled_days(spark, folder))
     models = _fitted_models(days)
-    steps = materialize(_by_test_day(days, models, forecast="fit.forecast", margin="fit.half_width"))
+    steps = materialize(
+        _by_test_day(days, models, forecast="fit.forecast", margin="fit.half_width")
+    )
     errors = timeseries.forecast_accuracy(steps, "actual", "forecast", STATE)
-    forecast, fitted = F.col("forecast"), F.col("forecast").isNotNull()
+    forecast = F.col("forecast")
+    fitted = F.col("forecast").isNotNull()
     forecasts = steps.join(errors, STATE).select(
         *STATE,
         SMOOTHED.ts,
@@ -96,7 +101,9 @@ def run_arima_forecast(spark: SparkSession, folder: str, output: str | None = No
     tables = {
         "forecasts": forecasts,
         "errors": errors,
-        "models": models.select(*STATE, "p", "d", "q", *coefficients, F.isnull("fit.sigma").alias("failed")),
+        "models": models.select(
+            *STATE, "p", "d", "q", *coefficients, F.isnull("fit.sigma").alias("failed")
+        ),
         "stationarity": adf_test(days, SMOOTHED),
         "residuals": residuals,
         "residual_histogram": lambda: histogram(residuals, "residual", RESIDUAL_BINS, STATE),
@@ -112,7 +119,7 @@ def case_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_lstm_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each state's test days as forecast by one shared LSTM and by its own ARIMA model, with errors."""
+    """Each state's test days as forecast by a shared LSTM and by its own ARIMA, with errors."""
     days = materialize(modelled_days(spark, folder))
     fits = [lambda: _fitted_models(days), lambda: fit_lstm(_training(days), SMOOTHED)]
     models = lstm_forecast(*in_parallel(spark, lambda fit: fit(), fits), horizon="test_days")

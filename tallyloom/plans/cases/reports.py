@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import timeseries
 from tallyloom.operators.ordering import row_index
-from tallyloom.operators.profiling import describe, histogram, kernel_density, pivot_mean, zero_share
+from tallyloom.operators.profiling import (
+    describe,
+    histogram,
+    kernel_density,
+    pivot_mean,
+    zero_share,
+)
 from tallyloom.operators.quantiles import box_stats, fences, iqr_outliers
 from tallyloom.operators.relational import top_groups_semi_join, union_results
 from tallyloom.operators.timeseries import WEEK, Series
@@ -27,13 +33,18 @@ log = logging.getLogger(__name__)
 def run_national_report(spark: SparkSession, cases_csv: str, output: str | None = None) -> Tables:
     """Build the national daily series and explore its distribution, outliers, trend and rhythm."""
     reports = delimited_scan(spark, cases_csv, "report_date date, cases_new int", multiline=True)
-    daily = timeseries.daily_series(recent_reports(reports).withColumn("scope", F.lit("national")), NATION)
+    daily = timeseries.daily_series(
+        recent_reports(reports).withColumn("scope", F.lit("national")), NATION
+    )
     series = materialize(timeseries.smooth_series(daily, NATION))
-    smoothed, smooth = series.dropna(subset="smoothed"), NATION.of("smoothed")
+    smoothed = series.dropna(subset="smoothed")
+    smooth = NATION.of("smoothed")
     parts = materialize(timeseries.seasonal_decompose(series, NATION))
     if parts.isEmpty():
         log.warning("No weekly decomposition: the series has under %d days", 2 * WEEK)
-    outliers = iqr_outliers(series.select("scope", NATION.ts, NATION.value), NATION.value, NATION.keys)
+    outliers = iqr_outliers(
+        series.select("scope", NATION.ts, NATION.value), NATION.value, NATION.keys
+    )
     weekdays = {
         "raw": timeseries.weekday_profile(series, NATION),
         "seasonal": timeseries.weekday_profile(parts, NATION.of("seasonal")),
@@ -94,7 +105,8 @@ def state_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def run_hotspot_report(spark: SparkSession, cases_csv: str, output: str | None = None) -> Tables:
     """Total cases per state and week, rank the states, and pick out the hardest hit."""
     reports = materialize(delimited_scan(spark, cases_csv, REPORT_SCHEMA, multiline=True))
-    recent, weekly = recent_reports(reports), materialize(weekly_cases(reports))
+    recent = recent_reports(reports)
+    weekly = materialize(weekly_cases(reports))
     tables = {
         "hotspots": weekly_hotspots(weekly),
         "coverage": recent.select(
@@ -104,7 +116,9 @@ def run_hotspot_report(spark: SparkSession, cases_csv: str, output: str | None =
             F.count_if(F.isnull(CASES.value)).alias("null_counts"),
         ),
         "state_averages": lambda: _ranked_states(weekly),
-        "state_by_week": wide_or_long(lambda: pivot_mean(weekly, CASES.keys, "week_end", "weekly_cases"), weekly),
+        "state_by_week": wide_or_long(
+            lambda: pivot_mean(weekly, CASES.keys, "week_end", "weekly_cases"), weekly
+        ),
         "daily_statistics": lambda: describe(recent, [CASES.value]),
         "weekly_statistics": lambda: describe(weekly, ["weekly_cases"]),
         "weekly_boxes": lambda: box_stats(weekly, "weekly_cases", CASES.keys),

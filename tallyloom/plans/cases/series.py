@@ -51,12 +51,15 @@ def random_walk_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_series_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free daily series per state, with rolling statistics, smoothing and lag pairs."""
-    return timeseries.lag_pairs(timeseries.smooth_series(daily_cases(spark, folder), CASES), SMOOTHED)
+    return timeseries.lag_pairs(
+        timeseries.smooth_series(daily_cases(spark, folder), CASES), SMOOTHED
+    )
 
 
 def case_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's daily cases in figures: exact quartiles, moments and the share of zero days."""
-    daily, state = materialize(daily_cases(spark, folder)), list(CASES.keys)
+    daily = materialize(daily_cases(spark, folder))
+    state = list(CASES.keys)
     figures = describe(daily, [CASES.value], state).drop("column_name", "missing")
     return figures.join(zero_share(daily, CASES.value, state), state)
 

@@ -13,7 +13,8 @@ totals AS (
 ),
 calendar AS (
     SELECT state_name,
-        unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS report_date
+        unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE
+            AS report_date
     FROM totals GROUP BY state_name
 ),
 daily AS (
@@ -78,7 +79,8 @@ FROM daily GROUP BY state_name
 STATE_WEEKLY_RANKING = """
 SELECT state_name,
     coalesce(sum(cases_new), 0) / (1 + date_diff('day',
-        date_trunc('week', min(report_date)), date_trunc('week', max(report_date))) / 7) AS avg_weekly,
+        date_trunc('week', min(report_date)), date_trunc('week', max(report_date))) / 7)
+            AS avg_weekly,
     row_number() OVER (ORDER BY avg_weekly DESC, state_name) AS state_rank
 FROM case_counts WHERE report_date >= DATE '2022-01-01' AND state_name IS NOT NULL
 GROUP BY state_name
@@ -98,7 +100,8 @@ FROM daily JOIN fences USING (state_name) WHERE cases > upper_fence
 CASE_KERNEL_DENSITY = f"""
 WITH {_DAILY},
 grid AS (
-    SELECT state_name, point::INT AS point, min(cases) + (max(cases) - min(cases)) * point / 199 AS x,
+    SELECT state_name, point::INT AS point,
+        min(cases) + (max(cases) - min(cases)) * point / 199 AS x,
         stddev_samp(cases) * pow(count(*), -0.2) AS bandwidth
     FROM daily CROSS JOIN range(200) points(point)
     GROUP BY state_name, point HAVING min(cases) < max(cases)
@@ -132,7 +135,8 @@ FROM smooth a LEFT JOIN smooth b ON a.state_name = b.state_name
 
 CASE_SEASONAL_DECOMPOSE = f"""
 WITH {_SMOOTHED},
-centred AS (SELECT state_name, t - 3 AS t, n, smoothed AS mean FROM smooth WHERE t >= 7 AND n >= 14),
+centred AS (SELECT state_name, t - 3 AS t, n, smoothed AS mean FROM smooth
+    WHERE t >= 7 AND n >= 14),
 ends AS (
     SELECT state_name,
         regr_slope(mean, t) FILTER (t <= 10) AS head_slope,
@@ -143,7 +147,8 @@ ends AS (
 ),
 trends AS (
     SELECT state_name, report_date, isodow(report_date) AS weekday, cases,
-        coalesce(mean, CASE WHEN t <= 3 THEN head + head_slope * t ELSE tail + tail_slope * t END) AS trend
+        coalesce(mean, CASE WHEN t <= 3 THEN head + head_slope * t ELSE tail + tail_slope * t END)
+            AS trend
     FROM daily JOIN ends USING (state_name) LEFT JOIN centred USING (state_name, t)
 ),
 pattern AS (
@@ -158,7 +163,8 @@ FROM trends JOIN pattern USING (state_name, weekday)
 CASE_AUTOCORRELATION = f"""
 WITH RECURSIVE {_SMOOTHED}, {_autocorrelations("smooth", "smoothed")},
 orders(state_name, lag, r, phi) AS (
-    SELECT state_name, 1, list(acf ORDER BY lag), [arg_min(acf, lag)] FROM correlations GROUP BY state_name
+    SELECT state_name, 1, list(acf ORDER BY lag), [arg_min(acf, lag)] FROM correlations
+    GROUP BY state_name
     UNION ALL
     SELECT state_name, lag + 1, r,
         list_append([phi[j] - newest * phi[lag + 1 - j] FOR j IN range(1, lag + 1)], newest)
@@ -169,7 +175,8 @@ orders(state_name, lag, r, phi) AS (
     )
 )
 SELECT state_name, lag, acf,
-    1.959964 * sqrt((1 + 2 * (sum(acf * acf) OVER (PARTITION BY state_name ORDER BY lag) - acf * acf)) / n)
+    1.959964 * sqrt((1 + 2
+        * (sum(acf * acf) OVER (PARTITION BY state_name ORDER BY lag) - acf * acf)) / n)
         AS acf_band,
     CASE WHEN 2 * lag < n THEN phi[lag] END AS pacf
 FROM correlations JOIN orders USING (state_name, lag)
@@ -179,7 +186,8 @@ CASE_RESIDUAL_LJUNG_BOX = f"""
 WITH {_SMOOTHED}, {_autocorrelations("residuals", "residual")},
 tests AS (
     SELECT state_name, lag, n,
-        n * (n + 2.0) * sum(acf * acf / (n - lag)) OVER (PARTITION BY state_name ORDER BY lag) AS q_statistic
+        n * (n + 2.0) * sum(acf * acf / (n - lag)) OVER (PARTITION BY state_name ORDER BY lag)
+            AS q_statistic
     FROM correlations QUALIFY lag IN (7, 14, 21, 28, 35)
 )
 SELECT *, {chi_square_tail("q_statistic", "lag")} AS p_value FROM tests
@@ -189,7 +197,8 @@ CASE_RANDOM_WALK_BACKTEST = f"""
 WITH {_SMOOTHED},
 days AS (
     SELECT state_name, t, smoothed, residual, floor(0.7::DOUBLE * smooth.n)::INT AS train_days,
-        max(smoothed) FILTER (t = floor(0.7::DOUBLE * smooth.n)) OVER (PARTITION BY state_name) AS forecast
+        max(smoothed) FILTER (t = floor(0.7::DOUBLE * smooth.n)) OVER (PARTITION BY state_name)
+            AS forecast
     FROM smooth LEFT JOIN residuals USING (state_name, t)
 )
 SELECT state_name, train_days, (max(t) - train_days)::INT AS test_days, forecast,

@@ -29,7 +29,8 @@ ACCOUNT_SCHEMA = """account_id bigint, gender string, senior_citizen int, partne
     internet_service string, online_security string, online_backup string,
     device_protection string, tech_support string, streaming_tv string, streaming_movies string,
     paperless_billing string, monthly_charges double, total_charges string, churn string"""
-ID, LABEL = "account_id", "churn"
+ID = "account_id"
+LABEL = "churn"
 
 INTERNET_EXTRAS = (
     "online_security",
@@ -53,18 +54,40 @@ INTERNET_INDICATORS = {
     "internet_none": ("internet_service", "No"),
 }
 RECODED = (
-    *("gender", "senior_citizen", "partner", "dependents", "tenure", "phone_service"),
-    *("multiple_lines", *INTERNET_EXTRAS, "paperless_billing", *INTERNET_INDICATORS),
-    *("monthly_charges", "total_charges", LABEL),
+    "gender",
+    "senior_citizen",
+    "partner",
+    "dependents",
+    "tenure",
+    "phone_service",
+    "multiple_lines",
+    *INTERNET_EXTRAS,
+    "paperless_billing",
+    *INTERNET_INDICATORS,
+    "monthly_charges",
+    "total_charges",
+    LABEL,
 )
 ATTRIBUTES = (
-    *("gender", "senior_citizen", "partner", "phone_service", "multiple_lines"),
-    *(*INTERNET_EXTRAS, "paperless_billing"),
+    "gender",
+    "senior_citizen",
+    "partner",
+    "phone_service",
+    "multiple_lines",
+    *INTERNET_EXTRAS,
+    "paperless_billing",
 )
 AMOUNTS = ("tenure", "monthly_charges", "total_charges")
 FEATURES = (
-    *("senior_citizen", "partner", "phone_service", "device_protection", "online_security"),
-    *("online_backup", "tech_support", "paperless_billing", *AMOUNTS),
+    "senior_citizen",
+    "partner",
+    "phone_service",
+    "device_protection",
+    "online_security",
+    "online_backup",
+    "tech_support",
+    "paperless_billing",
+    *AMOUNTS,
 )
 TREE_DEPTH = 3
 
@@ -85,11 +108,15 @@ def _with_features(accounts: DataFrame) -> DataFrame:
 
 
 def _churn_crosstabs(accounts: DataFrame) -> DataFrame:
-    return crosstab(to_long(accounts, ATTRIBUTES, [LABEL], "attribute"), "value", LABEL, ["attribute"])
+    return crosstab(
+        to_long(accounts, ATTRIBUTES, [LABEL], "attribute"), "value", LABEL, ["attribute"]
+    )
 
 
 def _churn_rules(train: DataFrame, tree: Tree) -> DataFrame:
-    return tree_rules(train, tree, LABEL).withColumnsRenamed({"rows": "accounts", "positives": "churned"})
+    return tree_rules(train, tree, LABEL).withColumnsRenamed(
+        {"rows": "accounts", "positives": "churned"}
+    )
 
 
 def telco_churn_crosstabs(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +125,7 @@ def telco_churn_crosstabs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telco_answer_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every spelling in the coded columns, its number of accounts, and whether recoding knows it."""
+    """Every spelling in the coded columns, its account count, and whether recoding knows it."""
     accounts = load_table(spark, folder, "telco_accounts").select(ID, *CODES).distinct()
     known = map_values("column_name", {name: list(codes) for name, codes in CODES.items()})
     is_coded = F.array_contains(known, F.col("value")).eqNullSafe(True)
@@ -122,7 +149,7 @@ def telco_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telco_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every account's chance of churn under Gaussian naive Bayes; empty if nothing can be learned."""
+    """Every account's chance of churn by Gaussian naive Bayes; empty if nothing varies."""
     accounts = _with_features(materialize(telco_recode_clean(spark, folder)))
     classifier = fit_classifier(accounts, GaussianNaiveBayes())
     scored = classifier.score(accounts).select(ID, LABEL, "probability", "prediction")
@@ -140,7 +167,9 @@ def telco_logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n"),
         (F.min(LABEL) < F.max(LABEL)).alias("both_classes"),
     )
-    terms = {name: F.lit(value) for name, value in zip((*FEATURES, "intercept"), (*weights, intercept))}
+    terms = {
+        name: F.lit(value) for name, value in zip((*FEATURES, "intercept"), (*weights, intercept))
+    }
     long = to_long(fit.where("both_classes"), terms, ["objective", "n"], name="term")
     return long.select("term", F.col("value").alias("coefficient"), "objective", "n")
 
@@ -160,7 +189,9 @@ def run_churn_models(spark: SparkSession, accounts_csv: str, output: str | None
     shares = leaf_means(accounts, train, tree, LABEL).withColumnRenamed("prediction", "probability")
     scored = {"tree": with_prediction(shares.drop("leaf")), "logistic": logistic.score(accounts)}
     predictions = materialize(
-        union_results(scored, "model").select("model", ID, "split", LABEL, "probability", "prediction")
+        union_results(scored, "model").select(
+            "model", ID, "split", LABEL, "probability", "prediction"
+        )
     )
     tested = predictions.where(F.col("split") == "test")
     stages = union_results({"recoded": recoded, "complete": complete}, "stage")

@@ -6,7 +6,7 @@ from tallyloom.plans.sql_parts import finite_value, union_all
 
 
 def _yes_no(name: str, also_no: str = "No") -> str:
-    return f"CASE WHEN {name} = 'Yes' THEN 1 WHEN {name} IN ('No', '{also_no}') THEN 0 END AS {name}"
+    return f"CASE {name} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 WHEN '{also_no}' THEN 0 END AS {name}"
 
 
 TELCO_RECODE_CLEAN = rf"""
@@ -38,7 +38,8 @@ WITH accounts AS ({TELCO_RECODE_CLEAN}),
 answers AS (UNPIVOT accounts ON {", ".join(ATTRIBUTES)} INTO NAME attribute VALUE value),
 cells AS (
     SELECT attribute, value, churn, count(account_id) AS frequency
-    FROM (SELECT DISTINCT attribute, value FROM answers) CROSS JOIN (SELECT DISTINCT churn FROM accounts)
+    FROM (SELECT DISTINCT attribute, value FROM answers)
+    CROSS JOIN (SELECT DISTINCT churn FROM accounts)
     LEFT JOIN answers USING (attribute, value, churn) GROUP BY ALL
 )
 SELECT *, 100 * frequency / sum(frequency) OVER (PARTITION BY attribute) AS percent,
@@ -49,7 +50,7 @@ FROM cells
 
 TELCO_NAIVE_BAYES = f"""
 WITH accounts AS ({TELCO_RECODE_CLEAN}),
-cells AS ({union_all(f"SELECT account_id, churn, '{n}' AS feature, {n}::DOUBLE AS x FROM accounts" for n in FEATURES)}),
+cells AS (UNPIVOT accounts ON {", ".join(FEATURES)} INTO NAME feature VALUE x),
 widest AS (SELECT max(v) AS v FROM (SELECT var_pop(x) AS v FROM cells GROUP BY feature)),
 normals AS (
     SELECT churn AS class, feature, count(*) AS size, avg(x) AS mean,
@@ -57,8 +58,10 @@ normals AS (
     FROM cells GROUP BY churn, feature
 ),
 evidence AS (
-    SELECT account_id, churn, class, ln(size) - sum(ln(variance) + pow(x - mean, 2) / variance) / 2 AS weight
-    FROM cells JOIN normals USING (feature) WHERE variance > 0 GROUP BY account_id, churn, class, size
+    SELECT account_id, churn, class,
+        ln(size) - sum(ln(variance) + pow(x - mean, 2) / variance) / 2 AS weight
+    FROM cells JOIN normals USING (feature) WHERE variance > 0
+    GROUP BY account_id, churn, class, size
 )
 SELECT account_id, churn, 1 / (1 + exp(least(sum(weight * (1 - 2 * class)), 700))) AS probability,
     (probability > 0.5)::INT AS prediction
@@ -67,23 +70,29 @@ FROM evidence GROUP BY account_id, churn HAVING count(*) = 2
 
 SUBSCRIBER_DESCRIBE = union_all(
     f"""SELECT '{name}' AS column_name, count(x) AS n, count(*) - n AS missing, avg(x) AS mean,
-        stddev_samp(x) AS stddev, min(x) AS minimum, quantile_cont(x, 0.25) AS q1, median(x) AS median,
+        stddev_samp(x) AS stddev, min(x) AS minimum, quantile_cont(x, 0.25) AS q1,
+            median(x) AS median,
         quantile_cont(x, 0.75) AS q3, max(x) AS maximum
     FROM (SELECT {finite_value(name)} AS x FROM mobile_subscribers)"""
     for name in NUMERIC
 )
 
 
+def _median_filled(name: str) -> str:
+    return f"coalesce({finite_value(name)}, median({finite_value(name)}) OVER ()) AS {name}"
+
+
 def _indicator(name: str) -> str:
     filled = f"""coalesce({name}, (
-        SELECT {name} FROM mobile_subscribers GROUP BY {name} ORDER BY count({name}) DESC, {name} LIMIT 1))"""
+        SELECT {name} FROM mobile_subscribers
+        GROUP BY {name} ORDER BY count({name}) DESC, {name} LIMIT 1))"""
     return f"'{name}=' || nullif({filled}, min({name}) OVER ())"
 
 
 SUBSCRIBER_IMPUTE_ENCODE = f"""
 SELECT * REPLACE (list_sort(list_distinct(indicators)) AS indicators) FROM (
     SELECT subscriber_id,
-        {", ".join(f"coalesce({finite_value(n)}, median({finite_value(n)}) OVER ()) AS {n}" for n in NUMERIC)},
+        {", ".join(map(_median_filled, NUMERIC))},
         [{", ".join(map(_indicator, TEXT))}] AS indicators, churn
     FROM mobile_subscribers
 )
@@ -91,13 +100,15 @@ SELECT * REPLACE (list_sort(list_distinct(indicators)) AS indicators) FROM (
 
 
 def _z_score(name: str) -> str:
-    value, training = finite_value(name), "FILTER (churn IN (0, 1)) OVER ()"
+    value = finite_value(name)
+    training = "FILTER (churn IN (0, 1)) OVER ()"
     deviation = f"coalesce(nullif(stddev_pop({value}) {training}, 0), 1)"
     return f"({value} - avg({value}) {training}) / {deviation} AS {name}"
 
 
 SUBSCRIBER_STANDARD_SCALE = f"""
-SELECT subscriber_id, coalesce(churn IN (0, 1), false) AS is_training, {", ".join(map(_z_score, NUMERIC))}
+SELECT subscriber_id, coalesce(churn IN (0, 1), false) AS is_training,
+    {", ".join(map(_z_score, NUMERIC))}
 FROM mobile_subscribers
 """
 
@@ -115,7 +126,8 @@ CHURN_FEATURE_AUC = union_all(
         count(*) FILTER (churn = 0) AS negatives,
         (avg(mid_rank) FILTER (churn = 1) - (positives + 1) / 2) / nullif(negatives, 0) AS auc
     FROM (
-        SELECT churn, (rank() OVER (ORDER BY {name}) + count(*) OVER (ORDER BY {name})) / 2 AS mid_rank
+        SELECT churn,
+            (rank() OVER (ORDER BY {name}) + count(*) OVER (ORDER BY {name})) / 2 AS mid_rank
         FROM mobile_subscribers WHERE churn IN (0, 1) AND isfinite({name}::DOUBLE)
     )"""
     for name in NUMERIC

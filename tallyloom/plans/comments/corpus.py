@@ -9,7 +9,9 @@ from tallyloom.operators.quantiles import approx_quartiles
 from tallyloom.sources.reports import publish
 from tallyloom.sources.tables import load_table
 
-ID, VERSION, TEXT = "comment_id", "load_seq", "text_original"
+ID = "comment_id"
+VERSION = "load_seq"
+TEXT = "text_original"
 COMMENT_SCHEMA = """comment_id string, kind string, channel_id string, video_id string,
     author_id string, text_original string, parent_comment_id string, like_count bigint,
     published_at string, updated_at string, load_seq bigint"""

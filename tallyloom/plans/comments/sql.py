@@ -21,8 +21,10 @@ counts AS (
 ),
 raw AS (
     SELECT *, count(*) OVER (PARTITION BY term) AS doc_frequency,
-        term_count * (ln((1 + (SELECT count(*) FROM comments)) / (1 + doc_frequency)) + 1) AS raw_weight
-    FROM counts QUALIFY doc_frequency >= 5 AND 100 * doc_frequency <= 85 * (SELECT count(*) FROM comments)
+        term_count * (ln((1 + (SELECT count(*) FROM comments)) / (1 + doc_frequency)) + 1)
+            AS raw_weight
+    FROM counts
+    QUALIFY doc_frequency >= 5 AND 100 * doc_frequency <= 85 * (SELECT count(*) FROM comments)
 ),
 weights AS (
     SELECT * EXCLUDE (raw_weight),
@@ -30,13 +32,12 @@ weights AS (
     FROM raw
 )"""
 
-SCORED_COMMENTS = f"""
-{LATEST_COMMENTS} JOIN {scored_texts(f"SELECT comment_id AS id, text_original AS body FROM {LATEST_COMMENTS}")}
-ON id = comment_id
-"""
+_TEXTS = f"SELECT comment_id AS id, text_original AS body FROM {LATEST_COMMENTS}"
+SCORED_COMMENTS = f"{LATEST_COMMENTS} JOIN {scored_texts(_TEXTS)} ON id = comment_id"
 SENTIMENT_FIGURES = """
 count(*) AS comment_count, count(*) FILTER (sentiment = 'Positive') AS positive,
-count(*) FILTER (sentiment = 'Neutral') AS neutral, count(*) FILTER (sentiment = 'Negative') AS negative,
+count(*) FILTER (sentiment = 'Neutral') AS neutral,
+    count(*) FILTER (sentiment = 'Negative') AS negative,
 avg(sentiment_score) AS mean_score
 """
 
@@ -60,9 +61,11 @@ WITH files AS (
     FROM video_comments GROUP BY file_no
 ),
 states AS (
-    SELECT files.file_no AS after_file, c.file_no AS from_file, comment_id, text_original, like_count
+    SELECT files.file_no AS after_file, c.file_no AS from_file, comment_id, text_original,
+        like_count
     FROM files JOIN video_comments c ON c.file_no <= files.file_no AND comment_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY after_file, comment_id ORDER BY from_file DESC, load_seq DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY after_file, comment_id ORDER BY from_file DESC, load_seq DESC) = 1
 ),
 steps AS (
     SELECT *, from_file = after_file AS won, lag(comment_id) OVER in_turn IS NOT NULL AS was_stored,
@@ -70,7 +73,8 @@ steps AS (
     FROM states WINDOW in_turn AS (PARTITION BY comment_id ORDER BY after_file)
 )
 SELECT file_no, rows_in, rejected, rows_in - rejected - count(*) FILTER (won) AS superseded,
-    count(*) FILTER (won AND NOT was_stored) AS inserted, count(*) FILTER (won AND was_stored) AS replaced,
+    count(*) FILTER (won AND NOT was_stored) AS inserted,
+        count(*) FILTER (won AND was_stored) AS replaced,
     count(*) FILTER (was_stored AND differs) AS text_changed,
     count(comment_id) AS table_rows, coalesce(sum(like_count), 0)::BIGINT AS table_likes
 FROM files LEFT JOIN steps ON after_file = file_no GROUP BY file_no, rows_in, rejected
@@ -87,7 +91,8 @@ means AS (
     GROUP BY channel_id, term, comment_count
 )
 SELECT channel_id,
-    row_number() OVER (PARTITION BY channel_id ORDER BY round(mean_weight, 9) DESC, term)::INT AS position,
+    row_number() OVER (PARTITION BY channel_id ORDER BY round(mean_weight, 9) DESC, term)::INT
+        AS position,
     term, mean_weight, comment_count
 FROM means QUALIFY position <= 50
 """
@@ -100,25 +105,31 @@ WITH dated AS (
 ),
 totals AS (SELECT month_start, count(*) AS texts FROM dated GROUP BY ALL),
 counts AS (
-    SELECT month_start, term, count(*) AS mentions FROM (SELECT month_start, unnest(terms) AS term FROM dated)
+    SELECT month_start, term, count(*) AS mentions
+    FROM (SELECT month_start, unnest(terms) AS term FROM dated)
     WHERE term NOT IN {STOP_WORDS} GROUP BY ALL
 ),
 gains AS (
     SELECT now.*, now.mentions / total.texts AS share,
         coalesce(earlier.mentions, 0) / earlier_total.texts AS previous_share,
-        now.mentions * earlier_total.texts - coalesce(earlier.mentions, 0) * total.texts AS exact_gain
+        now.mentions * earlier_total.texts - coalesce(earlier.mentions, 0) * total.texts
+            AS exact_gain
     FROM counts now JOIN totals total USING (month_start)
     JOIN totals earlier_total ON earlier_total.month_start = now.month_start - INTERVAL 1 MONTH
-    LEFT JOIN counts earlier ON earlier.month_start = earlier_total.month_start AND earlier.term = now.term
+    LEFT JOIN counts earlier ON earlier.month_start = earlier_total.month_start
+        AND earlier.term = now.term
 )
-SELECT month_start, row_number() OVER (PARTITION BY month_start ORDER BY exact_gain DESC, term)::INT AS position,
+SELECT month_start,
+    row_number() OVER (PARTITION BY month_start ORDER BY exact_gain DESC, term)::INT AS position,
     term, mentions, share, previous_share, share - previous_share AS gain
 FROM gains WHERE exact_gain > 0 QUALIFY position <= 20
 """
 
 COMMENT_SENTIMENT_SCORES = f"SELECT comment_id, sentiment_score, sentiment FROM {SCORED_COMMENTS}"
 
-VIDEO_SENTIMENT_SUMMARY = f"SELECT video_id, {SENTIMENT_FIGURES} FROM {SCORED_COMMENTS} GROUP BY video_id"
+VIDEO_SENTIMENT_SUMMARY = f"""
+SELECT video_id, {SENTIMENT_FIGURES} FROM {SCORED_COMMENTS} GROUP BY video_id
+"""
 
 EMBEDDING_NEAREST_NEIGHBOURS = """
 WITH usable AS MATERIALIZED (
@@ -129,7 +140,9 @@ pairs AS (
     SELECT a.vec_id, b.vec_id AS neighbour_id, list_distance(a.vector, b.vector) AS distance
     FROM usable a JOIN usable b ON len(a.vector) = len(b.vector)
 )
-SELECT vec_id, row_number() OVER (PARTITION BY vec_id ORDER BY round(distance, 9), neighbour_id)::INT AS position,
+SELECT vec_id,
+    row_number() OVER (PARTITION BY vec_id ORDER BY round(distance, 9), neighbour_id)::INT
+        AS position,
     neighbour_id, distance
 FROM pairs QUALIFY position <= 5
 """

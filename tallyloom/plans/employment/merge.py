@@ -51,7 +51,8 @@ ANSWER_FIELDS = (
 )
 # What the scraper writes for an absent value, spelt as in its files.
 SENTINEL = "Not Avilable"
-ON_SITE, REMOTE = "On-site", "Remote"
+ON_SITE = "On-site"
+REMOTE = "Remote"
 
 ANSWERS = ("hours_worked_per_week", "productivity_score", "well_being_score")
 ADVERT = ("job_title", "comp_name", "total_applicants", "industry")
@@ -64,14 +65,20 @@ def usable_jobs(typed: DataFrame) -> DataFrame:
     """The on-site and remote adverts, missing fields counted before the sentinel is replaced."""
     counted = row_missing_count(typed, [field.name for field in JOB_FIELDS[1:]])
     jobs = counted.where(F.col("work_type").isin(ON_SITE, REMOTE)).select(
-        *("line_no", "job_title", "comp_name", "work_type", "total_applicants", "industry"),
-        *("missing_count", "bad_number"),
+        "line_no",
+        "job_title",
+        "comp_name",
+        "work_type",
+        "total_applicants",
+        "industry",
+        "missing_count",
+        "bad_number",
     )
     return replace_values(jobs, {SENTINEL: MISSING_MARK})
 
 
 def pair_rows(jobs: DataFrame, typed_answers: DataFrame, scope: str = "global") -> DataFrame:
-    """Give each usable job an answer. The sources share no key, so type and sorted position serve."""
+    """Give each usable job an answer. The sources share no key, so type and position serve."""
     adverts = jobs.select("line_no", F.col("work_type").alias("employment_type"), *ADVERT)
     answers = replace_values(typed_answers.drop("bad_number"), {"In-Office": ON_SITE})
     return ordinal_left_join(adverts, answers, "employment_type", "line_no", "employee_id", scope)
@@ -79,7 +86,9 @@ def pair_rows(jobs: DataFrame, typed_answers: DataFrame, scope: str = "global")
 
 def cleaning_stages(jobs: DataFrame, typed_answers: DataFrame) -> Tables:
     """The ``merged``, ``cleaned`` and ``deduplicated`` tables."""
-    merged = materialize(pair_rows(jobs, typed_answers).select("row_index", "employment_type", *ADVERT, *ANSWERS))
+    merged = materialize(
+        pair_rows(jobs, typed_answers).select("row_index", "employment_type", *ADVERT, *ANSWERS)
+    )
     cleaned = drop_incomplete(merged, [*REQUIRED_TEXT, *ANSWERS]).withColumn(
         "productivity_per_hour", safe_ratio("productivity_score", "hours_worked_per_week")
     )
@@ -114,7 +123,9 @@ def run_job_load(spark: SparkSession, jobs_csv: str, output: str | None = None)
     tables = {
         "jobs": jobs,
         "applicant_statistics": moments(jobs, ["total_applicants"]),
-        "applicants_by_type": group_summary(jobs, ["work_type"], sums={"applicants": "total_applicants"}),
+        "applicants_by_type": group_summary(
+            jobs, ["work_type"], sums={"applicants": "total_applicants"}
+        ),
     }
     return publish(spark, output, tables)
 
@@ -162,9 +173,11 @@ def employment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def employment_pairing_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many jobs find an answer when rows are numbered across the table, and within each type."""
+    """How many jobs find an answer with rows numbered across the table, and per type."""
     tables = _typed_tables(spark, folder)
-    paired = union_results({scope: pair_rows(*tables, scope) for scope in ("global", "group")}, "scope")
+    paired = union_results(
+        {scope: pair_rows(*tables, scope) for scope in ("global", "group")}, "scope"
+    )
     return paired.groupBy("scope", "employment_type").agg(
         F.count("*").alias("jobs"), F.count("employee_id").alias("paired")
     )
@@ -173,5 +186,7 @@ def employment_pairing_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def job_frequency_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, percents and running totals of the adverts' main text columns, missing included."""
     cols = ["work_type", "job_title", "comp_name", "industry"]
-    trimmed = load_table(spark, folder, "job_postings").withColumns({c: blank_to_null(c) for c in cols})
+    trimmed = load_table(spark, folder, "job_postings").withColumns(
+        {c: blank_to_null(c) for c in cols}
+    )
     return frequency_table(trimmed, cols, include_missing=True)

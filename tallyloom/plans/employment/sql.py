@@ -6,12 +6,13 @@ from tallyloom.plans.sql_parts import chi_square_tail, f_tail, union_all
 
 _ANSWERS = ("hours_worked_per_week", "productivity_score", "well_being_score")
 _COUNTS = ("employees_count", "total_applicants", "follower_count")
-_OTHER_FIELDS = """job_id job_title company_id comp_name work_type involvement job_details details_id
-    industry job_level city state_name""".split()
+_OTHER_FIELDS = """job_id job_title company_id comp_name work_type involvement job_details
+    details_id industry job_level city state_name""".split()
 
 
 def _number(name: str) -> str:
-    return rf"CASE WHEN regexp_full_match(trim({name}, ' '), '[+-]?\d+(\.\d+)?') THEN {name}::DOUBLE END"
+    is_plain = rf"regexp_full_match(trim({name}, ' '), '[+-]?\d+(\.\d+)?')"
+    return f"CASE WHEN {is_plain} THEN {name}::DOUBLE END"
 
 
 def _cut(name: str, width: int) -> str:
@@ -27,7 +28,8 @@ _MISSING = " + ".join(
     + [f"({_number(name)} IS NULL)::INT" for name in _COUNTS]
 )
 _BAD_NUMBER = " OR ".join(
-    f"({_number(name)} IS NULL AND coalesce(trim({name}, ' '), '') NOT IN ('', '.'))" for name in _COUNTS
+    f"({_number(name)} IS NULL AND coalesce(trim({name}, ' '), '') NOT IN ('', '.'))"
+    for name in _COUNTS
 )
 USABLE_JOBS = f"""
 SELECT line_no, {_advert_text("job_title", 31)}, {_advert_text("comp_name", 70)},
@@ -37,23 +39,27 @@ FROM job_postings WHERE {_cut("work_type", 7)} IN ('On-site', 'Remote')
 """
 
 STAGES = f"""
-jobs AS (SELECT *, row_number() OVER (ORDER BY work_type, line_no) AS row_index FROM ({USABLE_JOBS})),
+jobs AS (SELECT *, row_number() OVER (ORDER BY work_type, line_no) AS row_index
+    FROM ({USABLE_JOBS})),
 answers AS (
     SELECT *, replace({_cut("employment_type", 9)}, 'In-Office', 'On-site') AS work_type,
         row_number() OVER (ORDER BY work_type NULLS FIRST, employee_id) AS row_index
     FROM work_survey
 ),
 merged AS (
-    SELECT row_index, work_type AS employment_type, job_title, comp_name, total_applicants, industry,
+    SELECT row_index, work_type AS employment_type, job_title, comp_name, total_applicants,
+        industry,
         {", ".join(_ANSWERS)}
     FROM jobs LEFT JOIN answers USING (work_type, row_index)
 ),
 cleaned AS (
-    SELECT *, CASE WHEN hours_worked_per_week > 0 THEN productivity_score / hours_worked_per_week END
+    SELECT *,
+        CASE WHEN hours_worked_per_week > 0 THEN productivity_score / hours_worked_per_week END
         AS productivity_per_hour
     FROM merged WHERE COLUMNS(* EXCLUDE (total_applicants)) IS NOT NULL
 ),
-deduplicated AS (SELECT min(row_index) AS row_index, * EXCLUDE (row_index) FROM cleaned GROUP BY ALL)"""
+deduplicated
+    AS (SELECT min(row_index) AS row_index, * EXCLUDE (row_index) FROM cleaned GROUP BY ALL)"""
 
 _AUDIT_ROWS = union_all(
     f"""SELECT '{stage}' AS stage, '{name}' AS measure, count(*) AS stage_rows,
@@ -76,7 +82,8 @@ FROM cleaned GROUP BY employment_type
 
 EMPLOYMENT_PAIRING_COVERAGE = f"""
 WITH {STAGES}
-SELECT 'global' AS scope, work_type AS employment_type, count(*) AS jobs, count(employee_id) AS paired
+SELECT 'global' AS scope, work_type AS employment_type, count(*) AS jobs,
+    count(employee_id) AS paired
 FROM jobs LEFT JOIN answers USING (work_type, row_index) GROUP BY work_type
 UNION ALL
 SELECT 'group', work_type, count(*),
@@ -99,12 +106,14 @@ banded AS (
     SELECT industry, dense_rank() OVER (PARTITION BY industry ORDER BY employment_type) AS x,
         dense_rank() OVER (PARTITION BY industry ORDER BY CASE
             WHEN well_being_score <= 25 THEN 'Bad' WHEN well_being_score <= 50 THEN 'Below_Average'
-            WHEN well_being_score <= 75 THEN 'Above_Average' WHEN well_being_score <= 100 THEN 'Good'
+            WHEN well_being_score <= 75 THEN 'Above_Average' WHEN well_being_score <= 100
+                THEN 'Good'
             ELSE 'Insufficient_Data' END) AS y
     FROM deduplicated
 ),
 sizes AS (
-    SELECT industry, count(*) AS n, ((max(x) - 1) * (max(y) - 1))::INT AS df, round(corr(x, y), 14) AS r
+    SELECT industry, count(*) AS n, ((max(x) - 1) * (max(y) - 1))::INT AS df,
+        round(corr(x, y), 14) AS r
     FROM banded GROUP BY industry HAVING df > 0
 ),
 cells AS (
@@ -112,7 +121,8 @@ cells AS (
     FROM sizes
     JOIN (SELECT industry, x, count(*) AS across FROM banded GROUP BY ALL) USING (industry)
     JOIN (SELECT industry, y, count(*) AS down FROM banded GROUP BY ALL) USING (industry)
-    LEFT JOIN (SELECT industry, x, y, count(*) AS cell FROM banded GROUP BY ALL) USING (industry, x, y)
+    LEFT JOIN (SELECT industry, x, y, count(*) AS cell FROM banded
+        GROUP BY ALL) USING (industry, x, y)
 ),
 tests AS (
     SELECT industry, n, df, r, sum(pow(observed - expected, 2) / expected) AS chi_square,
@@ -131,7 +141,8 @@ FROM tests
 HOURS_EFFICIENCY_STUDY = f"""
 WITH {STAGES},
 points AS (
-    SELECT hours_worked_per_week::DOUBLE AS x, productivity_per_hour AS y FROM deduplicated WHERE y IS NOT NULL
+    SELECT hours_worked_per_week::DOUBLE AS x, productivity_per_hour AS y FROM deduplicated
+    WHERE y IS NOT NULL
 ),
 line AS (
     SELECT count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
@@ -139,7 +150,9 @@ line AS (
     FROM points HAVING n >= 3 AND min(x) < max(x) AND min(y) < max(y)
 ),
 fit AS (
-    SELECT *, sqrt((SELECT sum(pow(y - intercept - slope * x, 2)) FROM points) / (n - 2)) AS root_mse FROM line
+    SELECT *,
+        sqrt((SELECT sum(pow(y - intercept - slope * x, 2)) FROM points) / (n - 2)) AS root_mse
+        FROM line
 ),
 terms AS (
     SELECT *, unnest(['intercept', 'slope']) AS term, unnest([intercept, slope]) AS estimate,
@@ -172,6 +185,9 @@ _PAIRS = union_all(
     for a, b in combinations(_ANSWERS, 2)
 )
 SURVEY_CORRELATION_TESTS = f"""
-SELECT *, CASE WHEN abs(pearson_r) = 1 THEN 0 ELSE {f_tail("t_value * t_value", "1", "n - 2")} END AS p_value
-FROM (SELECT *, pearson_r * sqrt((n - 2) / nullif(1 - pearson_r * pearson_r, 0)) AS t_value FROM ({_PAIRS}))
+SELECT *,
+    CASE WHEN abs(pearson_r) = 1 THEN 0 ELSE {f_tail("t_value * t_value", "1", "n - 2")} END
+        AS p_value
+FROM (SELECT *, pearson_r * sqrt((n - 2) / nullif(1 - pearson_r * pearson_r, 0)) AS t_value
+    FROM ({_PAIRS}))
 """

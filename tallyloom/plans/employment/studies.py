@@ -32,7 +32,9 @@ WELL_BEING_BANDS = (
 OUTSIDE_BANDS = "Insufficient_Data"
 HOURS_BANDS = (Band("Short", high=30), Band("Medium", 31, 40), Band("Long", low=41))
 
-TYPE, STATUS, EFFICIENCY = "employment_type", "well_being_status", "productivity_per_hour"
+TYPE = "employment_type"
+STATUS = "well_being_status"
+EFFICIENCY = "productivity_per_hour"
 HOURS, PRODUCTIVITY, WELL_BEING = ANSWERS
 BOX_METHODS = ("averaged",)
 
@@ -107,7 +109,9 @@ def hours_tukey_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return tukey_hsd(_with_hours_category(spark, folder), "category", EFFICIENCY)
 
 
-def run_productivity_study(spark: SparkSession, answers_csv: str, output: str | None = None) -> Tables:
+def run_productivity_study(
+    spark: SparkSession, answers_csv: str, output: str | None = None
+) -> Tables:
     """Test on the raw answers whether productivity and well-being differ by employment type."""
     raw = csv_scan_infer(spark, answers_csv, multiline=True)
     numbers = [F.col(name).try_cast("double").alias(name) for name in ANSWERS]

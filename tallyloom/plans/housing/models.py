@@ -27,7 +27,9 @@ from tallyloom.sources.tables import load_table
 BLOCK_SCHEMA = """block_id bigint, longitude double, latitude double, housing_median_age double,
     total_rooms double, total_bedrooms double, population double, households double,
     median_income double, median_house_value double, ocean_proximity string"""
-ID, VALUE, PROXIMITY = "block_id", "median_house_value", "ocean_proximity"
+ID = "block_id"
+VALUE = "median_house_value"
+PROXIMITY = "ocean_proximity"
 
 NEIGHBOURHOOD = ("longitude", "latitude", "housing_median_age", "median_income")
 LOCATION_AND_INCOME = ("longitude", "latitude", "median_income")
@@ -36,7 +38,10 @@ CLUSTER_NAMES = {0: "a", 1: "b", 2: "c"}
 
 
 def _score_file(
-    spark: SparkSession, blocks_csv: str, output: str | None, model: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    blocks_csv: str,
+    output: str | None,
+    model: Callable[[DataFrame], DataFrame],
 ) -> Tables:
     """Apply ``model`` to the file, and publish its rows as headered CSV named ``scored``."""
     blocks = materialize(csv_scan_named(spark, blocks_csv, BLOCK_SCHEMA, multiline=True))
@@ -93,7 +98,8 @@ def run_gradient_descent(spark: SparkSession, folder: str, output: str | None =
     """Fit house value on scaled income by gradient descent, beside the exact least-squares line."""
     blocks = load_table(spark, folder, "housing_blocks").where(all_finite(["median_income", VALUE]))
     points = blocks.select(ID, F.col("median_income").alias("x"), (F.col(VALUE) / 1000).alias("y"))
-    points, trains = random_split(points, ID, test_fraction=0.2), F.col("split") == "train"
+    points = random_split(points, ID, test_fraction=0.2)
+    trains = F.col("split") == "train"
     points = standard_scale(points, points.where(trains), ["x"])
     moments = joint_moments(points.where(trains), ["x", "y"])
     path, lines = [], {}
@@ -107,14 +113,23 @@ def run_gradient_descent(spark: SparkSession, folder: str, output: str | None =
         "method string, split string, steps int, slope double, intercept double",
     )
     predicted = points.join(F.broadcast(fits), "split").select(
-        *("method", ID, "split", "x", "y", "slope", "intercept", "steps"),
+        "method",
+        ID,
+        "split",
+        "x",
+        "y",
+        "slope",
+        "intercept",
+        "steps",
         (F.col("slope") * F.col("x") + F.col("intercept")).alias("prediction"),
     )
     costs = regression_cost(predicted, "y", "prediction", ["method", "split"])
     scored = predicted.join(F.broadcast(costs), ["method", "split"])
     tables = {
         "predictions": scored.select(*predicted.columns, F.col("cost").alias("split_cost")),
-        "descent": small_table(spark, path, "step int, slope double, intercept double, cost double"),
+        "descent": small_table(
+            spark, path, "step int, slope double, intercept double, cost double"
+        ),
     }
     return publish(spark, output, tables)
 

@@ -12,8 +12,17 @@ from tallyloom.runtime import in_parallel, materialize_table
 from tallyloom.sources.tables import load_table
 
 # The cost of entering a cell of each kind. Other kinds cost 1, and obstacles cannot be entered.
-STEP_COSTS = {"trap1": 4.0, "trap2": 4.0, "trap3": 4.0, "trap4": 4.0, "reward1": 0.5, "reward2": 0.5}
-OBSTACLE, ENTRY, TREASURE = "obstacle", "entry", "treasure"
+STEP_COSTS = {
+    "trap1": 4.0,
+    "trap2": 4.0,
+    "trap3": 4.0,
+    "trap4": 4.0,
+    "reward1": 0.5,
+    "reward2": 0.5,
+}
+OBSTACLE = "obstacle"
+ENTRY = "entry"
+TREASURE = "treasure"
 CELL = ["graph", "node"]
 
 
@@ -66,7 +75,9 @@ def maze_nearest_treasure(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell's nearest treasure on its map, in a straight line and in hexagonal steps."""
     cells = open_cells(spark, folder)
     treasures = _of_kind(cells, TREASURE)
-    found = in_parallel(spark, lambda m: nearest_target(cells.select(CELL), treasures, m), METRICS.values())
+    found = in_parallel(
+        spark, lambda m: nearest_target(cells.select(CELL), treasures, m), METRICS.values()
+    )
     return union_results(dict(zip(METRICS, found)), "metric").select(
         _maze_id(), *_position("node", "grid"), "metric", *_position("target", "target"), "distance"
     )
@@ -97,5 +108,7 @@ def maze_treasure_routes(
         *_position(F.element_at("route", 1), "from"),
         *_position(F.element_at("route", -1), "to"),
         "cost",
-        F.transform("route", lambda node: F.concat_ws(",", row_of(node), col_of(node))).alias("route"),
+        F.transform(
+            "route", lambda node: F.concat_ws(",", row_of(node), col_of(node))
+        ).alias("route"),
     )

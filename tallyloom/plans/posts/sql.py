@@ -16,15 +16,18 @@ samples AS (
     FROM cells GROUP BY post_type, measure
 ),
 boxes AS (
-    SELECT post_type, measure, 'interpolated' AS method, n, q[1] AS q1, q[2] AS median, q[3] AS q3 FROM samples
+    SELECT post_type, measure, 'interpolated' AS method, n, q[1] AS q1, q[2] AS median, q[3] AS q3
+    FROM samples
     UNION ALL
-    SELECT post_type, measure, 'averaged', n, {_averaged(0.25)}, {_averaged(0.5)}, {_averaged(0.75)} FROM samples
+    SELECT post_type, measure, 'averaged', n, {_averaged(0.25)}, {_averaged(0.5)}, {_averaged(0.75)}
+    FROM samples
 ),
 judged AS (
     SELECT boxes.*, x, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM boxes JOIN cells USING (post_type, measure)
 )
-SELECT * EXCLUDE (x, inside), min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high,
+SELECT * EXCLUDE (x, inside), min(x) FILTER (inside) AS whisker_low,
+    max(x) FILTER (inside) AS whisker_high,
     count(*) FILTER (NOT inside) AS outliers
 FROM judged GROUP BY ALL
 """
@@ -40,7 +43,8 @@ SELECT measure, bin::INT AS bin, (low + span * bin / 20) / 2 AS bin_low,
     (low + span * (bin + 1) / 20) / 2 AS bin_high,
     count(*) FILTER (20 * (2 * x::HUGEINT - low) >= span * bin
         AND (20 * (2 * x::HUGEINT - low) < span * (bin + 1) OR bin = 19)) AS frequency
-FROM cells JOIN doubled USING (measure) CROSS JOIN range(20) bins(bin) GROUP BY measure, bin, low, span
+FROM cells JOIN doubled USING (measure) CROSS JOIN range(20) bins(bin)
+GROUP BY measure, bin, low, span
 """
 
 POST_CORRELATION_MATRIX = f"""
@@ -55,7 +59,7 @@ FROM cells a JOIN cells b USING (post) GROUP BY ALL
 
 POST_TIMING_SUMMARY = union_all(
     f"""SELECT '{name}' AS dimension, {name}::VARCHAR AS value, count(*) AS frequency,
-        {", ".join(f"avg({measure}) AS mean_{measure}" for measure in ("total_reach", *INTERACTIONS))}
+        {", ".join(f"avg({m}) AS mean_{m}" for m in ("total_reach", *INTERACTIONS))}
     FROM page_posts GROUP BY {name}"""
     for name in ("post_type", *TIMING)
 )

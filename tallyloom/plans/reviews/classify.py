@@ -33,7 +33,10 @@ def labelled_features(reviews: DataFrame, stop_words: DataFrame) -> tuple[DataFr
     label = (F.col("rating") > NEUTRAL_RATING).cast("int").alias("label")
     labelled = reviews.where(F.col("rating") != NEUTRAL_RATING).select(ID, label)
     rows = random_split(labelled, ID, test_fraction=0.3).select(ID, "split", "label")
-    return vocabulary, materialize(with_sparse_features(rows, counts, ID, "term_count", vocabulary.count()))
+    return (
+        vocabulary,
+        materialize(with_sparse_features(rows, counts, ID, "term_count", vocabulary.count())),
+    )
 
 
 def _part(rows: DataFrame, split: str) -> DataFrame:
@@ -64,6 +67,10 @@ def run_text_classify(
 def review_boosting_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy of boosted stumps for each number of candidate terms per split."""
     _, rows = labelled_features(load_reviews(spark, folder), load_stop_words(spark, folder))
-    holdout = widen(rows).select(ID, "label", F.col("split") == "train", vector_to_array("features", "float32"))
+    holdout = widen(rows).select(
+        ID, "label", F.col("split") == "train", vector_to_array("features", "float32")
+    )
     learners = {count: replace(STUMPS, max_features=count) for count in TERMS_PER_SPLIT}
-    return parameter_sweep(holdout.toDF("id", "label", "trains", "features"), "max_features", learners)
+    return parameter_sweep(
+        holdout.toDF("id", "label", "trains", "features"), "max_features", learners
+    )

@@ -9,7 +9,13 @@ from tallyloom.operators.evaluation import classification_report
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.profiling import schema_profile
 from tallyloom.operators.sentiment import SENTIMENTS, sentiment_score
-from tallyloom.plans.reviews.wording import ID, NEUTRAL_RATING, REVIEW_SCHEMA, load_reviews, top_words
+from tallyloom.plans.reviews.wording import (
+    ID,
+    NEUTRAL_RATING,
+    REVIEW_SCHEMA,
+    load_reviews,
+    top_words,
+)
 from tallyloom.plans.words import load_words, stop_words_of
 from tallyloom.runtime import materialize
 from tallyloom.sources.delimited import delimited_scan
@@ -26,7 +32,9 @@ LISTED_PER_AGREEMENT = 20
 def lowest_agreeing(scored: DataFrame, k: int = LISTED_PER_AGREEMENT) -> DataFrame:
     """Among reviews whose score has the sign of their rating, the lowest scores of each sign."""
     agrees = F.signum("sentiment_score") == F.signum(F.col("rating") - float(NEUTRAL_RATING))
-    agreeing = scored.where(agrees).withColumn("agreement", F.lower(bin_ranges("rating", RATING_BANDS)))
+    agreeing = scored.where(agrees).withColumn(
+        "agreement", F.lower(bin_ranges("rating", RATING_BANDS))
+    )
     lowest = top_k(agreeing, ["sentiment_score", ID], k, ["agreement"])
     return lowest.select("agreement", "position", ID, "rating", "clean_review", "sentiment_score")
 

@@ -2,18 +2,23 @@
 
 from tallyloom.plans.sql_parts import STOP_WORDS, scored_texts, term_list, without_special
 
-RATING_CLASS = "CASE WHEN rating < 5 THEN 'Negative' WHEN rating = 5 THEN 'Neutral' ELSE 'Positive' END"
+RATING_CLASS = """
+CASE WHEN rating < 5 THEN 'Negative' WHEN rating = 5 THEN 'Neutral' ELSE 'Positive' END
+"""
+_SCORES = scored_texts("SELECT review_id AS id, review AS body FROM drug_reviews")
 
 
 def _unit_weights(tokens: str) -> str:
     return f"""(
-    SELECT id, term, count(*) * idf / sqrt(sum(pow(count(*) * idf, 2)) OVER (PARTITION BY id)) AS weight
+    SELECT id, term,
+        count(*) * idf / sqrt(sum(pow(count(*) * idf, 2)) OVER (PARTITION BY id)) AS weight
     FROM {tokens} JOIN vocabulary USING (term) GROUP BY id, term, idf
 )"""
 
 
 _WEIGHTS = f"""
-tokens AS (SELECT review_id AS id, unnest({term_list(without_special("review"))}) AS term FROM drug_reviews),
+tokens AS (SELECT review_id AS id, unnest({term_list(without_special("review"))}) AS term
+    FROM drug_reviews),
 vocabulary AS (
     SELECT term, ln((1 + (SELECT count(*) FROM drug_reviews)) / (1 + count(DISTINCT id))) + 1 AS idf
     FROM tokens WHERE term NOT IN {STOP_WORDS} GROUP BY term
@@ -41,7 +46,9 @@ scores AS (
     SELECT q.id AS query, r.id AS review_id, sum(q.weight * r.weight) AS score
     FROM {_unit_weights("query_tokens")} q JOIN weights r USING (term) GROUP BY ALL
 )
-SELECT query, row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, review_id)::INT AS position,
+SELECT query,
+    row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, review_id)::INT
+        AS position,
     review_id, score
 FROM scores QUALIFY position <= 100
 """
@@ -50,7 +57,8 @@ AILMENT_CENTROID_SIMILARITY = f"""
 WITH {_WEIGHTS},
 ailments AS (SELECT DISTINCT ailment FROM drug_reviews WHERE ailment IS NOT NULL),
 directions AS (
-    SELECT ailment, term, sum(weight) / sqrt(sum(pow(sum(weight), 2)) OVER (PARTITION BY ailment)) AS weight
+    SELECT ailment, term,
+        sum(weight) / sqrt(sum(pow(sum(weight), 2)) OVER (PARTITION BY ailment)) AS weight
     FROM weights JOIN drug_reviews ON id = review_id GROUP BY ailment, term
 ),
 products AS (
@@ -65,8 +73,7 @@ LEFT JOIN products ON ailment_a = a.ailment AND ailment_b = b.ailment
 SENTIMENT_CLASSIFICATION_REPORT = f"""
 WITH judged AS (
     SELECT {RATING_CLASS} AS actual, sentiment
-    FROM drug_reviews JOIN {scored_texts("SELECT review_id AS id, review AS body FROM drug_reviews")}
-    ON id = review_id WHERE rating IS NOT NULL
+    FROM drug_reviews JOIN {_SCORES} ON id = review_id WHERE rating IS NOT NULL
 ),
 classes AS (
     SELECT label, count(*) FILTER (actual = label) AS support,
@@ -84,7 +91,8 @@ means AS (
         coalesce(sum("precision" * weight) / nullif(sum(weight), 0), 0),
         coalesce(sum(recall * weight) / nullif(sum(weight), 0), 0),
         coalesce(sum(f1 * weight) / nullif(sum(weight), 0), 0)
-    FROM (SELECT *, unnest(['macro', 'weighted']) AS kind, unnest([1, support]) AS weight FROM classes)
+    FROM (SELECT *, unnest(['macro', 'weighted']) AS kind, unnest([1, support]) AS weight
+        FROM classes)
     GROUP BY kind
 )
 SELECT *, (SELECT coalesce(avg((actual = sentiment)::INT), 0) FROM judged) AS accuracy

@@ -46,7 +46,9 @@ def _weighted_reviews(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 def review_stem_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every review reduced to its word stems, without stop words."""
-    stems = text.stem_corpus(widen(load_reviews(spark, folder)), "review", load_stop_words(spark, folder))
+    stems = text.stem_corpus(
+        widen(load_reviews(spark, folder)), "review", load_stop_words(spark, folder)
+    )
     return stems.select(
         ID, F.array_join("stems", " ").alias("stemmed_text"), F.size("stems").alias("stem_count")
     )
@@ -66,9 +68,13 @@ def review_top_words(spark: SparkSession, folder: str) -> DataFrame:
 def review_tfidf_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 reviews that best match each drug name."""
     vocabulary, documents = _weighted_reviews(spark, folder)
-    names = load_reviews(spark, folder).select(F.col("drug_name").alias("query")).dropna().distinct()
+    names = (
+        load_reviews(spark, folder).select(F.col("drug_name").alias("query")).dropna().distinct()
+    )
     queries = names.withColumn("terms", terms(strip_special("query")))
-    return text.tfidf_search(documents, text.tfidf(queries, ["query"], "terms", vocabulary), ID, "query")
+    return text.tfidf_search(
+        documents, text.tfidf(queries, ["query"], "terms", vocabulary), ID, "query"
+    )
 
 
 def ailment_centroid_similarity(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,12 +55,14 @@ def scored_texts(texts: str) -> str:
         FROM (SELECT id, regexp_split_to_array(body, '[{WHITE_SPACE}]+') AS parts FROM texts)
     ),
     tokens AS (
-        SELECT *, regexp_matches(token, '\\p{{Lu}}') AND NOT regexp_matches(token, '\\p{{Ll}}') AS loud
+        SELECT *,
+            regexp_matches(token, '\\p{{Lu}}') AND NOT regexp_matches(token, '\\p{{Ll}}') AS loud
         FROM pieces LEFT JOIN word_list ON word = {lowered("token")} WHERE length(token) >= 2
     ),
     started AS (
         SELECT *, min(place) FILTER (lower(token) = 'but') OVER (PARTITION BY id) AS contrast,
-            valence + sign(valence) * 0.733 * (loud AND NOT bool_and(loud) OVER (PARTITION BY id))::INT AS v
+            valence + sign(valence) * 0.733
+                * (loud AND NOT bool_and(loud) OVER (PARTITION BY id))::INT AS v
         FROM tokens
     ),
     modified AS (
@@ -82,20 +84,23 @@ def scored_texts(texts: str) -> str:
 
 def chi_square_tail(statistic: str, df: str) -> str:
     """The upper tail, from the power series of the incomplete gamma function."""
-    a, x = f"({df}) / 2", f"least(greatest({statistic}, 1e-300), 2000) / 2"
+    a = f"({df}) / 2"
+    x = f"least(greatest({statistic}, 1e-300), 2000) / 2"
     term = f"exp(({a} + k) * ln({x}) - {x} - lgamma({a} + k + 1))"
     return f"greatest(0, 1 - list_sum([{term} FOR k IN range(2000)]))"
 
 
 def f_tail(statistic: str, df_top: str, df_bottom: str) -> str:
     """The upper tail, from the power series of the incomplete beta function."""
-    a, b = f"(({df_top}) / 2)", f"(({df_bottom}) / 2)"
+    a = f"(({df_top}) / 2)"
+    b = f"(({df_bottom}) / 2)"
     odds = f"({a} * ({statistic} + 1e-300) / {b})"
 
     def below(odds: str, a: str, b: str) -> str:
         gammas = f"lgamma({a} + {b} + k) - lgamma({a} + k + 1) - lgamma({b})"
         powers = f"({a} + k) * ln({odds}) - ({a} + {b} + k) * ln(1 + {odds})"
-        return f"list_sum([exp({gammas} + {powers}) FOR k IN range((500 + 2 * {b} * {odds})::BIGINT)])"
+        terms = f"range((500 + 2 * {b} * {odds})::BIGINT)"
+        return f"list_sum([exp({gammas} + {powers}) FOR k IN {terms}])"
 
     return f"""CASE WHEN {odds} < 1 THEN greatest(0, 1 - {below(odds, a, b)})
         WHEN {odds} >= 1 THEN {below(f"(1 / {odds})", b, a)} END"""

@@ -36,7 +36,8 @@ def db_table_scan(
     spark: SparkSession, path: str, table: str, schema: str, partitions: int | None = None
 ) -> DataFrame:
     """Read the columns in ``schema`` from a table, one range of row ids per task."""
-    file, declared = mounted_path(path), StructType.fromDDL(schema)
+    file = mounted_path(path)
+    declared = StructType.fromDDL(schema)
     first, last = _row_id_range(file, table, declared.names)
     partitions = partitions or spark.sparkContext.defaultParallelism
     projection = ", ".join(map(_quoted, declared.names))

@@ -26,7 +26,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file, or a file directly in the folder, changes."""
     system, location = _locate(spark, path)
     statuses = system.listStatus(location)
-    return ";".join(sorted(f"{s.getPath()},{s.getLen()},{s.getModificationTime()}" for s in statuses))
+    return ";".join(
+        sorted(f"{s.getPath()},{s.getLen()},{s.getModificationTime()}" for s in statuses)
+    )
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -47,7 +47,7 @@ def publish(
 
 
 def wide_or_long(wide: Callable[[], DataFrame], long: DataFrame) -> Callable[[], DataFrame]:
-    """A table for :func:`publish`: the wide form, or the long one if that needs too many columns."""
+    """A table for :func:`publish`: the wide form, or the long one if that is too wide."""
 
     def build() -> DataFrame:
         try:

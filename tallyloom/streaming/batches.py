@@ -14,7 +14,11 @@ def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a folder of Parquet files under a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
 def start_batches(

@@ -16,7 +16,11 @@ TOTALS_SCHEMA = (
 
 
 def run_weekly_totals(
-    spark: SparkSession, inbox: str, target: str, files_per_batch: int = 1000, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    target: str,
+    files_per_batch: int = 1000,
+    every: str | None = None,
 ) -> Tables:
     """Keep each state's weekly totals under ``target`` up to date with the files in ``inbox``.
 

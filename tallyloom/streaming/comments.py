@@ -1,7 +1,7 @@
 """Comment tables that follow a folder of deliveries.
 
-Versions are ordered by ``load_seq``, not by arrival, so neither batch borders nor late rows change a
-result, and no watermark drops anything.
+Versions are ordered by ``load_seq``, not by arrival, so neither batch borders nor late rows change
+a result, and no watermark drops anything.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,14 @@ from tallyloom.streaming.batches import file_stream, start_batches
 
 CURRENT_SCHEMA = """comment_id string, video_id string, text_original string, cleaned_text string,
     like_count bigint, updated_at string, load_seq bigint"""
-ASSIGNMENT_SCHEMA = "load_seq bigint, comment_id string, known_terms int, topic int, distance double"
+ASSIGNMENT_SCHEMA = """load_seq bigint, comment_id string, known_terms int, topic int,
+    distance double"""
 # Scores are stored as whole numbers of their last decimal, so withdrawing one is exact.
 TALLIES = ("comment_count", "positive", "neutral", "negative", "score_points")
 DAY = ["channel_id", "publish_date"]
-FIGURES_SCHEMA = "channel_id string, publish_date date, " + ", ".join(f"{n} bigint" for n in TALLIES)
+FIGURES_SCHEMA = "channel_id string, publish_date date, " + ", ".join(
+    f"{n} bigint" for n in TALLIES
+)
 POINTS_PER_SCORE = 10**SCORE_DECIMALS
 
 
@@ -87,7 +90,9 @@ def _contributions(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
     """What the batch's latest version of each comment adds to its channel and day."""
     dated = latest_versions(batch).withColumn("publish_date", utc_date("published_at"))
     return sentiment_score(dated, [ID, VERSION, *DAY], TEXT, lexicon).select(
-        *(ID, VERSION, *DAY),
+        ID,
+        VERSION,
+        *DAY,
         F.lit(1).alias("comment_count"),
         *((F.col("sentiment") == name).cast("int").alias(name.lower()) for name in SENTIMENTS),
         F.round(F.col("sentiment_score") * POINTS_PER_SCORE).cast("long").alias("score_points"),
@@ -117,7 +122,7 @@ def run_topic_assign(
     files_per_batch: int = 1000,
     every: str | None = None,
 ) -> Tables:
-    """Assign every version of every comment to a topic of the saved model, which is never refitted."""
+    """Assign every version of every comment to a topic of the saved model, without refitting."""
     model = TermTopics.load(spark, model_path)
     assignments = KeyedTable(spark, f"{target}/assignments", ASSIGNMENT_SCHEMA, [VERSION])
 

@@ -21,7 +21,12 @@ TEXTS = [
     "İstanbul Kelvin café naïve 世界 snake_case 42 \U0001f600\U0001f600 good",
     "skin " * 600 + "mascara lipstick good",
 ]
-TIMES = ["2023-02-30T10:00:00Z", "2023-03-01T24:00:00Z", "2023-3-1T10:00:00Z", "2023-03-01T10:00:00Z\n"]
+TIMES = [
+    "2023-02-30T10:00:00Z",
+    "2023-03-01T24:00:00Z",
+    "2023-3-1T10:00:00Z",
+    "2023-03-01T10:00:00Z\n",
+]
 VALID_TIME = "2023-03-01T10:00:00Z"
 
 
@@ -29,11 +34,18 @@ def _comments() -> list[dict]:
     known = {"channel_id": "odd", "video_id": "odd", "published_at": VALID_TIME}
     rows = [known | {"comment_id": f"text{n}", "text_original": t} for n, t in enumerate(TEXTS)]
     rows += [{"comment_id": f"time{n}", "published_at": t} for n, t in enumerate(TIMES)]
-    rows += [known | {"comment_id": name, "author_id": "", "text_original": "good"} for name in ("", " ")]
+    rows += [
+        known | {"comment_id": name, "author_id": "", "text_original": "good"} for name in ("", " ")
+    ]
     # One comment with many versions, of which the last has nothing but its id.
-    rows += [known | {"comment_id": "hot", "text_original": "lovely skin", "like_count": n} for n in range(400)]
+    rows += [
+        known | {"comment_id": "hot", "text_original": "lovely skin", "like_count": n}
+        for n in range(400)
+    ]
     rows += [{"comment_id": "hot"}]
-    return [row | {"load_seq": 10**12 + n, "file_no": (1, -3, 6)[n % 3]} for n, row in enumerate(rows)]
+    return [
+        row | {"load_seq": 10**12 + n, "file_no": (1, -3, 6)[n % 3]} for n, row in enumerate(rows)
+    ]
 
 
 def _case_counts() -> list[dict]:
@@ -63,7 +75,10 @@ ODD_ROWS = {
     "case_counts": [{}, {"state_name": "undated", "cases_new": 1}, *_case_counts()],
     "drug_reviews": _numbered(
         "review_id",
-        [{"review": t, "rating": n - 1, "drug_name": "GOOD skin!", "ailment": ""} for n, t in enumerate(TEXTS)]
+        [
+            {"review": t, "rating": n - 1, "drug_name": "GOOD skin!", "ailment": ""}
+            for n, t in enumerate(TEXTS)
+        ]
         + [{"ailment": "no words", "review": "?", "drug_name": "unheardof"}],
     ),
     "job_postings": _numbered(
@@ -77,9 +92,17 @@ ODD_ROWS = {
     ),
     "work_survey": _numbered(
         "employee_id",
-        [{"employment_type": " In-Office desk", "hours_worked_per_week": -4, "productivity_score": 1}],
+        [
+            {
+                "employment_type": " In-Office desk",
+                "hours_worked_per_week": -4,
+                "productivity_score": 1,
+            }
+        ],
+    ),
+    "telco_accounts": _numbered(
+        "account_id", [{"monthly_charges": math.inf, "total_charges": "1e3"}]
     ),
-    "telco_accounts": _numbered("account_id", [{"monthly_charges": math.inf, "total_charges": "1e3"}]),
     "mobile_subscribers": _numbered(
         "subscriber_id",
         [
@@ -91,14 +114,22 @@ ODD_ROWS = {
     "page_posts": _numbered("post_id", [{"post_type": "", "like_count": -7}, {"post_type": "a;b"}]),
     "baskets": _numbered(
         "basket_id",
-        [{"item_list": items} for items in ([], [None, ""], ["Tea", "tea", "tea"], ["a.b", 'c"d', "items"])],
+        [
+            {"item_list": items}
+            for items in ([], [None, ""], ["Tea", "tea", "tea"], ["a.b", 'c"d', "items"])
+        ],
     ),
     "housing_blocks": _numbered(
         "block_id",
         [{"longitude": math.inf, "latitude": 0.0, "housing_median_age": 1.0, "median_income": 1.0}]
         + [
             dict.fromkeys(["housing_median_age", "median_income", "total_rooms"], 3.0)
-            | {"longitude": -139.0, "latitude": -42.0, "median_house_value": 1e5 + n, "ocean_proximity": ""}
+            | {
+                "longitude": -139.0,
+                "latitude": -42.0,
+                "median_house_value": 1e5 + n,
+                "ocean_proximity": "",
+            }
             for n in range(100)
         ],
     ),
@@ -114,7 +145,10 @@ ODD_ROWS = {
     ],
     "embeddings": _numbered(
         "vec_id",
-        [{"embedding": v} for v in ([], [1.0, None], [math.nan, 1.0], [0.5], [2.0, 1.0], *[[0.0, 1.0]] * 9)],
+        [
+            {"embedding": v}
+            for v in ([], [1.0, None], [math.nan, 1.0], [0.5], [2.0, 1.0], *[[0.0, 1.0]] * 9)
+        ],
     ),
 }
 

@@ -10,7 +10,9 @@ from tests.support import records, tuples
 
 
 def _baskets(table, *lists):
-    return baskets.baskets_from_lists(table(enumerate(lists), "id int, names array<string>"), "names")
+    return baskets.baskets_from_lists(
+        table(enumerate(lists), "id int, names array<string>"), "names"
+    )
 
 
 def test_rules_may_have_several_consequents(table):
@@ -25,7 +27,10 @@ def test_values_exactly_at_a_threshold_pass(table):
     # In floating point, 0.07 * 100 is a little more than 7.
     df = _baskets(table, *[["a", "b"]] * 7, *[["a"]] * 18, *[None] * 75)
     rules = baskets.association_rules(baskets.frequent_itemsets(df, 0.07), 0.28)
-    assert tuples(rules, "antecedent", "support", "confidence") == [(["a"], 0.07, 0.28), (["b"], 0.07, 1.0)]
+    assert tuples(rules, "antecedent", "support", "confidence") == [
+        (["a"], 0.07, 0.28),
+        (["b"], 0.07, 1.0),
+    ]
 
 
 def test_the_wide_form_round_trips(table):

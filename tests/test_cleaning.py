@@ -13,13 +13,25 @@ from tests.support import records, tuples
 
 @pytest.fixture(scope="module")
 def gappy(table):
-    rows = [(1, 1.0, "b"), (2, 2.0, "a"), (3, 9.0, " "), (4, math.nan, None), (5, None, "a"), (6, 4.0, "b")]
+    rows = [
+        (1, 1.0, "b"),
+        (2, 2.0, "a"),
+        (3, 9.0, " "),
+        (4, math.nan, None),
+        (5, None, "a"),
+        (6, 4.0, "b"),
+    ]
     return table(rows, "id int, x double, s string")
 
 
 def test_declared_fields_cut_text_and_flag_bad_numbers(table):
-    raw = table([("1", " abc def", "2.5"), ("2", " ", "."), ("3", None, "n/a")], "id string, s string, x string")
-    typed = cleaning.apply_fields(raw, [Field("id", "int"), Field("s", width=4), Field("x", "double")])
+    raw = table(
+        [("1", " abc def", "2.5"), ("2", " ", "."), ("3", None, "n/a")],
+        "id string, s string, x string",
+    )
+    typed = cleaning.apply_fields(
+        raw, [Field("id", "int"), Field("s", width=4), Field("x", "double")]
+    )
     assert tuples(typed) == [(1, "abc", 2.5, False), (2, None, None, False), (3, None, None, True)]
 
 
@@ -37,7 +49,11 @@ def test_null_blank_and_nan_are_missing(gappy):
 
 @pytest.mark.parametrize(
     ("impute", "name", "fill"),
-    [(cleaning.impute_mean, "x", 4.0), (cleaning.impute_median, "x", 3.0), (cleaning.impute_mode, "s", "a")],
+    [
+        (cleaning.impute_mean, "x", 4.0),
+        (cleaning.impute_median, "x", 3.0),
+        (cleaning.impute_mode, "s", "a"),
+    ],
 )
 def test_imputation_fills_gaps_unless_the_column_is_empty(gappy, impute, name, fill):
     assert tuples(impute(gappy, [name]).where("id = 4"), name) == [(fill,)]
@@ -52,13 +68,18 @@ def test_projection_reports_or_ignores_absent_columns(gappy):
 
 
 def test_filter_since_parses_dates_and_includes_the_start(table):
-    df, start = table(zip(["2021-12-31", "2022-01-01", "soon", None]), "day string"), datetime.date(2022, 1, 1)
+    df = table(zip(["2021-12-31", "2022-01-01", "soon", None]), "day string")
+    start = datetime.date(2022, 1, 1)
     assert tuples(relational.filter_since(df, "day", start)) == [(start,)]
 
 
 def test_frequencies_can_run_from_the_commonest_value(gappy):
     counts = profiling.frequency_table(gappy, ["s"], by_count=True)
-    assert tuples(counts, "cum_frequency", "value", "cum_percent") == [(2, "a", 40), (4, "b", 80), (5, " ", 100)]
+    assert tuples(counts, "cum_frequency", "value", "cum_percent") == [
+        (2, "a", 40),
+        (4, "b", 80),
+        (5, " ", 100),
+    ]
 
 
 def test_a_crosstab_lists_empty_cells(table):
@@ -82,7 +103,9 @@ def test_histogram_edges(table, values, dtype, expected):
 
 
 def test_pivot_averages_cells_and_tells_cases_apart(table):
-    df = table([(1, "a.b", 1), (1, "a.b", 3), (1, "A.b", 5), (2, "a.b", 7)], "k int, c string, x int")
+    df = table(
+        [(1, "a.b", 1), (1, "a.b", 3), (1, "A.b", 5), (2, "a.b", 7)], "k int, c string, x int"
+    )
     wide = records(profiling.pivot_mean(df, ["k"], "c", "x"), "k")
     assert wide == [{"k": 1, "A.b": 5.0, "a.b#2": 2.0}, {"k": 2, "A.b": None, "a.b#2": 7.0}]
 
@@ -95,6 +118,15 @@ def test_summaries_of_an_empty_table_still_name_its_columns(gappy):
 
 
 def test_distinct_estimates_are_close_and_count_empty_text(spark):
-    texts = {"many": F.col("id").cast("string"), "empty": F.lit(""), "none": F.lit(None).cast("string")}
-    estimates = spark.range(200_000).withColumns(texts).select(*map(profiling.approx_distinct, texts)).first()
+    texts = {
+        "many": F.col("id").cast("string"),
+        "empty": F.lit(""),
+        "none": F.lit(None).cast("string"),
+    }
+    estimates = (
+        spark.range(200_000)
+        .withColumns(texts)
+        .select(*map(profiling.approx_distinct, texts))
+        .first()
+    )
     assert list(estimates) == pytest.approx([200_000, 1, 0], rel=0.04)

@@ -49,7 +49,9 @@ def test_t_tails_from_one_degree_of_freedom_to_a_billion(table):
 
 def test_f_tails(table):
     cases = {(4.0, 2, 10): 1.8**-5, (1.0, 1e7, 1e7): 0.5, (2.7108898372096917, 5, 20): 0.05}
-    found = values_of(table(cases, "f double, a double, b double"), distributions.f_tail("f", "a", "b"))
+    found = values_of(
+        table(cases, "f double, a double, b double"), distributions.f_tail("f", "a", "b")
+    )
     assert found == pytest.approx(list(cases.values()), rel=1e-8)
 
 
@@ -58,5 +60,7 @@ def test_critical_values_match_the_tables(table):
     ranges = values_of(df, distributions.range_critical(0.05, "groups", "df"))
     t_values = values_of(df, distributions.t_critical(0.05, "df"))
     assert ranges == pytest.approx([17.969, 3.151, 3.877, 4.232, 3.314], abs=6e-4)
-    assert t_values == pytest.approx([12.7062047, 2.2281389, 2.2281389, 2.0859634, 1.959964], rel=1e-6)
+    assert t_values == pytest.approx(
+        [12.7062047, 2.2281389, 2.2281389, 2.0859634, 1.959964], rel=1e-6
+    )
     assert ranges[:2] == pytest.approx([math.sqrt(2) * t for t in t_values[:2]], rel=1e-8)

@@ -16,7 +16,10 @@ from tests.support import values_of
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (numeric.parse_number, {" +1.50 ": 1.5, "-7": -7, "1,204": None, "1e3": None, "5.": None, "1\n": None}),
+        (
+            numeric.parse_number,
+            {" +1.50 ": 1.5, "-7": -7, "1,204": None, "1e3": None, "5.": None, "1\n": None},
+        ),
         (text.blank_to_null, {" a ": "a", "  ": None, "\t": "\t", None: None}),
         (lambda c: text.blank_to_null(c, 3), {" ab cd": "ab", "abcd": "abc"}),
         (text.strip_special, {"It's 5 cafés!": "Its 5 cafs", None: ""}),
@@ -54,7 +57,14 @@ def test_ratios_need_a_positive_denominator_and_totals_need_every_part(table):
 def test_values_between_or_beyond_bands_get_the_fallback(table):
     bands = [numeric.Band("low", high=25), numeric.Band("high", 26, 50)]
     df = table(zip([-1, 25, 25.5, 26, 51, None]), "x double")
-    assert values_of(df, numeric.bin_ranges("x", bands, "?")) == ["low", "low", "?", "high", "?", None]
+    assert values_of(df, numeric.bin_ranges("x", bands, "?")) == [
+        "low",
+        "low",
+        "?",
+        "high",
+        "?",
+        None,
+    ]
 
 
 def test_weeks_end_on_sunday(table):
@@ -69,7 +79,9 @@ def test_data_values_can_name_columns(table):
 
 def test_vectors_are_pooled_normalised_and_stored_as_json(table):
     tokens = [[1.0, 2.0], [5.0, 6.0], [9.0, 9.0]]
-    df = table([(tokens, [1, 1, 0]), (tokens, [0, 0, 0])], "v array<array<double>>, mask array<int>")
+    df = table(
+        [(tokens, [1, 1, 0]), (tokens, [0, 0, 0])], "v array<array<double>>, mask array<int>"
+    )
     pooled = df.select(vectors.mean_pool("v", "mask").alias("v"))
     assert values_of(pooled, vectors.vector_json("v")) == ["[3.0,4.0]", "[0.0,0.0]"]
     restored = vectors.json_vector(vectors.vector_json("v"))
@@ -77,20 +89,28 @@ def test_vectors_are_pooled_normalised_and_stored_as_json(table):
 
 
 def test_sparse_vectors_keep_their_values_exactly(table):
-    df = table([([(1, 0.1 + 0.2), (3, -2.0)],), ([],)], "cells array<struct<index: int, value: double>>")
+    df = table(
+        [([(1, 0.1 + 0.2), (3, -2.0)],), ([],)], "cells array<struct<index: int, value: double>>"
+    )
     built = [row[0] for row in df.select(vectors.sparse_vector(4, F.col("cells"))).collect()]
     assert built == [SparseVector(4, {1: 0.1 + 0.2, 3: -2.0}), SparseVector(4, {})]
 
 
 def test_nodes_sort_by_row_then_column_and_unpack(table):
     cells = [(-(2**31), -(2**31)), (-1, 5), (0, -1), (0, 0), (2**31 - 1, 2**31 - 1)]
-    df, node = table(cells, "r int, c int"), hexagons.node_at("r", "c")
+    df = table(cells, "r int, c int")
+    node = hexagons.node_at("r", "c")
     assert values_of(df, node) == sorted(values_of(df, node))
-    assert values_of(df, F.array(hexagons.row_of(node), hexagons.col_of(node))) == list(map(list, cells))
+    assert (
+        values_of(df, F.array(hexagons.row_of(node), hexagons.col_of(node)))
+        == list(map(list, cells))
+    )
 
 
 def test_six_neighbours_lie_one_step_away_in_both_metrics(table):
-    around = table([(4, 2), (4, 3)], "r int, c int").select("*", F.inline(hexagons.neighbours("r", "c")))
+    around = table([(4, 2), (4, 3)], "r int, c int").select(
+        "*", F.inline(hexagons.neighbours("r", "c"))
+    )
     ends = hexagons.node_at("r", "c"), hexagons.node_at("row", "col")
     for metric in hexagons.METRICS.values():
         assert values_of(around.distinct(), metric(*ends)) == [1.0] * 12

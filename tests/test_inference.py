@@ -12,14 +12,18 @@ from tests.support import records, tuples
 
 
 def _groups(table, **samples):
-    return table([(name, x) for name, values in samples.items() for x in values], "g string, x double")
+    return table(
+        [(name, x) for name, values in samples.items() for x in values], "g string, x double"
+    )
 
 
 def test_t_test_and_anova_agree_on_two_groups(table):
     df = _groups(table, a=[1, 2, 3, None], b=[4, 5, 6])
     pooled, _ = records(inference.t_test(df, "g", "x", ("a", "b")), "method")
     (anova,) = records(inference.anova_oneway(df, "g", "x"))
-    assert (pooled["t_value"], pooled["df"], anova["f_value"]) == pytest.approx((-3.6742346, 4, 13.5))
+    assert (
+        (pooled["t_value"], pooled["df"], anova["f_value"]) == pytest.approx((-3.6742346, 4, 13.5))
+    )
     assert pooled["p_value"] == pytest.approx(anova["p_value"]) == pytest.approx(0.02131164)
     assert (pooled["ci_low"], pooled["ci_high"]) == pytest.approx((-5.2669579, -0.7330421))
     assert (pooled["folded_f"], pooled["folded_p"]) == pytest.approx((1, 1))
@@ -45,30 +49,57 @@ def test_tukey_intervals_use_the_pooled_error_and_both_sizes(table):
     pairs = records(inference.tukey_hsd(df, "g", "x"), "g_a", "g_b")
     found = [(p["g_a"], p["g_b"], p["mean_diff"], p["significant"]) for p in pairs]
     assert found == [("a", "b", -1, False), ("a", "c", -11, True), ("b", "c", -10, True)]
-    assert pairs[0]["half_width"] == pytest.approx(3.877 * math.sqrt(2.2 / 2 * (1 / 3 + 1 / 5)), rel=2e-4)
+    assert pairs[0]["half_width"] == pytest.approx(
+        3.877 * math.sqrt(2.2 / 2 * (1 / 3 + 1 / 5)), rel=2e-4
+    )
     assert inference.tukey_hsd(_groups(table, a=[1], b=[2]), "g", "x").isEmpty()
 
 
 def test_perfect_constant_and_short_relations(table):
-    relations = {"perfect": [(0.1, 7), (0.2, 5), (0.7, -5)], "constant": [(0.1, y) for y in range(7)]}
+    relations = {
+        "perfect": [(0.1, 7), (0.2, 5), (0.7, -5)],
+        "constant": [(0.1, y) for y in range(7)],
+    }
     relations["short"] = [(1, 1), (2, 3), (None, 4)]
-    df = table([(k, *pair) for k, pairs in relations.items() for pair in pairs], "k string, x double, y double")
-    tests = tuples(inference.correlation_test(df, ["y", "x"], ["k"]), "k", "pearson_r", "t_value", "p_value")
-    assert tests == [("constant", None, None, None), ("perfect", -1.0, None, 0.0), ("short", None, None, None)]
-    lines = tuples(inference.simple_regression(df, "x", "y", ["k"]), "term", "estimate", "p_value", "f_value")
-    assert lines == [("intercept", pytest.approx(9), None, None), ("slope", pytest.approx(-20), None, None)]
+    df = table(
+        [(k, *pair) for k, pairs in relations.items() for pair in pairs],
+        "k string, x double, y double",
+    )
+    tests = tuples(
+        inference.correlation_test(df, ["y", "x"], ["k"]), "k", "pearson_r", "t_value", "p_value"
+    )
+    assert tests == [
+        ("constant", None, None, None),
+        ("perfect", -1.0, None, 0.0),
+        ("short", None, None, None),
+    ]
+    lines = tuples(
+        inference.simple_regression(df, "x", "y", ["k"]), "term", "estimate", "p_value", "f_value"
+    )
+    assert lines == [
+        ("intercept", pytest.approx(9), None, None),
+        ("slope", pytest.approx(-20), None, None),
+    ]
 
 
 def _from_tables(table, tables):
-    cells = [(k, r, c, n) for k, rows in enumerate(tables) for r, row in enumerate(rows) for c, n in enumerate(row)]
+    cells = [
+        (k, r, c, n)
+        for k, rows in enumerate(tables)
+        for r, row in enumerate(rows)
+        for c, n in enumerate(row)
+    ]
     counts = table(cells, "k int, r int, c int, n int")
-    return counts.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("n")))).select("k", "r", "c")
+    return counts.withColumn(
+        "copy", F.explode(F.array_repeat(F.lit(0), F.col("n")))
+    ).select("k", "r", "c")
 
 
 def _fisher_by_enumeration(top, bottom):
     totals = [a + b for a, b in zip(top, bottom)]
     ways = [[math.comb(total, count) for count in range(total + 1)] for total in totals]
-    observed, tail = math.prod(w[count] for w, count in zip(ways, top)), 0
+    observed = math.prod(w[count] for w, count in zip(ways, top))
+    tail = 0
     for cells in itertools.product(*(range(total + 1) for total in totals[:-1])):
         if 0 <= (last := sum(top) - sum(cells)) <= totals[-1]:
             weight = math.prod(w[count] for w, count in zip(ways, (*cells, last)))
@@ -78,10 +109,17 @@ def _fisher_by_enumeration(top, bottom):
 
 
 def test_fisher_is_exact_for_small_tables_and_skips_untestable_ones(table):
-    tables = [([3, 1], [1, 3]), ([1, 0], [0, 1]), ([0, 9, 4, 2, 30], [5, 1, 4, 0, 21]), ([300, 260], [20, 31])]
+    tables = [
+        ([3, 1], [1, 3]),
+        ([1, 0], [0, 1]),
+        ([0, 9, 4, 2, 30], [5, 1, 4, 0, 21]),
+        ([300, 260], [20, 31]),
+    ]
     df = _from_tables(table, [*tables, ([2, 3], [0, 0]), ([4], [5])])
     found = tuples(fisher_exact(df, "r", "c", ["k"]), "k", "log_probability", "p_value")
-    assert found == [pytest.approx((k, *_fisher_by_enumeration(*t)), abs=1e-9) for k, t in enumerate(tables)]
+    assert found == [
+        pytest.approx((k, *_fisher_by_enumeration(*t)), abs=1e-9) for k, t in enumerate(tables)
+    ]
     assert found[0][2] == pytest.approx(34 / 70)
 
 
@@ -95,6 +133,8 @@ def test_fisher_simulates_tables_that_are_too_large_to_enumerate(table):
 
 
 def test_chi_square_counts_empty_cells_and_signs_two_by_two_tables(table):
-    df = _from_tables(table, [([0, 5], [5, 0]), ([2, 4], [3, 6]), ([4, 0, 0], [0, 4, 0], [0, 0, 4])])
+    df = _from_tables(
+        table, [([0, 5], [5, 0]), ([2, 4], [3, 6]), ([4, 0, 0], [0, 4, 0], [0, 0, 4])]
+    )
     found = tuples(inference.chi_square(df, "r", "c", ["k"]), "k", "df", "chi_square", "cramers_v")
     assert found == [(0, 1, 10.0, -1.0), (1, 1, 0.0, 0.0), pytest.approx((2, 4, 24.0, 1.0))]

@@ -37,51 +37,80 @@ def test_arima_report_has_widening_intervals_and_its_diagnostics(spark, odd_dir)
     report = forecasts.run_arima_forecast(spark, odd_dir)
     states = _grouped(records(report["forecasts"], "report_date"), "state_name")
     assert "one week" not in states
-    assert {(day["forecast"], day["lower"], day["meets_target"]) for day in states["constant"]} == {(5, 5, True)}
+    assert (
+        {(day["forecast"], day["lower"], day["meets_target"]) for day in states["constant"]}
+        == {(5, 5, True)}
+    )
     for days in states.values():
-        actual, forecast, lower, upper = (np.array([d[n] for d in days]) for n in ("actual", "forecast", "lower", "upper"))
+        actual, forecast, lower, upper = (
+            np.array([d[n] for d in days]) for n in ("actual", "forecast", "lower", "upper")
+        )
         assert upper - forecast == pytest.approx(forecast - lower)
         assert (np.diff(upper - lower) > -1e-9).all()
         assert days[0]["rmse"] == pytest.approx(math.sqrt(np.mean((actual - forecast) ** 2)))
     binned = tuples(report["residual_histogram"], "frequency")
     assert len(binned) == 40 * len(states)
-    assert sum(count for (count,) in binned) == report["residuals"].count() == report["residual_quantiles"].count()
+    assert (
+        sum(count for (count,) in binned)
+        == report["residuals"].count()
+        == report["residual_quantiles"].count()
+    )
     assert {lag for (lag,) in tuples(report["ljung_box"], "lag")} == {7, 14, 21, 28, 35}
 
 
 def test_wellbeing_study_compares_on_site_with_remote(spark, odd_dir):
     report = studies.run_wellbeing_study(spark, odd_dir)
-    rows = _grouped(run_sql(f"WITH {employment_sql.STAGES} FROM deduplicated", odd_dir), "employment_type")
-    on_site, remote = (np.array([row["well_being_score"] for row in rows[t]]) for t in ("On-site", "Remote"))
+    rows = _grouped(
+        run_sql(f"WITH {employment_sql.STAGES} FROM deduplicated", odd_dir), "employment_type"
+    )
+    on_site, remote = (
+        np.array([row["well_being_score"] for row in rows[t]]) for t in ("On-site", "Remote")
+    )
     _, welch = records(report["t_tests"], "method")
     error = math.sqrt(on_site.var(ddof=1) / len(on_site) + remote.var(ddof=1) / len(remote))
     assert (welch["n_onsite"], welch["n_remote"]) == (len(on_site), len(remote))
     assert welch["t_value"] == pytest.approx((on_site.mean() - remote.mean()) / error)
-    assert tuples(report["exact_test"], "n") == tuples(report["chi_square"], "n") == [(len(on_site) + len(remote),)]
+    assert (
+        tuples(report["exact_test"], "n")
+        == tuples(report["chi_square"], "n")
+        == [(len(on_site) + len(remote),)]
+    )
 
 
 def test_bag_of_words_counts_the_stems_of_each_review(spark, odd_dir):
     words = run_sql(
         f"""SELECT review_id, lower(word) AS word FROM drug_reviews,
-            unnest(regexp_extract_all(review, '[A-Za-z]+')) words(word) WHERE lower(word) NOT IN {STOP_WORDS}""",
+            unnest(regexp_extract_all(review, '[A-Za-z]+')) words(word)
+            WHERE lower(word) NOT IN {STOP_WORDS}""",
         odd_dir,
     )
-    stems = Counter((row["review_id"], stem(row["word"])) for row in words if len(stem(row["word"])) > 1)
+    stems = Counter(
+        (row["review_id"], stem(row["word"])) for row in words if len(stem(row["word"])) > 1
+    )
     vocabulary = sorted({term for _, term in stems})
-    expected = sorted((review, term, vocabulary.index(term), count) for (review, term), count in stems.items())
+    expected = sorted(
+        (review, term, vocabulary.index(term), count) for (review, term), count in stems.items()
+    )
     assert tuples(wording.review_bag_of_words(spark, odd_dir)) == expected
 
 
 def test_logistic_coefficients_are_the_penalised_optimum(spark, odd_dir):
     rows = run_sql(churn_sql.TELCO_RECODE_CLEAN, odd_dir)
     design = np.array([[*(row[name] for name in accounts.FEATURES), 1] for row in rows])
-    labels, penalty, weights = np.array([row["churn"] for row in rows]), np.r_[np.ones(11), 0], np.zeros(12)
+    labels = np.array([row["churn"] for row in rows])
+    penalty = np.r_[np.ones(11), 0]
+    weights = np.zeros(12)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-design @ weights))
         curvature = design.T * (chance * (1 - chance)) @ design + np.diag(penalty)
         weights -= np.linalg.solve(curvature, design.T @ (chance - labels) + penalty * weights)
-    found = {row["term"]: row for row in records(accounts.telco_logistic_coefficients(spark, odd_dir))}
-    assert [found[n]["coefficient"] for n in (*accounts.FEATURES, "intercept")] == pytest.approx(weights, abs=2e-5)
+    found = {
+        row["term"]: row for row in records(accounts.telco_logistic_coefficients(spark, odd_dir))
+    }
+    assert (
+        [found[n]["coefficient"] for n in (*accounts.FEATURES, "intercept")]
+        == pytest.approx(weights, abs=2e-5)
+    )
     loss = np.logaddexp(0, design @ weights).sum() - labels @ design @ weights
     assert found["intercept"]["objective"] == pytest.approx(loss + penalty @ weights**2 / 2)
 
@@ -90,27 +119,46 @@ def test_each_tree_rule_selects_the_accounts_it_reports(spark, odd_dir):
     rules = records(accounts.telco_tree_rules(spark, odd_dir))
     assert 1 < len(rules) <= 8
     for rule in rules:
-        matching = run_sql(f"FROM ({churn_sql.TELCO_RECODE_CLEAN}) WHERE {' AND '.join(rule['conditions'])}", odd_dir)
-        assert (rule["accounts"], rule["churned"]) == (len(matching), sum(row["churn"] for row in matching))
+        matching = run_sql(
+            f"FROM ({churn_sql.TELCO_RECODE_CLEAN}) WHERE {' AND '.join(rule['conditions'])}",
+            odd_dir,
+        )
+        assert (rule["accounts"], rule["churned"]) == (
+            len(matching),
+            sum(row["churn"] for row in matching),
+        )
 
 
 def test_model_comparison_uses_the_columns_it_finds_and_writes_its_reports(spark, tmp_path):
     lines = [f"{n},{n % 50},{'ab'[n % 2]},{int(n % 50 > 24)}" for n in range(200)]
-    (tmp_path / "in.csv").write_text("\n".join(["subscriber_id,eqpdays,marital,churn", *lines, "200,1,a,"]))
+    (tmp_path / "in.csv").write_text(
+        "\n".join(["subscriber_id,eqpdays,marital,churn", *lines, "200,1,a,"])
+    )
     grid = parameter_grid("boosting", Boosting, rounds=[1, 3])
     baselines = [Candidate("logistic", comparison.UNTUNED, Logistic(tol=0.01))]
     output = str(tmp_path / "out")
-    report = comparison.run_model_comparison(spark, str(tmp_path / "in.csv"), output, grid=grid, baselines=baselines)
+    report = comparison.run_model_comparison(
+        spark, str(tmp_path / "in.csv"), output, grid=grid, baselines=baselines
+    )
     results = records(report["results"], "split_ratio")
     assert [row["test_rows"] for row in results] == [80, 80, 60, 60, 40, 40, 20, 20]
-    assert all(2 * (row["tp"] + row["fn"]) == row["test_rows"] and row["auc"] > 0.9 for row in results)
+    assert all(
+        2 * (row["tp"] + row["fn"]) == row["test_rows"] and row["auc"] > 0.9 for row in results
+    )
     (text,) = Path(latest_report(spark, output), "reports", "split_ratio=90_10").glob("*.txt")
     assert "boosting, tuned" in text.read_text() and "logistic, original" in text.read_text()
 
 
 def test_the_search_grid_has_all_its_settings():
-    assert Counter(c.model for c in comparison.GRID) == {"logistic": 6, "tree": 9, "forest": 8, "boosting": 24}
-    assert {"C=1,tol=0.0001", "rounds=200,rate=0.05,depth=7,subsample=1"} < {c.setting for c in comparison.GRID}
+    assert Counter(c.model for c in comparison.GRID) == {
+        "logistic": 6,
+        "tree": 9,
+        "forest": 8,
+        "boosting": 24,
+    }
+    assert {"C=1,tol=0.0001", "rounds=200,rate=0.05,depth=7,subsample=1"} < {
+        c.setting for c in comparison.GRID
+    }
 
 
 def test_descent_ends_at_the_least_squares_line(spark, odd_dir):
@@ -121,7 +169,9 @@ def test_descent_ends_at_the_least_squares_line(spark, odd_dir):
         x, y, fitted = (np.array([row[name] for row in train]) for name in ("x", "y", "prediction"))
         assert len(methods[method]) - len(train) == math.ceil(len(methods[method]) / 5)
         assert (x.mean(), x.std()) == pytest.approx((0, 1))
-        assert (train[0]["slope"], train[0]["intercept"]) == pytest.approx(np.polyfit(x, y, 1), abs=tolerance)
+        assert (train[0]["slope"], train[0]["intercept"]) == pytest.approx(
+            np.polyfit(x, y, 1), abs=tolerance
+        )
         assert train[0]["split_cost"] == pytest.approx(np.mean((fitted - y) ** 2))
     assert report["descent"].count() == methods["descent"][0]["steps"] + 1
 
@@ -131,33 +181,50 @@ def test_comments_lie_nearest_to_their_own_theme(spark, odd_dir):
     weights = run_sql(comment_sql.COMMENT_TFIDF, odd_dir)
     places = {row["comment_id"]: n for n, row in enumerate(rows)}
     axes = {term: n for n, term in enumerate({weight["term"] for weight in weights})}
-    vectors, themes = np.zeros((len(places), len(axes))), np.array([row["topic"] for row in rows])
+    vectors = np.zeros((len(places), len(axes)))
+    themes = np.array([row["topic"] for row in rows])
     for weight in weights:
         vectors[places[weight["comment_id"]], axes[weight["term"]]] = weight["weight"]
-    distances = [np.linalg.norm(vectors - vectors[themes == t].mean(axis=0), axis=1) for t in range(5)]
+    distances = [
+        np.linalg.norm(vectors - vectors[themes == t].mean(axis=0), axis=1) for t in range(5)
+    ]
     assert np.mean(np.argmin(distances, axis=0) == themes) >= 0.99
     for members in _grouped(rows, "topic").values():
         mean = np.mean([row["sentiment_score"] for row in members])
-        assert (members[0]["topic_size"], members[0]["topic_mean_score"]) == pytest.approx((len(members), mean))
+        assert (
+            (members[0]["topic_size"], members[0]["topic_mean_score"])
+            == pytest.approx((len(members), mean))
+        )
 
 
 def test_embedding_topics_are_coherent_and_reruns_agree(spark, odd_dir):
     report = topics.run_topic_trends(spark, odd_dir)
     inliers = [row for row in records(report["comments"]) if row["topic"] >= 0]
-    directions = np.array([row["direction"] for row in records(report["topics"].where("topic >= 0"), "topic")])
-    assert np.mean([np.argmax(directions @ row["embedding"]) == row["topic"] for row in inliers]) > 0.95
+    directions = np.array(
+        [row["direction"] for row in records(report["topics"].where("topic >= 0"), "topic")]
+    )
+    assert (
+        np.mean([np.argmax(directions @ row["embedding"]) == row["topic"] for row in inliers])
+        > 0.95
+    )
     again = topics.comment_embedding_topics(spark, odd_dir)
     assert tuples(again, "comment_id", "topic") == tuples(report["comments"], "comment_id", "topic")
 
 
 def test_similar_comments_are_other_comments_and_nearly_the_nearest(spark, odd_dir):
-    stored = [row for row in records(ingest.stored_embeddings(spark, odd_dir)) if any(row["embedding"])]
+    stored = [
+        row for row in records(ingest.stored_embeddings(spark, odd_dir)) if any(row["embedding"])
+    ]
     vectors = np.array([row["embedding"] for row in stored])
-    found = _grouped(records(similar.comment_approx_neighbours(spark, odd_dir), "position"), "comment_id")
+    found = _grouped(
+        records(similar.comment_approx_neighbours(spark, odd_dir), "position"), "comment_id"
+    )
     hits = []
     for row in stored:
         listed = [(match["distance"], match["neighbour_id"]) for match in found[row["comment_id"]]]
-        assert listed == sorted(listed) and len({key for _, key in listed} - {row["comment_id"]}) == 5
+        assert (
+            listed == sorted(listed) and len({key for _, key in listed} - {row["comment_id"]}) == 5
+        )
         fifth = np.sort(np.linalg.norm(vectors - row["embedding"], axis=1))[5]
         hits += [distance <= fifth + 1e-6 for distance, _ in listed]
     assert len(found) == len(stored) and np.mean(hits) > 0.93
@@ -165,7 +232,9 @@ def test_similar_comments_are_other_comments_and_nearly_the_nearest(spark, odd_d
 
 def test_embedding_resumes_after_a_failed_batch(spark, data_dir, tmp_path):
     # Two made-up deliveries, the second with a newer version of the first comment.
-    header = "commentId,textOriginal,load_seq,kind," + ",".join(set(ingest.API_HEADERS) - {"commentId", "textOriginal"})
+    header = "commentId,textOriginal,load_seq,kind," + ",".join(
+        set(ingest.API_HEADERS) - {"commentId", "textOriginal"}
+    )
     files = [tmp_path / name for name in ("one.csv", "gone.csv", "two.csv")]
     files[0].write_text(f"{header}\na,Good skin,1\nb,kept,2\n")
     files[2].write_text(f"{header}\na,Bad skin,3\nb,the,4\n")
@@ -180,7 +249,10 @@ def test_embedding_resumes_after_a_failed_batch(spark, data_dir, tmp_path):
     with pytest.raises(RuntimeError, match="planted crash"):
         ingest.run_embed_upsert(*job, files_per_batch=2, encoder=FailsOnBadSkin(job[2]))
     tables = ingest.run_embed_upsert(*job, files_per_batch=2)
-    assert tuples(tables["comments"], "comment_id", "cleaned_text") == [("a", "bad skin"), ("b", "kept")]
+    assert tuples(tables["comments"], "comment_id", "cleaned_text") == [
+        ("a", "bad skin"),
+        ("b", "kept"),
+    ]
     assert tuples(tables["files"], "status") == [("absent",), ("loaded",), ("loaded",)]
     assert ingest.embedding_table(spark, job[3]).history().count() == 3
 
@@ -193,11 +265,26 @@ def test_merging_resumes_at_the_first_uncommitted_delivery(spark, data_dir, tmp_
 
 
 def test_the_command_line_runs_jobs_and_queries(spark, data_dir, tmp_path):
-    (tmp_path / "blocks.csv").write_text("".join(f"{n},{n},{n * n},,,,,,{n % 2},{3 * n},bay\n" for n in range(6)))
-    main(["run_linear_regress", "--blocks-csv", str(tmp_path / "blocks.csv"), "--output", str(tmp_path)], spark)
-    written = spark.read.csv(f"{latest_report(spark, str(tmp_path))}/scored", header=True, inferSchema=True)
+    (tmp_path / "blocks.csv").write_text(
+        "".join(f"{n},{n},{n * n},,,,,,{n % 2},{3 * n},bay\n" for n in range(6))
+    )
+    main(
+        [
+            "run_linear_regress",
+            "--blocks-csv",
+            str(tmp_path / "blocks.csv"),
+            "--output",
+            str(tmp_path),
+        ],
+        spark,
+    )
+    written = spark.read.csv(
+        f"{latest_report(spark, str(tmp_path))}/scored", header=True, inferSchema=True
+    )
     assert "ocean_proximity" not in written.columns
-    assert [value for (value,) in tuples(written, "prediction")] == pytest.approx(range(0, 18, 3), abs=1e-9)
+    assert [value for (value,) in tuples(written, "prediction")] == pytest.approx(
+        range(0, 18, 3), abs=1e-9
+    )
 
     saved = str(tmp_path / "sample")
     main(["telco_random_sample", "--folder", data_dir, "--size", "3", "--save-to", saved], spark)

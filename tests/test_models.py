@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import evaluation, regression, splits, trees
-from tallyloom.operators.classifiers import Boosting, Forest, GaussianNaiveBayes, Logistic, fit_classifier
+from tallyloom.operators.classifiers import (
+    Boosting,
+    Forest,
+    GaussianNaiveBayes,
+    Logistic,
+    fit_classifier,
+)
 from tallyloom.operators.clustering import kmeans_cluster
 from tallyloom.operators.features import Encoding, feature_vector, standard_scale
 from tests.support import records, tuples
@@ -49,8 +55,16 @@ def test_samples_depend_on_the_seed_alone(spark):
 
 
 def test_features_are_learned_from_training_rows_only(table):
-    rows = [(1, 1.0, 0.1, "a"), (2, 3.0, 0.1, "b"), (3, None, 0.1, "b"), (4, math.nan, 2.1, None), (5, 9.0, 0.1, "z")]
-    df = table(rows, "id int, x double, flat double, s string").withColumn("none", F.lit(None).cast("double"))
+    rows = [
+        (1, 1.0, 0.1, "a"),
+        (2, 3.0, 0.1, "b"),
+        (3, None, 0.1, "b"),
+        (4, math.nan, 2.1, None),
+        (5, 9.0, 0.1, "z"),
+    ]
+    df = table(rows, "id int, x double, flat double, s string").withColumn(
+        "none", F.lit(None).cast("double")
+    )
     train = df.where("id <= 3")
     encoding = Encoding.fit(train, ["x", "none"], ["s"])
     assert encoding.features == ["x", "s=b"]
@@ -69,7 +83,10 @@ def test_linear_regression_matches_numpy_far_from_the_origin(plane):
 @pytest.mark.parametrize("third", ["2 * a - b", "0.1"])
 def test_a_fit_that_is_not_unique_predicts_nothing(plane, third):
     df = plane.withColumns({"c": F.expr(third).cast("double"), "y": F.sin("id")})
-    assert set(tuples(regression.linear_regression(df, ["a", "b", "c"], "y"), "prediction")) == {(None,)}
+    assert (
+        set(tuples(regression.linear_regression(df, ["a", "b", "c"], "y"), "prediction"))
+        == {(None,)}
+    )
 
 
 def test_descent_on_moments_takes_the_steps_of_descent_on_rows(plane):
@@ -80,7 +97,8 @@ def test_descent_on_moments_takes_the_steps_of_descent_on_rows(plane):
     for step in path:
         error = slope * x + intercept - y
         assert step[1:] == pytest.approx((slope, intercept, np.mean(error**2)))
-        slope, intercept = slope - 0.2 * np.mean(error * x), intercept - 0.2 * np.mean(error)
+        slope = slope - 0.2 * np.mean(error * x)
+        intercept = intercept - 0.2 * np.mean(error)
     assert path[-2].cost - path[-1].cost < 0.0001 < path[-3].cost - path[-2].cost
 
 
@@ -94,43 +112,69 @@ def test_trees_recover_planted_regions_and_skip_unusable_rows(plane):
     assert all(row["prediction"] == row["label"] for row in classified[2:])
     regressed = records(trees.tree_regress(df, "id", ["a", "b"], "y"), "id")
     assert all(row["prediction"] == row["y"] for row in regressed[1:])
-    assert tuples(trees.tree_regress(df.where("id = 0"), "id", ["a"], "y"), "prediction") == [(None,)]
+    assert (
+        tuples(trees.tree_regress(df.where("id = 0"), "id", ["a"], "y"), "prediction") == [(None,)]
+    )
 
 
 def test_rules_keep_sibling_leaves_that_predict_the_same_class(table):
-    df = table([(n, n // 10, int(n in (0, 10, 11, 12, 13))) for n in range(20)], "id int, x int, label int")
+    df = table(
+        [(n, n // 10, int(n in (0, 10, 11, 12, 13))) for n in range(20)], "id int, x int, label int"
+    )
     rules = trees.tree_rules(df, trees.fit_tree(df, "id", ["x"], "label", 3), "label")
     assert tuples(rules) == [(0, ["x <= 0.5"], 10, 1, 0), (1, ["x > 0.5"], 10, 4, 0)]
 
 
-@pytest.mark.parametrize("learner", [Logistic(), GaussianNaiveBayes(), Forest(15, 5), Boosting(5, 0.5)], ids=repr)
+@pytest.mark.parametrize(
+    "learner", [Logistic(), GaussianNaiveBayes(), Forest(15, 5), Boosting(5, 0.5)], ids=repr
+)
 def test_classifiers_generalise_to_held_out_rows(plane, learner):
-    df = plane.withColumns({"features": feature_vector(["a", "b"]), "label": F.expr("int(a + b / 3 > 0)")})
+    df = plane.withColumns(
+        {"features": feature_vector(["a", "b"]), "label": F.expr("int(a + b / 3 > 0)")}
+    )
     scored = fit_classifier(df.where("id < 300").coalesce(2), learner).score(df.where("id >= 300"))
     assert evaluation.accuracy(scored, "label", "prediction").first().accuracy > 0.85
 
 
 def test_a_single_class_is_predicted_without_a_fit(plane):
     df = plane.withColumns({"features": feature_vector(["a"]), "label": F.lit(1)})
-    assert set(tuples(fit_classifier(df, Forest()).score(df), "probability", "prediction")) == {(1.0, 1)}
+    assert (
+        set(tuples(fit_classifier(df, Forest()).score(df), "probability", "prediction"))
+        == {(1.0, 1)}
+    )
 
 
 def test_kmeans_separates_distant_groups_and_measures_from_their_means(table):
     rows = [(n, 100.0 * (n % 3) + n // 3 % 2) for n in range(30)] + [(30, None)]
     df = table(rows, "id int, x double")
-    *found, unusable = tuples(kmeans_cluster(df, "id", ["x"], k=3, restarts=3), "id", "cluster", "distance")
-    assert len({(n % 3, cluster) for n, cluster, _ in found}) == len({cluster for _, cluster, _ in found}) == 3
+    *found, unusable = tuples(
+        kmeans_cluster(df, "id", ["x"], k=3, restarts=3), "id", "cluster", "distance"
+    )
+    assert (
+        len({(n % 3, cluster) for n, cluster, _ in found})
+        == len({cluster for _, cluster, _ in found})
+        == 3
+    )
     assert {distance for *_, distance in found} == {0.5}
     assert unusable == (30, None, None)
 
 
 def test_kmeans_accepts_fewer_distinct_points_than_clusters(table):
-    df = table([(n, 1.0, 2.0, 3.0, 4.0 + n % 2) for n in range(6)], "id int, a double, b double, c double, d double")
-    assert set(tuples(kmeans_cluster(df, "id", list("abcd"), restarts=1), "cluster", "distance")) == {(0, 0), (1, 0)}
+    df = table(
+        [(n, 1.0, 2.0, 3.0, 4.0 + n % 2) for n in range(6)],
+        "id int, a double, b double, c double, d double",
+    )
+    assert (
+        set(tuples(kmeans_cluster(df, "id", list("abcd"), restarts=1), "cluster", "distance"))
+        == {(0, 0), (1, 0)}
+    )
 
 
 def test_tied_scores_count_half_in_the_roc_area(table, at_scale):
-    df = table([(0, 0.2), (0, 0.5), (1, 0.5), (1, 0.9), (None, 0.1), (1, math.nan)], "label int, score double")
+    df = table(
+        [(0, 0.2), (0, 0.5), (1, 0.5), (1, 0.9), (None, 0.1), (1, math.nan)],
+        "label int, score double",
+    )
     assert tuples(evaluation.roc_auc(df, "label", "score")) == [(2, 2, 0.875)]
     curve = evaluation.roc_curve(df, "label", "score")
     assert tuples(curve, "threshold", "tpr", "fpr") == [(0.2, 1, 1), (0.5, 1, 0.5), (0.9, 0.5, 0)]

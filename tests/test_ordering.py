@@ -22,7 +22,9 @@ def skewed(table):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_row_index_equals_a_window(skewed, at_scale, keys):
     order = [F.desc("x"), "id"]
-    expected = skewed.withColumn("row_index", F.row_number().over(Window.partitionBy(keys).orderBy(order)))
+    expected = skewed.withColumn(
+        "row_index", F.row_number().over(Window.partitionBy(keys).orderBy(order))
+    )
     assert tuples(ordering.row_index(skewed, order, keys)) == tuples(expected)
 
 
@@ -30,7 +32,10 @@ def test_row_index_equals_a_window(skewed, at_scale, keys):
 def test_running_totals_equal_a_window(skewed, at_scale, keys):
     group = Window.partitionBy(keys)
     sums = {"cum_x": F.sum("x").over(group.orderBy("id")), "total_x": F.sum("x").over(group)}
-    assert tuples(ordering.running_totals(skewed, ["id"], ["x"], keys)) == tuples(skewed.withColumns(sums))
+    assert (
+        tuples(ordering.running_totals(skewed, ["id"], ["x"], keys))
+        == tuples(skewed.withColumns(sums))
+    )
 
 
 def test_top_k_limits_groups_before_the_shuffle_or_else_slices_them(skewed, configure):
@@ -48,34 +53,52 @@ def test_top_k_limits_groups_before_the_shuffle_or_else_slices_them(skewed, conf
 
 
 def test_dedup_keeps_one_whole_row_with_its_nulls(table):
-    df = table([(1, "a", "old"), (2, "a", None), (2, "a", None), (1, None, "x")], "v int, k string, s string")
+    df = table(
+        [(1, "a", "old"), (2, "a", None), (2, "a", None), (1, None, "x")],
+        "v int, k string, s string",
+    )
     assert tuples(ordering.dedup_by_key(df, ["k"], ["v"])) == [(1, None, "x"), (1, "a", "old")]
-    assert tuples(ordering.dedup_by_key(df, ["k"], ["v"], "last")) == [(1, None, "x"), (2, "a", None)]
+    assert tuples(ordering.dedup_by_key(df, ["k"], ["v"], "last")) == [
+        (1, None, "x"),
+        (2, "a", None),
+    ]
 
 
 def test_sorting_places_nulls_and_slices_follow_positions(table):
     df = table(zip([2, None, 3, 1]), "x int")
     assert [row.x for row in ordering.sort_rows(df, ["x"]).collect()] == [1, 2, 3, None]
-    assert [row.x for row in ordering.sort_rows(df, ["x"], False, True).collect()] == [None, 3, 2, 1]
+    assert (
+        [row.x for row in ordering.sort_rows(df, ["x"], False, True).collect()] == [None, 3, 2, 1]
+    )
     assert tuples(ordering.head_slice(df, "x", length=5, offset=1)) == [(2,), (3,)]
 
 
 @pytest.mark.parametrize(("scope", "partners"), [("global", [1, None, 3]), ("group", [1, 3, 4])])
 def test_ordinal_join_pairs_rows_by_position(table, scope, partners):
-    left, right = table(enumerate("ABB", 1), "a int, k string"), table(enumerate("AABB", 1), "b int, k string")
+    left = table(enumerate("ABB", 1), "a int, k string")
+    right = table(enumerate("AABB", 1), "b int, k string")
     joined = relational.ordinal_left_join(left, right, "k", "a", "b", scope)
     assert tuples(joined, "a", "b") == list(enumerate(partners, 1))
 
 
 def test_box_stats_match_numpy_under_both_conventions(skewed, at_scale):
     methods = {"interpolated": "linear", "averaged": "averaged_inverted_cdf"}
-    rows, boxes = records(skewed), records(quantiles.box_stats(skewed, "x", ["key"], list(methods)))
+    rows = records(skewed)
+    boxes = records(quantiles.box_stats(skewed, "x", ["key"], list(methods)))
     assert len(boxes) == 5 * 2
     for box in boxes:
         values = np.array([row["x"] for row in rows if row["key"] == box["key"]])
         q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75], method=methods[box["method"]])
         inside = values[(values >= q1 - 1.5 * (q3 - q1)) & (values <= q3 + 1.5 * (q3 - q1))]
-        expected = [len(values), q1, median, q3, inside.min(), inside.max(), len(values) - len(inside)]
+        expected = [
+            len(values),
+            q1,
+            median,
+            q3,
+            inside.min(),
+            inside.max(),
+            len(values) - len(inside),
+        ]
         assert list(box.values())[2:] == expected
 
 
@@ -87,4 +110,6 @@ def test_only_high_values_are_outliers(table):
 def test_approximate_quartiles_stay_within_their_rank_error(spark):
     (summary,) = records(quantiles.approx_quartiles(spark.range(100_000), "id"))
     assert (summary["n"], summary["minimum"], summary["maximum"]) == (100_000, 0, 99_999)
-    assert [summary[name] for name in quantiles.QUARTILES] == pytest.approx([25_000, 50_000, 75_000], abs=101)
+    assert [summary[name] for name in quantiles.QUARTILES] == pytest.approx(
+        [25_000, 50_000, 75_000], abs=101
+    )

@@ -18,11 +18,20 @@ SMALL_BLOCKS = 3
 
 def _random_maze(seed, side):
     draw = random.Random(seed)
-    cells = {(r, c): draw.choices(list(KINDS), KINDS.values())[0] for r in range(side) for c in range(side)}
+    cells = {
+        (r, c): draw.choices(list(KINDS), KINDS.values())[0]
+        for r in range(side)
+        for c in range(side)
+    }
     return cells | {(1, 1): "entry", (side - 2, 3): "entry", (side + 3, side // 2): "treasure"}
 
 
-MAZES = {1: _random_maze(1, 18), 2: _random_maze(2, 7), 3: {(0, 0): "treasure"}, 4: {(0, 0): "entry"}}
+MAZES = {
+    1: _random_maze(1, 18),
+    2: _random_maze(2, 7),
+    3: {(0, 0): "treasure"},
+    4: {(0, 0): "entry"},
+}
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,9 @@ from tests.support import executed_plan, tuples
 
 def _session_without_folder(master):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(conf={}, sparkContext=context), chosen
 
 
@@ -46,15 +48,21 @@ def test_a_small_lookup_is_broadcast(spark, table, configure):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_gives_the_plain_join(table, at_scale, how):
-    rows = table([(n, ["hot", "hot", None, f"k{n}"][n % 4]) for n in range(200)], "id int, key string")
-    lookup = table([("hot", 1), ("hot", 2), (None, 3), ("k3", 4), ("unused", 5)], "key string, x int")
+    rows = table(
+        [(n, ["hot", "hot", None, f"k{n}"][n % 4]) for n in range(200)], "id int, key string"
+    )
+    lookup = table(
+        [("hot", 1), ("hot", 2), (None, 3), ("k3", 4), ("unused", 5)], "key string, x int"
+    )
     plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key), how)
     expected = plain.select("id", rows.key, *plain.columns[3:])
     assert tuples(lookup_join(rows, lookup, ["key"], how)) == tuples(expected)
 
 
 def test_a_hot_key_is_split_over_tasks(spark, at_scale):
-    rows = spark.range(8000).withColumn("key", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")))
+    rows = spark.range(8000).withColumn(
+        "key", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
+    )
     joined = lookup_join(rows, spark.range(8000).toDF("key"), ["key"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000

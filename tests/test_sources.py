@@ -33,7 +33,8 @@ def _failing(df, name):
 
 
 def test_any_text_survives_csv(spark, table, tmp_path):
-    schema, path = "a string, id int, b string", str(tmp_path / "out")
+    schema = "a string, id int, b string"
+    path = str(tmp_path / "out")
     df = table([(text, n, text) for n, text in enumerate(AWKWARD)], schema)
     delimited.csv_sink(df, path)
     assert tuples(delimited.delimited_scan(spark, path, schema, multiline=True)) == tuples(df)
@@ -43,7 +44,12 @@ def test_columns_are_found_by_name(spark, file):
     path = file("Like Count;extra;ID\r\n3;x;1\r\nmany;x;2\r\n")
     found = delimited.delimited_scan(spark, path, "id int, like_count int", sep=";", multiline=True)
     assert tuples(found) == [(1, 3), (2, None)]
-    assert delimited.delimited_scan(spark, path, "id int, age int", ignore_missing=True, sep=";").columns == ["id"]
+    assert (
+        delimited.delimited_scan(
+            spark, path, "id int, age int", ignore_missing=True, sep=";"
+        ).columns
+        == ["id"]
+    )
     with pytest.raises(ValueError, match="lacks the columns age"):
         delimited.delimited_scan(spark, path, "id int, age int", sep=";")
 
@@ -56,7 +62,9 @@ def test_quotes_are_plain_text_when_quoting_is_off(spark, file):
 
 def test_a_headerless_file_must_have_the_named_width(spark, file):
     path = file("1,2.5\n2,\n")
-    assert tuples(delimited.csv_scan_named(spark, path, "id int, x double")) == [(1, 2.5), (2, None)]
+    assert (
+        tuples(delimited.csv_scan_named(spark, path, "id int, x double")) == [(1, 2.5), (2, None)]
+    )
     with pytest.raises(ValueError, match="2 columns, but 3"):
         delimited.csv_scan_named(spark, path, "id int, x double, y double")
 
@@ -73,20 +81,37 @@ def test_one_late_word_makes_a_column_text(spark, file):
 
 
 def test_unusable_files_are_skipped_and_rows_know_their_source(spark, file, tmp_path):
-    paths = [file("a,b\n1,x\n", "a 1%.csv"), file("b,a\ny,2\n", "b.csv"), file("a\n3\n", "c.csv"), file("", "d.csv")]
+    paths = [
+        file("a,b\n1,x\n", "a 1%.csv"),
+        file("b,a\ny,2\n", "b.csv"),
+        file("a\n3\n", "c.csv"),
+        file("", "d.csv"),
+    ]
     scan = delimited.multi_file_scan(spark, [*paths, str(tmp_path / "gone.csv")], "a int, b string")
-    assert list(scan.status.values()) == ["loaded", "loaded", "missing_column", "missing_column", "absent"]
+    assert list(scan.status.values()) == [
+        "loaded",
+        "loaded",
+        "missing_column",
+        "missing_column",
+        "absent",
+    ]
     assert tuples(scan.rows) == [(1, "x", paths[0]), (2, "y", paths[1])]
     assert delimited.multi_file_scan(spark, paths[2:], "a int, b string").rows.isEmpty()
 
 
 def test_a_database_read_neither_loses_nor_doubles_rows(spark, tmp_path):
-    path, rows = str(tmp_path / "my data.db"), [(n**5 - 40, text) for n, text in enumerate(AWKWARD)]
+    path = str(tmp_path / "my data.db")
+    rows = [(n**5 - 40, text) for n, text in enumerate(AWKWARD)]
     with closing(sqlite3.connect(path)) as connection, connection:
-        connection.execute('CREATE TABLE "odd name" (id INTEGER PRIMARY KEY, unused BLOB, body TEXT)')
+        connection.execute(
+            'CREATE TABLE "odd name" (id INTEGER PRIMARY KEY, unused BLOB, body TEXT)'
+        )
         connection.executemany('INSERT INTO "odd name" (id, body) VALUES (?, ?)', rows)
     for partitions in (1, 7):
-        assert tuples(db_table_scan(spark, path, "odd name", "id long, body string", partitions)) == rows
+        assert (
+            tuples(db_table_scan(spark, path, "odd name", "id long, body string", partitions))
+            == rows
+        )
     with pytest.raises(LookupError, match="no table named other"):
         db_table_scan(spark, path, "other", "id long")
     with pytest.raises(LookupError, match="lacks the columns likes"):
@@ -102,7 +127,8 @@ def test_absent_inputs_fail_clearly(spark, tmp_path):
 
 
 def test_a_report_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
-    output, bystander = str(tmp_path), tmp_path / "notes.txt"
+    output = str(tmp_path)
+    bystander = tmp_path / "notes.txt"
     bystander.write_text("kept")
     publish(spark, output, {"rows": spark.range(1)})
     assert tuples(publish(spark, output, {"rows": lambda: spark.range(2)})["rows"]) == [(0,), (1,)]
@@ -117,11 +143,18 @@ def test_a_pivot_with_too_many_columns_is_published_in_long_form(spark):
     assert wide_or_long(lambda: pivot_mean(long, ["key"], "id", "id"), long)() is long
 
 
-def test_the_keyed_table_keeps_the_greatest_version_through_repeats_and_compaction(spark, table, tmp_path):
+def test_the_keyed_table_keeps_the_greatest_version_through_repeats_and_compaction(
+    spark, table, tmp_path
+):
     schema = "key string, version int, body string"
     keyed = KeyedTable(spark, str(tmp_path / "new"), schema, ["key"], "version", compact_after=2)
     assert keyed.read().isEmpty()
-    batches = [[("a", 5, "new"), (None, 1, "x")], [("a", 2, "late"), ("b", 1, "b")], [("b", 2, None)], [("a", 3, "late")]]
+    batches = [
+        [("a", 5, "new"), (None, 1, "x")],
+        [("a", 2, "late"), ("b", 1, "b")],
+        [("b", 2, None)],
+        [("a", 3, "late")],
+    ]
     for number, rows in enumerate(batches):
         keyed.upsert(table(rows, schema), f"batch={number}")
     keyed.upsert(table([("c", 1, "known label")], schema), "batch=0")

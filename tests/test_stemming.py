@@ -12,8 +12,8 @@ from tests.support import values_of
 EXAMPLES = {
     "plurals": "caresses>caress ponies>poni ties>ti caress>caress cats>cat is>is",
     "verb endings": """feed>feed agreed>agre plastered>plaster bled>bled motoring>motor sing>sing
-        conflated>conflat troubled>troubl sized>size hopping>hop tanned>tan falling>fall hissing>hiss
-        fizzed>fizz failing>fail filing>file happy>happi sky>sky""",
+        conflated>conflat troubled>troubl sized>size hopping>hop tanned>tan falling>fall
+        hissing>hiss fizzed>fizz failing>fail filing>file happy>happi sky>sky""",
     "double suffixes": """relational>relat conditional>condit rational>ration valenci>valenc
         digitizer>digit conformabli>conform radicalli>radic differentli>differ vileli>vile
         analogousli>analog vietnamization>vietnam predication>predic operator>oper feudalism>feudal
@@ -43,5 +43,7 @@ def test_a_stem_is_never_empty_or_longer_than_its_word(word):
 
 def test_arrays_are_stemmed_in_order_across_batches(table, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    df = table(zip([[], [], ["cats", "falling", "cats"], [], ["ponies"]]), "w array<string>").coalesce(1)
+    df = table(
+        zip([[], [], ["cats", "falling", "cats"], [], ["ponies"]]), "w array<string>"
+    ).coalesce(1)
     assert values_of(df, stem_words("w")) == [[], [], ["cat", "fall", "cat"], [], ["poni"]]

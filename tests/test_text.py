@@ -39,8 +39,14 @@ def test_short_and_long_stop_lists_keep_order_and_repeats(corpus, stop_words, ma
 
 def test_stop_words_go_before_stemming(corpus, stop_words):
     df = corpus("The beings' CATS2dogs", None)
-    assert tuples(text.stem_corpus(df, "body", stop_words), "stems") == [([],), (["be", "cat", "dog"],)]
-    assert tuples(text.clean_text(df, "body", stop_words), "cleaned_text") == [("",), ("beings cats dogs",)]
+    assert tuples(text.stem_corpus(df, "body", stop_words), "stems") == [
+        ([],),
+        (["be", "cat", "dog"],),
+    ]
+    assert tuples(text.clean_text(df, "body", stop_words), "cleaned_text") == [
+        ("",),
+        ("beings cats dogs",),
+    ]
 
 
 def test_the_vocabulary_takes_the_commonest_terms_and_numbers_them_alphabetically(corpus):
@@ -56,15 +62,21 @@ def test_the_vocabulary_takes_the_commonest_terms_and_numbers_them_alphabeticall
 
 def test_tfidf_is_smoothed_and_of_unit_length(corpus, stop_words, at_scale):
     df = corpus("all rare rare the", "all", "all")
-    vocabulary, rare = text.fit_tfidf(df, "terms", stop_words), math.log(2) + 1
+    vocabulary = text.fit_tfidf(df, "terms", stop_words)
+    rare = math.log(2) + 1
     assert tuples(vocabulary) == [("all", 3, 1.0), ("rare", 1, pytest.approx(rare))]
     weights = [weight for *_, weight in tuples(text.tfidf(df, ["id"], "terms", vocabulary))]
-    assert weights == pytest.approx([1 / math.hypot(1, 2 * rare), 2 * rare / math.hypot(1, 2 * rare), 1, 1])
+    assert weights == pytest.approx(
+        [1 / math.hypot(1, 2 * rare), 2 * rare / math.hypot(1, 2 * rare), 1, 1]
+    )
 
 
 def test_each_sentiment_rule(table, corpus):
     entries = [("good", 2.0, None, False), ("bad", -2.0, None, False), ("very", None, 0.293, False)]
-    lexicon = table([*entries, ("not", None, None, True)], "word string, valence double, boost double, is_negator boolean")
+    lexicon = table(
+        [*entries, ("not", None, None, True)],
+        "word string, valence double, boost double, is_negator boolean",
+    )
     sums = {
         None: 0,
         "nothing!!!": 0,
@@ -80,15 +92,24 @@ def test_each_sentiment_rule(table, corpus):
         "good BUT bad but bad": 1 - 3 - 3,
         "good!!!!!!": 2 + 4 * 0.292,
     }
-    scores = tuples(sentiment_score(corpus(*sums), ["id"], "body", lexicon), "id", "sentiment_score")
-    assert [score for _, score in scores] == [round(s / math.sqrt(s * s + 15), 4) for s in sums.values()]
+    scores = tuples(
+        sentiment_score(corpus(*sums), ["id"], "body", lexicon), "id", "sentiment_score"
+    )
+    assert [score for _, score in scores] == [
+        round(s / math.sqrt(s * s + 15), 4) for s in sums.values()
+    ]
 
 
 def test_word_vectors_are_averaged_over_the_leading_tokens(table, corpus):
-    vectors = table([("a", [3, 0]), ("b", [0, 2]), ("c", [-3, 0])], "word string, word_vector array<float>")
+    vectors = table(
+        [("a", [3, 0]), ("b", [0, 2]), ("c", [-3, 0])], "word string, word_vector array<float>"
+    )
     df = corpus("a b ? b a", "unknown", "a c", None)
     embedded = WordVectorEncoder(vectors, max_tokens=4).embed_corpus(df, "id", "body")
-    assert [vector for _, vector in tuples(embedded, "id", "embedding")] == [[0.6, 0.8], *[[0, 0]] * 3]
+    assert [vector for _, vector in tuples(embedded, "id", "embedding")] == [
+        [0.6, 0.8],
+        *[[0, 0]] * 3,
+    ]
 
 
 def test_a_token_model_runs_in_batches_and_its_padding_is_masked(corpus):
@@ -96,7 +117,8 @@ def test_a_token_model_runs_in_batches_and_its_padding_is_masked(corpus):
         def model(texts):
             if len(texts) > 2:
                 raise ValueError("batch too large")
-            states, mask = np.full((len(texts), max_tokens, 2), 99.0), np.zeros((len(texts), max_tokens))
+            states = np.full((len(texts), max_tokens, 2), 99.0)
+            mask = np.zeros((len(texts), max_tokens))
             for row, body in enumerate(texts):
                 for place, word in enumerate(body.split()[:max_tokens]):
                     states[row, place], mask[row, place] = (len(word), 4), 1
@@ -108,28 +130,41 @@ def test_a_token_model_runs_in_batches_and_its_padding_is_masked(corpus):
     embedded = TransformerEncoder(load, batch_size=2, max_tokens=3).embed_corpus(df, "id", "body")
     diagonal = [math.sqrt(0.5)] * 2
     expected = np.array([[0.6, 0.8], [0, 0], diagonal, [0.6, 0.8], diagonal])
-    assert np.array([vector for _, vector in tuples(embedded, "id", "embedding")]) == pytest.approx(expected)
+    assert (
+        np.array([vector for _, vector in tuples(embedded, "id", "embedding")])
+        == pytest.approx(expected)
+    )
 
 
 def test_term_topics_find_planted_themes_and_survive_saving(spark, corpus, stop_words, tmp_path):
     draw = random.Random(0)
     df = corpus(*(" ".join(THEMES[n % 3] + draw.choices(THEMES[n % 3], k=2)) for n in range(30)))
-    assigned, model = topics.topic_cluster(df, "id", "terms", text.fit_tfidf(df, "terms", stop_words), 3, 3)
+    assigned, model = topics.topic_cluster(
+        df, "id", "terms", text.fit_tfidf(df, "terms", stop_words), 3, 3
+    )
     found = [topic for _, topic in tuples(assigned)]
     assert sorted(found[:3]) == [0, 1, 2] and found == found[:3] * 10
 
     model.save(str(tmp_path))
     loaded = topics.TermTopics.load(spark, str(tmp_path))
     tea, unknown = records(loaded.assign(corpus("tea tea novel", "novel"), "id", "terms"), "id")
-    centre = {row["term"]: row["mean_weight"] for row in records(model.centroids) if row["topic"] == found[1]}
+    centre = {
+        row["term"]: row["mean_weight"]
+        for row in records(model.centroids)
+        if row["topic"] == found[1]
+    }
     assert (tea["topic"], tea["known_terms"], unknown["known_terms"]) == (found[1], 1, 0)
-    assert tea["distance"] == pytest.approx(math.hypot(1 - centre["tea"], centre["cup"], centre["hot"]))
+    assert tea["distance"] == pytest.approx(
+        math.hypot(1 - centre["tea"], centre["cup"], centre["hot"])
+    )
 
 
 def test_embedding_topics_are_named_and_leave_outliers(table):
     rows = [("cat cat the", [1, 0, 0])] * 50 + [("tea the", [0, 1, 0])] * 45
     rows += [("rare the", [0, 0, 1])] * 3 + [("blank", [0, 0, 0])]
-    df = table([(n, *row) for n, row in enumerate(rows)], "id int, body string, embedding array<double>")
+    df = table(
+        [(n, *row) for n, row in enumerate(rows)], "id int, body string, embedding array<double>"
+    )
     texts, model = topics.embedding_topics(df, "id", "body")
     described = tuples(model, "topic", "topic_size", "top_words")
     assert described == [(-1, 4, []), (0, 50, ["cat", "the"]), (1, 45, ["tea", "the"])]
@@ -140,16 +175,27 @@ def test_embedding_topics_are_named_and_leave_outliers(table):
 
 def test_trends_cover_silent_months(table):
     days = [("a", 2023, 12), ("a", 2024, 2), ("a", 2024, 3), ("a", 2024, 3), ("b", 2024, 2)]
-    df = table([("c", None), *((t, datetime.date(y, m, 9)) for t, y, m in days)], "topic string, day date")
+    df = table(
+        [("c", None), *((t, datetime.date(y, m, 9)) for t, y, m in days)], "topic string, day date"
+    )
     trends = [row[2:] for row in tuples(topics.topics_over_time(df, "topic", "day"))]
-    assert trends[:4] == [(1, 1, 1.0, None), (0, 0, None, -1.0), (1, 2, 0.5, None), (2, 2, 1.0, 1.0)]
+    assert trends[:4] == [
+        (1, 1, 1.0, None),
+        (0, 0, None, -1.0),
+        (1, 2, 0.5, None),
+        (2, 2, 1.0, 1.0),
+    ]
     assert [volume for volume, *_ in trends[4:]] == [0, 0, 1, 0]
 
 
 def test_trend_forecasts_extend_lines_and_flag_only_clear_growth(table):
     volumes = {"fading": [30, 20, 10], "new": [4], "noisy": [5, 30, 8], "rising": [10, 20, 30]}
-    rows = [(t, datetime.date(2024, m, 1), v) for t, vs in volumes.items() for m, v in enumerate(vs, 1)]
-    trends = table(rows, "topic string, month_start date, volume long").withColumn("share", F.lit(0.5))
+    rows = [
+        (t, datetime.date(2024, m, 1), v) for t, vs in volumes.items() for m, v in enumerate(vs, 1)
+    ]
+    trends = table(rows, "topic string, month_start date, volume long").withColumn(
+        "share", F.lit(0.5)
+    )
     second = topics.trend_forecast(trends, ["topic"]).where("months_ahead = 2")
     fading, new, noisy, rising = records(second, "topic")
     assert [row["forecast"] for row in (fading, new, rising)] == pytest.approx([0, 4, 50])

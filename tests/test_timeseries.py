@@ -22,7 +22,11 @@ START = datetime.date(2022, 1, 1)
 @pytest.fixture(scope="module")
 def panel(table):
     def build(**series):
-        rows = [(k, START + datetime.timedelta(n), x) for k, xs in series.items() for n, x in enumerate(xs)]
+        rows = [
+            (k, START + datetime.timedelta(n), x)
+            for k, xs in series.items()
+            for n, x in enumerate(xs)
+        ]
         return table(rows, "key string, day date, x double")
 
     return build
@@ -33,7 +37,8 @@ def _in_time(df, name):
 
 
 def _arma(ar, ma, length, seed=0):
-    shocks, values = np.random.default_rng(seed).normal(size=length), np.zeros(length)
+    shocks = np.random.default_rng(seed).normal(size=length)
+    values = np.zeros(length)
     for t in range(1, length):
         values[t] = ar * values[t - 1] + shocks[t] + ma * shocks[t - 1]
     return values
@@ -74,31 +79,47 @@ def test_quantile_points_pair_sorted_values_with_the_normal(panel):
     values = [3.0, -1.0, 3.0, 7.0]
     points = tuples(timeseries.qq_points(panel(a=values), SERIES), "position", "x", "line_value")
     fitted = NormalDist(np.mean(values), np.std(values))
-    assert points == [pytest.approx((n, x, fitted.inv_cdf(n / 5))) for n, x in enumerate(sorted(values), 1)]
+    assert points == [
+        pytest.approx((n, x, fitted.inv_cdf(n / 5))) for n, x in enumerate(sorted(values), 1)
+    ]
 
 
 def _adf_by_separate_fits(values):
-    changes, most = np.diff(values), math.ceil(12 * (len(values) / 100) ** 0.25)
+    changes = np.diff(values)
+    most = math.ceil(12 * (len(values) / 100) ** 0.25)
 
     def fit(lags, first):
         days = np.arange(first, len(changes))
-        design = np.column_stack([days * 0 + 1, values[days], *(changes[days - k - 1] for k in range(lags))])
+        design = np.column_stack(
+            [days * 0 + 1, values[days], *(changes[days - k - 1] for k in range(lags))]
+        )
         coefficients, (squares,), *_ = np.linalg.lstsq(design, changes[days])
         error = math.sqrt(squares / (len(days) - lags - 2) * np.linalg.inv(design.T @ design)[1, 1])
-        return len(days) * math.log(squares / len(days)) + 2 * lags, len(days), coefficients[1] / error
+        return (
+            len(days) * math.log(squares / len(days)) + 2 * lags,
+            len(days),
+            coefficients[1] / error,
+        )
 
     lags = min(range(most + 1), key=lambda lags: fit(lags, most)[0])
     return lags, *fit(lags, lags)[1:]
 
 
 def test_adf_matches_separate_regressions_and_refuses_exact_fits(panel):
-    series = {"calm": 50 + _arma(0.3, 0.6, 300), "walk": _arma(1.0, 0.0, 120), "tiny": _arma(0.9, 0, 30)}
+    series = {
+        "calm": 50 + _arma(0.3, 0.6, 300),
+        "walk": _arma(1.0, 0.0, 120),
+        "tiny": _arma(0.9, 0, 30),
+    }
     df = panel(**series, constant=[2] * 50, line=[t / 7 for t in range(50)])
     tests = {row["key"]: row for row in records(adf_test(df, SERIES))}
     for key, values in series.items():
         found = [tests[key][name] for name in ("lags_used", "observations", "statistic")]
         assert found == pytest.approx(_adf_by_separate_fits(values))
-    assert [tests[key]["stationary"] for key in ("calm", "walk", "constant", "line")] == [True, False, None, None]
+    assert (
+        [tests[key]["stationary"] for key in ("calm", "walk", "constant", "line")]
+        == [True, False, None, None]
+    )
     critical = [tests["calm"][f"critical_{level}"] for level in (1, 5, 10)]
     assert critical == pytest.approx([-3.453, -2.871, -2.572], abs=0.002)
 
@@ -109,7 +130,9 @@ def test_kpss_of_a_worked_example():
 
 def test_arma_fit_recovers_planted_coefficients():
     model = fit_arma(20 + _arma(0.7, 0.4, 4000), 1, 1, with_constant=True)
-    assert (model.ar[0], model.ma[0], model.residuals.std()) == pytest.approx((0.7, 0.4, 1), abs=0.04)
+    assert (
+        (model.ar[0], model.ma[0], model.residuals.std()) == pytest.approx((0.7, 0.4, 1), abs=0.04)
+    )
     assert model.constant / (1 - model.ar[0]) == pytest.approx(20, abs=0.3)
     assert fit_arma(np.arange(6.0), 3, 3, with_constant=True) is None
 
@@ -130,21 +153,33 @@ def test_order_search_ends_at_a_stable_local_minimum(panel):
 
 def test_forecasts_follow_their_closed_forms(table):
     history = (5 + _arma(0.7, 0.4, 200)).tolist()
-    orders = [(0, 0, 1, 0, [1.0, 3.0, 1.0, 3.0]), (1, 0, 2, 0, [1.0, 2.0, 3.0]), (2, 1, 0, 1, history)]
-    df = table([*orders, (3, None, 1, None, history)], "k int, p int, d int, q int, history array<double>")
+    orders = [
+        (0, 0, 1, 0, [1.0, 3.0, 1.0, 3.0]),
+        (1, 0, 2, 0, [1.0, 2.0, 3.0]),
+        (2, 1, 0, 1, history),
+    ]
+    df = table(
+        [*orders, (3, None, 1, None, history)], "k int, p int, d int, q int, history array<double>"
+    )
     fits = records(arima_forecast(df.withColumn("ahead", F.lit(3)), "ahead"), "k")
     walk, line, mixed, failed = (row["fit"] for row in fits)
     assert (walk["forecast"], line["forecast"], failed["forecast"]) == ([3, 3, 3], [4, 5, 6], None)
     assert walk["half_width"] == pytest.approx(1.959964 * 2 * np.sqrt([1, 2, 3]))
-    (ar,), (ma,), constant = mixed["ar"], mixed["ma"], mixed["constant"]
+    (ar,) = mixed["ar"]
+    (ma,) = mixed["ma"]
+    constant = mixed["constant"]
     first = constant + ar * history[-1] + ma * mixed["residuals"][-1]
     assert mixed["forecast"][:2] == pytest.approx([first, constant + ar * first])
-    assert mixed["half_width"][1] == pytest.approx(1.959964 * mixed["sigma"] * math.hypot(1, ar + ma))
+    assert mixed["half_width"][1] == pytest.approx(
+        1.959964 * mixed["sigma"] * math.hypot(1, ar + ma)
+    )
 
 
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights, windows, targets = random.normal(0, 0.4, 63), random.normal(size=(5, 4)), random.normal(0, 0.2, 5)
+    weights = random.normal(0, 0.4, 63)
+    windows = random.normal(size=(5, 4))
+    targets = random.normal(0, 0.2, 5)
 
     def loss(at):
         return np.mean((Lstm(at, 3, 4).forward(windows)[0] - targets) ** 2) / 2
@@ -159,4 +194,6 @@ def test_lstm_beats_the_last_value_on_held_out_waves(panel):
     histories = series_arrays(train, SERIES).withColumn("ahead", F.lit(20))
     for row in records(lstm_forecast(histories, fit_lstm(train, SERIES), "ahead")):
         future = waves[row["key"]][300:]
-        assert np.abs(row["forecast"] - future).mean() < np.abs(row["history"][-1] - future).mean() / 3
+        assert (
+            np.abs(row["forecast"] - future).mean() < np.abs(row["history"][-1] - future).mean() / 3
+        )
