@@ -91,9 +91,14 @@ def top_vocabulary(df: DataFrame, terms: str, max_features: int = 1500) -> DataF
 def _term_counts(
     df: DataFrame, keys: Sequence[str], terms: str, vocabulary: DataFrame
 ) -> DataFrame:
-    """Count known terms per text, leaving the rows partitioned by text for later steps."""
-    tokens = lookup_join(df.select(*keys, F.explode(terms).alias("term")), vocabulary, ["term"])
-    counts = tokens.repartition(*keys).groupBy(*keys, *vocabulary.columns)
+    """Count known terms per text.
+
+    Shuffling whole texts moves far fewer rows than shuffling tokens, and serves all later steps
+    that work per text.
+    """
+    texts = df.select(*keys, terms).repartition(*keys)
+    tokens = lookup_join(texts.select(*keys, F.explode(terms).alias("term")), vocabulary, ["term"])
+    counts = tokens.groupBy(*keys, *vocabulary.columns)
     return counts.agg(F.count("*").cast("int").alias("term_count"))
 
 

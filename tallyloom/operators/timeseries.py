@@ -10,9 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import ordered_list
 from tallyloom.functions.dates import WEEKDAYS, week_end
 from tallyloom.functions.distributions import Z_95, chi_square_tail, normal_quantile
 from tallyloom.functions.vectors import dot
+from tallyloom.runtime import spread
 
 WEEK = 7
 
@@ -174,31 +176,29 @@ def seasonal_decompose(df: DataFrame, series: Series, period: int = WEEK) -> Dat
 def autocorrelation(df: DataFrame, series: Series, lags: int = 50) -> DataFrame:
     """``acf`` and its 95% Bartlett band per ``lag`` below the length ``n`` of varying series."""
     value = F.col(series.value)
-    whole = series.whole
-    centred = df.select(
-        *series.keys,
-        series.ts,
-        (value - F.avg(value).over(whole)).alias("_deviation"),
-        (F.min(value).over(whole) < F.max(value).over(whole)).alias("_varies"),
-    ).where("_varies")
-    recent = F.collect_list("_deviation").over(series.in_time.rowsBetween(-lags, Window.currentRow))
-    sums = (
-        centred.withColumn("_recent", recent)
-        .select(
-            *series.keys, "_deviation", F.posexplode(F.reverse("_recent")).alias("lag", "_past")
-        )
-        .groupBy(*series.keys, "lag")
-        .agg(
-            F.sum(F.col("_deviation") * F.col("_past")).alias("_sum"), F.count("*").alias("_pairs")
-        )
+    summaries = df.groupBy(*series.keys).agg(
+        ordered_list(series.value, series.ts).alias("_values"),
+        F.avg(value).alias("_mean"),
+        (F.min(value) < F.max(value)).alias("_varies"),
     )
-    by_lag = whole.orderBy("lag")
-    correlations = sums.select(
+    centred = spread(summaries.where("_varies")).select(
         *series.keys,
-        "lag",
-        (F.col("_pairs") + F.col("lag")).cast("int").alias("n"),
-        F.try_divide("_sum", F.first("_sum").over(by_lag)).alias("acf"),
-    ).where(F.col("lag") > 0)
+        F.size("_values").alias("n"),
+        F.transform("_values", lambda x: x - F.col("_mean")).alias("_deviations"),
+    )
+
+    def lagged_products(lag: Column) -> Column:
+        pairs = F.col("n") - lag
+        return dot(F.slice("_deviations", 1, pairs), F.slice("_deviations", lag + 1, pairs))
+
+    from_zero = F.sequence(F.lit(0), F.least(F.lit(lags), F.col("n") - 1))
+    correlations = (
+        centred.select(*series.keys, "n", F.transform(from_zero, lagged_products).alias("_sums"))
+        .select("*", F.posexplode("_sums").alias("lag", "_sum"))
+        .where(F.col("lag") > 0)
+        .select(*series.keys, "lag", "n", F.try_divide("_sum", F.get("_sums", 0)).alias("acf"))
+    )
+    by_lag = series.whole.orderBy("lag")
     earlier = F.sum(F.col("acf") ** 2).over(by_lag.rowsBetween(Window.unboundedPreceding, -1))
     variance = (1 + 2 * F.coalesce(earlier, F.lit(0.0))) / F.col("n")
     return correlations.withColumn("acf_band", Z_95 * F.sqrt(variance))

@@ -10,7 +10,7 @@ from tallyloom.operators.baskets import (
     frequent_itemsets,
 )
 from tallyloom.runtime import materialize, widen
-from tallyloom.sources.delimited import first_record, text_fields
+from tallyloom.sources.delimited import first_record, headered_text
 from tallyloom.sources.reports import Tables, publish, wide_or_long
 from tallyloom.sources.tables import load_table
 
@@ -60,8 +60,7 @@ def run_indicator_rules(
 ) -> Tables:
     """Mine rules from CSV whose header names the products and whose cells say 0 or 1."""
     products = first_record(spark, indicators_csv, multiline=True)
-    # Columns are taken by position, since product names may differ in case alone.
-    cells = text_fields(spark, indicators_csv, len(products), multiline=True)
+    cells = headered_text(spark, indicators_csv, products, multiline=True)
     baskets = baskets_from_indicators(cells, dict(zip(cells.columns, products)))
     itemsets = frequent_itemsets(baskets, min_support)
     return publish(

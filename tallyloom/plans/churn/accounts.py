@@ -68,6 +68,7 @@ RECODED = (
     "total_charges",
     LABEL,
 )
+# What churn is cross-tabulated against.
 ATTRIBUTES = (
     "gender",
     "senior_citizen",
@@ -78,6 +79,7 @@ ATTRIBUTES = (
     "paperless_billing",
 )
 AMOUNTS = ("tenure", "monthly_charges", "total_charges")
+# What the models learn from.
 FEATURES = (
     "senior_citizen",
     "partner",

@@ -23,6 +23,7 @@ from tallyloom.sources.delimited import csv_scan_infer
 from tallyloom.sources.reports import Tables, publish
 from tallyloom.sources.tables import load_table
 
+# The labels of well-being scores, and of weekly hours.
 WELL_BEING_BANDS = (
     Band("Bad", high=25),
     Band("Below_Average", 26, 50),

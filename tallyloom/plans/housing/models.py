@@ -31,6 +31,7 @@ ID = "block_id"
 VALUE = "median_house_value"
 PROXIMITY = "ocean_proximity"
 
+# The feature sets of the models, and the names given to clusters.
 NEIGHBOURHOOD = ("longitude", "latitude", "housing_median_age", "median_income")
 LOCATION_AND_INCOME = ("longitude", "latitude", "median_income")
 HOUSING_STOCK = ("median_income", "housing_median_age", "total_rooms")
@@ -112,6 +113,7 @@ def run_gradient_descent(spark: SparkSession, folder: str, output: str | None =
         [(method, split, *line) for method, line in lines.items() for split in ("train", "test")],
         "method string, split string, steps int, slope double, intercept double",
     )
+    # Both broadcast tables have one row per method and split.
     predicted = points.join(F.broadcast(fits), "split").select(
         "method",
         ID,

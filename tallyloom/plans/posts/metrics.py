@@ -35,6 +35,7 @@ LIFETIME = (
 INTERACTIONS = ("comment_count", "like_count", "share_count")
 METRICS = (*TIMING, *LIFETIME, *INTERACTIONS)
 POST_SCHEMA = "post_id bigint, post_type string, " + ", ".join(f"{name} bigint" for name in METRICS)
+# The numeric code of each post type.
 TYPE_CODES = {"Photo": 0, "Status": 1, "Link": 2, "Video": 3}
 HISTOGRAM_BINS = 20
 

@@ -5,7 +5,7 @@ Quotes are doubled inside quoted fields (RFC 4180). An empty field is null and `
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
-from tallyloom.functions.columns import column
+from tallyloom.functions.columns import column, distinct_names
 from tallyloom.operators.cleaning import Field, apply_fields
 from tallyloom.operators.joins import lookup_join
 from tallyloom.runtime import in_parallel, small_table
@@ -45,18 +45,25 @@ def first_record(spark: SparkSession, path: str, **dialect) -> list[str]:
     return [field or "" for field in _reader(spark, **dialect).csv(path).first() or ()]
 
 
-def text_fields(
-    spark: SparkSession, path: str | list[str], count: int, header: bool = True, **dialect
-) -> DataFrame:
-    """Every record as ``count`` text columns ``_0``, ``_1``, ...; short records end in nulls."""
-    schema = StructType([StructField(f"_{position}", StringType()) for position in range(count)])
-    return _reader(spark, **dialect).csv(path, schema, header=header, nullValue=_NULL_MARKER)
+def _as_text(reader: DataFrameReader, path: str | list[str], names: Sequence[str]) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return reader.csv(path, schema, nullValue=_NULL_MARKER)
 
 
-def _by_name(fields: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
-    return fields.select(
-        *(F.col(f"_{header.index(f.name)}").try_cast(f.dataType).alias(f.name) for f in schema)
-    )
+def _typed(text: DataFrame, schema: Iterable[StructField]) -> DataFrame:
+    return text.select(*(column(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+
+
+def headered_text(
+    spark: SparkSession, path: str | list[str], header: Sequence[str], **dialect
+) -> DataFrame:
+    """Every record as text columns named after ``header``, which each part is checked to have.
+
+    Spark cannot tell names apart by case alone. Such names get a suffix, and go unchecked.
+    """
+    names = distinct_names(header)
+    reader = _reader(spark, **dialect).options(header=True, enforceSchema=names != list(header))
+    return _as_text(reader, path, names)
 
 
 def delimited_scan(
@@ -73,16 +80,19 @@ def delimited_scan(
     ``aliases``. ``dialect`` takes ``sep``, ``quoting`` and ``multiline``.
     """
     declared = StructType.fromDDL(schema)
-    header = _column_names(first_record(spark, path, **dialect), aliases)
-    absent = [name for name in declared.names if name not in header]
+    header = first_record(spark, path, **dialect)
+    names = _column_names(header, aliases)
+    absent = [name for name in declared.names if name not in names]
     if absent and not ignore_missing:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    present = StructType([field for field in declared if field.name in header])
-    return _by_name(text_fields(spark, path, len(header), **dialect), header, present)
+    text = headered_text(spark, path, header, **dialect).toDF(*names)
+    return _typed(text, (field for field in declared if field.name in names))
 
 
-def _column_names(header: Sequence[str], aliases: Mapping[str, str] | None) -> tuple[str, ...]:
-    return tuple((aliases or {}).get(name, "_".join(name.lower().split())) for name in header)
+def _column_names(header: Sequence[str], aliases: Mapping[str, str] | None) -> list[str]:
+    return distinct_names(
+        (aliases or {}).get(name, "_".join(name.lower().split())) for name in header
+    )
 
 
 def csv_scan_infer(spark: SparkSession, path: str, **dialect) -> DataFrame:
@@ -91,19 +101,19 @@ def csv_scan_infer(spark: SparkSession, path: str, **dialect) -> DataFrame:
 
 
 def csv_scan_named(spark: SparkSession, path: str, schema: str, **dialect) -> DataFrame:
-    """Read headerless CSV under declared names; a file of another width is an error."""
+    """Read headerless CSV under declared names; a record of another width is an error."""
     declared = StructType.fromDDL(schema)
     width = len(first_record(spark, path, **dialect))
     if width not in (0, len(declared)):
         raise ValueError(f"{path} has {width} columns, but {len(declared)} are named")
-    fields = text_fields(spark, path, len(declared), header=False, **dialect)
-    return _by_name(fields, declared.names, declared)
+    strict = _reader(spark, **dialect).option("mode", "FAILFAST")
+    return _typed(_as_text(strict, path, declared.names), declared)
 
 
 def csv_scan_typed(spark: SparkSession, path: str, fields: Sequence[Field], **dialect) -> DataFrame:
     """Read headered CSV by position, with declared types and widths and a ``bad_number`` flag."""
-    raw = text_fields(spark, path, len(fields), **dialect)
-    return apply_fields(raw.toDF(*(field.name for field in fields)), fields)
+    reader = _reader(spark, **dialect).option("header", True)
+    return apply_fields(_as_text(reader, path, [field.name for field in fields]), fields)
 
 
 def multi_file_scan(
@@ -122,15 +132,15 @@ def multi_file_scan(
     def inspect(path: str) -> tuple[tuple[str, ...] | None, list[str]]:
         if not exists(spark, path):
             return None, []
-        header = _column_names(first_record(spark, path, **dialect), aliases)
-        return header, text_fields(spark, path, 1).inputFiles()
+        header = tuple(first_record(spark, path, **dialect))
+        return header, spark.read.text(path).inputFiles()
 
     paths = list(dict.fromkeys(paths))
     status, layouts, origins = {}, defaultdict(list), {}
     for path, (header, parts) in zip(paths, in_parallel(spark, inspect, paths)):
         if header is None:
             status[path] = "absent"
-        elif not set(declared.names) <= set(header):
+        elif not set(declared.names) <= set(_column_names(header, aliases)):
             status[path] = "missing_column"
         else:
             status[path] = "loaded"
@@ -138,12 +148,10 @@ def multi_file_scan(
             origins |= dict.fromkeys(parts, path)
     if not layouts:
         return FileScan(small_table(spark, [], f"{schema}, source string"), status)
-    scans = [
-        _by_name(text_fields(spark, files, len(header), **dialect), header, declared).withColumn(
-            "_part", F.input_file_name()
-        )
-        for header, files in layouts.items()
-    ]
+    scans = []
+    for header, files in layouts.items():
+        text = headered_text(spark, files, header, **dialect).toDF(*_column_names(header, aliases))
+        scans.append(_typed(text, declared).withColumn("_part", F.input_file_name()))
     sources = small_table(spark, origins.items(), "_part string, source string")
     rows = lookup_join(reduce(DataFrame.unionByName, scans), sources, ["_part"], "left")
     return FileScan(rows.drop("_part"), status)

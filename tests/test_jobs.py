@@ -12,6 +12,7 @@ from tallyloom.functions.stemming import stem
 from tallyloom.operators.classifiers import Boosting, Logistic
 from tallyloom.operators.selection import Candidate, parameter_grid
 from tallyloom.plans.cases import forecasts
+from tallyloom.plans.cases.reports import run_national_report
 from tallyloom.plans.churn import accounts, comparison
 from tallyloom.plans.churn import sql as churn_sql
 from tallyloom.plans.comments import corpus, ingest, similar, topics
@@ -58,6 +59,17 @@ def test_arima_report_has_widening_intervals_and_its_diagnostics(spark, odd_dir)
     assert {lag for (lag,) in tuples(report["ljung_box"], "lag")} == {7, 14, 21, 28, 35}
 
 
+def test_a_short_national_series_is_reported_without_a_decomposition(spark, tmp_path, caplog):
+    lines = ["2021-12-31,a,9", "2022-01-01,a,0", "2022-01-04,a,5", "2022-01-04,,3", "someday,a,7"]
+    (tmp_path / "in.csv").write_text("\n".join(["report_date,state_name,cases_new", *lines]))
+    report = run_national_report(spark, str(tmp_path / "in.csv"))
+    figures = tuples(report["summary"], "day_count", "filled_days", "zero_percent", "high_days")
+    assert figures == [(4, 2, 75.0, 1)]
+    assert report["histogram"].count() == 50
+    assert report["decomposition"].isEmpty()
+    assert "under 14 days" in caplog.text
+
+
 def test_wellbeing_study_compares_on_site_with_remote(spark, odd_dir):
     report = studies.run_wellbeing_study(spark, odd_dir)
     rows = _grouped(
@@ -255,6 +267,8 @@ def test_embedding_resumes_after_a_failed_batch(spark, data_dir, tmp_path):
     ]
     assert tuples(tables["files"], "status") == [("absent",), ("loaded",), ("loaded",)]
     assert ingest.embedding_table(spark, job[3]).history().count() == 3
+    too_few = topics.run_stored_topics(spark, job[3])["topics"]
+    assert tuples(too_few, "topic", "topic_size") == [(-1, 2)]
 
 
 def test_merging_resumes_at_the_first_uncommitted_delivery(spark, data_dir, tmp_path):

@@ -67,6 +67,17 @@ def test_a_headerless_file_must_have_the_named_width(spark, file):
     )
     with pytest.raises(ValueError, match="2 columns, but 3"):
         delimited.csv_scan_named(spark, path, "id int, x double, y double")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        delimited.csv_scan_named(
+            spark, file("1,2\n3\n", "ragged.csv"), "id int, x double"
+        ).collect()
+
+
+def test_a_part_with_another_header_is_not_misread(spark, file, tmp_path):
+    file("a,b\n1,2\n", "part-0.csv")
+    file("b,a\n2,1\n", "part-1.csv")
+    with pytest.raises(Exception, match="header does not conform"):
+        delimited.delimited_scan(spark, str(tmp_path), "a int, b int", multiline=True).collect()
 
 
 def test_short_records_and_bad_numbers_do_not_stop_a_typed_load(spark, file):
