@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import column, distinct_names
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.profiling import levels
+from tallyloom.operators.relational import unnest
 from tallyloom.runtime import materialize
 
 
@@ -41,7 +42,7 @@ def baskets_from_indicators(df: DataFrame, products: Mapping[str, str]) -> DataF
 
 def product_columns(baskets: DataFrame) -> dict[str, str]:
     """``{column: product}`` in product order. Products that differ only in case get a suffix."""
-    products = levels(baskets.select(F.explode("items").alias("product")), "product")
+    products = levels(unnest(baskets, (), "items", "product"), "product")
     return dict(zip(distinct_names(products, taken=baskets.columns), products))
 
 

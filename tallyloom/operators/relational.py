@@ -56,6 +56,15 @@ def to_long(
     return cells.select(*keys, F.get(labels, "_position").alias(name), "value")
 
 
+def unnest(df: DataFrame, keys: Sequence[str], array: str, name: str) -> DataFrame:
+    """One row of ``keys`` per non-null element of an array column.
+
+    A plain ``explode`` makes Spark push a filter for empty arrays down the plan, which computes a
+    derived array, such as a text's tokens, a second time.
+    """
+    return df.select(*keys, F.explode_outer(array).alias(name)).dropna(subset=name)
+
+
 def union_results(results: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Append tables, duplicates included, and tell in column ``name`` where each row came from."""
     tagged = [df.select(F.lit(label).alias(name), "*") for label, df in results.items()]

@@ -17,6 +17,7 @@ from tallyloom.functions.text import ascii_words, lowered_words
 from tallyloom.functions.vectors import sparse_vector
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import row_index, top_k
+from tallyloom.operators.relational import unnest
 from tallyloom.runtime import materialize
 
 MAX_INLINE_STOP_WORDS = 5_000
@@ -67,7 +68,7 @@ def word_frequencies(
     df: DataFrame, terms: str, stop_words: DataFrame, by: str, k: int = 200
 ) -> DataFrame:
     """The ``k`` most used terms per ``scope``: ``all``, and each non-null value of ``by``."""
-    tokens = df.select(F.col(by).cast("string").alias("scope"), F.explode(terms).alias("term"))
+    tokens = unnest(df.withColumn("scope", F.col(by).cast("string")), ["scope"], terms, "term")
     counts = _without_stop_terms(tokens.groupBy("scope", "term").count(), stop_words)
     scoped = (
         counts.withColumn("scope", F.explode(F.array_compact(F.array(F.lit("all"), "scope"))))
@@ -80,8 +81,7 @@ def word_frequencies(
 
 def top_vocabulary(df: DataFrame, terms: str, max_features: int = 1500) -> DataFrame:
     """The ``max_features`` terms with the most ``occurrences``, indexed alphabetically from 0."""
-    tokens = df.select(F.explode(terms).alias("term"))
-    counts = tokens.groupBy("term").agg(F.count("*").alias("occurrences"))
+    counts = unnest(df, (), terms, "term").groupBy("term").agg(F.count("*").alias("occurrences"))
     top = counts.orderBy(F.desc("occurrences"), "term").limit(max_features)
     listed = top.select(F.sort_array(F.collect_list(F.struct("term", "occurrences"))).alias("all"))
     numbered = listed.select(F.posexplode("all").alias("term_index", "entry"))
@@ -97,7 +97,7 @@ def _term_counts(
     that work per text.
     """
     texts = df.select(*keys, terms).repartition(*keys)
-    tokens = lookup_join(texts.select(*keys, F.explode(terms).alias("term")), vocabulary, ["term"])
+    tokens = lookup_join(unnest(texts, keys, terms, "term"), vocabulary, ["term"])
     counts = tokens.groupBy(*keys, *vocabulary.columns)
     return counts.agg(F.count("*").cast("int").alias("term_count"))
 

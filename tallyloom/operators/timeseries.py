@@ -194,7 +194,8 @@ def autocorrelation(df: DataFrame, series: Series, lags: int = 50) -> DataFrame:
     from_zero = F.sequence(F.lit(0), F.least(F.lit(lags), F.col("n") - 1))
     correlations = (
         centred.select(*series.keys, "n", F.transform(from_zero, lagged_products).alias("_sums"))
-        .select("*", F.posexplode("_sums").alias("lag", "_sum"))
+        # The outer form keeps Spark from computing the sums again, just to see if there are any.
+        .select("*", F.posexplode_outer("_sums").alias("lag", "_sum"))
         .where(F.col("lag") > 0)
         .select(*series.keys, "lag", "n", F.try_divide("_sum", F.get("_sums", 0)).alias("acf"))
     )
