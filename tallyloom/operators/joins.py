@@ -55,9 +55,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     hot = F.broadcast(counts.select(*map(column, on), splits).where(F.col("_splits") > 1))
     salts = F.coalesce("_splits", F.lit(1))
     # Hashing the row, unlike a random number, gives the same salt when a task is retried.
-    salted = null_safe_join(rows, hot, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*map(column, rows.columns)), salts)
-    )
+    digest = F.xxhash64(*(column(name) for name, dtype in rows.dtypes if "map<" not in dtype))
+    salted = null_safe_join(rows, hot, on, "left").withColumn("_salt", F.pmod(digest, salts))
     copies = null_safe_join(lookup, hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

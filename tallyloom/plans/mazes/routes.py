@@ -49,6 +49,10 @@ def _position(node: Column | str, prefix: str) -> tuple[Column, Column]:
     return row_of(node).alias(f"{prefix}_row"), col_of(node).alias(f"{prefix}_col")
 
 
+def _cell_text(node: Column) -> Column:
+    return F.concat_ws(",", row_of(node), col_of(node))
+
+
 def _flood(edges: DataFrame, starts: DataFrame, side_bits: int) -> DataFrame:
     """Label everything that can be reached from any of a map's ``starts``."""
     search = {"search": F.lit(0).cast("long"), "block": tile_of("node", side_bits)}
@@ -108,7 +112,5 @@ def maze_treasure_routes(
         *_position(F.element_at("route", 1), "from"),
         *_position(F.element_at("route", -1), "to"),
         "cost",
-        F.transform(
-            "route", lambda node: F.concat_ws(",", row_of(node), col_of(node))
-        ).alias("route"),
+        F.transform("route", _cell_text).alias("route"),
     )

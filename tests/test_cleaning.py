@@ -82,7 +82,7 @@ def test_frequencies_can_run_from_the_commonest_value(gappy):
     ]
 
 
-def test_a_crosstab_lists_empty_cells(table):
+def test_a_crosstab_lists_empty_cells(table, at_scale):
     df = table([("a", 0), ("a", 1), ("a", 1), ("b", 0), (None, 0)], "r string, c int")
     cells = tuples(profiling.crosstab(df, "r", "c"))
     assert cells[2:] == [("b", 0, 1, 25.0, 100.0, 50.0), ("b", 1, 0, 0.0, 0.0, 0.0)]
