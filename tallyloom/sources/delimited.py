@@ -19,8 +19,8 @@ from tallyloom.operators.joins import lookup_join
 from tallyloom.runtime import in_parallel, small_table
 from tallyloom.sources.files import exists
 
-# A Unicode noncharacter. With Spark's default null marker, the empty string, "" would read as null.
-_NULL_MARKER = "\uffff"
+# No text is made of noncharacters. With Spark's default marker, a quoted "" would read as null.
+_NULL_MARKER = "\uffff\ufffe\uffff"
 _QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
