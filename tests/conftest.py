@@ -10,12 +10,7 @@ from tallyloom.runtime import BROADCAST_SETTING, small_table
 from tallyloom.session import build_session
 from tests.odd_rows import copy_with_odd_rows
 
-TEST_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
-    # Tiny jobs finish before the JVM's optimising compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
+TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
 
 @pytest.fixture(scope="session")
