@@ -36,7 +36,7 @@ def lookup_join(
         return rows.withColumn("_totals", totals).select("*", "_totals.*").drop("_totals")
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how)
-    return _salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how)
 
 
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
@@ -47,8 +47,20 @@ def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCog
     return sides[0].cogroup(sides[1])
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    counts = materialize(rows.groupBy(*map(column, on)).agg(F.count("*").alias("_rows")))
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of :func:`lookup_join`, for lookups that are known to grow with the data.
+
+    ``counts`` spares a pass over ``rows``: it holds the keys, then how many rows each one has.
+    """
+    if counts is None:
+        counts = materialize(rows.groupBy(*map(column, on)).agg(F.count("*")))
+    counts = counts.toDF(*on, "_rows")
     share = F.col("_rows") / counts.select(F.sum("_rows")).scalar()
     splits = F.ceil(share * shuffle_partitions(rows.sparkSession)).alias("_splits")
     # Fewer keys than there are partitions can each hold more than one partition's share.

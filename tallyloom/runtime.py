@@ -11,11 +11,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from tallyloom.functions.columns import column
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.tallyloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a broadcast table spends on each row and on each of its fields, hash index included.
+_SLOT_BYTES = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -62,11 +66,23 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a join may broadcast, as set by ``spark.tallyloom.broadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` against ``spark.tallyloom.broadcastBytes``. This scans ``df`` once."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+    """Measure ``df`` against the broadcast limit, stopping at the most rows that could fit."""
+    limit = broadcast_limit(df.sparkSession)
+    fixed = _SLOT_BYTES * (len(df.columns) + 1)
+    row_bytes = F.lit(fixed).cast("long")
+    for field in df.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(column(field.name)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(column(field.name))))
+    probe = df.select(row_bytes.alias("bytes")).limit(min(limit // fixed + 1, 2**31 - 1))
+    return (probe.select(F.sum("bytes")).first()[0] or 0) <= limit
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
