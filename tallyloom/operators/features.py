@@ -1,18 +1,19 @@
-"""Feature preparation that is learned on some rows and then applied, as a projection, to any."""
+"""Feature preparation that is learned on some rows and then applied, without a shuffle, to any."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column, distinct_names
 from tallyloom.functions.numeric import finite
 from tallyloom.operators.cleaning import column_medians, column_modes, fill_constant
-from tallyloom.operators.profiling import MAX_PIVOT_LEVELS
 from tallyloom.operators.relational import to_long
-from tallyloom.runtime import collect_bounded, in_parallel
+from tallyloom.runtime import in_parallel
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -31,7 +32,7 @@ def indicator_levels(
     """Name an indicator ``column=value`` for each sorted value of the text columns."""
     if not cols:
         return {}
-    found = collect_bounded(to_long(df, cols).dropna().distinct(), MAX_PIVOT_LEVELS, "text values")
+    found = to_long(df, cols).dropna().distinct().collect()
     pairs = []
     for name in cols:
         values = sorted(row.value for row in found if row.column_name == name)
@@ -77,14 +78,42 @@ class Encoding:
         return cls(*in_parallel(train.sparkSession, lambda run: run(), passes))
 
     @property
-    def features(self) -> list[str]:
-        """The columns that :meth:`transform` makes complete and numeric."""
-        filled = [name for name, median in self.medians.items() if median is not None]
-        return [*filled, *self.indicators]
+    def numbers(self) -> list[str]:
+        """The numeric columns that had a value to learn from."""
+        return [name for name, median in self.medians.items() if median is not None]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Fill the gaps and add the indicator columns."""
-        return one_hot(fill_constant(df, {**self.medians, **self.modes}), self.indicators)
+        """Fill the gaps, and add the MLlib vector ``features``: the numbers, then the indicators.
+
+        Indicators are looked up and stored sparsely, so their number does not widen the rows.
+        """
+        rows = fill_constant(df, {**self.medians, **self.modes})
+        if not self.indicators:
+            return rows.withColumn("features", feature_vector(self.numbers))
+        labels = [F.concat_ws("=", F.lit(name), column(name)) for name in self.modes]
+        vocabulary = ["=".join(pair) for pair in self.indicators.values()]
+        lookup = CountVectorizerModel.from_vocabulary(vocabulary, "_labels", "_indicators")
+        assembler = VectorAssembler(inputCols=[*self.numbers, "_indicators"], outputCol="features")
+        encoded = assembler.transform(
+            lookup.transform(rows.withColumn("_labels", F.array(*labels)))
+        )
+        # Without its attribute names, a vector's schema stays small and all features are numeric.
+        return encoded.drop("_labels", "_indicators").withMetadata("features", {})
+
+
+def scale_vectors(df: DataFrame, train: DataFrame) -> DataFrame:
+    """Divide the vector ``features`` by each component's population deviation in ``train``.
+
+    This is z-scoring without the shift, which would make sparse vectors dense, and which changes
+    neither a tree nor a linear model that has an intercept.
+    """
+    rows = train.count()
+    if rows < 2:
+        return df
+    variances = train.select(Summarizer.variance(F.col("features"))).first()[0].toArray()
+    factors = [(variance * (rows - 1) / rows or 1.0) ** -0.5 for variance in variances]
+    scaler = ElementwiseProduct(scalingVec=factors, inputCol="_unscaled", outputCol="features")
+    return scaler.transform(df.withColumnRenamed("features", "_unscaled")).drop("_unscaled")
 
 
 def standard_scale(df: DataFrame, train: DataFrame, cols: Sequence[str]) -> DataFrame:

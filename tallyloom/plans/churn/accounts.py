@@ -176,9 +176,11 @@ def telco_logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return long.select("term", F.col("value").alias("coefficient"), "objective", "n")
 
 
-def run_churn_models(spark: SparkSession, accounts_csv: str, output: str | None = None) -> Tables:
+def run_churn_models(
+    spark: SparkSession, accounts_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Clean and explore the export, then train and test a small tree and a logistic model."""
-    raw = delimited_scan(spark, accounts_csv, ACCOUNT_SCHEMA, multiline=True)
+    raw = delimited_scan(spark, accounts_csv, ACCOUNT_SCHEMA, multiline=multiline)
     recoded = materialize(recode_accounts(raw))
     complete = drop_incomplete(recoded)
     accounts = _with_features(training_layout(random_split(complete, ID, test_fraction=0.3), [ID]))

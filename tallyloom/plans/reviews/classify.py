@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from tallyloom.operators.splits import random_split, training_layout
 from tallyloom.operators.text import with_sparse_features
 from tallyloom.plans.reviews.wording import ID, NEUTRAL_RATING, load_reviews, stem_counts
 from tallyloom.plans.words import load_stop_words, stop_words_of
-from tallyloom.runtime import in_parallel, materialize, widen
+from tallyloom.runtime import in_parallel, materialize
 from tallyloom.sources.delimited import delimited_scan
 from tallyloom.sources.reports import Tables, publish
 
@@ -67,10 +66,6 @@ def run_text_classify(
 def review_boosting_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy of boosted stumps for each number of candidate terms per split."""
     _, rows = labelled_features(load_reviews(spark, folder), load_stop_words(spark, folder))
-    holdout = widen(rows).select(
-        ID, "label", F.col("split") == "train", vector_to_array("features", "float32")
-    )
+    holdout = rows.withColumn("trains", F.col("split") == "train").withColumnRenamed(ID, "id")
     learners = {count: replace(STUMPS, max_features=count) for count in TERMS_PER_SPLIT}
-    return parameter_sweep(
-        holdout.toDF("id", "label", "trains", "features"), "max_features", learners
-    )
+    return parameter_sweep(holdout, "max_features", learners)

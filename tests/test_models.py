@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tallyloom.operators import evaluation, regression, splits, trees
@@ -67,8 +68,9 @@ def test_features_are_learned_from_training_rows_only(table):
     )
     train = df.where("id <= 3")
     encoding = Encoding.fit(train, ["x", "none"], ["s"])
-    assert encoding.features == ["x", "s=b"]
-    assert tuples(encoding.transform(df), "id", "x", "s=b")[3:] == [(4, 2.0, 1), (5, 9.0, 0)]
+    assert [*encoding.numbers, *encoding.indicators] == ["x", "s=b"]
+    encoded = encoding.transform(df).withColumn("features", vector_to_array("features"))
+    assert tuples(encoded, "id", "features")[3:] == [(4, [2.0, 1]), (5, [9.0, 0])]
     scaled = tuples(standard_scale(df, train, ["x", "flat", "none"]), "id", "x", "flat", "none")
     assert scaled[3:] == [(4, None, 2.0, None), (5, 7.0, 0.0, None)]
 
