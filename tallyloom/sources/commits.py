@@ -7,7 +7,7 @@ must have a single writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -34,11 +34,17 @@ def list_commits(spark: SparkSession, location: str) -> list[Commit]:
 
 
 @contextmanager
-def new_commit(spark: SparkSession, location: str, label: str) -> Iterator[Commit]:
-    """Give the block a folder to write to, and commit it if the block succeeds."""
+def new_commit(
+    spark: SparkSession, location: str, label: str, earlier: Sequence[Commit] | None = None
+) -> Iterator[Commit]:
+    """Give the block a folder to write to, and commit it if the block succeeds.
+
+    A writer that knows the ``earlier`` commits spares listing them.
+    """
     if not re.fullmatch(r"[\w.=-]+", label):
         raise ValueError(f"A commit label has to be usable in a file name: {label!r}")
-    number = max((commit.number for commit in list_commits(spark, location)), default=0) + 1
+    earlier = list_commits(spark, location) if earlier is None else earlier
+    number = earlier[-1].number + 1 if earlier else 1
     name = f"{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
     yield Commit(number, label, f"{location}/{name}")
     create_marker(spark, f"{location}/_commits/{name}")
