@@ -12,9 +12,10 @@ from tallyloom.sources.tables import load_table
 ID = "comment_id"
 VERSION = "load_seq"
 TEXT = "text_original"
-COMMENT_SCHEMA = """comment_id string, kind string, channel_id string, video_id string,
+DELIVERED_SCHEMA = """comment_id string, kind string, channel_id string, video_id string,
     author_id string, text_original string, parent_comment_id string, like_count bigint,
-    published_at string, updated_at string, load_seq bigint"""
+    published_at string, updated_at string"""
+COMMENT_SCHEMA = f"{DELIVERED_SCHEMA}, load_seq bigint"
 
 
 def load_comments(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import strip_special, terms
+from tallyloom.functions.text import lowered_words, strip_special, terms
 from tallyloom.operators import text
-from tallyloom.plans.words import load_stop_words
+from tallyloom.operators.embeddings import masked_embeddings
+from tallyloom.plans.words import load_stop_words, load_words
 from tallyloom.runtime import materialize, widen
 from tallyloom.sources.reports import publish
 from tallyloom.sources.tables import load_table
@@ -65,6 +66,12 @@ def review_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return top_words(load_reviews(spark, folder), load_stop_words(spark, folder))
 
 
+def review_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every whole review as the unit-length mean vector of its words, stop words masked out."""
+    reviews = widen(load_reviews(spark, folder)).select(ID, lowered_words("review").alias("words"))
+    return masked_embeddings(reviews, ID, "words", load_words(spark, folder))
+
+
 def review_tfidf_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 reviews that best match each drug name."""
     vocabulary, documents = _weighted_reviews(spark, folder)

@@ -4,7 +4,7 @@ Quotes are doubled inside quoted fields (RFC 4180). An empty field is null and `
 ``multiline`` allows line breaks inside quotes, at the price that a single file cannot be split.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 from tallyloom.functions.columns import column, distinct_names
 from tallyloom.operators.cleaning import Field, apply_fields
 from tallyloom.operators.joins import lookup_join
-from tallyloom.runtime import in_parallel, small_table
+from tallyloom.runtime import in_parallel, materialize_table, small_table
 from tallyloom.sources.files import exists
 
 # No text is made of noncharacters. With Spark's default marker, a quoted "" would read as null.
@@ -121,13 +121,19 @@ def multi_file_scan(
     paths: Sequence[str],
     schema: str,
     aliases: Mapping[str, str] | None = None,
+    numbered: bool = False,
     **dialect,
 ) -> FileScan:
     """Read files whose headers differ, skipping the ``absent`` and any with a ``missing_column``.
 
-    Files with the same header share one scan, so the plan stays small for long lists.
+    Files with the same header share one scan, so the plan stays small for long lists. With
+    ``numbered``, each row gets its ``record_no`` from 1, through a folder's parts in name order.
     """
     declared = StructType.fromDDL(schema)
+    if numbered and not dialect.get("multiline"):
+        raise ValueError(
+            "Records are numbered only in multiline files, which are read in one piece"
+        )
 
     def inspect(path: str) -> tuple[tuple[str, ...] | None, list[str]]:
         if not exists(spark, path):
@@ -147,22 +153,43 @@ def multi_file_scan(
             layouts[header].append(path)
             origins |= dict.fromkeys(parts, path)
     if not layouts:
-        return FileScan(small_table(spark, [], f"{schema}, source string"), status)
+        extra = "record_no bigint, source string" if numbered else "source string"
+        return FileScan(small_table(spark, [], f"{schema}, {extra}"), status)
     scans = []
     for header, files in layouts.items():
         text = headered_text(spark, files, header, **dialect).toDF(*_column_names(header, aliases))
         scans.append(_typed(text, declared).withColumn("_part", F.input_file_name()))
     sources = small_table(spark, origins.items(), "_part string, source string")
-    rows = lookup_join(reduce(DataFrame.unionByName, scans), sources, ["_part"], "left")
-    return FileScan(rows.drop("_part"), status)
-
-
-def csv_sink(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:
-    """Write CSV parts to a new folder, text unchanged. Arrays and structs are written as JSON."""
+    rows = reduce(DataFrame.unionByName, scans)
+    rows = _number_records(rows, origins) if numbered else rows
+    return FileScan(lookup_join(rows, sources, ["_part"], "left").drop("_part"), status)
+
+
+def _number_records(rows: DataFrame, origins: Mapping[str, str]) -> DataFrame:
+    """Shift each part's running ids so that they go on from the source's part before it."""
+    rows = materialize_table(rows.withColumn("record_no", F.monotonically_increasing_id()))
+    shifts, records = [], Counter()
+    for part, first, count in sorted(
+        rows.groupBy("_part").agg(F.min("record_no"), F.count("*")).collect()
+    ):
+        shifts.append((part, records[origins[part]] + 1 - first))
+        records[origins[part]] += count
+    listed = small_table(rows.sparkSession, shifts, "_part string, _shift bigint")
+    shifted = lookup_join(rows, listed, ["_part"])
+    return shifted.withColumn("record_no", F.col("record_no") + F.col("_shift")).drop("_shift")
+
+
+def csv_sink(
+    df: DataFrame, path: str, header: bool = True, sep: str = ",", by: Sequence[str] = ()
+) -> None:
+    """Write CSV parts to a new folder, with a subfolder per value of ``by``.
+
+    Text stays unchanged. Arrays and structs are written as JSON.
+    """
     flat = [
         column(f.name) if isinstance(f.dataType, AtomicType) else F.to_json(column(f.name))
         for f in df.schema
     ]
-    df.select(*flat).toDF(*df.columns).write.options(**_QUOTING).csv(
+    df.select(*flat).toDF(*df.columns).write.partitionBy(*by).options(**_QUOTING).csv(
         path, header=header, sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

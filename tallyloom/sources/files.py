@@ -22,6 +22,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder; 0 if it is absent."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one file, such as a model."""
+    return bytes(spark.read.format("binaryFile").load(path).first()["content"])
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file, or a file directly in the folder, changes."""
     system, location = _locate(spark, path)
