@@ -1,17 +1,21 @@
-"""Parallel reads from a SQLite database file on a file system that all executors mount."""
+"""Parallel reads from a SQLite database file."""
 
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.sources.files import exists
+
 FETCH_ROWS = 10_000
+RANGES_PER_TASK = 8
 
 
 def mounted_path(path: str) -> Path:
@@ -35,35 +39,69 @@ def _quoted(identifier: str) -> str:
 def db_table_scan(
     spark: SparkSession, path: str, table: str, schema: str, partitions: int | None = None
 ) -> DataFrame:
-    """Read the columns in ``schema`` from a table, one range of row ids per task."""
-    file = mounted_path(path)
+    """Read the columns in ``schema`` from a table, a few ranges of row ids per task.
+
+    A file on a mounted file system is read in place. Spark copies any other to the executors.
+    """
+    locate = _locator(spark, path)
     declared = StructType.fromDDL(schema)
-    first, last = _row_id_range(file, table, declared.names)
     partitions = partitions or spark.sparkContext.defaultParallelism
+    with _connect(locate()) as connection:
+        _require_columns(connection, path, table, declared.names)
+        ranges = _row_id_ranges(connection, table, partitions * RANGES_PER_TASK)
     projection = ", ".join(map(_quoted, declared.names))
     query = f"SELECT {projection} FROM {_quoted(table)} WHERE _rowid_ BETWEEN ? AND ?"
     arrow_schema = to_arrow_schema(declared)
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _connect(file) as connection:
+        with _connect(locate()) as connection:
             for part in (part for batch in batches for part in batch["id"].to_pylist()):
-                low, end = (first + (last - first + 1) * p // partitions for p in (part, part + 1))
-                cursor = connection.execute(query, (low, end - 1))
-                while rows := cursor.fetchmany(FETCH_ROWS):
-                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+                for bounds in ranges[part::partitions]:
+                    cursor = connection.execute(query, bounds)
+                    while rows := cursor.fetchmany(FETCH_ROWS):
+                        yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return spark.range(partitions, numPartitions=partitions).mapInArrow(read_ranges, declared)
 
 
-def _row_id_range(file: Path, table: str, needed: list[str]) -> tuple[int, int]:
-    with _connect(file) as connection:
-        listed = connection.execute("SELECT lower(name) FROM pragma_table_info(?)", (table,))
-        stored = {name for (name,) in listed}
-        if not stored:
-            raise LookupError(f"{file} has no table named {table}")
-        if absent := [name for name in needed if name.lower() not in stored]:
-            raise LookupError(f"Table {table} lacks the columns {', '.join(absent)}")
-        # Asked separately, each end is one index lookup; asked together they scan the table.
-        ends = (f"SELECT {end}(_rowid_) FROM {_quoted(table)}" for end in ("min", "max"))
-        first, last = (connection.execute(query).fetchone()[0] or 0 for query in ends)
-        return first, last
+def _locator(spark: SparkSession, path: str) -> Callable[[], Path]:
+    """A function that gives the file's place on whichever machine calls it."""
+    if urlparse(path).scheme in ("", "file"):
+        file = mounted_path(path)
+        return lambda: file
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No database file at {path}")
+    spark.sparkContext.addFile(path)
+    return lambda: Path(SparkFiles.get(Path(path).name))
+
+
+def _require_columns(
+    connection: sqlite3.Connection, path: str, table: str, needed: list[str]
+) -> None:
+    listed = connection.execute("SELECT lower(name) FROM pragma_table_info(?)", (table,))
+    stored = {name for (name,) in listed}
+    if not stored:
+        raise LookupError(f"{path} has no table named {table}")
+    if absent := [name for name in needed if name.lower() not in stored]:
+        raise LookupError(f"Table {table} lacks the columns {', '.join(absent)}")
+
+
+def _row_id_ranges(connection: sqlite3.Connection, table: str, count: int) -> list[tuple[int, int]]:
+    """Halve the widest range until there are ``count``, trimming each to the ids that it holds.
+
+    Gaps between sparse ids thus drop out. Each end is one index lookup, so no rows are scanned.
+    """
+
+    def trimmed(low: int, high: int) -> tuple[int, int]:
+        within = f"FROM {_quoted(table)} WHERE _rowid_ BETWEEN ? AND ?"
+        ends = (f"SELECT {end}(_rowid_) {within}" for end in ("min", "max"))
+        return tuple(connection.execute(end, (low, high)).fetchone()[0] or 0 for end in ends)
+
+    ranges = {trimmed(-(2**63), 2**63 - 1)}
+    while len(ranges) < count:
+        low, high = max(ranges, key=lambda bounds: bounds[1] - bounds[0])
+        if low == high:
+            break
+        middle = (low + high) // 2
+        ranges ^= {(low, high), trimmed(low, middle), trimmed(middle + 1, high)}
+    return sorted(ranges)

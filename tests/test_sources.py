@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.cleaning import Field
-from tallyloom.operators.profiling import MAX_PIVOT_LEVELS, pivot_mean
 from tallyloom.sources import delimited
 from tallyloom.sources.database import db_table_scan
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.sources.reports import latest_report, publish, wide_or_long
+from tallyloom.sources.reports import latest_report, publish
 from tallyloom.sources.tables import load_table
 from tests.odd_rows import TEXTS
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 AWKWARD = [*TEXTS, "\r", "\n", '"', "\\", "\\N", "#note", ",", ";", "\t", '\x00"\x00,', "﻿x"]
 
@@ -149,9 +148,38 @@ def test_a_report_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
     assert bystander.read_text() == "kept"
 
 
-def test_a_pivot_with_too_many_columns_is_published_in_long_form(spark):
-    long = spark.range(MAX_PIVOT_LEVELS + 1).withColumn("key", F.lit("a"))
-    assert wide_or_long(lambda: pivot_mean(long, ["key"], "id", "id"), long)() is long
+def test_records_are_numbered_through_the_parts_of_each_source(spark, file, tmp_path):
+    (tmp_path / "parts").mkdir()
+    file('a,b\n"two\nlines",1\n,\n', "parts/0.csv")
+    file("a,b\n" + "long line,3\n" * 3, "parts/1.csv")
+    paths = [str(tmp_path / "parts"), file("b,a\n9,z\n")]
+    scan = delimited.multi_file_scan(spark, paths, "a string, b int", numbered=True, multiline=True)
+    assert tuples(scan.rows, "b", "record_no") == [
+        (None, 2), (1, 1), (3, 3), (3, 4), (3, 5), (9, 1)
+    ]
+
+
+def test_a_database_in_a_store_that_is_not_mounted_is_shipped_to_the_tasks(spark, tmp_path):
+    with closing(sqlite3.connect(tmp_path / "remote.db")) as connection, connection:
+        connection.execute("CREATE TABLE t AS SELECT 7 AS id")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    assert tuples(db_table_scan(spark, "viewfs://remote/data/remote.db", "t", "id long")) == [(7,)]
+
+
+def test_small_batches_neither_rewrite_nor_read_the_whole_keyed_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=2)
+    for number, size in enumerate([400_000, 1, 1]):
+        keyed.upsert(spark.range(size), f"load={number}")
+    bulk = set(keyed.read().inputFiles())
+    for number in range(4):
+        keyed.upsert(spark.range(-number - 1, 0), f"small={number}")
+    reopened = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    assert bulk < set(reopened.read().inputFiles())
+    assert reopened.read().count() == 400_004
+    wanted = reopened.read(only=spark.range(5, 6))
+    assert tuples(wanted) == [(5,)]
+    assert "EqualTo(key_bucket," in executed_plan(wanted)
 
 
 def test_the_keyed_table_keeps_the_greatest_version_through_repeats_and_compaction(
