@@ -105,7 +105,7 @@ def test_word_vectors_are_averaged_over_the_leading_tokens(table, corpus):
         [("a", [3, 0]), ("b", [0, 2]), ("c", [-3, 0])], "word string, word_vector array<float>"
     )
     df = corpus("a b ? b a", "unknown", "a c", None)
-    embedded = WordVectorEncoder(vectors, max_tokens=4).embed_corpus(df, "id", "body")
+    embedded = WordVectorEncoder(vectors, max_tokens=4).embed_corpus(df, ["id"], "body")
     assert [vector for _, vector in tuples(embedded, "id", "embedding")] == [
         [0.6, 0.8],
         *[[0, 0]] * 3,
@@ -127,7 +127,7 @@ def test_a_token_model_runs_in_batches_and_its_padding_is_masked(corpus):
         return model
 
     df = corpus("aa bbbb ccc ignored", None, "aaaa", "ccc", "aaaa").coalesce(1)
-    embedded = TransformerEncoder(load, batch_size=2, max_tokens=3).embed_corpus(df, "id", "body")
+    embedded = TransformerEncoder(load, batch_size=2, max_tokens=3).embed_corpus(df, ["id"], "body")
     diagonal = [math.sqrt(0.5)] * 2
     expected = np.array([[0.6, 0.8], [0, 0], diagonal, [0.6, 0.8], diagonal])
     assert (
@@ -202,3 +202,10 @@ def test_trend_forecasts_extend_lines_and_flag_only_clear_growth(table):
     assert [row["is_growing"] for row in (fading, new, noisy, rising)] == [False, None, False, True]
     assert noisy["lower"] < noisy["forecast"] < noisy["upper"]
     assert rising["month_start"] == datetime.date(2024, 5, 1)
+
+
+def test_a_rise_in_the_oldest_months_shapes_the_forecast(table):
+    months = [datetime.date(2023 + n // 12, n % 12 + 1, 1) for n in range(24)]
+    rows = [("t", month, 10 * min(n, 11), 0.5) for n, month in enumerate(months)]
+    trends = table(rows, "topic string, month_start date, volume long, share double")
+    assert tuples(topics.trend_forecast(trends, ["topic"], 1), "is_growing") == [(True,)]
