@@ -5,7 +5,7 @@ Hyndman and Khandakar (2008), started from (0, 0).
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.distributions import Z_95
+from tallyloom.functions.distributions import Z_95, chi_square_tail
 from tallyloom.operators.stationarity import differencing_order, is_flat, per_series, series_arrays
 from tallyloom.operators.timeseries import Series
 
@@ -22,11 +22,14 @@ MAX_STEPS = 60
 MIN_IMPROVEMENT = 1e-7
 # Inverse roots stay this far inside the unit circle, so that models are stationary and invertible.
 MAX_ROOT = 0.999
+# Gradients whose correlation matrix has a smaller eigenvalue count as linearly dependent.
+SINGULAR = 1e-12
 
 _SEARCH = """train_days int, d int, p int, q int, ar array<double>, ma array<double>, aic double,
     baseline_aic double, tried array<struct<p: int, q: int, aic: double>>"""
 _FORECAST = """ar array<double>, ma array<double>, constant double, sigma double,
-    residuals array<double>, forecast array<double>, half_width array<double>"""
+    converged boolean, residuals array<double>, forecast array<double>, half_width array<double>,
+    terms array<struct<term: string, estimate: double, std_error: double>>"""
 
 
 class Arma(NamedTuple):
@@ -37,6 +40,7 @@ class Arma(NamedTuple):
     constant: float
     residuals: np.ndarray
     aic: float
+    converged: bool = True
 
 
 def auto_arima(
@@ -57,13 +61,41 @@ def arima_forecast(orders: DataFrame, horizon: str) -> DataFrame:
 
     Adds the struct ``fit``: coefficients, training residuals, and per step the mean ``forecast``
     and the ``half_width`` of its 95% interval. Its fields are null where the fit fails. Only an
-    undifferenced model has a constant.
+    undifferenced model has a constant. ``converged`` is false if the fit was still improving after
+    ``MAX_STEPS`` steps.
     """
     fit = per_series(_forecast, _FORECAST)
     order = (F.coalesce(name, F.lit(-1)) for name in "pdq")
     return orders.withColumn("fit", fit("history", *order, horizon))
 
 
+def coefficient_tests(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``term`` of each model of :func:`arima_forecast`, with its z-test and interval.
+
+    The terms are ``const`` (the process mean), ``ar1``..., ``ma1``... and ``sigma2``. Standard
+    errors come from the outer products of the days' log-likelihood gradients, and are null if their
+    sum is singular. Failed fits and constant series have no rows.
+    """
+    count, terms = F.size("fit.residuals"), F.size("fit.terms")
+    log_likelihood = -count / 2 * (F.log(2 * math.pi * F.col("fit.sigma") ** 2) + 1)
+    estimate, error = F.col("estimate"), F.col("std_error")
+    return models.select("*", F.inline("fit.terms")).select(
+        *keys,
+        "term",
+        *"pdq",
+        estimate,
+        error,
+        (estimate / error).alias("z_value"),
+        chi_square_tail((estimate / error) ** 2, F.lit(1)).alias("p_value"),
+        (estimate - Z_95 * error).alias("ci_low"),
+        (estimate + Z_95 * error).alias("ci_high"),
+        count.alias("observations"),
+        log_likelihood.alias("log_likelihood"),
+        (2 * terms - 2 * log_likelihood).alias("aic"),
+        (terms * F.log(count) - 2 * log_likelihood).alias("bic"),
+    )
+
+
 def _search(history: np.ndarray, max_p: int, max_d: int, max_q: int) -> dict:
     d = differencing_order(history, max_d)
     result = {"train_days": len(history), "d": d}
@@ -106,9 +138,32 @@ def _forecast(history: np.ndarray, p: int, d: int, q: int, horizon: int) -> dict
         "sigma": sigma,
         "forecast": path[len(history) :],
         "half_width": Z_95 * sigma * np.sqrt(np.cumsum(response**2)),
+        "terms": [] if is_flat(history, d) else _terms(values, model, with_mean=d == 0),
     }
 
 
+def _terms(values: np.ndarray, model: Arma, with_mean: bool) -> list[dict]:
+    p, q, errors = len(model.ar), len(model.ma), model.residuals
+    variance, mean = np.mean(errors**2), model.constant / (1 - model.ar.sum())
+    estimates = {"const": mean} if with_mean else {}
+    for kind, coefficients in (("ar", model.ar), ("ma", model.ma)):
+        estimates |= {f"{kind}{lag}": value for lag, value in enumerate(coefficients, start=1)}
+    level = np.full((len(errors), int(with_mean)), 1 - model.ar.sum())
+    inputs = np.c_[level, _lagged(values - mean, p)[p:], _lagged(errors, q)]
+    slopes = _inverse_filter(model.ma, len(errors))(inputs.T)
+    gradients = np.vstack([slopes * errors, (errors**2 / variance - 1) / 2]) / variance
+    sizes = np.linalg.norm(gradients, axis=1)
+    std_errors = [None] * len(sizes)
+    if sizes.all() and sizes[-1] * variance > SINGULAR:
+        correlation = gradients @ gradients.T / np.outer(sizes, sizes)
+        if np.linalg.eigvalsh(correlation)[0] > SINGULAR:
+            std_errors = np.sqrt(np.linalg.inv(correlation).diagonal()) / sizes
+    listed = zip((estimates | {"sigma2": variance}).items(), std_errors)
+    return [
+        {"term": term, "estimate": value, "std_error": error} for (term, value), error in listed
+    ]
+
+
 def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma | None:
     """Fit by conditional sum of squares.
 
@@ -121,7 +176,8 @@ def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma |
     centre = values.mean() if with_constant else 0.0
     target = values[p:] - centre
     regressors = np.c_[_lagged(values - centre, p)[p:], np.ones((count, int(with_constant)))]
-    estimate, errors = _least_squares(target, regressors, p, q) if size else (np.empty(0), target)
+    white_noise = np.empty(0), target, True
+    estimate, errors, converged = _least_squares(target, regressors, p, q) if size else white_noise
     variance = errors @ errors / count
     if not variance > 1e-20 * np.mean((values - centre) ** 2):
         return None
@@ -129,13 +185,13 @@ def fit_arma(values: np.ndarray, p: int, q: int, with_constant: bool) -> Arma |
     ma = estimate[size - q :]
     constant = estimate[p] + centre * (1 - ar.sum()) if with_constant else 0.0
     aic = len(values) * (math.log(2 * math.pi * variance) + 1) + 2 * (size + 1)
-    return Arma(ar, ma, float(constant), errors, aic)
+    return Arma(ar, ma, float(constant), errors, aic, converged)
 
 
 def _least_squares(
     target: np.ndarray, regressors: np.ndarray, p: int, q: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt from white noise: the coefficients, MA terms last, and the errors."""
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Levenberg-Marquardt from white noise: coefficients (MA last), errors, and if it converged."""
     linear = regressors.shape[1]
     estimate = np.zeros(linear + q)
     errors = target
@@ -159,8 +215,8 @@ def _least_squares(
                     break
             damping *= 5
         if before - errors @ errors <= MIN_IMPROVEMENT * before:
-            break
-    return estimate, errors
+            return estimate, errors, True
+    return estimate, errors, False
 
 
 def _is_stable(coefficients: np.ndarray) -> bool:

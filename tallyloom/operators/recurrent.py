@@ -2,12 +2,13 @@
 
 Each pass, every task runs mini-batch Adam over its own windows and Spark averages the weights
 (local SGD; Stich 2019). Only the weights, a few kilobytes, leave the executors. The network sees
-changes of the log-scaled series, so that large and small series teach it alike.
+changes of the log-scaled series, so that large and small series teach it alike. It predicts the
+next weeks directly, so its errors are never fed back to grow.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -47,15 +48,20 @@ def _door_slope(opening: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Lstm:
-    """A one-layer LSTM that maps the last ``lookback`` changes to the next one."""
+    """A one-layer LSTM from the last ``lookback`` changes to each of the next ``reach`` levels.
+
+    Its output for a day is the change until then, divided by the root of the days ahead.
+    """
 
     weights: np.ndarray
     hidden: int
     lookback: int
+    reach: int
 
     def _parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Views of the gate matrix, whose rows are [state, input, bias], and the output weights."""
-        return flat[: -self.hidden].reshape(self.hidden + 2, -1), flat[-self.hidden :]
+        gates, readout = np.split(flat, [-self.hidden * self.reach])
+        return gates.reshape(self.hidden + 2, -1), readout.reshape(self.hidden, -1)
 
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, list[_Step]]:
         """Predictions for a batch of windows, and the steps that led to them."""
@@ -76,11 +82,11 @@ class Lstm:
         """The gradient of the batch's mean Huber loss, by backpropagation through time."""
         gates, readout = self._parts(self.weights)
         predictions, steps = self.forward(windows)
-        error = np.clip(predictions - targets, -1, 1) / len(targets)
+        error = np.clip(predictions - targets, -1, 1) / targets.size
         total = np.zeros_like(self.weights)
         to_gates, to_readout = self._parts(total)
-        to_readout += error @ (steps[-1].emit * steps[-1].shown)
-        to_state, to_memory = np.outer(error, readout), 0.0
+        to_readout += (steps[-1].emit * steps[-1].shown).T @ error
+        to_state, to_memory = error @ readout.T, 0.0
         for step in reversed(steps):
             to_memory = to_memory + to_state * step.emit * (1 - step.shown**2)
             to_sums = np.hstack(
@@ -97,50 +103,54 @@ class Lstm:
         return total
 
     def forecast(self, history: np.ndarray, horizon: int) -> dict:
-        """Continue one series by feeding the network its own predictions."""
+        """Continue one series. Beyond the network's reach, its last level is the best guess."""
         levels = np.arcsinh(history)
-        changes = [0.0] * self.lookback + list(np.diff(levels) * CHANGE_SCALE)
-        for _ in range(horizon):
-            changes.append(self.forward(np.array([changes[-self.lookback :]]))[0][0])
-        ahead = levels[-1] + np.cumsum(changes[len(changes) - horizon :]) / CHANGE_SCALE
-        # Small errors compound over a long horizon; the range seen so far keeps them in bounds.
-        return {"forecast": np.sinh(np.clip(ahead, levels.min(), levels.max()))}
+        changes = np.r_[np.zeros(self.lookback), np.diff(levels) * CHANGE_SCALE]
+        (outputs,), _ = self.forward(changes[None, -self.lookback :])
+        ahead = levels[-1] + outputs * self.spreads / CHANGE_SCALE
+        return {"forecast": np.sinh(ahead[np.minimum(np.arange(horizon), self.reach - 1)])}
+
+    @property
+    def spreads(self) -> np.ndarray:
+        """How far a random walk strays by each day ahead, in daily steps."""
+        return np.sqrt(np.arange(1, self.reach + 1))
 
 
 def fit_lstm(
     df: DataFrame,
     series: Series,
     lookback: int = 14,
+    reach: int = 21,
     hidden: int = 16,
     passes: int = 8,
     seed: int = 42,
 ) -> Lstm:
-    """Train on every window of ``lookback`` changes in every series."""
+    """Train on every window of ``lookback`` changes that ``reach`` more follow."""
     level = F.asinh(series.value) * CHANGE_SCALE
-    recent = series.in_time.rowsBetween(-lookback, Window.currentRow)
+    recent = series.in_time.rowsBetween(1 - lookback - reach, Window.currentRow)
     windows = (
         df.withColumn("_change", level - F.lag(level).over(series.in_time))
         .select(
             F.xxhash64(F.lit(seed), *series.keys, series.ts).alias("draw"),
             F.collect_list("_change").over(recent).alias("window"),
         )
-        .where(F.size("window") > lookback)
+        .where(F.size("window") == lookback + reach)
     )
     shuffled = training_layout(windows, ["draw"]).select("window")
-    size = (hidden + 2) * 4 * hidden + hidden
-    model = Lstm(np.random.default_rng(seed).normal(0, 0.15, size), hidden, lookback)
+    size = (hidden + 2) * 4 * hidden + hidden * reach
+    model = Lstm(np.random.default_rng(seed).normal(0, 0.15, size), hidden, lookback, reach)
     for _ in range(passes):
         trained = shuffled.mapInArrow(partial(_train, model), "slot long, weight double, rows long")
         # Rounding hides the order in which the tasks' weights were added up.
         mean = F.round(F.sum(F.col("weight") * F.col("rows")) / F.sum("rows"), 9)
         averaged = sorted(trained.groupBy("slot").agg(mean).collect())
         if averaged:
-            model = Lstm(np.array([weight for _, weight in averaged]), hidden, lookback)
+            model = replace(model, weights=np.array([weight for _, weight in averaged]))
     return model
 
 
 def _train(start: Lstm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model = Lstm(start.weights.copy(), start.hidden, start.lookback)
+    model = replace(start, weights=start.weights.copy())
     weights = model.weights
     momentum = energy = 0.0
     updates = rows = 0
@@ -148,7 +158,8 @@ def _train(start: Lstm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         windows = to_matrix(batch["window"])
         rows += len(windows)
         for chunk in np.array_split(windows, math.ceil(len(windows) / BATCH_ROWS)):
-            gradient = model.gradient(chunk[:, :-1], chunk[:, -1])
+            seen, coming = np.hsplit(chunk, [model.lookback])
+            gradient = model.gradient(seen, coming.cumsum(axis=1) / model.spreads)
             updates += 1
             momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
             energy += (1 - ENERGY_DECAY) * (gradient**2 - energy)

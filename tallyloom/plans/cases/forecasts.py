@@ -1,13 +1,16 @@
-"""Forecasts of each state's smoothed cases, trained on the first 70% of its days."""
+"""Forecasts of smoothed cases, per state or nationwide, trained on the first 70% of the days."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import timeseries
-from tallyloom.operators.arima import arima_forecast, auto_arima
-from tallyloom.operators.profiling import histogram
+from tallyloom.operators.arima import arima_forecast, auto_arima, coefficient_tests
+from tallyloom.operators.profiling import histogram, kernel_density
 from tallyloom.operators.recurrent import fit_lstm, lstm_forecast
 from tallyloom.operators.stationarity import adf_test
+from tallyloom.plans.cases.reports import national_series
 from tallyloom.plans.cases.series import RESIDUALS, SMOOTHED, smoothed_cases
 from tallyloom.runtime import in_parallel, materialize
 from tallyloom.sources.reports import Tables, publish
@@ -19,7 +22,11 @@ STATE = list(SMOOTHED.keys)
 
 def modelled_days(spark: SparkSession, folder: str) -> DataFrame:
     """The smoothed days of the states with enough of them to model, split in time."""
-    days = smoothed_cases(spark, folder).select(*STATE, SMOOTHED.ts, SMOOTHED.value)
+    return _split_in_time(smoothed_cases(spark, folder))
+
+
+def _split_in_time(smoothed: DataFrame) -> DataFrame:
+    days = smoothed.select(*STATE, SMOOTHED.ts, SMOOTHED.value)
     return timeseries.time_split(days, SMOOTHED).where(F.col("day_count") >= MIN_DAYS)
 
 
@@ -29,11 +36,18 @@ def _training(days: DataFrame) -> DataFrame:
 
 def _fitted_models(days: DataFrame) -> DataFrame:
     """One row per state: its history, its chosen order and the refitted model."""
-    spans = days.groupBy(*STATE).agg(
-        F.max("horizon").alias("test_days"), F.min(SMOOTHED.ts).alias("first_day")
+    spanned = days.withColumns(
+        {
+            "test_days": F.col("day_count") - F.col("train_days"),
+            "first_day": F.date_sub(SMOOTHED.ts, F.col("train_days") + F.col("horizon") - 1),
+        }
     )
-    orders = auto_arima(_training(days), SMOOTHED)
-    return materialize(arima_forecast(materialize(orders).join(spans, STATE), "test_days"))
+    series = replace(SMOOTHED, keys=(*STATE, "test_days", "first_day"))
+    return materialize(arima_forecast(auto_arima(_training(spanned), series), "test_days"))
+
+
+def _orders_tried(orders: DataFrame) -> DataFrame:
+    return orders.select(*STATE, "d", F.inline("tried")).withColumn("failed", F.isnull("aic"))
 
 
 def _by_test_day(days: DataFrame, models: DataFrame, **arrays: str) -> DataFrame:
@@ -67,14 +81,12 @@ def case_arima_order_search(
     orders = materialize(
         auto_arima(_training(modelled_days(spark, folder)), SMOOTHED).drop("history")
     )
-    tried = orders.select(*STATE, "d", F.inline("tried")).withColumn("failed", F.isnull("aic"))
-    return publish(spark, output, {"orders": orders.drop("tried"), "orders_tried": tried})["orders"]
+    tables = {"orders": orders.drop("tried"), "orders_tried": _orders_tried(orders)}
+    return publish(spark, output, tables)["orders"]
 
 
-def run_arima_forecast(spark: SparkSession, folder: str, output: str | None = None) -> Tables:
-    """Choose, fit and evaluate an ARIMA model per state, with diagnostics of its residuals."""
-    days = materialize(modelled_days(spark, folder))
-    models = _fitted_models(days)
+def _forecast_tables(days: DataFrame, models: DataFrame) -> dict:
+    """Forecasts with their errors, the models, and diagnostics of their residuals."""
     steps = materialize(
         _by_test_day(days, models, forecast="fit.forecast", margin="fit.half_width")
     )
@@ -94,15 +106,13 @@ def run_arima_forecast(spark: SparkSession, folder: str, output: str | None = No
         "rmse",
         "meets_target",
     )
-    day = F.date_add("first_day", F.col("p") + F.col("d") + F.col("place")).alias(RESIDUALS.ts)
-    residuals = models.select("*", F.posexplode("fit.residuals").alias("place", "residual"))
-    residuals = residuals.select(*STATE, day, "residual")
-    coefficients = ["fit.ar", "fit.ma", "fit.constant", "fit.sigma"]
-    tables = {
+    coefficients = ["fit.ar", "fit.ma", "fit.constant", "fit.sigma", "fit.converged"]
+    residuals = _residuals(models)
+    return {
         "forecasts": forecasts,
         "errors": errors,
         "models": models.select(
-            *STATE, "p", "d", "q", *coefficients, F.isnull("fit.sigma").alias("failed")
+            *STATE, *"pdq", *coefficients, F.isnull("fit.sigma").alias("failed")
         ),
         "stationarity": adf_test(days, SMOOTHED),
         "residuals": residuals,
@@ -110,6 +120,73 @@ def run_arima_forecast(spark: SparkSession, folder: str, output: str | None = No
         "residual_quantiles": timeseries.qq_points(residuals, RESIDUALS),
         "ljung_box": timeseries.ljung_box(residuals, RESIDUALS),
     }
+
+
+def _coefficient_tables(models: DataFrame) -> dict:
+    residuals = _residuals(models)
+    return {
+        "coefficient_tests": coefficient_tests(models, STATE),
+        "residual_histogram": lambda: histogram(residuals, "residual", RESIDUAL_BINS, STATE),
+        "residual_density": lambda: kernel_density(residuals, "residual", STATE),
+    }
+
+
+def _residuals(models: DataFrame) -> DataFrame:
+    day = F.date_add("first_day", F.col("p") + F.col("d") + F.col("place")).alias(RESIDUALS.ts)
+    residuals = models.select("*", F.posexplode("fit.residuals").alias("place", "residual"))
+    return residuals.select(*STATE, day, "residual")
+
+
+def run_arima_forecast(spark: SparkSession, folder: str, output: str | None = None) -> Tables:
+    """Choose, fit and evaluate an ARIMA model per state, with diagnostics of its residuals."""
+    days = materialize(modelled_days(spark, folder))
+    return publish(spark, output, _forecast_tables(days, _fitted_models(days)))
+
+
+def case_arima_coefficient_tests(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """How certain each state's ARIMA coefficients are, with the model's information criteria.
+
+    The histogram and density curve of each model's training residuals are published beside it.
+    """
+    models = _fitted_models(modelled_days(spark, folder))
+    return publish(spark, output, _coefficient_tables(models))["coefficient_tests"]
+
+
+def run_national_forecast(
+    spark: SparkSession, cases_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
+    """Test, model and forecast the national series of a report file, and diagnose the model.
+
+    ``days`` has every day with its residual or its forecast. The other tables are those of the
+    states' forecasts, for one state named ``national``.
+    """
+    series = national_series(spark, cases_csv, multiline).withColumnRenamed("scope", *STATE)
+    days = materialize(_split_in_time(series))
+    models = _fitted_models(days)
+    tables = _forecast_tables(days, models) | _coefficient_tables(models)
+    fitted = [F.when(~F.col("failed"), F.col(name)).alias(name) for name in ("p", "q", "ar", "ma")]
+    model = tables["models"].select(
+        *STATE, fitted[0], "d", *fitted[1:]
+    ).join(tables["errors"], STATE)
+    day, bounds = [*STATE, SMOOTHED.ts], ["forecast", "lower", "upper"]
+    joined = (
+        days.join(model, STATE)
+        .join(tables["residuals"], day, "left")
+        .join(tables["forecasts"].select(*day, *bounds), day, "left")
+    )
+    tables |= {
+        "days": joined.select(
+            SMOOTHED.ts,
+            F.when(F.col("horizon") > 0, "test").otherwise("train").alias("split"),
+            F.col(SMOOTHED.value).alias("actual"),
+            *("p", "d", "q", "ar", "ma", "residual", *bounds, "mse", "rmse", "mae", "meets_target"),
+        ),
+        "errors": model.drop("ar", "ma"),
+        "orders_tried": _orders_tried(models),
+        "autocorrelation": timeseries.partial_autocorrelation(days, SMOOTHED),
+    }
     return publish(spark, output, tables)
 
 

@@ -20,7 +20,7 @@ from tallyloom.operators.timeseries import WEEK, Series
 from tallyloom.plans.cases.series import CASES, REPORT_SCHEMA, recent_reports
 from tallyloom.runtime import materialize
 from tallyloom.sources.delimited import delimited_scan
-from tallyloom.sources.reports import Tables, publish, wide_or_long
+from tallyloom.sources.reports import Tables, publish
 from tallyloom.sources.tables import load_table
 
 NATION = Series(keys=("scope",), ts=CASES.ts, value=CASES.value)
@@ -30,13 +30,19 @@ HOTSPOTS = 4
 log = logging.getLogger(__name__)
 
 
-def run_national_report(spark: SparkSession, cases_csv: str, output: str | None = None) -> Tables:
+def national_series(spark: SparkSession, cases_csv: str, multiline: bool) -> DataFrame:
+    """The gap-free, smoothed daily totals of all reports in a file, with or without a state."""
+    schema = "report_date date, cases_new int"
+    reports = recent_reports(delimited_scan(spark, cases_csv, schema, multiline=multiline))
+    daily = timeseries.daily_series(reports.withColumn("scope", F.lit("national")), NATION)
+    return timeseries.smooth_series(daily, NATION)
+
+
+def run_national_report(
+    spark: SparkSession, cases_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Build the national daily series and explore its distribution, outliers, trend and rhythm."""
-    reports = delimited_scan(spark, cases_csv, "report_date date, cases_new int", multiline=True)
-    daily = timeseries.daily_series(
-        recent_reports(reports).withColumn("scope", F.lit("national")), NATION
-    )
-    series = materialize(timeseries.smooth_series(daily, NATION))
+    series = materialize(national_series(spark, cases_csv, multiline))
     smoothed = series.dropna(subset="smoothed")
     smooth = NATION.of("smoothed")
     parts = materialize(timeseries.seasonal_decompose(series, NATION))
@@ -102,11 +108,16 @@ def state_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return _ranked_states(weekly_cases(load_table(spark, folder, "case_counts")))
 
 
-def run_hotspot_report(spark: SparkSession, cases_csv: str, output: str | None = None) -> Tables:
+def run_hotspot_report(
+    spark: SparkSession, cases_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Total cases per state and week, rank the states, and pick out the hardest hit."""
-    reports = materialize(delimited_scan(spark, cases_csv, REPORT_SCHEMA, multiline=True))
-    recent = recent_reports(reports)
-    weekly = materialize(weekly_cases(reports))
+    reports = recent_reports(delimited_scan(spark, cases_csv, REPORT_SCHEMA, multiline=multiline))
+    # The file is read once, into a count of each distinct report that all tables start from.
+    counts = materialize(reports.groupBy(reports.columns).count())
+    recent = counts.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
+    totals = counts.withColumn("cases_new", F.col(CASES.value) * F.col("count")).drop(CASES.value)
+    weekly = materialize(weekly_cases(totals))
     tables = {
         "hotspots": weekly_hotspots(weekly),
         "coverage": recent.select(
@@ -116,9 +127,7 @@ def run_hotspot_report(spark: SparkSession, cases_csv: str, output: str | None =
             F.count_if(F.isnull(CASES.value)).alias("null_counts"),
         ),
         "state_averages": lambda: _ranked_states(weekly),
-        "state_by_week": wide_or_long(
-            lambda: pivot_mean(weekly, CASES.keys, "week_end", "weekly_cases"), weekly
-        ),
+        "state_by_week": lambda: pivot_mean(weekly, CASES.keys, "week_end", "weekly_cases"),
         "daily_statistics": lambda: describe(recent, [CASES.value]),
         "weekly_statistics": lambda: describe(weekly, ["weekly_cases"]),
         "weekly_boxes": lambda: box_stats(weekly, "weekly_cases", CASES.keys),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import timeseries
-from tallyloom.operators.arima import arima_forecast, auto_arima, fit_arma
+from tallyloom.operators.arima import arima_forecast, auto_arima, coefficient_tests, fit_arma
 from tallyloom.operators.recurrent import Lstm, fit_lstm, lstm_forecast
 from tallyloom.operators.stationarity import adf_test, kpss_statistic, series_arrays
 from tests.support import executed_plan, records, tuples
@@ -175,17 +175,45 @@ def test_forecasts_follow_their_closed_forms(table):
     )
 
 
+def test_standard_errors_match_numerical_gradients_of_each_days_likelihood(table):
+    shocks, history = np.random.default_rng(5).normal(0, 2, 301), [10.0]
+    for now, before in zip(shocks[1:], shocks):
+        history.append(10 + 0.6 * (history[-1] - 10) + now + 0.3 * before)
+    rows = [("arma", history, 1, 0, 1, 3), ("line", list(range(40)), 0, 1, 0, 3)]
+    rows += [("zigzag", [0, 1] * 20, 0, 1, 0, 3), ("failed", history, None, 0, None, 3)]
+    orders = table(rows, "key string, history array<double>, p int, d int, q int, ahead int")
+    tests = records(coefficient_tests(arima_forecast(orders, "ahead"), ["key"]), "key", "term")
+    *terms, singular = tests
+
+    def by_day(ar, mean, ma, variance):
+        errors = [0.0]
+        for now, before in zip(history[1:], history):
+            errors.append(now - mean - ar * (before - mean) - ma * errors[-1])
+        return -(np.log(2 * np.pi * variance) + np.square(errors[1:]) / variance) / 2
+
+    at = np.array([term["estimate"] for term in terms])
+    gradients = np.array([(by_day(*at + h) - by_day(*at - h)) / 2e-6 for h in 1e-6 * np.eye(4)])
+    expected = np.sqrt(np.linalg.inv(gradients @ gradients.T).diagonal())
+    assert [term["term"] for term in tests] == ["ar1", "const", "ma1", "sigma2", "sigma2"]
+    assert [term["std_error"] for term in terms] == pytest.approx(expected, rel=1e-4)
+    assert terms[2]["p_value"] == pytest.approx(
+        2 * NormalDist().cdf(-terms[2]["z_value"]), abs=1e-10
+    )
+    assert terms[0]["bic"] == pytest.approx(4 * math.log(300) - 2 * by_day(*at).sum())
+    assert (singular["key"], singular["std_error"], singular["p_value"]) == ("zigzag", None, None)
+
+
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights = random.normal(0, 0.4, 63)
+    weights = random.normal(0, 0.4, 66)
     windows = random.normal(size=(5, 4))
-    targets = random.normal(0, 0.2, 5)
+    targets = random.normal(0, 0.2, (5, 2))
 
     def loss(at):
-        return np.mean((Lstm(at, 3, 4).forward(windows)[0] - targets) ** 2) / 2
+        return np.mean((Lstm(at, 3, 4, 2).forward(windows)[0] - targets) ** 2) / 2
 
-    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(63)]
-    assert Lstm(weights, 3, 4).gradient(windows, targets) == pytest.approx(numeric, abs=1e-8)
+    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(66)]
+    assert Lstm(weights, 3, 4, 2).gradient(windows, targets) == pytest.approx(numeric, abs=1e-8)
 
 
 def test_lstm_beats_the_last_value_on_held_out_waves(panel):
