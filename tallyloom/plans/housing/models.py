@@ -42,49 +42,62 @@ def _score_file(
     spark: SparkSession,
     blocks_csv: str,
     output: str | None,
+    multiline: bool,
     model: Callable[[DataFrame], DataFrame],
 ) -> Tables:
     """Apply ``model`` to the file, and publish its rows as headered CSV named ``scored``."""
-    blocks = materialize(csv_scan_named(spark, blocks_csv, BLOCK_SCHEMA, multiline=True))
+    blocks = materialize(csv_scan_named(spark, blocks_csv, BLOCK_SCHEMA, multiline=multiline))
     scored = materialize(model(blocks))
     publish(spark, output, {}, exports={"scored": partial(csv_sink, scored)})
     return {"scored": scored}
 
 
-def run_tree_classify(spark: SparkSession, blocks_csv: str, output: str | None = None) -> Tables:
+def run_tree_classify(
+    spark: SparkSession, blocks_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Predict each block's proximity to the ocean with a decision tree of depth 4."""
     model = partial(tree_classify, id_col=ID, features=NEIGHBOURHOOD, label=PROXIMITY, max_depth=4)
-    return _score_file(spark, blocks_csv, output, model)
+    return _score_file(spark, blocks_csv, output, multiline, model)
 
 
-def run_tree_regress(spark: SparkSession, blocks_csv: str, output: str | None = None) -> Tables:
+def run_tree_regress(
+    spark: SparkSession, blocks_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Predict each block's house value with a regression tree of depth 5."""
     model = partial(tree_regress, id_col=ID, features=HOUSING_STOCK, target=VALUE, max_depth=5)
-    return _score_file(spark, blocks_csv, output, model)
+    return _score_file(spark, blocks_csv, output, multiline, model)
 
 
-def run_knn_classify(spark: SparkSession, blocks_csv: str, output: str | None = None) -> Tables:
+def run_knn_classify(
+    spark: SparkSession, blocks_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Predict each block's proximity to the ocean by the vote of its five nearest neighbours."""
     model = partial(knn_classify, id_col=ID, features=NEIGHBOURHOOD, label=PROXIMITY)
-    return _score_file(spark, blocks_csv, output, model)
+    return _score_file(spark, blocks_csv, output, multiline, model)
 
 
-def run_knn_regress(spark: SparkSession, blocks_csv: str, output: str | None = None) -> Tables:
+def run_knn_regress(
+    spark: SparkSession, blocks_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Predict each block's house value as the mean of its five nearest neighbours."""
     model = partial(knn_regress, id_col=ID, features=LOCATION_AND_INCOME, target=VALUE)
-    return _score_file(spark, blocks_csv, output, model)
+    return _score_file(spark, blocks_csv, output, multiline, model)
 
 
-def run_linear_regress(spark: SparkSession, blocks_csv: str, output: str | None = None) -> Tables:
+def run_linear_regress(
+    spark: SparkSession, blocks_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Predict each block's house value by multiple linear regression."""
 
     def model(blocks: DataFrame) -> DataFrame:
         return linear_regression(blocks.drop(PROXIMITY), LOCATION_AND_INCOME, VALUE)
 
-    return _score_file(spark, blocks_csv, output, model)
+    return _score_file(spark, blocks_csv, output, multiline, model)
 
 
-def run_kmeans_clusters(spark: SparkSession, blocks_csv: str, output: str | None = None) -> Tables:
+def run_kmeans_clusters(
+    spark: SparkSession, blocks_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Group the blocks into five clusters, of which the first three have names."""
 
     def model(blocks: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def run_kmeans_clusters(spark: SparkSession, blocks_csv: str, output: str | None
         clustered = kmeans_cluster(blocks, ID, NEIGHBOURHOOD, k=5)
         return clustered.select(*blocks.columns, "cluster", name, "distance")
 
-    return _score_file(spark, blocks_csv, output, model)
+    return _score_file(spark, blocks_csv, output, multiline, model)
 
 
 def run_gradient_descent(spark: SparkSession, folder: str, output: str | None = None) -> Tables:
