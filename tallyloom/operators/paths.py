@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,7 @@ from tallyloom.runtime import arrow_table, materialize_table
 SEARCH = ["graph", "search"]
 BLOCK = ["graph", "block"]
 PIECE = ["graph", "search", "block"]
+SEARCHES_PER_LANE = 64
 
 _IDS = pa.list_(pa.int64())
 _LABEL = {"node": _IDS, "cost": pa.list_(pa.float64()), "previous": _IDS, "previous_block": _IDS}
@@ -71,9 +72,9 @@ def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
     waiting = active = _first_offers(sources)
     resting, finished = [], []
     while True:
-        needed = edges.join(waiting.select(BLOCK).distinct(), BLOCK, "left_semi")
-        blocks = cogroup(active, needed, BLOCK)
-        relaxed = blocks.applyInArrow(_relax_block, from_arrow_schema(_LABELS))
+        relaxed = _in_lanes(active, edges, waiting).applyInArrow(
+            _relax_block, from_arrow_schema(_LABELS)
+        )
         state = materialize_table(reduce(DataFrame.unionByName, resting, relaxed))
         settled = state.where(F.isnull("frontier"))
         waiting = materialize_table(_waiting_pieces(state))
@@ -85,6 +86,18 @@ def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
         active = state.join(waiting, PIECE)
 
 
+def _in_lanes(active: DataFrame, edges: DataFrame, waiting: DataFrame) -> PandasCogroupedOps:
+    """Split a block with many searches into *lanes*, each with its own copy of the edges."""
+    lanes = waiting.groupBy(BLOCK).agg(F.ceil(F.count("*") / SEARCHES_PER_LANE).alias("lanes"))
+    own_lane = F.pmod(F.xxhash64("search"), F.col("lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    return cogroup(
+        active.join(lanes, BLOCK).withColumn("lane", own_lane),
+        edges.join(lanes, BLOCK).withColumn("lane", every_lane),
+        [*BLOCK, "lane"],
+    )
+
+
 def _first_offers(sources: DataFrame) -> DataFrame:
     return sources.select(
         *_KEYS,
@@ -122,6 +135,8 @@ def _edges_by_source(edges: pa.Table) -> dict[int, list]:
 
 def _relax_block(rows: pa.Table, edges: pa.Table) -> pa.Table:
     """Accept one block's offers and follow them up, for every search that has any."""
+    if not rows.num_rows:
+        return _LABELS.empty_table()
     graph, here = (rows[name][0].as_py() for name in BLOCK)
     leaving = _edges_by_source(edges)
     held = defaultdict(dict)
