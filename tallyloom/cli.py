@@ -56,13 +56,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     required = parameter.default is parameter.empty
     command.add_argument(
-        "--" + parameter.name.replace("_", "-"),
+        flag,
         required=required,
         default=None if required else parameter.default,
         type=parameter.annotation if parameter.annotation in (int, float) else str,
-        nargs="+" if parameter.annotation == list[str] else None,
+        nargs="+" if parameter.annotation in (list[str], Sequence[str]) else None,
         help="the path of a Parquet table" if parameter.annotation is DataFrame else None,
     )
 

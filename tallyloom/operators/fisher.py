@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyloom.operators.inference import contingency_cells
 from tallyloom.runtime import spread
@@ -17,17 +16,29 @@ TIE_FACTOR = 1.0000001
 MAX_ENUMERATED = 250_000
 SIMULATED_TABLES = 250_000
 
-_RESULT = StructType([StructField(name, DoubleType()) for name in ("log_probability", "p_value")])
 _SMALL_LOG_FACTORIALS = np.array([math.lgamma(n + 1) for n in range(256)])
 
 
-def fisher_exact(df: DataFrame, row: str, col: str, keys: Sequence[str] = ()) -> DataFrame:
+def fisher_exact(
+    df: DataFrame,
+    row: str,
+    col: str,
+    keys: Sequence[str] = (),
+    max_enumerated: int = MAX_ENUMERATED,
+) -> DataFrame:
     """The two-sided test for each segment with exactly two rows and at least two ``columns``.
 
     Spark reduces a segment to its few cell counts, and only those reach Python. The p-value is
-    exact while either half of the columns has at most ``MAX_ENUMERATED`` fillings. Larger tables
-    get a seeded Monte Carlo estimate with a standard error of about 0.001.
+    exact while either half of the columns has at most ``max_enumerated`` fillings. Larger tables
+    get a seeded Monte Carlo estimate with a standard error of about 0.001. ``method`` is
+    ``enumerated`` or ``simulated`` accordingly.
     """
+
+    @F.pandas_udf("log_probability double, p_value double, method string")
+    def test_tables(tops: pd.Series, totals: pd.Series) -> pd.DataFrame:
+        results = (_test_table(*table, max_enumerated) for table in zip(tops, totals))
+        return pd.DataFrame(results, columns=["log_probability", "p_value", "method"])
+
     columns = (
         contingency_cells(df, row, col, keys)
         .groupBy(*keys, "col_no")
@@ -44,16 +55,13 @@ def fisher_exact(df: DataFrame, row: str, col: str, keys: Sequence[str] = ()) ->
         F.sort_array(F.collect_list(F.struct("total", "top"))).alias("table"),
     )
     testable = spread(tables.where((F.col("rows") == 2) & (F.col("columns") > 1)))
-    tested = testable.withColumn("test", _test_tables("table.top", "table.total"))
+    tested = testable.withColumn("test", test_tables("table.top", "table.total"))
     return tested.select(*keys, "n", "columns", "test.*")
 
 
-@F.pandas_udf(_RESULT)
-def _test_tables(tops: pd.Series, totals: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_test_table, tops, totals), columns=_RESULT.names)
-
-
-def _test_table(top: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
+def _test_table(
+    top: np.ndarray, totals: np.ndarray, max_enumerated: int
+) -> tuple[float, float, str]:
     """Test one table, given its first row and its column totals in ascending order."""
     if 2 * top.sum() > totals.sum():
         top = totals - top
@@ -62,11 +70,11 @@ def _test_table(top: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
     everything = float(_log_choose(totals.sum(), np.array(drawn)))
     limit = observed + math.log(TIE_FACTOR)
     halves = _balanced_halves(totals, drawn)
-    if max(_filling_count(half, drawn) for half in halves) <= MAX_ENUMERATED:
-        p_value = _enumerated_tail(halves, drawn, limit, everything)
+    if max(_filling_count(half, drawn) for half in halves) <= max_enumerated:
+        method, p_value = "enumerated", _enumerated_tail(halves, drawn, limit, everything)
     else:
-        p_value = _simulated_tail(totals, drawn, limit)
-    return observed - everything, min(1.0, max(p_value, math.exp(observed - everything)))
+        method, p_value = "simulated", _simulated_tail(totals, drawn, limit)
+    return observed - everything, min(1.0, max(p_value, math.exp(observed - everything))), method
 
 
 def _log_factorial(n: np.ndarray) -> np.ndarray:

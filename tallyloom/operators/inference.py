@@ -16,10 +16,8 @@ from tallyloom.functions.distributions import (
 )
 from tallyloom.functions.numeric import finite, safe_ratio
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.profiling import levels
 from tallyloom.runtime import materialize, small_table
 
-MAX_COMPARED_GROUPS = 1_000
 # An unexplained share of variance below this is rounding error, and the fit counts as perfect.
 PERFECT_FIT = 1e-13
 
@@ -235,7 +233,6 @@ def tukey_hsd(
 ) -> DataFrame:
     """Tukey-Kramer differences between all group means, with simultaneous intervals."""
     groups = _group_moments(df, group, value, keys)
-    levels(groups, group, MAX_COMPARED_GROUPS)
     freedom = F.sum("n") - F.count("*")
     designs = groups.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(group, "n", "mean"))).alias("groups"),
@@ -266,14 +263,9 @@ def tukey_hsd(
 
 
 def contingency_cells(df: DataFrame, row: str, col: str, keys: Sequence[str]) -> DataFrame:
-    """The occupied cells of each segment's table, with margins and sorted positions from 1.
-
-    Both variables are categories; more than ``MAX_COMPARED_GROUPS`` values is an error.
-    """
+    """The occupied cells of each segment's table, with margins and sorted positions from 1."""
     counts = df.dropna(subset=[row, col]).groupBy(*keys, row, col).agg(F.count("*").alias("cell"))
     counts = materialize(counts)
-    for variable in (row, col):
-        levels(counts, variable, MAX_COMPARED_GROUPS)
     segment = Window.partitionBy(*keys)
     return (counts.repartition(*keys) if keys else counts).select(
         *keys,

@@ -13,9 +13,7 @@ from tallyloom.operators.joins import lookup_join, null_safe_join
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.quantiles import quartiles, ranked_values
 from tallyloom.operators.relational import to_long, union_results
-from tallyloom.runtime import collect_bounded, materialize, small_table, spread
-
-MAX_PIVOT_LEVELS = 2_000
+from tallyloom.runtime import materialize, small_table, spread
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
@@ -117,10 +115,9 @@ def _percent(part: Column | str, whole: Column | str) -> Column:
 def crosstab(df: DataFrame, row: str, col: str, keys: Sequence[str] = ()) -> DataFrame:
     """Two-way counts with cell, row and column percents; empty cells appear with frequency 0.
 
-    ``row`` may have any number of values, ``col`` as many as a pivot.
+    One value of ``row`` is laid out at a time, so ``col`` should be the variable with fewer values.
     """
     cells = materialize(group_summary(df.dropna(subset=[row, col]), [*keys, row, col]))
-    levels(cells, col)
     margins = cells.groupBy(*keys, col).agg(F.sum("frequency").alias("_column_total"))
     margins = margins.groupBy(*keys).agg(
         F.collect_list(F.struct(col, "_column_total")).alias("_columns"),
@@ -277,10 +274,10 @@ def kernel_density(
     )
 
 
-def levels(df: DataFrame, name: str, limit: int = MAX_PIVOT_LEVELS) -> list:
-    """A column's sorted non-null values, which have to be few enough to become columns."""
+def levels(df: DataFrame, name: str) -> list:
+    """All of a column's non-null values, sorted, for use as columns or as a model's classes."""
     values = df.select(column(name)).where(column(name).isNotNull()).distinct()
-    return sorted(row[0] for row in collect_bounded(values, limit, f"values of {name}"))
+    return sorted(row[0] for row in values.collect())
 
 
 def pivot_mean(df: DataFrame, index: Sequence[str], columns: str, value: str) -> DataFrame:

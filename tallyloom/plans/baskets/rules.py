@@ -11,7 +11,7 @@ from tallyloom.operators.baskets import (
 )
 from tallyloom.runtime import materialize, widen
 from tallyloom.sources.delimited import first_record, headered_text
-from tallyloom.sources.reports import Tables, publish, wide_or_long
+from tallyloom.sources.reports import Tables, publish
 from tallyloom.sources.tables import load_table
 
 
@@ -41,7 +41,7 @@ def run_list_rules(
     tables = {
         "rules": lambda: association_rules(itemsets, min_confidence),
         "itemsets": itemsets,
-        "indicators": wide_or_long(lambda: encode_baskets(baskets, "basket_id"), baskets),
+        "indicators": lambda: encode_baskets(baskets, "basket_id"),
     }
     return publish(spark, output, tables)
 
@@ -57,10 +57,11 @@ def run_indicator_rules(
     output: str | None = None,
     min_support: float = 0.1,
     min_confidence: float = 0.65,
+    multiline: bool = False,
 ) -> Tables:
     """Mine rules from CSV whose header names the products and whose cells say 0 or 1."""
-    products = first_record(spark, indicators_csv, multiline=True)
-    cells = headered_text(spark, indicators_csv, products, multiline=True)
+    products = first_record(spark, indicators_csv, multiline=multiline)
+    cells = headered_text(spark, indicators_csv, products, multiline=multiline)
     baskets = baskets_from_indicators(cells, dict(zip(cells.columns, products)))
     itemsets = frequent_itemsets(baskets, min_support)
     return publish(

@@ -131,11 +131,18 @@ def run_job_load(spark: SparkSession, jobs_csv: str, output: str | None = None)
 
 
 def run_employment_merge(
-    spark: SparkSession, jobs_csv: str, answers_csv: str, output: str | None = None
+    spark: SparkSession,
+    jobs_csv: str,
+    answers_csv: str,
+    output: str | None = None,
+    multiline: bool = False,
 ) -> Tables:
-    """Load both files, pair and clean them, and publish every stage with an audit."""
+    """Load both files, pair and clean them, and publish every stage with an audit.
+
+    Adverts may always hold line breaks; ``multiline`` allows them in the answers too.
+    """
     jobs = _load_jobs(spark, jobs_csv)
-    answers = materialize(csv_scan_typed(spark, answers_csv, ANSWER_FIELDS, multiline=True))
+    answers = materialize(csv_scan_typed(spark, answers_csv, ANSWER_FIELDS, multiline=multiline))
     stages = cleaning_stages(jobs, answers)
     stages["deduplicated"] = materialize(stages["deduplicated"])
     _require_text(stages["deduplicated"], REQUIRED_TEXT)

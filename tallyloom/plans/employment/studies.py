@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import Band, bin_ranges
 from tallyloom.functions.text import blank_to_null
-from tallyloom.operators.fisher import fisher_exact
+from tallyloom.operators.fisher import MAX_ENUMERATED, fisher_exact
 from tallyloom.operators.inference import (
     anova_oneway,
     chi_square,
@@ -81,10 +81,19 @@ def wellbeing_chi_square(spark: SparkSession, folder: str) -> DataFrame:
     return chi_square(_with_status(spark, folder), TYPE, STATUS, ["industry"])
 
 
-def wellbeing_fisher_exact(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company, Fisher's exact test of employment type against well-being status."""
-    tests = fisher_exact(_with_status(spark, folder), TYPE, STATUS, ["comp_name"])
-    return tests.withColumnRenamed("columns", "statuses")
+def wellbeing_fisher_exact(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    max_enumerated: int = MAX_ENUMERATED,
+) -> DataFrame:
+    """Per company, Fisher's exact test of employment type against well-being status.
+
+    The published table also says by which ``method`` each p-value was found.
+    """
+    tests = fisher_exact(_with_status(spark, folder), TYPE, STATUS, ["comp_name"], max_enumerated)
+    published = publish(spark, output, {"tests": tests.withColumnRenamed("columns", "statuses")})
+    return published["tests"].drop("method")
 
 
 def run_hours_study(spark: SparkSession, folder: str, output: str | None = None) -> Tables:
@@ -111,10 +120,10 @@ def hours_tukey_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_productivity_study(
-    spark: SparkSession, answers_csv: str, output: str | None = None
+    spark: SparkSession, answers_csv: str, output: str | None = None, multiline: bool = False
 ) -> Tables:
     """Test on the raw answers whether productivity and well-being differ by employment type."""
-    raw = csv_scan_infer(spark, answers_csv, multiline=True)
+    raw = csv_scan_infer(spark, answers_csv, multiline=multiline)
     numbers = [F.col(name).try_cast("double").alias(name) for name in ANSWERS]
     answers = materialize(raw.select(F.col(TYPE).cast("string").alias(TYPE), *numbers))
     typed = _typed_answers(answers)

@@ -17,7 +17,7 @@ from tallyloom.operators.profiling import (
 )
 from tallyloom.operators.quantiles import box_stats
 from tallyloom.operators.relational import to_long
-from tallyloom.runtime import materialize
+from tallyloom.runtime import materialize_table
 from tallyloom.sources.delimited import delimited_scan
 from tallyloom.sources.reports import Tables, publish
 from tallyloom.sources.tables import load_table
@@ -46,9 +46,12 @@ def _boxes_by_type(posts: DataFrame, methods: Sequence[str]) -> DataFrame:
     return box_stats(values, "value", ["post_type", "measure"], methods)
 
 
-def run_post_report(spark: SparkSession, posts_csv: str, output: str | None = None) -> Tables:
+def run_post_report(
+    spark: SparkSession, posts_csv: str, output: str | None = None, multiline: bool = False
+) -> Tables:
     """Profile a semicolon-separated export, fill its gaps with means and total the interactions."""
-    posts = materialize(delimited_scan(spark, posts_csv, POST_SCHEMA, sep=";", multiline=True))
+    export = delimited_scan(spark, posts_csv, POST_SCHEMA, sep=";", multiline=multiline)
+    posts = materialize_table(export)
     filled = impute_mean(posts, METRICS).withColumns(
         {
             "type_code": map_values("post_type", TYPE_CODES),
