@@ -1,11 +1,15 @@
 """Whole jobs and the queries that have no SQL, checked by what their results must satisfy."""
 
 import math
+import re
+import shutil
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import onnxruntime
 import pytest
+from tokenizers import Tokenizer
 
 from tallyloom.cli import main
 from tallyloom.functions.stemming import stem
@@ -188,6 +192,17 @@ def test_descent_ends_at_the_least_squares_line(spark, odd_dir):
     assert report["descent"].count() == methods["descent"][0]["steps"] + 1
 
 
+def _lloyd_cost(vectors, seed):
+    centres = np.random.default_rng(seed).choice(np.unique(vectors, axis=0), 5, replace=False)
+    for _ in range(40):
+        squares = (vectors**2).sum(axis=1) - 2 * centres @ vectors.T + np.c_[
+            (centres**2).sum(axis=1)
+        ]
+        nearest = squares.argmin(axis=0)
+        centres = np.array([vectors[nearest == c].mean(axis=0) for c in np.unique(nearest)])
+    return squares.min(axis=0).sum()
+
+
 def test_comments_lie_nearest_to_their_own_theme(spark, odd_dir):
     rows = records(topics.comment_topic_sentiment(spark, odd_dir))
     weights = run_sql(comment_sql.COMMENT_TFIDF, odd_dir)
@@ -201,6 +216,8 @@ def test_comments_lie_nearest_to_their_own_theme(spark, odd_dir):
         np.linalg.norm(vectors - vectors[themes == t].mean(axis=0), axis=1) for t in range(5)
     ]
     assert np.mean(np.argmin(distances, axis=0) == themes) >= 0.99
+    cost = np.square(np.choose(themes, distances)).sum()
+    assert cost <= 1.02 * min(_lloyd_cost(vectors, seed) for seed in range(10))
     for members in _grouped(rows, "topic").values():
         mean = np.mean([row["sentiment_score"] for row in members])
         assert (
@@ -253,14 +270,14 @@ def test_embedding_resumes_after_a_failed_batch(spark, data_dir, tmp_path):
     job = spark, list(map(str, files)), load_words(spark, data_dir), str(tmp_path / "target")
 
     class FailsOnBadSkin(ingest.WordVectorEncoder):
-        def embed_corpus(self, df, id_col, text):
+        def embed_corpus(self, df, keys, text):
             if ("bad skin",) in tuples(df, text):
                 raise RuntimeError("planted crash")
-            return super().embed_corpus(df, id_col, text)
+            return super().embed_corpus(df, keys, text)
 
     with pytest.raises(RuntimeError, match="planted crash"):
-        ingest.run_embed_upsert(*job, files_per_batch=2, encoder=FailsOnBadSkin(job[2]))
-    tables = ingest.run_embed_upsert(*job, files_per_batch=2)
+        ingest.run_embed_upsert(*job, batch_bytes=1, encoder=FailsOnBadSkin(job[2]))
+    tables = ingest.run_embed_upsert(*job, batch_bytes=1)
     assert tuples(tables["comments"], "comment_id", "cleaned_text") == [
         ("a", "bad skin"),
         ("b", "kept"),
@@ -271,6 +288,69 @@ def test_embedding_resumes_after_a_failed_batch(spark, data_dir, tmp_path):
     assert tuples(too_few, "topic", "topic_size") == [(-1, 2)]
 
 
+def test_without_version_numbers_the_later_file_and_the_later_record_win(spark, data_dir, tmp_path):
+    # Made-up deliveries with the ten columns of the platform's export.
+    header = "commentId,textOriginal,kind," + ",".join(
+        set(ingest.API_HEADERS) - {"commentId", "textOriginal"}
+    )
+    files = [tmp_path / name for name in ("z.csv", "gone.csv", "a.csv")]
+    files[0].write_text(f'{header}\na,old,k\nb,"two\nlines",k\nb,newer,""\n,orphan\n')
+    files[2].write_text(f"{header}\nb,the\na,newest\n")
+    job = spark, list(map(str, files)), load_words(spark, data_dir), str(tmp_path / "target")
+    for batch_bytes in (1, 10**6):
+        stored = ingest.run_file_order_upsert(*job, batch_bytes)["comments"]
+        found = tuples(stored, "comment_id", "text_original", "kind", "file_position", "record_no")
+        assert found == [("a", "newest", None, 3, 2), ("b", "newer", None, 1, 3)]
+
+
+def test_a_later_delivery_leaves_the_topic_mix_of_earlier_ones_alone(spark, data_dir, tmp_path):
+    shutil.copy(f"{data_dir}/word_list.parquet", tmp_path)
+    earlier = corpus.load_comments(spark, data_dir).where("file_no <= 3")
+    earlier.write.parquet(f"{tmp_path}/video_comments.parquet")
+    before = tuples(topics.comment_topic_drift(spark, str(tmp_path), topic_count=4))
+    after = tuples(topics.comment_topic_drift(spark, data_dir, topic_count=4))
+    assert before == after[: len(before)] and after[len(before)][0] == 4
+
+
+def test_transformer_embeddings_equal_the_model_run_on_each_text_alone(spark, data_dir):
+    files = {row["file_name"]: row["content"] for row in run_sql("FROM encoder_files", data_dir)}
+    model = onnxruntime.InferenceSession(files["model.onnx"])
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
+    tokenizer.enable_truncation(512)
+    rows = records(ingest.comment_transformer_embeddings(spark, data_dir))
+    assert len(rows) == ingest.stored_embeddings(spark, data_dir).count()
+    for row in rows:
+        ids = np.array([tokenizer.encode(row["cleaned_text"]).ids])
+        states = model.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0]
+        mean = states[0].mean(axis=0)
+        assert row["embedding"] == pytest.approx(mean / np.linalg.norm(mean), abs=1e-4)
+
+
+def test_review_embeddings_average_the_words_that_are_not_masked(spark, odd_dir):
+    vectors = {
+        w["word"]: w["word_vector"] for w in run_sql("FROM word_list WHERE NOT is_stop", odd_dir)
+    }
+    texts = {r["review_id"]: r["review"] or "" for r in run_sql("FROM drug_reviews", odd_dir)}
+    rows = records(wording.review_embeddings(spark, odd_dir))
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = re.findall("[a-z]+", texts[row["review_id"]].lower())
+        pooled = [vectors[word] for word in words if word in vectors]
+        assert row["pooled_words"] == len(pooled)
+        if pooled:
+            total = np.sum(pooled, axis=0)
+            assert row["embedding"] == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
+
+
+def test_the_lstm_stays_near_the_last_value_forecast_without_any_clipping(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.01"))
+    yardstick = dict(
+        tuples(forecasts.case_random_walk_backtest(spark, folder), "state_name", "rmse")
+    )
+    errors = dict(tuples(forecasts.case_lstm_forecast(spark, folder), "state_name", "lstm_rmse"))
+    assert np.median([rmse / yardstick[s] for s, rmse in errors.items() if yardstick[s]]) < 1.1
+
+
 def test_merging_resumes_at_the_first_uncommitted_delivery(spark, data_dir, tmp_path):
     deliveries = corpus.load_comments(spark, data_dir)
     ingest.merge_deliveries(deliveries.where("file_no <= 4"), str(tmp_path))
