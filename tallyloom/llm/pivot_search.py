@@ -160,9 +160,8 @@ def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    vectors, pivots = _widen(
-        vectors.astype(float), pivots.shape[1]
-    ), _widen(pivots, vectors.shape[1])
+    vectors = _widen(vectors.astype(float), pivots.shape[1])
+    pivots = _widen(pivots, vectors.shape[1])
     squares = (vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
     return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
 

@@ -68,10 +68,8 @@ def pattern_p_value(statistics: Column, length: Column) -> Column:
     """
 
     def p_value(tests: Column) -> Column:
-        too_many_repeats = F.greatest(tests["repeats"], F.lit(0.0))
-        total = tests[
-            "uniformity"
-        ] + too_many_repeats**2 + tests["runs"] ** 2 + tests["serial"] ** 2
+        scores = F.greatest(tests["repeats"], F.lit(0.0)), tests["runs"], tests["serial"]
+        total = tests["uniformity"] + sum(score**2 for score in scores)
         shift = (tests["freedom"] + 2) / 2
         observed = F.sqrt(F.greatest(total - shift, F.lit(0.0)))
         return let(observed - F.sqrt(PATTERN_EFFECT * length + shift), _normal_cdf)

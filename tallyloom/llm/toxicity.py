@@ -89,15 +89,13 @@ def _telling_buckets(sample: DataFrame, size: int) -> np.ndarray:
             text, entry, _ = found.word_counts()
             buckets, bucket = np.unique(found.buckets, return_inverse=True)
             is_toxic = part["toxic"].to_numpy()[text]
-            counts = [
-                np.bincount(bucket, np.bincount(entry, is_toxic == label)[found.entries])
-                for label in (0, 1)
-            ]
-            yield pa.record_batch(
-                [
-                    buckets, *(pa.array(c, pa.float64()) for c in counts)
-                ], ["bucket", "clean", "toxic"]
-            )
+            counts = {
+                name: np.bincount(
+                    bucket, np.bincount(entry, is_toxic == label)[found.entries]
+                ) * 1.0
+                for label, name in enumerate(("clean", "toxic"))
+            }
+            yield pa.record_batch({"bucket": buckets, **counts})
 
     counts = sample.mapInArrow(count, "bucket int, clean double, toxic double")
     counts = materialize_table(counts.groupBy("bucket").sum("clean", "toxic").toDF(*counts.columns))
