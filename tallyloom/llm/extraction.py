@@ -4,6 +4,7 @@ The wrapper knows what every slot held across the site. The article is the box w
 most text that is neither link nor template, so it is found even on a page full of comments.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import takewhile
 from typing import NamedTuple
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.markup import HEADINGS, PROSE, TEXT, Element, parse
+from tallyloom.llm.markup import HEADINGS, MAX_LINK_SHARE, PROSE, TEXT, Element, parse
 from tallyloom.llm.texts import text_slices
 from tallyloom.llm.wrappers import Wrapper, digest, host_of, learn_wrappers
 from tallyloom.operators.joins import lookup_join
@@ -21,13 +22,18 @@ from tallyloom.operators.joins import lookup_join
 FIXED_WEIGHT = 0.1
 # Text inside the article is template only if at least so many pages all have it.
 MIN_PAGES_FOR_TEMPLATE = 4
-# A box or list with a greater share of its text in links is a menu.
-MAX_LINK_SHARE = 0.7
+# A part with a smaller share of the article's text may be an insert, such as a byline or advert.
+MINOR_SHARE = 0.15
 # How much a box's text gains for each sign of being the article: its markup, and the headline.
 ARTICLE_BONUS = 3
 # An element marked as furniture is a frame if it holds the headline and most of the site's text.
 MIN_FRAME_CHARS = 200
 
+# Words in a class or id that name a part of the article.
+_CONTENT_NAME = re.compile(
+    "abstract|body|caption|code|content|intro|lead|para|quote|summary|text|title"
+)
+
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for each row's whole ``html``.
@@ -66,11 +72,13 @@ class Template:
     def __init__(self, wrapper: Wrapper):
         self.wrapper = wrapper
         self.children = {label: Template(child) for label, child in wrapper.children.items()}
-        repeated = {label for group in wrapper.groups if group.repeated for label in group.labels}
+        self.repeated = {
+            label for group in wrapper.groups if group.repeated for label in group.labels
+        }
         self.paragraphs = {
             label: child
             for label, child in self.children.items()
-            if label.partition(".")[0] in PROSE or (label in repeated and not child.children)
+            if label.partition(".")[0] in PROSE or (label in self.repeated and not child.children)
         }
         fixed = sum(wrapper.fixed.values()) * wrapper.pages if wrapper.pages > 1 else 0
         self.fixed_chars = fixed + sum(child.fixed_chars for child in self.children.values())
@@ -84,9 +92,10 @@ class Template:
         """The part that a child matches, or the child's own if the wrapper lacks one."""
         return self.children.get(element.label) or Template(Wrapper.of(element))
 
-    def is_fixed(self, text: str, min_pages: float) -> bool:
-        """Whether all pages with this slot have the text in it, and there are enough of them."""
-        return self.wrapper.pages >= min_pages and digest(text) in self.wrapper.fixed
+    def is_record(self) -> bool:
+        """Whether it has a fixed set of fields, as a comment has, and no run of paragraphs."""
+        has_heading = any(label.startswith(("h1", "h2", "h3")) for label in self.children)
+        return len(self.wrapper.groups) > 1 and not self.repeated and not has_heading
 
 
 class Match(NamedTuple):
@@ -102,6 +111,10 @@ class Match(NamedTuple):
             if child.label != TEXT:
                 yield Match(child, self.template.of_child(child), self)
 
+    def lies_in(self, template: Template) -> bool:
+        """Whether this element, or one around it, matches that part of the template."""
+        return self.template is template or bool(self.parent and self.parent.lies_in(template))
+
     def article(self) -> "Match | None":
         """The nearest ``article`` element that is or holds this one."""
         return self if self.element.tag == "article" else self.parent and self.parent.article()
@@ -112,13 +125,8 @@ def main_text(page: Element, template: Template) -> str:
     root = Match(page, template)
     boxes = list(_boxes(root, template.plain_chars_per_page))
     best = max((box for box in boxes if box.element.tag != "h1"), key=_score)
-    region = best.article() or best
-    parts = _article_parts(region, boxes)
-    # Where most of the article is the same on all pages, they are copies, and no template.
-    has_copies = 2 * region.template.fixed_chars > region.template.chars
-    min_pages = max(MIN_PAGES_FOR_TEMPLATE, region.template.wrapper.pages / 2)
-    min_pages = float("inf") if has_copies else min_pages
-    return "\n".join(text for part in parts for text in _blocks(part, min_pages))
+    article = _Article(best.article() or best, best)
+    return "\n".join(text for part in article.parts(boxes) for text in article.blocks(part))
 
 
 def _boxes(match: Match, page_chars: int) -> Iterator[Match]:
@@ -149,47 +157,75 @@ def _score(box: Match) -> float:
     return (box.template.prose - excluded) / box.template.wrapper.occurrences * ARTICLE_BONUS**signs
 
 
-def _article_parts(region: Match, boxes: list[Match]) -> list[Match]:
-    """The region and its repetitions, with the headline and paragraphs that lead up to them."""
-    parts = [box for box in boxes if box.template is region.template]
-    if region.parent is None or any(part.element.has_headline for part in parts):
-        return parts
-    siblings = list(region.parent.children())
-    if any(sibling.element.tag == "h1" for sibling in siblings):
-        is_core = [
-            s.element.tag == "h1" or s.element.label == region.element.label for s in siblings
-        ]
-        is_text = [s.element.tag in PROSE and not s.element.furniture for s in siblings]
-        between = range(is_core.index(True), len(is_core) - is_core[::-1].index(True))
-        return [siblings[i] for i in between if is_core[i] or is_text[i]]
-    before = takewhile(lambda box: box is not parts[0], boxes)
-    headlines = [box for box in before if box.element.tag == "h1" and not box.template.fixed_chars]
-    return [box for box in headlines if box.template.plain_chars_per_page][-1:] + parts
-
-
-def _blocks(match: Match, min_pages: float) -> Iterator[str]:
-    element, template = match.element, match.template
-    may_recur = element.tag in HEADINGS or element.tag in ("th", "td", "caption")
-    for child in element.children:
-        if child.label == TEXT:
-            if may_recur or not template.is_fixed(child.text, min_pages):
-                yield child.text
-            continue
-        inner = Match(child, template.of_child(child), match)
-        if child.furniture == "header" and match.parent is not None:
-            for headline in (box for box in _boxes(inner, 0) if box.element.tag == "h1"):
-                yield from _blocks(headline, min_pages)
-        elif not child.furniture and not _is_aside(inner):
-            yield from _blocks(inner, min_pages)
-
-
-def _is_aside(match: Match) -> bool:
-    """Whether a part of the region is a menu, a reader's comment or a box on a bare page."""
-    element, template, parent = match
-    if element.tag in ("div", "section", "ul", "ol"):
+class _Article(NamedTuple):
+    """The ``region`` of a page that holds its article, and the ``core`` box inside that."""
+
+    region: Match
+    core: Match
+
+    def parts(self, boxes: list[Match]) -> list[Match]:
+        """The region and its repetitions, with the headline and text that lead up to them."""
+        region = self.region
+        parts = [box for box in boxes if box.template is region.template]
+        if region.parent is None or any(part.element.has_headline for part in parts):
+            return parts
+        siblings = list(region.parent.children())
+        if any(sibling.element.tag == "h1" for sibling in siblings):
+            is_body = [s.element.tag == "h1" or self._continues(s) for s in siblings]
+            is_text = [s.element.tag in PROSE and not self._is_aside(s) for s in siblings]
+            between = range(is_body.index(True), len(is_body) - is_body[::-1].index(True))
+            return [siblings[i] for i in between if is_body[i] or is_text[i]]
+        before = takewhile(lambda box: box is not parts[0], boxes)
+        headlines = [b for b in before if b.element.tag == "h1" and not b.template.fixed_chars]
+        return [box for box in headlines if box.template.plain_chars_per_page][-1:] + parts
+
+    def blocks(self, match: Match) -> Iterator[str]:
+        """The text of one part, without what the site inserts into its articles."""
+        element, template = match.element, match.template
+        may_recur = element.tag in HEADINGS or element.tag in ("th", "td", "caption")
+        fixed = template.wrapper.fixed if self._is_site_wide(template) and not may_recur else {}
+        for child in element.children:
+            if child.label == TEXT:
+                if not fixed or digest(child.text) not in fixed:
+                    yield child.text
+                continue
+            inner = Match(child, template.of_child(child), match)
+            if child.furniture == "header" and match.parent is not None:
+                for headline in (box for box in _boxes(inner, 0) if box.element.tag == "h1"):
+                    yield from self.blocks(headline)
+            elif not self._is_aside(inner):
+                yield from self.blocks(inner)
+
+    def _continues(self, sibling: Match) -> bool:
+        """Whether a box beside the region is of its kind, and carries on its text."""
+        own, other = self.region.element, sibling.element
+        is_alike = (own.tag, own.name) == (other.tag, other.name)
+        return is_alike and sibling.template.prose >= MINOR_SHARE * self.region.template.prose
+
+    def _is_site_wide(self, part: Template) -> bool:
+        """Whether enough different articles have this part to call it the template's."""
+        whole = self.region.template
+        are_copies = 2 * whole.fixed_chars > whole.chars
+        enough = max(MIN_PAGES_FOR_TEMPLATE, whole.wrapper.pages / 2)
+        return not are_copies and part.wrapper.pages >= enough
+
+    def _is_aside(self, match: Match) -> bool:
+        """Whether an element in the region is furniture, a menu, a comment or an insert."""
+        element, template, parent = match
+        if self.core.lies_in(template):
+            return False
+        if element.furniture or (element.tag == "article" and parent.article()):
+            return True
+        if element.tag not in ("div", "section", "ul", "ol"):
+            return False
         if template.link_chars > MAX_LINK_SHARE * template.chars:
             return True
-    if element.tag == "article":
-        return parent.article() is not None
-    is_box = element.tag == "div" and element.label not in parent.template.paragraphs
-    return is_box and parent.parent is None
+        if element.tag != "div":
+            return False
+        if parent.parent is None and element.label not in parent.template.paragraphs:
+            return True
+        if not self._is_site_wide(template) or _CONTENT_NAME.search(element.name):
+            return False
+        if template.children:
+            return element.label in parent.template.repeated and template.is_record()
+        return bool(element.name) and template.chars < MINOR_SHARE * self.region.template.chars

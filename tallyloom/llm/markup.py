@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 TEXT = "#text"
 MAX_DEPTH = 100
+# Text with a greater share of its characters in links is a menu.
+MAX_LINK_SHARE = 0.7
 
 # Elements that make up running text, and those that lay a page out. All others are inline.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -44,6 +46,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+# Classes such as "has-sidebar" describe the layout, not the element that carries them.
+_STATE_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -55,6 +59,11 @@ class Block(NamedTuple):
     label: str = TEXT
     has_headline: bool = False
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether the text is mostly links."""
+        return self.link_chars > MAX_LINK_SHARE * len(self.text)
+
 
 @dataclass(slots=True)
 class Element:
@@ -71,9 +80,14 @@ class Element:
         """Settle the label by which pages are aligned, and whether the headline is inside."""
         self.has_headline = self.tag == "h1" or any(child.has_headline for child in self.children)
         self.label = f"{self.tag}.{self.name}" if self.name else self.tag
-        if self.label in ("div", "section", "table", "tr", "td") and self.children:
-            # Boxes without a name are told apart by how they begin.
-            self.label = ".".join([self.tag, *self.children[0].label.split(".")[:3]])
+        if self.label in ("div", "section", "table", "tr") and self.children:
+            # Boxes without a name are told apart by how they begin, and cells by their column.
+            first = self.children[0]
+            opening = "#menu" if first.label == TEXT and first.is_menu else first.label
+            self.label = ".".join([self.tag, *opening.split(".")[:3]])
+        if self.tag == "tr":
+            for position, cell in enumerate(c for c in self.children if c.label != TEXT):
+                cell.label += f".{position}"
 
 
 def parse(page: str | None) -> Element:
@@ -165,7 +179,7 @@ def _name_and_furniture(tag: str, attributes: str) -> tuple[str, str]:
     # Long numbers in a class, and all in an id, tend to differ from page to page.
     name = re.sub(r"\d{3,}", "", values.get("class", "")) or re.sub(r"\d", "", values.get("id", ""))
     hints = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    marks = FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(hints)))
+    marks = FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(_STATE_CLASS.sub("", hints))))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         furniture = "hidden"
     elif marks and not furniture and tag not in ("h1", "main"):

@@ -30,6 +30,12 @@ SITES = {
     "bare": """<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>{note}</div>""",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{note}<tr><td>All ours.</table>",
+    "inserts": """<div class="with-sidebar"><article><h1>{title}</h1><div class="q1">{note}</div>
+        {body}<div class="q2">{comments}</div></article></div>""",
+    "lines": """<table><tr><td><a href="/">{note}</a><td>{title}<br>{lines}<td>{note}</table>""",
+    "boxes": """{menu}<div class="w"><h1>{title}</h1>{boxes}</div>
+        <div class="v">{comments}</div>""",
+    "sections": """<div><h1>{title}</h1>{sections}<div>{comments}</div></div><p>{note}</p>""",
     "flat": """{menu}<div>{note}</div><h1>{title}</h1>{body}<div class="z">{note}</div>""",
 }
 
@@ -49,6 +55,12 @@ def site_pages(name: str, count: int) -> list[tuple[str, str]]:
         filled = SITES[name].format(
             title=title,
             body="".join(f"<p>{block}</p>" for block in blocks),
+            lines="<br><br>".join(blocks),
+            boxes="".join(f'<div class="u">{block}</div>' for block in blocks),
+            sections="".join(
+                f"<section><{'pre' if n % 2 else 'p'}>{block}</section>"
+                for n, block in enumerate(blocks)
+            ),
             menu="<ul>" + "".join(f'<li><a href="/">{line(2)}</a>' for _ in range(5)) + "</ul>",
             note=line(12),
             comments="".join(f"<div><b>{line(1)}</b><p>{reply}</p></div>" for reply in replies),
