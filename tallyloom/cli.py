@@ -6,18 +6,21 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import plans, streaming
 from tallyloom.session import build_session
 
+JOB_PACKAGES = (plans, streaming)
 
-def commands() -> dict[str, Callable]:
+
+def commands(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable]:
     """The ``run_*`` jobs and the queries of the job packages, by name."""
     modules = [
         importlib.import_module(listed.name)
-        for package in (plans, streaming)
+        for package in packages
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
     return {
@@ -36,11 +39,11 @@ def _is_command(function: Callable) -> bool:
     return name.startswith("run_") or (is_query and not name.startswith(("_", "load_")))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(packages).items():
         manual = inspect.getdoc(function)
         summary = manual.splitlines()[0].replace("%", "%%")
         command = subcommands.add_parser(name, help=summary, description=manual)
@@ -71,9 +74,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    packages: Sequence[ModuleType] = JOB_PACKAGES,
+) -> None:
     """Run one command."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(packages).parse_args(argv))
     function = options.pop("function")
     save_to = options.pop("save_to", None)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
