@@ -8,8 +8,9 @@ from tallyloom.llm.extraction import extract_main_text
 from tallyloom.llm.jaccard import JaccardRule, index_corpus
 from tallyloom.llm.sharding import assign_shards
 from tallyloom.llm.subwords import SubwordModel
+from tallyloom.llm.token_ledger import TokenLedger
 from tallyloom.llm.tokenizing import tokenizer_path
-from tallyloom.runtime import materialize_table
+from tallyloom.runtime import materialize_table, scratch_path
 from tallyloom.sources.tables import load_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -61,6 +62,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_token_totals(
+    spark: SparkSession, folder: str, ledger: str | None = None, batch_id: str = "documents"
+) -> DataFrame:
+    """Enter the documents as one batch into the token ``ledger``, and return its new totals."""
+    books = TokenLedger(spark, ledger or scratch_path(spark, "token-ledger"))
+    books.upsert(batch_id, load_table(spark, folder, "documents"), tokenizer_path(TOKENIZER_FILE))
+    return books.totals()
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
 

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyloom import llm
+from tallyloom.cli import main
 from tallyloom.llm import queries, sql
 from tallyloom.runtime import materialize_table
 from tallyloom.sources.tables import load_table
@@ -21,7 +23,7 @@ from tests.support import assert_same_rows, records, run_sql, tuples
 QUERIES = [
     function
     for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "folder"]
+    if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
 ]
 
 
@@ -69,6 +71,13 @@ def test_shard_and_secret_digests_describe_the_texts(spark, data_dir, texts):
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
 
 
+def test_the_command_line_enters_a_batch_once(spark, data_dir, texts, tmp_path):
+    command = ["document_token_totals", "--folder", data_dir, "--ledger", f"{tmp_path}/ledger"]
+    for attempt in ("first", "again"):
+        main([*command, "--save-to", f"{tmp_path}/{attempt}"], spark, packages=[llm])
+        assert sum(pq.read_table(tmp_path / attempt)["n_docs"].to_pylist()) == len(texts)
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, corpus):
     odd = [(None, "no id", None, None), (900, None), (901, ""), *[(902, "said twice")] * 2]
     docs = load_table(spark, data_dir, "documents").union(corpus(odd))
