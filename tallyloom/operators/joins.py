@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import column
+from tallyloom.functions.columns import column, distinct_names
 from tallyloom.runtime import fits_broadcast, materialize, shuffle_partitions
 
 
@@ -15,8 +15,9 @@ def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on equally named columns, with null matching null. The left side's keys are kept."""
-    aliases = {key: f"_right_key_{position}" for position, key in enumerate(on)}
-    matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    names = (f"_right_key_{position}" for position in range(len(on)))
+    aliases = dict(zip(on, distinct_names(names, left.columns)))
+    matches = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
     joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, matches), how)
     return joined.drop(*aliases.values())
 
@@ -39,6 +40,13 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def keyed_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup_join` for keys that few rows share, which spares the search for hot ones."""
+    return null_safe_join(rows, F.broadcast(lookup) if fits_broadcast(lookup) else lookup, on, how)
+
+
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Cogroup into a fixed number of tasks, for Python work that is heavy for its size in bytes."""
     tasks = shuffle_partitions(left.sparkSession)
@@ -61,16 +69,16 @@ def salted_join(
     if counts is None:
         counts = materialize(rows.groupBy(*map(column, on)).agg(F.count("*")))
     counts = counts.toDF(*on, "_rows")
+    splits, salt = distinct_names(["_splits", "_salt"], [*rows.columns, *lookup.columns])
     share = F.col("_rows") / counts.select(F.sum("_rows")).scalar()
-    splits = F.ceil(share * shuffle_partitions(rows.sparkSession)).alias("_splits")
+    needed = F.ceil(share * shuffle_partitions(rows.sparkSession)).alias(splits)
     # Fewer keys than there are partitions can each hold more than one partition's share.
-    hot = F.broadcast(counts.select(*map(column, on), splits).where(F.col("_splits") > 1))
-    salts = F.coalesce("_splits", F.lit(1))
+    hot = F.broadcast(counts.select(*map(column, on), needed).where(column(splits) > 1))
+    salts = F.coalesce(column(splits), F.lit(1))
     # Hashing the row, unlike a random number, gives the same salt when a task is retried.
     digest = F.xxhash64(*(column(name) for name, dtype in rows.dtypes if "map<" not in dtype))
-    salted = null_safe_join(rows, hot, on, "left").withColumn("_salt", F.pmod(digest, salts))
+    salted = null_safe_join(rows, hot, on, "left").withColumn(salt, F.pmod(digest, salts))
     copies = null_safe_join(lookup, hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        salt, F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = null_safe_join(salted.drop("_splits"), copies.drop("_splits"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return null_safe_join(salted.drop(splits), copies.drop(splits), [*on, salt], how).drop(salt)
