@@ -132,7 +132,10 @@ def _reduce_stakes(expected: DataFrame, leaves: int, fan_in: int, seed: int) ->
     """Settle stakes up a tree per source: each node passes one open document to its parent."""
 
     def settle(node: pa.Table) -> pa.Table:
-        node = node.sort_by([(name, "ascending") for name in ("turn", "doc_id", "text_hash")])
+        # Long documents trade first, so that the stake left open tends to be a short one's.
+        node = node.sort_by(
+            [(key, "descending") for key in ("size", "turn", "doc_id", "text_hash")]
+        )
         sizes = node["size"].to_numpy() * node["rows"].to_numpy()
         stakes, chances = (node[name].to_numpy().tolist() for name in ("stake", "chance"))
         filled, remaining = pivotal_draw(sizes.tolist(), stakes, chances)
