@@ -1,5 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
-Nothing else in the library depends on this package. Its operators read a corpus from the columns
-``doc_id`` and ``text``, and treat a null text as an empty one.
+Nothing else in the library depends on this package. Unless a docstring says otherwise, operators
+read a corpus from the columns ``doc_id`` and ``text``, process each text whole however long it is,
+treat a null text as an empty one, and turn an empty table into an empty result. Further columns are
+passed through unchanged by operators that return the input's rows, and ignored by the others.
 """

@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.shingles import ShingleSets, map_sets
+from tallyloom.llm.shingles import PARITY_WORDS, ShingleSets, map_sets
 from tallyloom.operators.joins import lookup_join, salted_join
 from tallyloom.operators.ordering import dedup_by_key
 from tallyloom.runtime import materialize_table
 
 # The share of a set by which the first filter lengthens the prefix, to see past common phrases.
 SCREEN_MARGIN = Fraction(1, 5)
+_POSTING = ("size", "rest", "class_id", "parity")
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class JaccardIndex:
 
     ``members`` has each document's ``doc_id``, ``n_shingles`` and ``class_id``. ``sets`` has the
     shingles and prefixes of the classes that may have a link. ``postings`` has their rare prefix
-    tokens, each with the ``rest`` of the set that is left from that token on.
+    tokens, each with the ``rest`` of the set that is left from that token on, and its ``parity``.
     """
 
     rule: JaccardRule
@@ -99,7 +100,7 @@ class JaccardIndex:
 
     def _likely_pairs(self) -> DataFrame:
         """Pair each posting with its bucket's most typical set, and with its neighbour in size."""
-        entry = F.struct("size", "rest", "class_id")
+        entry = F.struct(*_POSTING)
         typical = F.max_by(entry, F.struct(F.col("rest") / F.col("size"), "class_id"))
         buckets = self.postings.groupBy("token").agg(
             F.count("*").alias("rows"), typical.alias("leader")
@@ -136,7 +137,7 @@ class JaccardIndex:
         tile = ["token", "rows_tile", "outsiders_tile"]
         seeking = tiled(rows.where("group != largest"), "outsiders", "rows")
         sought = tiled(rows, "rows", "outsiders").select(
-            *tile, F.struct("size", "rest", "class_id", "group").alias("other")
+            *tile, F.struct(*_POSTING, "group").alias("other")
         )
         pairs = seeking.join(sought, tile).where("other.group = largest or other.group > group")
         return self._feasible(pairs)
@@ -145,8 +146,15 @@ class JaccardIndex:
         return F.ceil(F.col(rows) / self.rule.tile_rows)
 
     def _feasible(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs that could link if this token were the first that they share."""
-        at_most = F.least("rest", "other.rest")
+        """The distinct pairs that could link if this token were the first that they share.
+
+        The parities rule out near copies that are not quite near enough, inside the join.
+        """
+        unequal = (
+            F.col("parity")[i].bitwiseXOR(F.col("other.parity")[i]) for i in range(PARITY_WORDS)
+        )
+        unproven = F.col("size") + F.col("other.size") - sum(map(F.bit_count, unequal))
+        at_most = F.least("rest", "other.rest", F.shiftright(unproven, 1))
         pairs = pairs.where(self.rule.is_met(at_most, F.col("size"), F.col("other.size")))
         ids = "class_id", "other.class_id"
         ordered = pairs.select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"))
@@ -188,10 +196,12 @@ def index_corpus(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> JaccardI
     def describe(sets: ShingleSets) -> dict:
         lengths = rule.prefix_length(sets.sizes)
         prefixes = {f"prefix_{order}": sets.reordered(order).heads(lengths) for order in orders}
-        return {"size": sets.sizes, "shingles": sets.heads(sets.sizes), **prefixes}
+        whole = {"size": sets.sizes, "parity": sets.parities(), "shingles": sets.heads(sets.sizes)}
+        return whole | prefixes
 
     orders = range(1, rule.random_orders + 1)
-    columns = ["size long", "shingles array<long>", *(f"prefix_{o} array<long>" for o in orders)]
+    arrays = ["parity", "shingles", *(f"prefix_{order}" for order in orders)]
+    columns = ["size long", *(f"{name} array<long>" for name in arrays)]
     suspects = lookup_join(docs, _screen(docs, members, rule), ["doc_id"], "left_semi")
     sets = map_sets(suspects, rule.width, describe, ", ".join(columns))
     sets = materialize_table(sets.withColumnRenamed("doc_id", "class_id"))
@@ -266,7 +276,8 @@ def _rare_postings(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     commonest_first = Window.partitionBy("class_id").orderBy(F.desc("rows"), F.desc("token"))
     ranked = shared.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
     in_prefix = rule.is_met(F.col("rest"), F.col("size"), F.col("rest"))
-    return materialize_table(ranked.where(in_prefix).drop("rows"))
+    postings = ranked.where(in_prefix).drop("rows")
+    return materialize_table(postings.join(sets.select("class_id", "parity"), "class_id"))
 
 
 def _join_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     index = index_corpus(
         load_table(spark, folder, "documents"), JaccardRule(width=3, threshold=0.9)
     )
-    return index.components().select("doc_id", "n_shingles", "component_id", "class_id")
+    return index.components().select("doc_id", "n_shingles", "component_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,15 @@ from tallyloom.llm.texts import (
     offsets_of,
     scramble,
     segment_heads,
+    segment_numbers,
     segment_sums,
     split_words,
     text_slices,
     window_hashes,
 )
 
+PARITY_WORDS = 4
+
 
 class ShingleSets(NamedTuple):
     """The set of text ``i`` is ``hashes[offsets[i]:offsets[i + 1]]``, in ascending order."""
@@ -42,6 +45,13 @@ class ShingleSets(NamedTuple):
         """The same sets with their members renamed one-to-one, which gives another global order."""
         return _sorted(scramble(self.hashes + np.uint64(order)), self.offsets)
 
+    def parities(self) -> pa.Array:
+        """For each set, bits that its members toggle. Each unequal bit proves a difference."""
+        bits = 64 * PARITY_WORDS
+        cells = segment_numbers(self.offsets) * bits + (self.hashes % bits).astype(np.int64)
+        words = np.packbits(np.bincount(cells, minlength=len(self.sizes) * bits) % 2).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(self.offsets)) * PARITY_WORDS, words)
+
     def fingerprints(self) -> pa.Array:
         """A 128-bit digest of each set."""
         members = np.split(self.hashes, self.offsets[1:-1])

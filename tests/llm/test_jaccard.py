@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.jaccard import JaccardRule, drop_near_duplicates, index_corpus
+from tallyloom.llm.jaccard import JaccardIndex, JaccardRule, drop_near_duplicates, index_corpus
 from tallyloom.llm.shingles import shingle_sets
 from tests.llm.corpus import all_links, edited, prose, shingles, smallest_reachable
 from tests.support import tuples
@@ -62,6 +62,24 @@ def test_links_and_components_match_brute_force(corpus, request, width, percent,
     ]
 
 
+@pytest.mark.parametrize("edits, groups", [(1, range(1, 2)), (2, range(700, 1001))])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(
+    corpus, monkeypatch, edits, groups
+):
+    rng, verify, verified = random.Random(4), JaccardIndex._verify, []
+
+    def counting(index, pairs):
+        verified.append(pairs.count())
+        return verify(index, pairs)
+
+    monkeypatch.setattr(JaccardIndex, "_verify", counting)
+    base = prose(rng, 125)
+    docs = corpus((i, " ".join(edited(rng, base, edits))) for i in range(1000))
+    components = index_corpus(docs, JaccardRule(3, 0.9)).components()
+    assert components.select("component_id").distinct().count() in groups
+    assert sum(verified) < 10_000
+
+
 def test_one_row_of_each_group_stays_whatever_the_rows_look_like(corpus):
     rng = random.Random(2)
     long = prose(rng, 60_000)
