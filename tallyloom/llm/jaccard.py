@@ -262,10 +262,11 @@ def _screen(docs: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame
     ).where("rows = 1")
     private = owners.groupBy("doc_id").agg(F.count("*").alias("private"))
     classes = members.where("doc_id = class_id and n_shingles > 0").join(private, "doc_id", "left")
-    at_most = F.col("n_shingles") - F.zeroifnull("private")
-    return materialize_table(
-        classes.where(rule.is_met(at_most, F.col("n_shingles"), at_most)).select("doc_id")
-    )
+    size, margin = F.col("n_shingles"), rule.ratio - hidden
+    left_out = F.call_function("div", size * hidden.numerator, F.lit(hidden.denominator))
+    in_others = size - left_out - F.zeroifnull("private")
+    passed = classes.where(in_others * margin.denominator >= size * margin.numerator)
+    return materialize_table(passed.select("doc_id"))
 
 
 def _rare_postings(sets: DataFrame, rule: JaccardRule) -> DataFrame:

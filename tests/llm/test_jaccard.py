@@ -16,7 +16,7 @@ from tests.support import tuples
 
 
 def near_copies() -> dict[int, str | None]:
-    """Copies at all distances, a drifting chain, a shared passage, and texts of a few words."""
+    """Copies at all distances, a drifting chain, a shared passage, and short borderline pairs."""
     rng = random.Random(1)
     texts, passage, drifting = [], prose(rng, 60), prose(rng, 150)
     for length in (12, 40, 90, 200):
@@ -24,6 +24,9 @@ def near_copies() -> dict[int, str | None]:
         texts += [edited(rng, base, rng.randint(0, 4))[rng.randint(0, 2) :] for _ in range(25)]
     for _ in range(20):
         texts += [drifting := edited(rng, drifting, 2), passage + prose(rng, rng.randint(0, 12))]
+    for length in [*range(8, 32)] * 6:
+        base = prose(rng, length)
+        texts += [base, base + prose(rng, rng.randint(1, 1 + length // 10))]
     texts = [" ".join(words) for words in texts]
     texts += [
         None, "", " \n", "One", "one ", "one two", "ONE\ttwo", "É", "é", "a a a a a a", "a " * 9
