@@ -5,10 +5,12 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.runtime import BROADCAST_SETTING, small_table
 from tallyloom.session import build_session
 from tests.odd_rows import copy_with_odd_rows
+from tests.support import executed_plan
 
 TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
@@ -55,6 +57,25 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of everything that a test checkpoints or writes, which a result's plan hides."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+
+    def recording_checkpoint(df):
+        plans.append(executed_plan(df))
+        return checkpoint(df)
+
+    def recording_parquet(writer, path):
+        plans.append(executed_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(frame, "checkpoint", recording_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_parquet)
+    return plans
+
+
 @pytest.fixture
 def at_scale(configure):
     """Make small inputs behave like huge ones: nothing fits a broadcast, and groups span tasks."""

@@ -20,9 +20,10 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, odd_dir, query, sql):
+def test_query_matches_its_sql(spark, odd_dir, stored_plans, query, sql):
     result = query(spark, odd_dir)
     expected = run_sql(sql, odd_dir)
     assert expected
     assert_same_rows(records(result), expected)
-    assert not [name for name in SLOW_OPERATORS if name in executed_plan(result)]
+    plans = "".join([*stored_plans, executed_plan(result)])
+    assert not [name for name in SLOW_OPERATORS if name in plans]

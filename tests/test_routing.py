@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.hexagons import METRICS, col_of, row_of
+from tallyloom.operators import paths
 from tallyloom.operators.grids import greedy_tour, nearest_target
+from tallyloom.operators.joins import cogroup
 from tallyloom.plans.mazes import routes, sql
 from tests.support import assert_same_rows, records, run_sql, tuples, write_table
 
@@ -102,3 +104,20 @@ def test_crowded_maps_are_refined_without_changing_the_nearest_target(spark, fol
     cells = routes.open_cells(spark, folder)
     search = cells.select("graph", "node"), cells.where("kind = 'treasure'"), METRICS[metric]
     assert tuples(nearest_target(*search, max_tile_targets=3)) == tuples(nearest_target(*search))
+
+
+def test_a_busy_block_is_searched_in_several_lanes(table, monkeypatch):
+    lanes = []
+
+    def watching(searches, edges, keys):
+        lanes.append(searches.select(keys).distinct().count())
+        return cogroup(searches, edges, keys)
+
+    monkeypatch.setattr(paths, "cogroup", watching)
+    line = [(0, 0, node, node + 1, 0, 1.0) for node in range(9)]
+    edges = table(line, "graph long, block long, src long, dst long, dst_block long, weight double")
+    starts = [(0, search, 0, search % 9, 9) for search in range(300)]
+    sources = table(starts, "graph long, search long, block long, node long, target long")
+    found = tuples(paths.shortest_routes(edges, sources), "search", "cost")
+    assert found == [(search, 9 - search % 9) for search in range(300)]
+    assert lanes == [5]
