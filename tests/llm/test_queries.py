@@ -2,6 +2,7 @@
 
 import hashlib
 import inspect
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -59,7 +60,7 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
     assert_same_rows(records(query(spark, data_dir).select(*expected[0])), expected)
 
 
-def test_shard_and_secret_digests_describe_the_texts(spark, data_dir, texts):
+def test_shards_and_secrets_describe_the_texts_without_python(spark, data_dir, texts, stored_plans):
     assert tuples(queries.document_shards(spark, data_dir), "doc_id", "size", "text_crc32") == [
         (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()))
         for doc_id, text in sorted(texts.items())
@@ -69,6 +70,7 @@ def test_shard_and_secret_digests_describe_the_texts(spark, data_dir, texts):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
+    assert not re.search("Python|Arrow|Pandas", "".join(stored_plans))
 
 
 def test_the_command_line_enters_a_batch_once(spark, data_dir, texts, tmp_path):
@@ -78,7 +80,7 @@ def test_the_command_line_enters_a_batch_once(spark, data_dir, texts, tmp_path):
         assert sum(pq.read_table(tmp_path / attempt)["n_docs"].to_pylist()) == len(texts)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, corpus):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, corpus, stored_plans):
     odd = [(None, "no id", None, None), (900, None), (901, ""), *[(902, "said twice")] * 2]
     docs = load_table(spark, data_dir, "documents").union(corpus(odd))
     docs = docs.withColumns(
@@ -88,6 +90,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, corpus):
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize_table(stage(spark, results[-1], data_dir)))
     assert all(result.columns == docs.columns for result in results[:-1])
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(stored_plans))
     _, polite, distinct, redacted, mixed, packed = map(records, results)
 
     kept = {row["doc_id"] for row in polite}
