@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.shingles import PARITY_WORDS, ShingleSets, map_sets
-from tallyloom.operators.joins import lookup_join, salted_join
+from tallyloom.operators.joins import keyed_join, lookup_join, salted_join
 from tallyloom.operators.ordering import dedup_by_key
 from tallyloom.runtime import materialize_table
 
@@ -162,14 +162,17 @@ class JaccardIndex:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Filter pairs by their prefixes under each random order, then compare the whole sets."""
+        pairs = materialize_table(pairs)
+        paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("class_id")).distinct()
+        sets = keyed_join(self.sets, paired, ["class_id"], "left_semi")
         size, other_size = F.col("size"), F.col("other_size")
-        prefixes = [name for name in self.sets.columns if name.startswith("prefix_")]
-        passed = self._attach(pairs, ["size", *prefixes])
+        prefixes = [name for name in sets.columns if name.startswith("prefix_")]
+        passed = _attach(pairs, sets.select("class_id", "size", *prefixes))
         for name in prefixes:
             beyond = F.greatest(size - F.size(name), other_size - F.size(f"other_{name}"))
             at_most = F.size(F.array_intersect(name, f"other_{name}")) + beyond
             passed = passed.where(self.rule.is_met(at_most, size, other_size))
-        whole = self._attach(passed.select(*pairs.columns), ["size", "shingles"])
+        whole = _attach(passed.select(*pairs.columns), sets.select("class_id", "size", "shingles"))
         # As a generator's output, the intersection is not computed again inside the filter.
         shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
         counted = whole.withColumn("shared", F.explode(F.array(shared)))
@@ -177,12 +180,6 @@ class JaccardIndex:
         links = counted.where(self.rule.is_met(F.col("shared"), size, other_size))
         return links.select(*pairs.columns, jaccard.alias("jaccard"))
 
-    def _attach(self, pairs: DataFrame, names: list[str]) -> DataFrame:
-        """Add columns of both sets. Adaptive execution splits the pairs of a much-paired class."""
-        own = self.sets.select("class_id", *names)
-        other = own.toDF("other_id", *(f"other_{name}" for name in names))
-        return pairs.join(own, "class_id").join(other, "other_id")
-
 
 def index_corpus(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> JaccardIndex:
     """Prepare the join over every whole text.
@@ -202,7 +199,7 @@ def index_corpus(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> JaccardI
     orders = range(1, rule.random_orders + 1)
     arrays = ["parity", "shingles", *(f"prefix_{order}" for order in orders)]
     columns = ["size long", *(f"{name} array<long>" for name in arrays)]
-    suspects = lookup_join(docs, _screen(docs, members, rule), ["doc_id"], "left_semi")
+    suspects = keyed_join(docs, _screen(docs, members, rule), ["doc_id"], "left_semi")
     sets = map_sets(suspects, rule.width, describe, ", ".join(columns))
     sets = materialize_table(sets.withColumnRenamed("doc_id", "class_id"))
     return JaccardIndex(rule, members, sets, _rare_postings(sets, rule))
@@ -212,7 +209,7 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     """Keep one unchanged row per component, with its smallest id, and all rows without an id."""
     components = index_corpus(docs, rule).components()
     surplus = materialize_table(components.where("doc_id != component_id").select("doc_id"))
-    return lookup_join(one_row_per_id(docs), surplus, ["doc_id"], "left_anti")
+    return keyed_join(one_row_per_id(docs), surplus, ["doc_id"], "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -256,6 +253,8 @@ def _screen(docs: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame
         }
 
     prefixes = map_sets(docs, rule.width, describe, "prefix array<long>")
+    copies = members.where("doc_id != class_id").select("doc_id")
+    prefixes = keyed_join(prefixes, copies, ["doc_id"], "left_anti")
     tokens = prefixes.select("doc_id", F.explode("prefix").alias("token")).groupBy("token")
     owners = tokens.agg(
         F.count("*").alias("rows"), F.min("doc_id").alias("doc_id")
@@ -281,6 +280,12 @@ def _rare_postings(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     return materialize_table(postings.join(sets.select("class_id", "parity"), "class_id"))
 
 
+def _attach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the columns of both sets. Adaptive execution splits the pairs of a much-paired class."""
+    others = sets.toDF("other_id", *(f"other_{name}" for name in sets.columns[1:]))
+    return pairs.join(sets, "class_id").join(others, "other_id")
+
+
 def _join_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     return salted_join(rows, buckets, ["token"], counts=buckets.select("token", "rows"))
 
