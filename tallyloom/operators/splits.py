@@ -86,14 +86,16 @@ def stratified_folds(
     return random_ranks(df, id_col, [label], seed).select(*df.columns, _fold(k).alias("fold"))
 
 
+def training_partitions(rows: int) -> int:
+    """Tasks for a learner's passes. Each adds to every pass, so they grow slowly until full."""
+    return max(2, math.isqrt(rows) // 35, math.ceil(rows / MAX_TRAINING_ROWS_PER_TASK))
+
+
 def training_layout(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Store rows in partitions, and in an order, that depend on the rows alone.
 
-    Seeded learners draw per partition, so this is what makes their reruns agree. Partitions grow
-    with the square root of the row count, since each costs a task in every pass, until they are
-    full.
+    Seeded learners draw per partition, so this is what makes their reruns agree. ``df`` is counted
+    first, so it should be cheap to scan.
     """
-    rows = materialize(df)
-    count = rows.count()
-    partitions = max(2, math.isqrt(count) // 35, math.ceil(count / MAX_TRAINING_ROWS_PER_TASK))
-    return materialize(rows.repartition(partitions, *ids).sortWithinPartitions(*ids))
+    partitions = training_partitions(df.count())
+    return materialize(df.repartition(partitions, *ids).sortWithinPartitions(*ids))
