@@ -1,7 +1,6 @@
 """The corpus queries and the pipeline, on the generated tables and on empty ones."""
 
 import hashlib
-import inspect
 import re
 import zlib
 from collections import Counter
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyloom import llm
-from tallyloom.cli import main
+from tallyloom.cli import commands, main
 from tallyloom.llm import queries, sql
 from tallyloom.runtime import materialize_table
 from tallyloom.sources.tables import load_table
@@ -21,11 +20,7 @@ from tests.llm.corpus import all_links, shingles, smallest_reachable
 from tests.llm.test_secret_scan import pattern_spans
 from tests.support import assert_same_rows, records, run_sql, tuples
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-]
+QUERIES = commands([llm]).values()
 
 
 @pytest.fixture(scope="module")
