@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.markup import HEADINGS, MAX_LINK_SHARE, PROSE, TEXT, Element, parse
-from tallyloom.llm.texts import text_slices
+from tallyloom.llm.texts import map_slices
 from tallyloom.llm.wrappers import Wrapper, digest, host_of, learn_wrappers
 from tallyloom.operators.joins import lookup_join
 
@@ -46,21 +46,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers = learn_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "html"):
-            sites = part["wrapper"].dictionary_encode()
-            templates = [Template(Wrapper.from_json(text)) for text in sites.dictionary.to_pylist()]
-            texts = []
-            for site, html in zip(sites.indices.to_pylist(), part["html"].to_pylist()):
-                page = parse(html)
-                template = Template(Wrapper.of(page)) if site is None else templates[site]
-                texts.append(main_text(page, template))
-            yield part.select(["page_id", "url"]).append_column(
-                "text", pa.array(texts, pa.string())
-            )
+    def extract(part: pa.RecordBatch) -> pa.RecordBatch:
+        sites = part["wrapper"].dictionary_encode()
+        templates = [Template(Wrapper.from_json(text)) for text in sites.dictionary.to_pylist()]
+        texts = []
+        for site, html in zip(sites.indices.to_pylist(), part["html"].to_pylist()):
+            page = parse(html)
+            template = Template(Wrapper.of(page)) if site is None else templates[site]
+            texts.append(main_text(page, template))
+        return part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = hosted.select("page_id", "url", F.lit("").alias("text")).schema
-    return lookup_join(hosted, wrappers, ["host"], "left").mapInArrow(extract, schema)
+    return map_slices(lookup_join(hosted, wrappers, ["host"], "left"), extract, schema, text="html")
 
 
 class Template:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column, ordered_list
-from tallyloom.llm.texts import offsets_of, segment_numbers, text_slices
+from tallyloom.llm.texts import map_slices, offsets_of, segment_numbers
 from tallyloom.llm.tokenizing import ID_TYPE, broadcast_encoder, encode
 from tallyloom.operators.ordering import row_index
 from tallyloom.runtime import collect_bounded, materialize_table, small_table
@@ -33,29 +33,28 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     """
     shipped = broadcast_encoder(docs.sparkSession, tokenizer)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            ids, offsets = encode(shipped, part["text"])
-            ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-            first_pieces = offsets_of(-(-sizes // capacity))
-            doc = segment_numbers(first_pieces)
-            piece = np.arange(len(doc)) - first_pieces[doc]
-            end = (sizes[doc] - 1) % capacity + 1 + piece * capacity
-            length = np.minimum(end, capacity)
-            bounds = (offsets_of(length) * ID_TYPE.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"].take(doc),
-                    "piece": piece.astype(np.int32),
-                    "start": end - length,
-                    "length": length,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-                }
-            )
+    def cut(part: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = encode(shipped, part["text"])
+        ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        first_pieces = offsets_of(-(-sizes // capacity))
+        doc = segment_numbers(first_pieces)
+        piece = np.arange(len(doc)) - first_pieces[doc]
+        end = (sizes[doc] - 1) % capacity + 1 + piece * capacity
+        length = np.minimum(end, capacity)
+        bounds = (offsets_of(length) * ID_TYPE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+        return pa.record_batch(
+            {
+                "doc_id": part["doc_id"].take(doc),
+                "piece": piece.astype(np.int32),
+                "start": end - length,
+                "length": length,
+                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+            }
+        )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sets of word shingles, as sorted 64-bit hashes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.texts import (
+    map_slices,
     offsets_of,
     scramble,
     segment_heads,
     segment_numbers,
     segment_sums,
     split_words,
-    text_slices,
     window_hashes,
 )
 
@@ -83,14 +83,12 @@ def map_sets(
 ) -> DataFrame:
     """Each row's ``doc_id``, and the ``columns`` that ``describe`` makes of its set."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            described = describe(shingle_sets(part["text"], width))
-            yield pa.record_batch({"doc_id": part["doc_id"], **described})
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        described = describe(shingle_sets(part["text"], width))
+        return pa.record_batch({"doc_id": part["doc_id"], **described})
 
-    return docs.select(
-        F.col("doc_id").cast("long"), "text"
-    ).mapInArrow(run, f"doc_id long, {columns}")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_slices(texts, run, f"doc_id long, {columns}")
 
 
 def _sorted(hashes: np.ndarray, offsets: np.ndarray) -> ShingleSets:

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Text handled at a time. Working memory is a small multiple of this, or of the longest text.
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The multipliers of the SplitMix64 finaliser.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -108,12 +110,33 @@ def text_slices(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterat
             yield from (batch[bounds] for bounds in _slice_bounds(batch[name]))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send one slice at a time, unless the session names its own batch size.
+
+    Its default batches of text take tens of megabytes, in several copies outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    text: str = "text",
+) -> DataFrame:
+    """Replace each slice of rows, cut by the size of the column ``text``, by what it computes."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: map(compute, text_slices(batches, text)), schema)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands ``compute`` the texts slice by slice."""
 
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[bounds]) for bounds in _slice_bounds(texts)])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_text, returns)
 
 

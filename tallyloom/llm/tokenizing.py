@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tallyloom.llm.texts import offsets_of, text_function, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 CACHED_WORD_BYTES = 64
 
 # The first bytes of all white space characters in UTF-8, and of some that are not.

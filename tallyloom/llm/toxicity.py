@@ -4,15 +4,13 @@ Words are bags of character n-grams, so a misspelt or inflected insult shares ve
 spellings that were seen in training. Only the text enters a score.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.subwords import Bags, SubwordModel, bags_of, subwords, train
-from tallyloom.llm.texts import text_function, text_slices
+from tallyloom.llm.texts import map_slices, text_function
 from tallyloom.runtime import materialize_table, spread
 
 # An n-gram gets a vector if it is this many times more common in toxic texts than in others,
@@ -83,21 +81,17 @@ def _scorer(model: SubwordModel):
 def _telling_buckets(sample: DataFrame, size: int) -> np.ndarray:
     """The n-gram buckets most surely tied to toxic texts. A word counts once per text."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            found = subwords(part["text"])
-            text, entry, _ = found.word_counts()
-            buckets, bucket = np.unique(found.buckets, return_inverse=True)
-            is_toxic = part["toxic"].to_numpy()[text]
-            counts = {
-                name: np.bincount(
-                    bucket, np.bincount(entry, is_toxic == label)[found.entries]
-                ) * 1.0
-                for label, name in enumerate(("clean", "toxic"))
-            }
-            yield pa.record_batch({"bucket": buckets, **counts})
-
-    counts = sample.mapInArrow(count, "bucket int, clean double, toxic double")
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        found = subwords(part["text"])
+        text, entry, _ = found.word_counts()
+        buckets, bucket = np.unique(found.buckets, return_inverse=True)
+        columns = {"bucket": buckets}
+        for label, name in enumerate(("clean", "toxic")):
+            texts_with_word = np.bincount(entry, part["toxic"].to_numpy()[text] == label)
+            columns[name] = np.bincount(bucket, texts_with_word[found.entries]).astype(float)
+        return pa.record_batch(columns)
+
+    counts = map_slices(sample, count, "bucket int, clean double, toxic double")
     counts = materialize_table(counts.groupBy("bucket").sum("clean", "toxic").toDF(*counts.columns))
     clean_total, toxic_total = counts.select(F.sum("clean"), F.sum("toxic")).first()
     if not clean_total or not toxic_total:
@@ -113,16 +107,15 @@ def _telling_buckets(sample: DataFrame, size: int) -> np.ndarray:
 
 
 def _collect_bags(sample: DataFrame, buckets: np.ndarray) -> tuple[Bags, np.ndarray]:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            bags = bags_of(part["text"], buckets)
-            rows = [pa.ListArray.from_arrays(bags.offsets, v) for v in (bags.grams, bags.shares)]
-            yield pa.record_batch(
-                [part["doc_id"], part["toxic"], *rows], ["doc_id", "toxic", "grams", "shares"]
-            )
+    def build(part: pa.RecordBatch) -> pa.RecordBatch:
+        bags = bags_of(part["text"], buckets)
+        lists = [pa.ListArray.from_arrays(bags.offsets, v) for v in (bags.grams, bags.shares)]
+        return pa.record_batch(
+            [part["doc_id"], part["toxic"], *lists], ["doc_id", "toxic", "grams", "shares"]
+        )
 
     schema = sample.select("doc_id", "toxic").schema.toDDL()
-    rows = sample.mapInArrow(build, f"{schema}, grams array<long>, shares array<double>")
+    rows = map_slices(sample, build, f"{schema}, grams array<long>, shares array<double>")
     rows = rows.toArrow().sort_by("doc_id")
     grams, shares = rows["grams"].combine_chunks(), rows["shares"].combine_chunks()
     bags = Bags(grams.offsets.to_numpy(), grams.values.to_numpy(), shares.values.to_numpy())

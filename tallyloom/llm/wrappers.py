@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.markup import TEXT, Element, parse
-from tallyloom.llm.texts import text_slices
+from tallyloom.llm.texts import map_slices, text_slices
 from tallyloom.runtime import materialize_table
 
 # A level keeps this many labels, the commonest. A page supplies the others when it is matched.
@@ -198,17 +198,15 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     with a large share of the pages is no more work for any task than another.
     """
 
-    def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts: dict[str, Wrapper] = {}
-            for part in text_slices([batch], "html"):
-                for host, page in zip(part["host"].to_pylist(), part["html"].to_pylist()):
-                    wrapper = Wrapper.of(parse(page))
-                    hosts[host] = hosts[host].absorb(wrapper) if host in hosts else wrapper
-            yield pa.record_batch([list(hosts), [w.to_json() for w in hosts.values()]], _SCHEMA)
+    def align_pages(part: pa.RecordBatch) -> pa.RecordBatch:
+        hosts: dict[str, Wrapper] = {}
+        for host, page in zip(part["host"].to_pylist(), part["html"].to_pylist()):
+            wrapper = Wrapper.of(parse(page))
+            hosts[host] = hosts[host].absorb(wrapper) if host in hosts else wrapper
+        return pa.record_batch([list(hosts), [w.to_json() for w in hosts.values()]], _SCHEMA)
 
     hosted = pages.select(host_of("url").alias("host"), "html").dropna()
-    partial = hosted.mapInArrow(align_pages, "host string, wrapper string")
+    partial = map_slices(hosted, align_pages, "host string, wrapper string", text="html")
     salted = partial.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_FAN_IN)))
     return materialize_table(_merge_per_task(_merge_per_task(salted).repartition("host")))
 
