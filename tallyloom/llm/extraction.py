@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.markup import HEADINGS, MAX_LINK_SHARE, PROSE, TEXT, Element, parse
+from tallyloom.llm.markup import MAX_LINK_SHARE, PROSE, TEXT, Element, parse
 from tallyloom.llm.texts import map_slices
-from tallyloom.llm.wrappers import Wrapper, digest, host_of, learn_wrappers
+from tallyloom.llm.wrappers import Wrapper, host_of, learn_wrappers
 from tallyloom.operators.joins import lookup_join
 
 # Text on every page of a site counts for this little; it may still be an article's copies.
 FIXED_WEIGHT = 0.1
-# Text inside the article is template only if at least so many pages all have it.
+# A part of the article is judged as the template's only if at least so many pages have it.
 MIN_PAGES_FOR_TEMPLATE = 4
 # A part with a smaller share of the article's text may be an insert, such as a byline or advert.
 MINOR_SHARE = 0.15
@@ -77,6 +77,7 @@ class Template:
             for label, child in self.children.items()
             if label.partition(".")[0] in PROSE or (label in self.repeated and not child.children)
         }
+        self.holds_headline = any(label.startswith("h1") for label in self.children)
         fixed = sum(wrapper.fixed.values()) * wrapper.pages if wrapper.pages > 1 else 0
         self.fixed_chars = fixed + sum(child.fixed_chars for child in self.children.values())
         self.chars = wrapper.chars + sum(child.chars for child in self.children.values())
@@ -89,6 +90,10 @@ class Template:
         """The part that a child matches, or the child's own if the wrapper lacks one."""
         return self.children.get(element.label) or Template(Wrapper.of(element))
 
+    def is_menu(self) -> bool:
+        """Whether its text is mostly links."""
+        return self.link_chars > MAX_LINK_SHARE * self.chars
+
     def is_record(self) -> bool:
         """Whether it has a fixed set of fields, as a comment has, and no run of paragraphs."""
         has_heading = any(label.startswith(("h1", "h2", "h3")) for label in self.children)
@@ -126,7 +131,7 @@ def main_text(page: Element, template: Template) -> str:
     return "\n".join(text for part in article.parts(boxes) for text in article.blocks(part))
 
 
-def _boxes(match: Match, page_chars: int) -> Iterator[Match]:
+def _boxes(match: Match, page_chars: float) -> Iterator[Match]:
     """The boxes that could hold the article, and the headlines, in page order."""
     yield match
     for child in match.children():
@@ -141,17 +146,15 @@ def _boxes(match: Match, page_chars: int) -> Iterator[Match]:
 
 
 def _score(box: Match) -> float:
-    near_headline = box.parent is not None and (
-        box.element.has_headline or any(
-            c.label.startswith("h1") for c in box.parent.element.children
-        )
-    )
+    """The fresh text that the box usually holds, raised for each sign of being the article."""
+    element, template, parent = box
+    near_headline = bool(parent and (element.has_headline or parent.template.holds_headline))
     furniture = {child.element.label for child in box.children() if child.element.furniture}
     excluded = sum(
-        part.prose for label, part in box.template.paragraphs.items() if label in furniture
+        template.paragraphs[label].prose for label in furniture & template.paragraphs.keys()
     )
     signs = near_headline + (box.article() is not None)
-    return (box.template.prose - excluded) / box.template.wrapper.occurrences * ARTICLE_BONUS**signs
+    return (template.prose - excluded) / template.wrapper.occurrences * ARTICLE_BONUS**signs
 
 
 class _Article(NamedTuple):
@@ -167,24 +170,23 @@ class _Article(NamedTuple):
         if region.parent is None or any(part.element.has_headline for part in parts):
             return parts
         siblings = list(region.parent.children())
-        if any(sibling.element.tag == "h1" for sibling in siblings):
+        if region.parent.element.tag == "main" or any(s.element.tag == "h1" for s in siblings):
             is_body = [s.element.tag == "h1" or self._continues(s) for s in siblings]
             is_text = [s.element.tag in PROSE and not self._is_aside(s) for s in siblings]
             between = range(is_body.index(True), len(is_body) - is_body[::-1].index(True))
-            return [siblings[i] for i in between if is_body[i] or is_text[i]]
-        before = takewhile(lambda box: box is not parts[0], boxes)
+            parts = [siblings[i] for i in between if is_body[i] or is_text[i]]
+        if any(part.element.has_headline for part in parts):
+            return parts
+        before = takewhile(lambda box: box.element is not parts[0].element, boxes)
         headlines = [b for b in before if b.element.tag == "h1" and not b.template.fixed_chars]
         return [box for box in headlines if box.template.plain_chars_per_page][-1:] + parts
 
     def blocks(self, match: Match) -> Iterator[str]:
         """The text of one part, without what the site inserts into its articles."""
         element, template = match.element, match.template
-        may_recur = element.tag in HEADINGS or element.tag in ("th", "td", "caption")
-        fixed = template.wrapper.fixed if self._is_site_wide(template) and not may_recur else {}
         for child in element.children:
             if child.label == TEXT:
-                if not fixed or digest(child.text) not in fixed:
-                    yield child.text
+                yield child.text
                 continue
             inner = Match(child, template.of_child(child), match)
             if child.furniture == "header" and match.parent is not None:
@@ -197,7 +199,8 @@ class _Article(NamedTuple):
         """Whether a box beside the region is of its kind, and carries on its text."""
         own, other = self.region.element, sibling.element
         is_alike = (own.tag, own.name) == (other.tag, other.name)
-        return is_alike and sibling.template.prose >= MINOR_SHARE * self.region.template.prose
+        is_long = sibling.template.prose >= MINOR_SHARE * self.region.template.prose
+        return other is own or (is_alike and is_long)
 
     def _is_site_wide(self, part: Template) -> bool:
         """Whether enough different articles have this part to call it the template's."""
@@ -213,16 +216,21 @@ class _Article(NamedTuple):
             return False
         if element.furniture or (element.tag == "article" and parent.article()):
             return True
-        if element.tag not in ("div", "section", "ul", "ol"):
-            return False
-        if template.link_chars > MAX_LINK_SHARE * template.chars:
-            return True
-        if element.tag != "div":
-            return False
-        if parent.parent is None and element.label not in parent.template.paragraphs:
+        if element.tag in ("div", "section", "ul", "ol") and template.is_menu():
             return True
-        if not self._is_site_wide(template) or _CONTENT_NAME.search(element.name):
+        if element.tag == "div" and parent.parent is None:
+            return element.label not in parent.template.paragraphs
+        return self._is_site_wide(template) and self._is_insert(match)
+
+    def _is_insert(self, match: Match) -> bool:
+        """Judge a part that most articles of the site have. Plain paragraphs always stay."""
+        element, template, parent = match
+        is_box = element.tag == "div"
+        if not (is_box or element.name) or _CONTENT_NAME.search(element.name):
             return False
+        if template.fixed_chars + template.link_chars >= template.chars:
+            return element.tag in ("div", "p", "section")
         if template.children:
-            return element.label in parent.template.repeated and template.is_record()
-        return bool(element.name) and template.chars < MINOR_SHARE * self.region.template.chars
+            return is_box and element.label in parent.template.repeated and template.is_record()
+        is_minor = template.chars < MINOR_SHARE * self.region.template.chars
+        return is_box and is_minor and element.name != ""

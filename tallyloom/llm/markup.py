@@ -176,8 +176,9 @@ def _name_and_furniture(tag: str, attributes: str) -> tuple[str, str]:
     if not attributes:
         return "", furniture
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    # Long numbers in a class, and all in an id, tend to differ from page to page.
-    name = re.sub(r"\d{3,}", "", values.get("class", "")) or re.sub(r"\d", "", values.get("id", ""))
+    # Numbers in an id, and long or appended ones in a class, tend to count pages or items.
+    name = re.sub(r"\d{3,}|[-_]\d+", "", values.get("class", ""))
+    name = name or re.sub(r"\d", "", values.get("id", ""))
     hints = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     marks = FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(_STATE_CLASS.sub("", hints))))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):

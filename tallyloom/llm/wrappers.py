@@ -74,6 +74,7 @@ class Wrapper:
                 if child.label not in self.children:
                     self.children[child.label] = Wrapper()
                 self.children[child.label]._add_occurrence(child)
+        self._forget_rare_branches()
 
     def absorb(self, other: "Wrapper") -> "Wrapper":
         """Generalise this wrapper so that it also matches the pages of another."""
@@ -86,11 +87,12 @@ class Wrapper:
         for label, child in other.children.items():
             known = self.children.get(label)
             self.children[label] = known.absorb(child) if known else child
-        if len(self.children) > 2 * MAX_BRANCHES:
-            self._forget_rare_branches()
+        self._forget_rare_branches()
         return self
 
     def _forget_rare_branches(self) -> None:
+        if len(self.children) <= 2 * MAX_BRANCHES:
+            return
         ranked = sorted(self.children, key=lambda label: (-self.children[label].pages, label))
         rare = set(ranked[MAX_BRANCHES:])
         self.children = {label: self.children[label] for label in ranked[:MAX_BRANCHES]}

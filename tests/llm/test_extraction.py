@@ -24,7 +24,7 @@ SITES = {
         <div class="ad-slot">{note}</div></div><div class="sidebar"><p>{note}</p></div></div>
         <form><label>Mail</label></form>""",
     "opaque": """<div class="k1">{menu}</div><div class="k2"><p>We use cookies.</p></div>
-        <div class="k3"><h1>{title}</h1><div class="k4">{body}<p>Subscribe today.</p>
+        <div class="k3"><h1>{title}</h1><div class="k4">{body}<p class="k9">Subscribe today.</p>
         <div class="k8">{menu}</div></div><div class="k5"><h3>Replies</h3>{comments}</div></div>
         <div class="k6"><p>{note}</p></div>""",
     "bare": """<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
@@ -41,7 +41,7 @@ SITES = {
 
 
 def site_pages(name: str, count: int) -> list[tuple[str, str]]:
-    """Pages with their articles. The first has one short paragraph, and long comments."""
+    """Pages with their articles. The first is short, and has long comments."""
     rng = random.Random(name)
 
     def line(words: int) -> str:
@@ -51,6 +51,7 @@ def site_pages(name: str, count: int) -> list[tuple[str, str]]:
     for number in range(count):
         title = line(5)
         blocks = [line(50) for _ in range(rng.randint(2, 6))] if number else [line(6)]
+        blocks.append("Every article ends like this.")
         replies = [line(40) for _ in range(rng.randint(0, 4) if number else 5)]
         filled = SITES[name].format(
             title=title,
@@ -110,12 +111,16 @@ def test_articles_of_all_templates_come_out_exactly(table, at_scale):
         ("<p>a <button>Buy <b>now</b></button>b<span hidden>c</span><style>", "a b"),
         ("<article><h2>a</h2><ul><li>b<li>b</ul><table><tr><td>c<td>d</table>", "a\nb\nb\nc\nd"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
+        (
+            '<h1>a</h1><main><div class="n-1"><p>b</div><div class="n-2"><p>c</div></main>',
+            "a\nb\nc",
+        ),
         ("just text", "just text"),
         ("<p>&#" + "1" * 5000 + ";", "�"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_is_read_forgivingly(html, text):
     assert on_its_own(html) == text
