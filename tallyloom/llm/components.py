@@ -24,9 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         joined = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
         to_parent = F.col("root") == F.col("parent")
-        ends = F.when(
-            to_parent, F.col("node")
-        ).otherwise(F.col("parent")), F.coalesce("above", "root")
+        own_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
+        ends = own_end, F.coalesce("above", "root")
         rewired = joined.select(
             F.greatest(*ends).alias("node"),
             F.least(*ends).alias("root"),

@@ -248,18 +248,15 @@ def _screen(docs: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame
     hidden = max(rule.ratio - SCREEN_MARGIN, Fraction(0))
 
     def describe(sets: ShingleSets) -> dict:
-        return {
-            "prefix": sets.heads(sets.sizes - sets.sizes * hidden.numerator // hidden.denominator)
-        }
+        left_out = sets.sizes * hidden.numerator // hidden.denominator
+        return {"prefix": sets.heads(sets.sizes - left_out)}
 
     prefixes = map_sets(docs, rule.width, describe, "prefix array<long>")
     copies = members.where("doc_id != class_id").select("doc_id")
     prefixes = keyed_join(prefixes, copies, ["doc_id"], "left_anti")
     tokens = prefixes.select("doc_id", F.explode("prefix").alias("token")).groupBy("token")
-    owners = tokens.agg(
-        F.count("*").alias("rows"), F.min("doc_id").alias("doc_id")
-    ).where("rows = 1")
-    private = owners.groupBy("doc_id").agg(F.count("*").alias("private"))
+    owners = tokens.agg(F.count("*").alias("rows"), F.min("doc_id").alias("doc_id"))
+    private = owners.where("rows = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
     classes = members.where("doc_id = class_id and n_shingles > 0").join(private, "doc_id", "left")
     size, margin = F.col("n_shingles"), rule.ratio - hidden
     left_out = F.call_function("div", size * hidden.numerator, F.lit(hidden.denominator))

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.llm.texts import (
     Words,
@@ -45,6 +46,8 @@ SIGNALS = (
     "n_letterless_words",
     "n_exclamations",
 )
+_CHOICE = """step long, n_good long, good_rejected long, n_bad long, bad_rejected long,
+    risk_bound double"""
 
 
 class Rule(NamedTuple):
@@ -58,9 +61,8 @@ class Rule(NamedTuple):
 
     def cutoff(self, step: Column) -> Column:
         """The cutoff at a step from 1 to ``STEPS``; none at step 0."""
-        return F.when(
-            step > 0, self.lenient + (self.strict - self.lenient) * (step - 1) / (STEPS - 1)
-        )
+        progress = (step - 1) / (STEPS - 1)
+        return F.when(step > 0, self.lenient + (self.strict - self.lenient) * progress)
 
     def first_failing_step(self) -> Column:
         """The first step whose cutoff a text exceeds; ``STEPS + 1`` if there is none."""
@@ -137,13 +139,10 @@ def calibrate(
         best = int(np.argmax((bad - good)[: certified + 1]))
         bound = binomial_upper_bound(good[best], good[-1], error_level) if best else 0.0
         figures = best, good[-1], good[best], bad[-1], bad[best], bound
-        return pa.table([stratum["stratum"][:1], *([figure] for figure in figures)], names)
+        return pa.table([stratum["stratum"][:1], *([figure] for figure in figures)], schema.names)
 
-    names = ["stratum", "step", "n_good", "good_rejected", "n_bad", "bad_rejected", "risk_bound"]
-    types = [dict(counts.dtypes)["stratum"], *["long"] * 5, "double"]
-    chosen = counts.groupBy("stratum").applyInArrow(
-        choose, ", ".join(map(" ".join, zip(names, types)))
-    )
+    schema = StructType.fromDDL(f"{counts.select('stratum').schema.toDDL()}, {_CHOICE}")
+    chosen = counts.groupBy("stratum").applyInArrow(choose, schema)
     cutoffs = F.struct(*(rule.cutoff(F.col("step")).alias(rule.name) for rule in rules))
     return materialize_table(chosen.withColumn("cutoffs", cutoffs))
 

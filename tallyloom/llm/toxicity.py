@@ -46,9 +46,8 @@ def train_toxicity(
         return SubwordModel.accepting_all()
     draw = F.xxhash64("doc_id", F.lit(seed)), "doc_id"
     clean, toxic = (
-        known.where(
-            F.col("toxic") == label
-        ).orderBy(*draw).limit(rows_per_class) for label in (0, 1)
+        known.where(F.col("toxic") == label).orderBy(*draw).limit(rows_per_class)
+        for label in (0, 1)
     )
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     sample = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))

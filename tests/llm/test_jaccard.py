@@ -59,9 +59,9 @@ def test_links_and_components_match_brute_force(corpus, request, width, percent,
     assert found == [(doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sorted(sets)]
     classes = {class_id for (class_id,) in tuples(index.members, "class_id")}
     assert tuples(index.links(), "class_id", "other_id", "jaccard") == [
-        (
-            a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        ) for a, b in links if {a, b} <= classes
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if {a, b} <= classes
     ]
 
 

@@ -37,9 +37,8 @@ def test_results_equal_brute_force_with_ties_and_unequal_norms(table, spread):
 
 def test_bounds_spare_most_of_the_scoring_on_clustered_vectors(table):
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(20, 32))[
-        rng.integers(20, size=2000)
-    ] + rng.normal(0, 0.05, (2000, 32))
+    centres = rng.normal(size=(20, 32))
+    vectors = centres[rng.integers(20, size=2000)] + rng.normal(0, 0.05, (2000, 32))
     vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(int)
     block = PivotBlock(build_index(table(enumerate(vectors.tolist()), SCHEMA)).table.toArrow())
     _, scores, scored = block.best(block.vectors[7], block.distances[:, 7], 5)
