@@ -166,10 +166,9 @@ def run_national_forecast(
     days = materialize(_split_in_time(series))
     models = _fitted_models(days)
     tables = _forecast_tables(days, models) | _coefficient_tables(models)
-    fitted = [F.when(~F.col("failed"), F.col(name)).alias(name) for name in ("p", "q", "ar", "ma")]
-    model = tables["models"].select(
-        *STATE, fitted[0], "d", *fitted[1:]
-    ).join(tables["errors"], STATE)
+    order = {name: F.when(~F.col("failed"), F.col(name)) for name in "pq"}
+    model = tables["models"].withColumns(order).select(*STATE, "p", "d", "q", "ar", "ma")
+    model = model.join(tables["errors"], STATE)
     day, bounds = [*STATE, SMOOTHED.ts], ["forecast", "lower", "upper"]
     joined = (
         days.join(model, STATE)
