@@ -1,6 +1,6 @@
 """Connected components of a link table."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.runtime import materialize_table
@@ -32,8 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             (~to_parent | F.col("above").isNotNull()).alias("moved"),
         )
         merged = rewired.groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        progress = Observation()
-        watched = merged.observe(progress, F.max("moved").alias("moved"))
-        edges = materialize_table(watched.where("node != root").drop("moved"))
-        moved = progress.get["moved"]
+        stored = materialize_table(merged)
+        edges = stored.where("node != root").drop("moved")
+        moved = not stored.where("moved").isEmpty()
     return edges

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.jaccard import JaccardIndex, JaccardRule, drop_near_duplicates, index_corpus
 from tallyloom.llm.shingles import shingle_sets
+from tallyloom.operators.classifiers import Logistic, fit_classifier
+from tallyloom.operators.features import feature_vector
 from tests.llm.corpus import all_links, edited, prose, shingles, smallest_reachable
 from tests.support import tuples
 
@@ -101,3 +103,11 @@ def test_components_of_long_paths_and_stars(table):
     roots = smallest_reachable([*nodes, 999], links)
     found = connected_components(table(links * 2, "a long, b long"))
     assert tuples(found) == sorted((node, root) for node, root in roots.items() if node != root)
+
+
+def test_mllib_models_can_still_be_shipped_after_finding_components(spark):
+    connected_components(spark.range(2).selectExpr("id", "id + 1"))
+    rows = spark.range(8).withColumns(
+        {"features": feature_vector(["id"]), "label": F.col("id") % 2}
+    )
+    assert len(fit_classifier(rows, Logistic(tol=0.1)).score(rows).collect()) == 8
