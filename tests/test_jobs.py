@@ -204,7 +204,10 @@ def _lloyd_cost(vectors, seed):
 
 
 def test_comments_lie_nearest_to_their_own_theme(spark, odd_dir):
-    rows = records(topics.comment_topic_sentiment(spark, odd_dir))
+    report = topics.run_topic_sentiment(spark, odd_dir)
+    assert (report["topic_sentiment"].count(), report["topic_similarity"].count()) == (5, 25)
+    assert max(tuples(report["topic_terms"], "position")) == (50,)
+    rows = records(report["comments"])
     weights = run_sql(comment_sql.COMMENT_TFIDF, odd_dir)
     places = {row["comment_id"]: n for n, row in enumerate(rows)}
     axes = {term: n for n, term in enumerate({weight["term"] for weight in weights})}

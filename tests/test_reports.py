@@ -1,6 +1,8 @@
 """Every file job publishes all of its tables, reads large files in parallel, and caps nothing."""
 
 import csv
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import numpy as np
@@ -9,20 +11,23 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.features import Encoding
 from tallyloom.operators.profiling import pivot_mean
-from tallyloom.plans.baskets.rules import run_list_rules
+from tallyloom.plans.baskets.rules import run_indicator_rules, run_list_rules
 from tallyloom.plans.cases.forecasts import run_national_forecast
 from tallyloom.plans.cases.reports import run_hotspot_report
 from tallyloom.plans.churn.accounts import run_churn_models
 from tallyloom.plans.churn.subscribers import run_schema_profile
+from tallyloom.plans.comments import ingest
 from tallyloom.plans.employment import merge, studies
+from tallyloom.plans.housing import models as housing
 from tallyloom.plans.housing.measurements import MODELS, run_measurement_models
 from tallyloom.plans.posts.metrics import run_post_report
+from tallyloom.plans.reviews.classify import run_text_classify
 from tallyloom.plans.reviews.sentiment import run_sentiment_report
 from tallyloom.plans.words import load_words
 from tallyloom.sources.delimited import csv_sink
 from tallyloom.sources.reports import latest_report
 from tallyloom.sources.tables import load_table
-from tests.support import records, tuples, write_table
+from tests.support import records, run_sql, tuples, write_table
 
 # Each job, the tables that it reads as CSV, and the tables that it has to publish with rows.
 JOBS = [
@@ -46,6 +51,7 @@ JOBS = [
         ["work_survey"],
         "anova mean_productivity productivity_boxes correlations",
     ),
+    (merge.run_job_load, ["job_postings"], "jobs applicant_statistics applicants_by_type"),
     (run_schema_profile, ["mobile_subscribers"], "profile numeric_columns string_columns"),
 ]
 
@@ -54,7 +60,8 @@ JOBS = [
 def as_csv(spark, data_dir, tmp_path):
     def export(name):
         separator = ";" if name == "page_posts" else ","
-        csv_sink(load_table(spark, data_dir, name), f"{tmp_path}/{name}", sep=separator)
+        has_header = name != "housing_blocks"
+        csv_sink(load_table(spark, data_dir, name), f"{tmp_path}/{name}", has_header, separator)
         return f"{tmp_path}/{name}"
 
     return export
@@ -76,6 +83,61 @@ def test_the_review_and_hours_reports_publish_every_table(spark, as_csv, data_di
     assert _filled(hours) == {"regression", "rows", "efficiency_boxes", "anova", "pairs"}
 
 
+def test_the_text_classifiers_publish_their_test_figures(spark, data_dir, tmp_path):
+    lines = [f"{n}\t{['awful rash', 'great relief'][n % 2]}\t{1 + 8 * (n % 2)}" for n in range(40)]
+    (tmp_path / "in.tsv").write_text("\n".join(["review_id\treview\trating", *lines]))
+    report = run_text_classify(spark, str(tmp_path / "in.tsv"), load_words(spark, data_dir))
+    assert _filled(report) == {"predictions", "vocabulary", "test_confusion", "test_report"}
+    assert tuples(report["test_confusion"], "test_rows", "accuracy") == [(12, 1)] * 3
+
+
+@pytest.mark.parametrize(
+    ("job", "added"),
+    [
+        (housing.run_tree_classify, ["leaf", "prediction"]),
+        (housing.run_tree_regress, ["leaf", "prediction"]),
+        (housing.run_knn_classify, ["neighbour_ids", "prediction"]),
+        (housing.run_knn_regress, ["neighbour_ids", "prediction"]),
+        (housing.run_kmeans_clusters, ["cluster", "cluster_name", "distance"]),
+    ],
+)
+def test_housing_jobs_write_every_row_with_its_result(
+    spark, as_csv, data_dir, tmp_path, job, added
+):
+    job(spark, as_csv("housing_blocks"), f"{tmp_path}/out")
+    written = spark.read.csv(f"{latest_report(spark, f'{tmp_path}/out')}/scored", header=True)
+    blocks = load_table(spark, data_dir, "housing_blocks")
+    assert (written.columns, written.count()) == (blocks.columns + added, blocks.count())
+
+
+def test_comment_jobs_take_files_a_database_and_model_paths(spark, as_csv, data_dir, tmp_path):
+    audit = ingest.run_load_audit(spark, [as_csv("video_comments"), f"{tmp_path}/gone.csv"])
+    loaded = audit["comments"].count()
+    assert tuples(audit["audit"], "status", "row_count") == [("absent", 0), ("loaded", loaded)]
+    assert loaded == load_table(spark, data_dir, "video_comments").count()
+
+    with closing(sqlite3.connect(tmp_path / "in.db")) as connection, connection:
+        connection.execute(
+            "CREATE TABLE comments (comment_id, video_id, text_original, like_count)"
+        )
+        connection.execute("INSERT INTO comments VALUES ('c', 'v', 'NULL', 3)")
+    corpus = ingest.run_database_export(spark, str(tmp_path / "in.db"))["corpus"]
+    assert tuples(corpus) == [("c", "v", "NULL", 3)]
+
+    for row in run_sql("FROM encoder_files", data_dir):
+        (tmp_path / row["file_name"]).write_bytes(row["content"])
+    files = f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json"
+    embeddings = ingest.run_transformer_embeddings(spark, data_dir, *files)["embeddings"]
+    assert len(embeddings.first().embedding) == 64
+
+
+def test_indicator_rules_are_published_with_their_sets(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("tea,milk\n1,1\n0,true\n0,0\n")
+    report = run_indicator_rules(spark, str(tmp_path / "in.csv"))
+    assert tuples(report["rules"], "antecedent", "consequent") == [(["tea"], ["milk"])]
+    assert report["itemsets"].count() == 3
+
+
 def test_the_hotspot_report_counts_repeats_and_nulls(spark, tmp_path):
     lines = [
         "2021-12-31,a,9", "2022-01-03,a,4", "2022-01-03,a,4", "2022-01-17,a,1", "2022-01-04,b,"
