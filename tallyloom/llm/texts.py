@@ -97,17 +97,19 @@ def window_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.nda
     return windows
 
 
-def _slice_bounds(texts: pa.Array) -> Iterator[slice]:
+def _slice_bounds(texts: pa.Array, size: int) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1).tolist(), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part holds about ``SLICE_BYTES`` of text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], name: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each part holds about ``size`` bytes of a column."""
     for batch in batches:
         if batch.num_rows:
-            yield from (batch[bounds] for bounds in _slice_bounds(batch[name]))
+            yield from (batch[bounds] for bounds in _slice_bounds(batch[name], size))
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
@@ -124,17 +126,20 @@ def map_slices(
     compute: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: StructType | str,
     text: str = "text",
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of rows, cut by the size of the column ``text``, by what it computes."""
     _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(compute, text_slices(batches, text)), schema)
+    return rows.mapInArrow(lambda batches: map(compute, text_slices(batches, text, size)), schema)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that hands ``compute`` the texts slice by slice."""
 
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[bounds]) for bounds in _slice_bounds(texts)])
+        return pa.concat_arrays([compute(texts[bounds]) for bounds in _slice_bounds(texts, size)])
 
     _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_text, returns)

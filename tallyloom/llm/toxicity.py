@@ -17,6 +17,8 @@ from tallyloom.runtime import materialize_table, spread
 # and if the likelihood-ratio statistic of that difference is at least this large.
 MIN_LIFT = 3
 MIN_EVIDENCE = 10
+# A word has some twenty n-grams, so these tasks take less text at a time than others.
+SLICE_BYTES = 512 * 1024
 
 
 def train_toxicity(
@@ -74,7 +76,7 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.5) ->
 
 
 def _scorer(model: SubwordModel):
-    return text_function(lambda texts: pa.array(model.probabilities(texts)), "double")
+    return text_function(lambda texts: pa.array(model.probabilities(texts)), "double", SLICE_BYTES)
 
 
 def _telling_buckets(sample: DataFrame, size: int) -> np.ndarray:
@@ -90,7 +92,7 @@ def _telling_buckets(sample: DataFrame, size: int) -> np.ndarray:
             columns[name] = np.bincount(bucket, texts_with_word[found.entries]).astype(float)
         return pa.record_batch(columns)
 
-    counts = map_slices(sample, count, "bucket int, clean double, toxic double")
+    counts = map_slices(sample, count, "bucket int, clean double, toxic double", size=SLICE_BYTES)
     counts = materialize_table(counts.groupBy("bucket").sum("clean", "toxic").toDF(*counts.columns))
     clean_total, toxic_total = counts.select(F.sum("clean"), F.sum("toxic")).first()
     if not clean_total or not toxic_total:
@@ -113,9 +115,9 @@ def _collect_bags(sample: DataFrame, buckets: np.ndarray) -> tuple[Bags, np.ndar
             [part["doc_id"], part["toxic"], *lists], ["doc_id", "toxic", "grams", "shares"]
         )
 
-    schema = sample.select("doc_id", "toxic").schema.toDDL()
-    rows = map_slices(sample, build, f"{schema}, grams array<long>, shares array<double>")
-    rows = rows.toArrow().sort_by("doc_id")
+    labelled = sample.select("doc_id", "toxic").schema.toDDL()
+    schema = f"{labelled}, grams array<long>, shares array<double>"
+    rows = map_slices(sample, build, schema, size=SLICE_BYTES).toArrow().sort_by("doc_id")
     grams, shares = rows["grams"].combine_chunks(), rows["shares"].combine_chunks()
     bags = Bags(grams.offsets.to_numpy(), grams.values.to_numpy(), shares.values.to_numpy())
     return bags, rows["toxic"].to_numpy()
