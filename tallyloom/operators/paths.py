@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.columns import ordered_list
 from tallyloom.operators.joins import cogroup
-from tallyloom.runtime import arrow_table, materialize_table
+from tallyloom.runtime import RollingTable, arrow_table, materialize_table
 
 SEARCH = ["graph", "search"]
 BLOCK = ["graph", "block"]
@@ -71,17 +71,18 @@ def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Relax until no offer is left. A pass touches only blocks with offers, and their edges."""
     waiting = active = _first_offers(sources)
     resting, finished = [], []
+    states, queues = RollingTable(), RollingTable()
     while True:
         relaxed = _in_lanes(active, edges, waiting).applyInArrow(
             _relax_block, from_arrow_schema(_LABELS)
         )
-        state = materialize_table(reduce(DataFrame.unionByName, resting, relaxed))
+        state = states.replace(reduce(DataFrame.unionByName, resting, relaxed))
         settled = state.where(F.isnull("frontier"))
-        waiting = materialize_table(_waiting_pieces(state))
+        waiting = queues.replace(_waiting_pieces(state))
         if waiting.isEmpty():
             return reduce(DataFrame.unionByName, finished, settled)
         unfinished = waiting.select(SEARCH).distinct()
-        finished.append(settled.join(unfinished, SEARCH, "left_anti"))
+        finished.append(materialize_table(settled.join(unfinished, SEARCH, "left_anti")))
         resting = [settled.join(unfinished, SEARCH, "left_semi").join(waiting, PIECE, "left_anti")]
         active = state.join(waiting, PIECE)
 

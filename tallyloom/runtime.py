@@ -66,6 +66,25 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class RollingTable:
+    """The state of a loop, stored like :func:`materialize_table` but one pass at a time."""
+
+    def __init__(self):
+        self._written: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, then free the table stored here before, which may not be read again."""
+        spark = df.sparkSession
+        path = scratch_path(spark, "pass")
+        df.write.parquet(path)
+        outdated, self._written = self._written, path
+        if outdated:
+            location = spark._jvm.org.apache.hadoop.fs.Path(outdated)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            location.getFileSystem(settings).delete(location, True)
+        return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a join may broadcast, as set by ``spark.tallyloom.broadcastBytes``."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import runtime
 from tallyloom.operators.joins import lookup_join
+from tallyloom.sources.files import exists
 from tests.support import executed_plan, tuples
 
 
@@ -33,6 +34,18 @@ def test_a_local_session_gets_a_folder():
     assert [runtime.shared_folder(session)] == chosen
 
 
+def test_a_rolling_table_frees_its_own_earlier_passes_only(spark):
+    other, table = runtime.RollingTable().replace(spark.range(2)), runtime.RollingTable()
+    first = table.replace(spark.range(3))
+    first_files = first.inputFiles()
+    with pytest.raises(Exception, match="interrupted"):
+        table.replace(first.where(F.isnull(F.raise_error(F.lit("interrupted")))))
+    second = table.replace(first.selectExpr("id + 1 as id"))
+    assert tuples(second) == [(1,), (2,), (3,)]
+    assert first_files and not any(exists(spark, path) for path in first_files)
+    assert other.count() == 2
+
+
 def test_a_summary_that_outgrows_its_bound_is_refused(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "levels")) == 3
     with pytest.raises(runtime.TooManyRowsError, match="more than 2 levels"):
