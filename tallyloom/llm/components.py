@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.runtime import materialize_table
+from tallyloom.runtime import RollingTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    edges = materialize_table(edges.where("node != root"))
+    passes = RollingTable()
+    edges = passes.replace(edges.where("node != root"))
     moved = not edges.isEmpty()
     while moved:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             (~to_parent | F.col("above").isNotNull()).alias("moved"),
         )
         merged = rewired.groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        stored = materialize_table(merged)
+        stored = passes.replace(merged)
         edges = stored.where("node != root").drop("moved")
         moved = not stored.where("moved").isEmpty()
     return edges
