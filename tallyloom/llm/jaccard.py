@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
+from tallyloom.llm.id_bitmaps import drop_ids, keep_ids
 from tallyloom.llm.shingles import PARITY_WORDS, ShingleSets, map_sets
-from tallyloom.operators.joins import keyed_join, lookup_join, salted_join
+from tallyloom.operators.joins import lookup_join, salted_join
 from tallyloom.operators.ordering import dedup_by_key
 from tallyloom.runtime import materialize_table
 
@@ -83,6 +84,23 @@ class JaccardIndex:
         """
         return self._verify(self._open_pairs(self.postings.withColumn("group", F.col("class_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``: how many other documents each one links with.
+
+        Copies count without being expanded into pairs, so this costs as much as :meth:`links`.
+        """
+        sizes = self.members.dropna(subset="class_id").groupBy("class_id").count()
+        both_ways = self.links().select(
+            F.stack(F.lit(2), "class_id", "other_id", "other_id", "class_id")
+        )
+        linked = both_ways.toDF("class_id", "other_id").join(
+            sizes.toDF("other_id", "count"), "other_id"
+        )
+        reached = sizes.union(linked.select(*sizes.columns)).groupBy("class_id")
+        counts = materialize_table(reached.agg((F.sum("count") - 1).alias("n_links")))
+        counted = lookup_join(self.members, counts.where("n_links > 0"), ["class_id"], "left")
+        return counted.fillna(0, "n_links")
+
     def components(self) -> DataFrame:
         """The ``members`` with their ``component_id``: the smallest ``doc_id`` that links reach.
 
@@ -163,8 +181,8 @@ class JaccardIndex:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Filter pairs by their prefixes under each random order, then compare the whole sets."""
         pairs = materialize_table(pairs)
-        paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("class_id")).distinct()
-        sets = keyed_join(self.sets, paired, ["class_id"], "left_semi")
+        paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id"))
+        sets = keep_ids(self.sets.withColumn("doc_id", F.col("class_id")), paired)
         size, other_size = F.col("size"), F.col("other_size")
         prefixes = [name for name in sets.columns if name.startswith("prefix_")]
         passed = _attach(pairs, sets.select("class_id", "size", *prefixes))
@@ -199,7 +217,7 @@ def index_corpus(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> JaccardI
     orders = range(1, rule.random_orders + 1)
     arrays = ["parity", "shingles", *(f"prefix_{order}" for order in orders)]
     columns = ["size long", *(f"{name} array<long>" for name in arrays)]
-    suspects = keyed_join(docs, _screen(docs, members, rule), ["doc_id"], "left_semi")
+    suspects = keep_ids(docs, _screen(docs, members, rule))
     sets = map_sets(suspects, rule.width, describe, ", ".join(columns))
     sets = materialize_table(sets.withColumnRenamed("doc_id", "class_id"))
     return JaccardIndex(rule, members, sets, _rare_postings(sets, rule))
@@ -208,8 +226,7 @@ def index_corpus(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> JaccardI
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """Keep one unchanged row per component, with its smallest id, and all rows without an id."""
     components = index_corpus(docs, rule).components()
-    surplus = materialize_table(components.where("doc_id != component_id").select("doc_id"))
-    return keyed_join(one_row_per_id(docs), surplus, ["doc_id"], "left_anti")
+    return drop_ids(one_row_per_id(docs), components.where("doc_id != component_id"))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -251,9 +268,8 @@ def _screen(docs: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame
         left_out = sets.sizes * hidden.numerator // hidden.denominator
         return {"prefix": sets.heads(sets.sizes - left_out)}
 
-    prefixes = map_sets(docs, rule.width, describe, "prefix array<long>")
-    copies = members.where("doc_id != class_id").select("doc_id")
-    prefixes = keyed_join(prefixes, copies, ["doc_id"], "left_anti")
+    originals = drop_ids(docs, members.where("doc_id != class_id"))
+    prefixes = map_sets(originals, rule.width, describe, "prefix array<long>")
     tokens = prefixes.select("doc_id", F.explode("prefix").alias("token")).groupBy("token")
     owners = tokens.agg(F.count("*").alias("rows"), F.min("doc_id").alias("doc_id"))
     private = owners.where("rows = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
@@ -262,7 +278,7 @@ def _screen(docs: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame
     left_out = F.call_function("div", size * hidden.numerator, F.lit(hidden.denominator))
     in_others = size - left_out - F.zeroifnull("private")
     passed = classes.where(in_others * margin.denominator >= size * margin.numerator)
-    return materialize_table(passed.select("doc_id"))
+    return passed.select("doc_id")
 
 
 def _rare_postings(sets: DataFrame, rule: JaccardRule) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column, distinct_names
+from tallyloom.llm.id_bitmaps import attach_by_id, integer_id
 from tallyloom.llm.texts import word_count
 from tallyloom.operators.joins import lookup_join, null_safe_join
 from tallyloom.operators.ordering import row_index, running_totals
@@ -71,16 +72,25 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs``, unchanged, as often as the plan says."""
-    text_hash, copies = distinct_names(["text_hash", "copies"], docs.columns)
-    taken = plan.where("copies > 0").select("doc_id", "source", "text_hash", "copies")
-    joined = lookup_join(
-        docs.withColumn(text_hash, F.xxhash64("text")),
-        taken.toDF("doc_id", "source", text_hash, copies),
-        ["doc_id", "source", text_hash],
-    )
-    repeated = joined.withColumn(copies, F.explode(F.sequence(F.lit(1), column(copies))))
-    return repeated.drop(text_hash, copies)
+    """The mix itself: each row of ``docs``, unchanged, as often as their ``plan`` says.
+
+    The copies that all rows of an id get are looked up by that id alone. Only rows without an id,
+    or with more copies than another row of their id, have to be told apart by source and text.
+    """
+    text_hash, copies, extra = distinct_names(["text_hash", "copies", "extra"], docs.columns)
+    by_id = plan.groupBy(integer_id().alias("doc_id")).agg(F.min("copies").alias("common"))
+    by_id = materialize_table(by_id)
+    most = by_id.select(F.max("common")).first()[0] or 0
+    counted = attach_by_id(docs, by_id.toDF("doc_id", copies), copies, most)
+    beyond = attach_by_id(plan, by_id, "common", most).where("copies > common")
+    beyond = materialize_table(beyond.select(*_IDENTITY, F.expr("copies - common").alias("extra")))
+    if not beyond.isEmpty():
+        identity = ["doc_id", "source", text_hash]
+        hashed = counted.withColumn(text_hash, F.xxhash64("text"))
+        joined = lookup_join(hashed, beyond.toDF(*identity, extra), identity, "left")
+        counted = joined.withColumn(copies, column(copies) + F.zeroifnull(column(extra)))
+    repeats = F.explode(F.array_repeat(F.lit(0), column(copies).cast("int")))
+    return counted.withColumn(copies, repeats).drop(text_hash, copies, extra)
 
 
 def pivotal_draw(

@@ -1,6 +1,8 @@
 """The Jaccard join and connected components against brute force."""
 
 import random
+from collections import Counter
+from itertools import chain
 
 import pyarrow as pa
 import pytest
@@ -67,6 +69,17 @@ def test_links_and_components_match_brute_force(corpus, request, width, percent,
     ]
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(corpus):
+    rng = random.Random(5)
+    base = prose(rng, 80)
+    variants = [" ".join(edited(rng, base, rng.randint(0, 2))) for _ in range(12)]
+    texts = dict(enumerate([*rng.choices(variants, k=40), "alone", "", "", None]))
+    links = all_links({doc_id: shingles(text, 5) for doc_id, text in texts.items()}, 80)
+    expected = Counter(chain(*links))
+    counts = index_corpus(corpus([*texts.items(), (None, "alone")])).link_counts()
+    assert tuples(counts, "doc_id", "n_links") == [(i, expected[i]) for i in (None, *texts)]
+
+
 @pytest.mark.parametrize("edits, groups", [(1, range(1, 2)), (2, range(700, 1001))])
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(
     corpus, monkeypatch, edits, groups

@@ -71,3 +71,12 @@ def test_the_mix_repeats_whole_rows_and_leaves_other_columns_alone(corpus, table
     assert Counter(tuples(mixed, "doc_id", "copies")) == {
         (1, "mine"): 6, (None, "mine"): 3, (2, "mine"): 3
     }
+
+
+def test_rows_that_share_an_id_get_their_own_numbers_of_copies(corpus):
+    rows = [(1, "a"), (1, "bbb"), (1, "bb", "en", None), (2, ""), (2, "c"), (None, "dd"), (-3, "e")]
+    docs = corpus(rows).withColumn("extra", F.lit("mine"))
+    plan = docs.selectExpr("doc_id", "source", "xxhash64(text) as text_hash", "n_chars as copies")
+    mixed = apply_mix(docs, plan)
+    assert mixed.columns == docs.columns
+    assert Counter(tuples(mixed, "doc_id", "text")) == {r[:2]: len(r[1]) for r in rows if r[1]}
