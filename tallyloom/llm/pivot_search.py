@@ -5,6 +5,7 @@ differ (Micó, Oncina and Vidal, 1994). The largest such difference caps their i
 candidates are scored from the highest cap down until no cap reaches the k-th best score.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import cogroup
 from tallyloom.operators.ordering import top_k
-from tallyloom.runtime import materialize_table
+from tallyloom.runtime import RollingTable, materialize_table
 
 # Bounds are loosened by this share of the longest vector, far more than rounding can move them.
 _SLACK = 1e-5
 _FIRST_BATCH = 32
+_WAVE_GROWTH = 8
+_NO_FLOOR = np.iinfo(np.int64).min
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
@@ -67,33 +70,44 @@ def search(
     ``queries`` has the columns, and follows the rules, of the indexed rows. Ties go to the smaller
     ``vec_id``, and of rows that share an id the greatest vector counts. Both sides are hashed into
     blocks of about ``block_rows``, and a task searches one pair of blocks at a time.
+
+    The index is searched in waves of ever more blocks. A query's k-th score so far is the floor
+    for the next wave. Ties aside, the hits to merge thus grow with the logarithm of the blocks.
     """
-    queries, pivots = _usable(queries), index.pivots
+    queries, pivots = materialize_table(_usable(queries)), index.pivots
     query_blocks, blocks = (-(-df.count() // block_rows) or 1 for df in (queries, index.table))
 
-    def tiled(rows: DataFrame, own: str, count: int, other: str, other_count: int) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, count: int, other: str, partners: range) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-        partners = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        return rows.select("*", block.alias(own), partners.alias(other))
+        partner = F.explode(F.sequence(F.lit(partners[0]), F.lit(partners[-1])))
+        return rows.select("*", block.alias(own), partner.alias(other))
 
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         if not asked.num_rows or not stored.num_rows:
             return _HITS.empty_table()
         block = PivotBlock(stored)
-        query_ids, vectors, _ = _one_per_id(asked)
+        query_ids, vectors, rows = _one_per_id(asked)
+        floors = asked["floor"].fill_null(_NO_FLOOR).to_numpy()[rows]
         hits = []
-        for query_id, vector, distances in zip(query_ids, vectors, _distances(vectors, pivots)):
-            ids, scores, _ = block.best(vector, distances, k, query_id if skip_own_id else None)
+        for query_id, floor, *query in zip(query_ids, floors, vectors, _distances(vectors, pivots)):
+            ids, scores, _ = block.best(*query, k, query_id if skip_own_id else None, floor)
             hits.append([np.full(len(ids), query_id), ids, scores])
         return pa.table(list(np.hstack(hits)), schema=_HITS)
 
-    tiles = cogroup(
-        tiled(queries, "query_block", query_blocks, "block", blocks),
-        tiled(index.table, "block", blocks, "query_block", query_blocks),
-        ["query_block", "block"],
-    )
-    hits = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    best = top_k(hits, [F.desc("score"), "vec_id"], k, ["query_id"], "rank")
+    stored = tiled(index.table, "block", blocks, "query_block", range(query_blocks))
+    asked = queries.withColumn("floor", F.lit(None).cast("long"))
+    best, leaders = None, RollingTable()
+    for wave in _waves(blocks):
+        tiles = cogroup(
+            tiled(asked, "query_block", query_blocks, "block", wave),
+            stored.where(F.col("block").between(wave[0], wave[-1])),
+            ["query_block", "block"],
+        )
+        hits = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        hits = hits if best is None else hits.unionByName(best.drop("rank"))
+        best = leaders.replace(top_k(hits, [F.desc("score"), "vec_id"], k, ["query_id"], "rank"))
+        floors = best.where(F.col("rank") == k).select("query_id", "score")
+        asked = queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -107,31 +121,44 @@ class PivotBlock:
         self.scale = np.sqrt(self.squares.max()) + float(self.distances.max())
 
     def best(
-        self, query: np.ndarray, distances: np.ndarray, k: int, skipped_id: int | None = None
+        self,
+        query: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        skipped_id: int | None = None,
+        floor: int = _NO_FLOOR,
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best rows, and how many rows had to be scored."""
+        """The ids and scores of the ``k`` best rows from ``floor`` up, and how many were scored."""
         square = np.square(query, dtype=float).sum()
         slack = _SLACK * (self.scale + np.sqrt(square))
         gaps = self.distances - distances[:, None]
         apart = np.maximum(np.abs(gaps, out=gaps).max(axis=0).astype(float) - slack, 0)
         caps = (square + self.squares - apart**2) / 2 + slack**2
-        waiting = np.argsort(-caps)
-        waiting = waiting[self.ids[waiting] != skipped_id]
+        waiting = np.flatnonzero((caps >= floor) & (self.ids != skipped_id))
+        waiting = waiting[np.argsort(-caps[waiting])]
         query = _widen(query[None, : self.vectors.shape[1]], self.vectors.shape[1])[0]
         ids, scores, scored = self.ids[:0], self.ids[:0], 0
         while len(waiting):
             rows, waiting = np.split(waiting, [max(scored, k, _FIRST_BATCH)])
             scored += len(rows)
             found = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-            if len(ids) == k:
-                rows, found = rows[found >= scores[-1]], found[found >= scores[-1]]
+            rows, found = rows[found >= floor], found[found >= floor]
             ids, scores = np.append(ids, self.ids[rows]), np.append(scores, found)
             ranking = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[ranking], scores[ranking]
-            waiting = waiting[caps[waiting] >= scores[-1]]
+            if len(ids) == k:
+                floor = scores[-1]
+                waiting = waiting[caps[waiting] >= floor]
         return ids, scores, scored
 
 
+def _waves(blocks: int) -> Iterator[range]:
+    start, stop = 0, _WAVE_GROWTH
+    while start < blocks:
+        yield range(start, min(stop, blocks))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)

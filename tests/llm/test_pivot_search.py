@@ -24,14 +24,16 @@ def best_by_brute_force(rows, query_ids, k):
     return found
 
 
+@pytest.mark.parametrize("block_rows", [150, 5])
 @pytest.mark.parametrize("spread", [2, 300, 10**9])
-def test_results_equal_brute_force_with_ties_and_unequal_norms(table, spread):
+def test_results_equal_brute_force_with_ties_and_unequal_norms(table, spread, block_rows):
     rng = np.random.default_rng(spread)
     vectors = rng.integers(-spread, spread, (400, 6)) // rng.integers(1, 4, (400, 1))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     stored = table(rows, SCHEMA)
-    found = search(build_index(stored, pivots=8), stored.where("vec_id % 2 = 0"), 5, block_rows=150)
+    queries = stored.where("vec_id % 2 = 0")
+    found = search(build_index(stored, pivots=8), queries, 5, block_rows=block_rows)
     assert tuples(found) == best_by_brute_force(rows, range(0, 400, 2), 5)
 
 
@@ -46,6 +48,16 @@ def test_bounds_spare_most_of_the_scoring_on_clustered_vectors(table):
     assert scored < 200
 
 
+def test_a_floor_from_other_blocks_rules_out_a_block_of_strangers(table):
+    rng = np.random.default_rng(1)
+    vectors = np.vstack([[[200] * 8], rng.integers(-200, -150, (300, 8))])
+    stored = build_index(table(enumerate(vectors.tolist()), SCHEMA)).table
+    query = PivotBlock(stored.where("vec_id = 0").toArrow())
+    strangers = PivotBlock(stored.where("vec_id > 0").toArrow())
+    ids, _, scored = strangers.best(query.vectors[0], query.distances[:, 0], 5, floor=0)
+    assert (len(ids), scored) == (0, 0)
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(table):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, 0, 5])]
     odd = [(5, None), (6, [1, None]), (None, [9, 9]), (7, [2**40, 1]), (1, [1, 2]), (2, [2])]
