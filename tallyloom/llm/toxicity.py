@@ -6,11 +6,22 @@ spellings that were seen in training. Only the text enters a score.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.jaccard import one_row_per_id
 from tallyloom.llm.subwords import Bags, SubwordModel, bags_of, subwords, train
-from tallyloom.llm.texts import map_slices, text_function
+from tallyloom.llm.texts import (
+    map_slices,
+    offsets_of,
+    scramble,
+    segment_heads,
+    split_words,
+    text_function,
+    window_hashes,
+)
+from tallyloom.operators.joins import keyed_join
 from tallyloom.runtime import materialize_table, spread
 
 # An n-gram gets a vector if it is this many times more common in toxic texts than in others,
@@ -19,20 +30,25 @@ MIN_LIFT = 3
 MIN_EVIDENCE = 10
 # A word has some twenty n-grams, so these tasks take less text at a time than others.
 SLICE_BYTES = 512 * 1024
+# Texts are copies if the min-hashes of their shingles agree in a whole band. Equal texts always do,
+# those with a Jaccard similarity of 0.8 in 99.8% of cases, and those with 0.2 in 0.1%.
+SHINGLE_WORDS = 5
+BANDS = 20
+HASHES_PER_BAND = 6
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 5000,
-    vocabulary_size: int = 4096,
     seed: int = 0,
 ) -> SubwordModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Training takes the whole texts of at most ``rows_per_class`` documents per class, drawn by a
-    hash of their id and weighted back to the classes' true shares. Executors choose the
-    ``vocabulary_size`` most telling n-grams and build the bags; only these reach the optimiser.
+    Exact and near copies with the same label are one example, or the ordinary words of a much
+    copied text would pass for insults. Training takes the whole texts of at most ``rows_per_class``
+    examples per class, drawn by a hash of their id and weighted back to the classes' shares of all
+    examples. Executors find the telling n-grams, however many, and build the optimiser's bags.
 
     Null ids and labels are ignored. An id that is labelled both ways is toxic, and one with
     several texts is trained on the greatest. Without toxic examples the model accepts everything.
@@ -41,8 +57,8 @@ def train_toxicity(
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
+    known = _without_copies(docs, known)
     class_sizes = dict(known.groupBy("toxic").count().collect())
     if 1 not in class_sizes:
         return SubwordModel.accepting_all()
@@ -54,7 +70,7 @@ def train_toxicity(
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     sample = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = materialize_table(spread(sample))
-    buckets = _telling_buckets(sample, vocabulary_size)
+    buckets = _telling_buckets(sample)
     bags, classes = _collect_bags(sample, buckets)
     weights = np.array([class_sizes[label] for label in classes]) / np.bincount(classes)[classes]
     return train(buckets, bags, classes, weights, seed=seed)
@@ -79,8 +95,41 @@ def _scorer(model: SubwordModel):
     return text_function(lambda texts: pa.array(model.probabilities(texts)), "double", SLICE_BYTES)
 
 
-def _telling_buckets(sample: DataFrame, size: int) -> np.ndarray:
-    """The n-gram buckets most surely tied to toxic texts. A word counts once per text."""
+def _without_copies(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``known`` documents that have no exact or near copy with their label and a smaller id."""
+
+    def sign(part: pa.RecordBatch) -> pa.RecordBatch:
+        rows = part.select(["doc_id", "toxic"]).take(np.tile(np.arange(len(part)), BANDS))
+        return rows.append_column("band", pa.array(_band_hashes(part["text"]).ravel()))
+
+    texts = docs.select("doc_id", "text").dropna(subset="doc_id")
+    labelled = one_row_per_id(keyed_join(texts, known, ["doc_id"]))
+    schema = f"{labelled.select('doc_id', 'toxic').schema.toDDL()}, band long"
+    bands = map_slices(labelled, sign, schema, size=SLICE_BYTES)
+    firsts = bands.groupBy("toxic", "band").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id", "toxic").count().where(F.col("count") == BANDS)
+    return materialize_table(originals.drop("count"))
+
+
+def _band_hashes(texts: pa.Array) -> np.ndarray:
+    """A hash for each band (row) and text (column). Texts without words are all alike."""
+    words = split_words(pc.utf8_lower(texts))
+    lengths = np.diff(words.offsets)
+    filled = lengths > 0
+    sizes = np.maximum(lengths[filled] - SHINGLE_WORDS + 1, 1)
+    windows = window_hashes(words.hashes(), words.offsets, SHINGLE_WORDS)
+    shingles = windows[segment_heads(words.offsets[:-1][filled], sizes)]
+    starts = offsets_of(sizes)[:-1]
+    factors = scramble(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
+    bands = np.repeat(factors[:BANDS, None], len(texts), axis=1)
+    for band, own_factors in zip(bands, factors.reshape(BANDS, -1)):
+        for factor in own_factors:
+            band[filled] = scramble(band[filled] + np.minimum.reduceat(shingles * factor, starts))
+    return bands.view(np.int64)
+
+
+def _telling_buckets(sample: DataFrame) -> np.ndarray:
+    """All n-gram buckets that are surely tied to toxic texts. A word counts once per text."""
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         found = subwords(part["text"])
@@ -103,8 +152,7 @@ def _telling_buckets(sample: DataFrame, size: int) -> np.ndarray:
     telling = counts.where(
         (rates["toxic"] > MIN_LIFT * rates["clean"]) & (evidence >= MIN_EVIDENCE)
     )
-    best = telling.orderBy(evidence.desc(), "bucket").limit(size)
-    return np.sort(best.toArrow()["bucket"].to_numpy())
+    return np.sort(telling.select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _collect_bags(sample: DataFrame, buckets: np.ndarray) -> tuple[Bags, np.ndarray]:

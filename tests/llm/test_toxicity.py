@@ -1,12 +1,13 @@
 """The toxicity model on held-out texts. The insults are made up for the test."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.corpus import prose
+from tests.llm.corpus import edited, prose
 from tests.support import records, tuples
 
 INSULTS = ["blorpwit", "zwergling", "krätzkopf"]
@@ -19,6 +20,10 @@ def text_with(rng: random.Random, insults: list[str]) -> str:
     return " ".join(words)
 
 
+def rare_words(rng: random.Random, count: int) -> list[str]:
+    return ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def training(corpus, table):
     rng = random.Random(0)
@@ -42,6 +47,29 @@ def test_unseen_texts_and_misspellings_are_told_apart(corpus, model):
     assert found == [(i, i % 2) for i in range(120)]
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_copies_of_a_long_toxic_text_do_not_hide_the_insults(corpus, table, training, edits):
+    rng = random.Random(3)
+    words = prose(rng, 500) + rare_words(rng, 500) + INSULTS[:1] * 20
+    copies = [(i, " ".join(edited(rng, words, edits))) for i in range(1000, 2000)]
+    docs = training[0].union(corpus(copies))
+    labels = training[1].union(table([(i, 1) for i, _ in copies], LABELS))
+    held_out = [(i, text_with(rng, [INSULTS[i % 3]] * 3 * (i % 2))) for i in range(120)]
+    scored = score_toxicity(corpus(held_out), train_toxicity(docs, labels, rows_per_class=150))
+    assert tuples(scored, "doc_id", "predicted") == [(i, i % 2) for i in range(120)]
+
+
+def test_every_one_of_very_many_insults_is_learnt(corpus, table):
+    rng = random.Random(4)
+    insults = rare_words(rng, 200)
+    rows = [(i, " ".join(prose(rng, 20) + [insults[i // 2 % 200]] * (i % 2))) for i in range(6400)]
+    labels = table([(i, i % 2) for i in range(6000)], LABELS)
+    model = train_toxicity(corpus(rows), labels)
+    assert len(model.buckets) > 4096
+    scored = score_toxicity(corpus(rows[6000:]), model)
+    assert tuples(scored, "doc_id", "predicted") == [(i, i % 2) for i in range(6000, 6400)]
+
+
 def test_the_end_of_a_very_long_text_counts(corpus, model):
     clean = " ".join(prose(random.Random(2), 500_000))
     docs = corpus([(1, clean), (2, clean + " blorpwit" * 20_000)])
