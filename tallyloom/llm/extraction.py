@@ -6,6 +6,7 @@ most text that is neither link nor template, so it is found even on a page full
 
 import re
 from collections.abc import Iterator
+from copy import copy
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -13,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.markup import MAX_LINK_SHARE, PROSE, TEXT, Element, parse
+from tallyloom.llm.markup import LAYOUT, MAX_LINK_SHARE, PROSE, TEXT, Element, parse
 from tallyloom.llm.texts import map_slices
-from tallyloom.llm.wrappers import Wrapper, host_of, learn_wrappers
+from tallyloom.llm.wrappers import Wrapper, catch_all, host_of, is_catch_all, learn_wrappers
 from tallyloom.operators.joins import lookup_join
 
 # Text on every page of a site counts for this little; it may still be an article's copies.
@@ -29,6 +30,8 @@ ARTICLE_BONUS = 3
 # An element marked as furniture is a frame if it holds the headline and most of the site's text.
 MIN_FRAME_CHARS = 200
 
+# Elements with these tags play too many roles to be judged by their tag's catch-all.
+_CONTAINERS = LAYOUT | {"ul", "ol"}
 # Words in a class or id that name a part of the article.
 _CONTENT_NAME = re.compile(
     "abstract|body|caption|code|content|intro|lead|para|quote|summary|text|title"
@@ -78,6 +81,9 @@ class Template:
             if label.partition(".")[0] in PROSE or (label in self.repeated and not child.children)
         }
         self.holds_headline = any(label.startswith("h1") for label in self.children)
+        self.has_catch_all = any(
+            is_catch_all(label) or child.has_catch_all for label, child in self.children.items()
+        )
         fixed = sum(wrapper.fixed.values()) * wrapper.pages if wrapper.pages > 1 else 0
         self.fixed_chars = fixed + sum(child.fixed_chars for child in self.children.values())
         self.chars = wrapper.chars + sum(child.chars for child in self.children.values())
@@ -86,9 +92,32 @@ class Template:
         self.prose = wrapper.chars - wrapper.link_chars - (1 - FIXED_WEIGHT) * fixed
         self.prose += sum(child.prose for child in self.paragraphs.values())
 
+    def with_containers_of(self, page: "Template") -> "Template":
+        """A copy with the same sums that has a part for each container of one page.
+
+        A catch-all cannot tell an article's box from the sidebar next to it; the page itself can.
+        """
+        whole = copy(self)
+        whole.children, whole.paragraphs = dict(self.children), dict(self.paragraphs)
+        for label, part in page.children.items():
+            if label in self.children:
+                whole.children[label] = self.children[label].with_containers_of(part)
+            elif label.partition(".")[0] in _CONTAINERS:
+                whole.children[label] = part
+                if label in page.paragraphs:
+                    whole.paragraphs[label] = part
+        return whole
+
+    def label_of(self, element: Element) -> str:
+        """A child's label if it has a part of its own, and otherwise that of its catch-all."""
+        if element.label in self.children:
+            return element.label
+        is_box = any(child.label != TEXT for child in element.children)
+        return catch_all(element.tag, is_box, bool(element.furniture))
+
     def of_child(self, element: Element) -> "Template":
-        """The part that a child matches, or the child's own if the wrapper lacks one."""
-        return self.children.get(element.label) or Template(Wrapper.of(element))
+        """The part or catch-all that a child matches, or its own if the wrapper lacks both."""
+        return self.children.get(self.label_of(element)) or Template(Wrapper.of(element))
 
     def is_menu(self) -> bool:
         """Whether its text is mostly links."""
@@ -124,6 +153,8 @@ class Match(NamedTuple):
 
 def main_text(page: Element, template: Template) -> str:
     """The article's blocks in page order, one per line."""
+    if template.has_catch_all:
+        template = template.with_containers_of(Template(Wrapper.of(page)))
     root = Match(page, template)
     boxes = list(_boxes(root, template.plain_chars_per_page))
     best = max((box for box in boxes if box.element.tag != "h1"), key=_score)
@@ -150,6 +181,8 @@ def _score(box: Match) -> float:
     element, template, parent = box
     near_headline = bool(parent and (element.has_headline or parent.template.holds_headline))
     furniture = {child.element.label for child in box.children() if child.element.furniture}
+    if template.has_catch_all:
+        furniture.update(label for label, p in template.paragraphs.items() if p.wrapper.furniture)
     excluded = sum(
         template.paragraphs[label].prose for label in furniture & template.paragraphs.keys()
     )

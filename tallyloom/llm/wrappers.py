@@ -22,7 +22,7 @@ from tallyloom.llm.markup import TEXT, Element, parse
 from tallyloom.llm.texts import map_slices, text_slices
 from tallyloom.runtime import materialize_table
 
-# A level keeps this many labels, the commonest. A page supplies the others when it is matched.
+# A level tells this many labels apart, the commonest. The others are counted in catch-all branches.
 MAX_BRANCHES = 200
 # The most partial wrappers of one host that meet in the last step.
 MERGE_FAN_IN = 64
@@ -43,13 +43,14 @@ class Wrapper:
     """The expression for one element's children, and what its text slot held.
 
     ``fixed`` maps the digests of the texts that it had on every one of its ``pages`` to their
-    length outside links.
+    length outside links. ``furniture`` is whether every occurrence was marked as no content.
     """
 
     pages: int = 1
     occurrences: int = 0
     chars: int = 0
     link_chars: int = 0
+    furniture: bool = True
     fixed: dict[str, int] = field(default_factory=dict)
     groups: list[Group] = field(default_factory=list)
     children: dict[str, "Wrapper"] = field(default_factory=dict)
@@ -65,6 +66,7 @@ class Wrapper:
         groups = fold([child.label for child in element.children])
         self.groups = align(self.groups, groups) if self.occurrences else groups
         self.occurrences += 1
+        self.furniture &= bool(element.furniture)
         for child in element.children:
             if child.label == TEXT:
                 self.chars += len(child.text)
@@ -74,7 +76,7 @@ class Wrapper:
                 if child.label not in self.children:
                     self.children[child.label] = Wrapper()
                 self.children[child.label]._add_occurrence(child)
-        self._forget_rare_branches()
+        self._pool_rare_branches()
 
     def absorb(self, other: "Wrapper") -> "Wrapper":
         """Generalise this wrapper so that it also matches the pages of another."""
@@ -82,21 +84,38 @@ class Wrapper:
         self.occurrences += other.occurrences
         self.chars += other.chars
         self.link_chars += other.link_chars
+        self.furniture &= other.furniture
         self.fixed = {key: size for key, size in self.fixed.items() if key in other.fixed}
         self.groups = align(self.groups, other.groups)
         for label, child in other.children.items():
             known = self.children.get(label)
             self.children[label] = known.absorb(child) if known else child
-        self._forget_rare_branches()
+        self._pool_rare_branches()
         return self
 
-    def _forget_rare_branches(self) -> None:
+    def _pool_rare_branches(self) -> None:
+        """Merge the rarest labels into catch-all branches, so that all text stays counted."""
         if len(self.children) <= 2 * MAX_BRANCHES:
             return
         ranked = sorted(self.children, key=lambda label: (-self.children[label].pages, label))
-        rare = set(ranked[MAX_BRANCHES:])
-        self.children = {label: self.children[label] for label in ranked[:MAX_BRANCHES]}
-        self.groups = [g._replace(labels=g.labels - rare) for g in self.groups if g.labels - rare]
+        pools = {}
+        for label in ranked[MAX_BRANCHES:]:
+            if not is_catch_all(label):
+                rare = self.children.pop(label)
+                pool = catch_all(label.partition(".")[0], bool(rare.children), rare.furniture)
+                known = self.children.get(pool)
+                self.children[pool] = known.absorb(rare) if known else rare
+                pools[label] = pool
+        for pool in set(pools.values()):
+            self.children[pool]._limit_pages(self.pages)
+        self.groups = _relabel(self.groups, pools)
+
+    def _limit_pages(self, pages: int) -> None:
+        """Pooled labels may share pages, but a branch is on no more of them than its parent."""
+        if self.pages > pages:
+            self.pages = pages
+            for child in self.children.values():
+                child._limit_pages(pages)
 
     def expression(self) -> str:
         """The regular expression, for people to read."""
@@ -137,6 +156,31 @@ def digest(text: str) -> str:
     return xxhash.xxh3_64_hexdigest(text.encode())
 
 
+def catch_all(tag: str, is_box: bool, is_furniture: bool) -> str:
+    """The label for a tag's rare labels. Paragraphs, boxes and furniture are scored apart."""
+    return f"{tag}.<other {'furniture ' * is_furniture}{'box' if is_box else 'text'}>"
+
+
+def is_catch_all(label: str) -> bool:
+    """Whether :func:`catch_all` made a label; one from a page holds no space."""
+    return ".<other " in label
+
+
+def _relabel(groups: list[Group], names: dict[str, str]) -> list[Group]:
+    """Rename labels. Groups from a label's first to its last use become one that repeats."""
+    renamed = [{names.get(label, label) for label in group.labels} for group in groups]
+    last_use = {label: position for position, labels in enumerate(renamed) for label in labels}
+    merged, start, end = [], 0, 0
+    for position, labels in enumerate(renamed):
+        end = max(end, *(last_use[label] for label in labels))
+        if position == end:
+            optional = all(group.optional for group in groups[start : end + 1])
+            repeated = end > start or groups[start].repeated
+            merged.append(Group(frozenset().union(*renamed[start : end + 1]), optional, repeated))
+            start = end + 1
+    return merged
+
+
 def fold(labels: Sequence[str]) -> list[Group]:
     """One sequence as an expression. From a label's first to its last use, a group repeats."""
     last_use = {label: position for position, label in enumerate(labels)}

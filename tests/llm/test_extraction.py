@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from functools import reduce
 
 import pytest
@@ -72,6 +73,23 @@ def site_pages(name: str, count: int) -> list[tuple[str, str]]:
     return pages
 
 
+def with_ids(pages: list[tuple[str, str]], openings: str) -> list[tuple[str, str]]:
+    """The same pages with a made-up id as the only attribute of each matching opening tag."""
+    rng = random.Random(0)
+
+    def named(opening: re.Match) -> str:
+        tag = opening[0].strip("<>").split()[0]
+        return f'<{tag} id="{"".join(rng.choices(string.ascii_lowercase, k=12))}">'
+
+    return [(re.sub(openings, named, html), text) for html, text in pages]
+
+
+def wrong_pages(pages: list[tuple[str, str]]) -> list[int]:
+    parsed = [parse(html) for html, _ in pages]
+    template = Template(reduce(Wrapper.absorb, map(Wrapper.of, parsed)))
+    return [i for i, page in enumerate(parsed) if main_text(page, template) != pages[i][1]]
+
+
 def on_its_own(html: str | None) -> str:
     page = parse(html)
     return main_text(page, Template(Wrapper.from_json(Wrapper.of(page).to_json())))
@@ -134,6 +152,39 @@ def test_a_wrapper_stays_small_and_pages_beyond_it_keep_their_text():
     assert [main_text(page, template) for page in pages] == [f"text {i}" for i in range(1000)]
 
 
+def test_a_large_site_with_an_id_on_every_paragraph_keeps_its_articles(table):
+    pages = with_ids(site_pages("opaque", 3000), "(?<!</b>)<p>")
+    rows = [(i, f"https://large.example.org/{i}", html) for i, (html, _) in enumerate(pages)]
+    found = extract_main_text(table(rows, "page_id long, url string, html string").repartition(5))
+    assert sum(text == pages[i][1] for i, text in tuples(found, "page_id", "text")) == len(pages)
+
+
+def test_rare_labels_stay_counted_within_a_page_and_across_pages():
+    sizes = [1000, *[3] * 500]
+    pages = with_ids([('<p>abc <a href="/">de</a>' * size, "") for size in sizes], "<p>")
+    wrapper = reduce(Wrapper.absorb, (Wrapper.of(parse(html)) for html, _ in pages))
+    template, branches = Template(wrapper), wrapper.children.values()
+    assert (template.chars, template.link_chars) == (6 * sum(sizes), 2 * sum(sizes))
+    assert sum(branch.occurrences for branch in branches) == sum(sizes)
+    assert max(branch.pages for branch in branches) <= len(sizes)
+    assert sorted(label for g in wrapper.groups for label in g.labels) == sorted(wrapper.children)
+    assert len(branches) <= 2 * MAX_BRANCHES
+
+
+def test_boxes_with_rare_labels_come_out_as_if_none_were_pooled(monkeypatch):
+    pages = [parse(html) for html, _ in with_ids(site_pages("opaque", 600), '<div class="k[45]">')]
+    pooled = Template(reduce(Wrapper.absorb, map(Wrapper.of, pages)))
+    monkeypatch.setattr("tallyloom.llm.wrappers.MAX_BRANCHES", 2 * len(pages))
+    whole = Template(reduce(Wrapper.absorb, map(Wrapper.of, pages)))
+    assert all(main_text(page, pooled) == main_text(page, whole) for page in pages)
+
+
+def test_marked_comments_with_rare_labels_do_not_outweigh_the_article():
+    page = '<div class="a"><p class="b">Story {0}</div><div class="c"><p>Long, long reply {0}</div>'
+    pages = with_ids([(page.format(i), f"Story {i}") for i in range(600)], "<p>")
+    assert not wrong_pages([(html.replace('id="', 'id="reply-'), text) for html, text in pages])
+
+
 def test_odd_rows_and_copies_keep_their_text(table):
     copies = [(4, "http://copies.example.org/", "<article><p>Same story.</p></article>")] * 6
     rows = [
