@@ -84,7 +84,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
-    return secret_scan.find_secrets(load_table(spark, folder, "documents")).select(
+    docs = load_table(spark, folder, "documents")
+    return secret_scan.find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *map(count, secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

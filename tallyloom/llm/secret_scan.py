@@ -60,13 +60,14 @@ def discovery_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.05) -> di
     return dict(graded.where("passes").groupBy("family").agg(F.min("grade")).collect())
 
 
-def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
+def secret_spans(text: Column, cutoffs: Mapping[str, int], whole_matches: bool = False) -> Column:
     """The ``kind``, ``start`` and ``end`` of a text's secrets, by start and then as in ``KINDS``.
 
     Each pattern is searched on its own, so spans of different kinds may overlap. A random string
     is reported unless it lies wholly inside a pattern's span. A null text has no secrets.
+    An assignment's span is its value, or with ``whole_matches`` all from its name on.
     """
-    found = [_pattern_spans(text, pattern) for pattern in PATTERNS.values()]
+    found = [_pattern_spans(text, pattern, whole_matches) for pattern in PATTERNS.values()]
     if cutoffs:
         found.append(_random_spans(text, cutoffs))
     ordered = F.sort_array(F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found))))
@@ -79,10 +80,12 @@ def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
     return let(ordered, lambda s: F.array_compact(F.zip_with(s, reach_before(s), publish)))
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False
+) -> DataFrame:
     """Add each row's :func:`secret_spans` as ``secrets``, replacing a column of that name."""
     cutoffs = discovery_cutoffs(docs, false_discovery_rate)
-    return docs.withColumn("secrets", secret_spans(F.col("text"), cutoffs))
+    return docs.withColumn("secrets", secret_spans(F.col("text"), cutoffs, whole_matches))
 
 
 def redact_secrets(
@@ -105,9 +108,9 @@ def _evidence(token: Column) -> Column:
     return let(infer_encoding(token), grade)
 
 
-def _pattern_spans(text: Column, pattern: Pattern) -> Column:
-    matches = match_spans(text, pattern.regex, pattern.group)
-    return F.filter(matches, lambda span: span["end"] - span["start"] >= pattern.min_length)
+def _pattern_spans(text: Column, pattern: Pattern, whole: bool) -> Column:
+    matches = match_spans(text, pattern.regex, pattern.group, whole)
+    return F.filter(matches, lambda span: F.length(span["value"]) >= pattern.min_length)
 
 
 def _random_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:

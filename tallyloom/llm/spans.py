@@ -17,23 +17,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def match_spans(text: Column, pattern: str, tail_group: int = 0) -> Column:
+def match_spans(text: Column, pattern: str, tail_group: int = 0, whole: bool = False) -> Column:
     """``start``, ``end`` and ``value`` of the leftmost non-overlapping matches, none being empty.
 
-    With ``tail_group``, they describe that group, which has to end where the match does.
+    With ``tail_group``, they describe that group, which has to end where the match does. With
+    ``whole`` as well, only ``value`` does, and the span stays that of the match.
     """
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = _running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
         values = F.regexp_extract_all(text, F.lit(pattern), tail_group) if tail_group else matches
-        spans = F.zip_with(values, ends, describe)
+        starts = F.zip_with(ends, matches if whole else values, lambda end, s: end - F.length(s))
+        spans = F.zip_with(starts, ends, describe)
+        spans = F.zip_with(spans, values, lambda span, value: span.withField("value", value))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    def describe(value: Column, end: Column) -> Column:
-        return F.struct(
-            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
-        )
+    def describe(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
