@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from tallyloom.functions.columns import ColumnOrName
 from tallyloom.functions.hexagons import col_of, euclidean, neighbours, node_at, row_of, tile_of
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import lookup_join, shuffle_join
 from tallyloom.operators.ordering import top_k
 from tallyloom.runtime import materialize_table
 
@@ -35,7 +35,7 @@ def hex_grid_edges(cells: DataFrame, side_bits: int = BLOCK_SIDE_BITS) -> DataFr
     )
     dst = node_at(F.col("row").try_cast("int"), F.col("col").try_cast("int")).alias("dst")
     entered = cells.select("graph", F.col("node").alias("dst"), "weight")
-    edges = around.select("graph", "src", dst).join(entered, ["graph", "dst"])
+    edges = shuffle_join(around.select("graph", "src", dst), entered, ["graph", "dst"])
     return edges.withColumns(
         {"block": tile_of("src", side_bits), "dst_block": tile_of("dst", side_bits)}
     )

@@ -11,7 +11,7 @@ from tallyloom.operators import paths
 from tallyloom.operators.grids import greedy_tour, nearest_target
 from tallyloom.operators.joins import cogroup
 from tallyloom.plans.mazes import routes, sql
-from tests.support import assert_same_rows, records, run_sql, tuples, write_table
+from tests.support import assert_same_rows, executed_plan, records, run_sql, tuples, write_table
 
 SCHEMA = "maze_id long, grid_row int, grid_col int, kind string"
 KINDS = {"empty": 50, "obstacle": 15, "trap2": 15, "reward1": 15, "treasure": 5}
@@ -121,3 +121,17 @@ def test_a_busy_block_is_searched_in_several_lanes(table, monkeypatch):
     found = tuples(paths.shortest_routes(edges, sources), "search", "cost")
     assert found == [(search, 9 - search % 9) for search in range(300)]
     assert lanes == [5]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        routes.maze_hex_edges,
+    ],
+)
+def test_cells_are_not_broadcast_for_being_small_on_disk(spark, tmp_path, stored_plans, job):
+    rows = [(1, 0, 0, "entry"), (1, 0, 1, "empty"), (1, 0, 2, "treasure")]
+    result = job(spark, write_table(tmp_path, "maze_cells", rows, SCHEMA))
+    lines = "".join([*stored_plans, executed_plan(result)]).splitlines()
+    # Lookups that were measured first are told by their null-safe keys.
+    assert not [line for line in lines if "BroadcastHashJoin" in line and "isnull(" not in line]
