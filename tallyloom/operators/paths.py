@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.columns import ordered_list
-from tallyloom.operators.joins import cogroup
+from tallyloom.operators.joins import cogroup, shuffle_join
 from tallyloom.runtime import RollingTable, arrow_table, materialize_table
 
 SEARCH = ["graph", "search"]
@@ -58,13 +58,13 @@ def shortest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
     arrived = labels.dropna(subset="arrival")
     cursors, walks = arrived.select(*_KEYS), []
     while not walks or not cursors.isEmpty():
-        at_cursor = labels.drop("target").join(cursors, PIECE)
+        at_cursor = shuffle_join(labels.drop("target"), cursors, PIECE)
         walked = materialize_table(at_cursor.mapInArrow(_walk_back, from_arrow_schema(_WALKS)))
         walks.append(walked.withColumn("order", F.lit(-len(walks))))
         cursors = walked.dropna(subset="target").drop("nodes")
     route = F.flatten(ordered_list("nodes", "order"))
     routes = reduce(DataFrame.unionByName, walks).groupBy(SEARCH).agg(route.alias("route"))
-    return arrived.select(*SEARCH, F.col("arrival").alias("cost")).join(routes, SEARCH)
+    return shuffle_join(arrived.select(*SEARCH, F.col("arrival").alias("cost")), routes, SEARCH)
 
 
 def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -82,9 +82,10 @@ def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if waiting.isEmpty():
             return reduce(DataFrame.unionByName, finished, settled)
         unfinished = waiting.select(SEARCH).distinct()
-        finished.append(materialize_table(settled.join(unfinished, SEARCH, "left_anti")))
-        resting = [settled.join(unfinished, SEARCH, "left_semi").join(waiting, PIECE, "left_anti")]
-        active = state.join(waiting, PIECE)
+        finished.append(materialize_table(shuffle_join(settled, unfinished, SEARCH, "left_anti")))
+        ongoing = shuffle_join(settled, unfinished, SEARCH, "left_semi")
+        resting = [shuffle_join(ongoing, waiting, PIECE, "left_anti")]
+        active = shuffle_join(state, waiting, PIECE)
 
 
 def _in_lanes(active: DataFrame, edges: DataFrame, waiting: DataFrame) -> PandasCogroupedOps:
@@ -93,8 +94,8 @@ def _in_lanes(active: DataFrame, edges: DataFrame, waiting: DataFrame) -> Pandas
     own_lane = F.pmod(F.xxhash64("search"), F.col("lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     return cogroup(
-        active.join(lanes, BLOCK).withColumn("lane", own_lane),
-        edges.join(lanes, BLOCK).withColumn("lane", every_lane),
+        shuffle_join(active, lanes, BLOCK).withColumn("lane", own_lane),
+        shuffle_join(edges, lanes, BLOCK).withColumn("lane", every_lane),
         [*BLOCK, "lane"],
     )
 
@@ -114,7 +115,7 @@ def _first_offers(sources: DataFrame) -> DataFrame:
 def _waiting_pieces(state: DataFrame) -> DataFrame:
     """Where a search has an offer below its ``bound``, the cost of its target so far."""
     bounds = state.groupBy(SEARCH).agg(F.coalesce(F.min("arrival"), F.lit(math.inf)).alias("bound"))
-    offers = state.join(bounds, SEARCH).where(F.col("frontier") < F.col("bound"))
+    offers = shuffle_join(state, bounds, SEARCH).where(F.col("frontier") < F.col("bound"))
     return offers.select(*PIECE, "bound").distinct()
 
 

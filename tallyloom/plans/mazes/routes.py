@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.hexagons import METRICS, col_of, node_at, row_of, tile_of
 from tallyloom.functions.numeric import map_values
 from tallyloom.operators.grids import BLOCK_SIDE_BITS, greedy_tour, hex_grid_edges, nearest_target
+from tallyloom.operators.joins import shuffle_join
 from tallyloom.operators.paths import shortest_paths, shortest_routes
 from tallyloom.operators.relational import union_results
 from tallyloom.runtime import in_parallel, materialize_table
@@ -69,7 +70,7 @@ def maze_cost_map(spark: SparkSession, folder: str, side_bits: int = BLOCK_SIDE_
     """The least cost from any entry to every reachable cell, and the cell before it on the way."""
     cells = open_cells(spark, folder)
     edges = materialize_table(hex_grid_edges(cells, side_bits))
-    reached = _flood(edges, _of_kind(cells, ENTRY), side_bits).join(cells, CELL)
+    reached = shuffle_join(_flood(edges, _of_kind(cells, ENTRY), side_bits), cells, CELL)
     return reached.select(
         _maze_id(), *_position("node", "grid"), "kind", "cost", *_position("previous", "prev")
     )

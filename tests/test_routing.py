@@ -127,6 +127,7 @@ def test_a_busy_block_is_searched_in_several_lanes(table, monkeypatch):
     "job",
     [
         routes.maze_hex_edges,
+        routes.maze_cost_map,
     ],
 )
 def test_cells_are_not_broadcast_for_being_small_on_disk(spark, tmp_path, stored_plans, job):
