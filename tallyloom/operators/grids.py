@@ -135,7 +135,7 @@ def greedy_tour(starts: DataFrame, stops: DataFrame, batch: int = TOUR_BATCH) ->
             return reduce(DataFrame.unionByName, tours)
         visited = legs.select("graph", F.col("target").alias("node"))
         left = lookup_join(stops, walkers, ["graph"], "left_semi")
-        stops = materialize_table(left.join(visited, ["graph", "node"], "left_anti"))
+        stops = materialize_table(shuffle_join(left, visited, ["graph", "node"], "left_anti"))
 
 
 def _walk_nearby(walkers: DataFrame, stops: DataFrame, batch: int) -> DataFrame:

@@ -100,7 +100,7 @@ def maze_treasure_routes(
     edges = materialize_table(hex_grid_edges(cells, side_bits))
     entries = _of_kind(cells, ENTRY).groupBy("graph").agg(F.min("node").alias("node"))
     reached = _flood(edges, entries, side_bits).select(*CELL, F.lit(True).alias("reachable"))
-    treasures = _of_kind(cells, TREASURE).join(reached, CELL, "left").fillna(False)
+    treasures = shuffle_join(_of_kind(cells, TREASURE), reached, CELL, "left").fillna(False)
     legs = greedy_tour(entries, treasures).select(
         *CELL,
         "target",

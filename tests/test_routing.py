@@ -128,6 +128,7 @@ def test_a_busy_block_is_searched_in_several_lanes(table, monkeypatch):
     [
         routes.maze_hex_edges,
         routes.maze_cost_map,
+        routes.maze_treasure_routes,
     ],
 )
 def test_cells_are_not_broadcast_for_being_small_on_disk(spark, tmp_path, stored_plans, job):
