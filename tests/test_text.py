@@ -209,3 +209,11 @@ def test_a_rise_in_the_oldest_months_shapes_the_forecast(table):
     rows = [("t", month, 10 * min(n, 11), 0.5) for n, month in enumerate(months)]
     trends = table(rows, "topic string, month_start date, volume long, share double")
     assert tuples(topics.trend_forecast(trends, ["topic"], 1), "is_growing") == [(True,)]
+
+
+def test_term_weights_take_more_tasks_as_the_tokens_grow(corpus, stop_words, monkeypatch):
+    monkeypatch.setattr(text, "TOKENS_PER_TASK", 100)
+    df = corpus(*["cat dog pet tea cup"] * 400)
+    weights = text.tfidf(df, ["id"], "terms", text.fit_tfidf(df, "terms", stop_words))
+    per_task = np.bincount([task for (task,) in weights.select(F.spark_partition_id()).collect()])
+    assert sum(per_task) == 2000 and max(per_task) <= 200
