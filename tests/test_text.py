@@ -217,3 +217,12 @@ def test_term_weights_take_more_tasks_as_the_tokens_grow(corpus, stop_words, mon
     weights = text.tfidf(df, ["id"], "terms", text.fit_tfidf(df, "terms", stop_words))
     per_task = np.bincount([task for (task,) in weights.select(F.spark_partition_id()).collect()])
     assert sum(per_task) == 2000 and max(per_task) <= 200
+
+
+def test_sparse_vectors_take_more_tasks_as_the_entries_grow(spark, monkeypatch):
+    monkeypatch.setattr(text, "TOKENS_PER_TASK", 100)
+    entries = spark.range(2000).selectExpr("id div 5 as id", "int(id % 5) as term_index", "1 as n")
+    vectors = text.with_sparse_features(spark.range(400), entries, "id", "n", 5)
+    rows = vectors.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.features.toArray().tolist() for row in rows] == [[1] * 5] * 400
+    assert np.bincount([row.task for row in rows]).max() <= 40
