@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import finite
 from tallyloom.functions.vectors import from_matrix, to_matrix
-from tallyloom.operators.boosting import BINS, split_thresholds
+from tallyloom.operators.binning import BINS, split_thresholds
 from tallyloom.operators.classifiers import Boosting
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.splits import DEFAULT_SEED
