@@ -61,9 +61,9 @@ def run_measurement_models(
     raw = materialize_table(csv_scan_named(spark, measurements_csv, schema, multiline=multiline))
     sources = {role: F.col(fields[list(columns).index(name)]) for role, name in roles.items()}
     types = {"id": _id_type(raw, sources["id"]), "label": "string"}
-    rows = raw.withColumns(
-        {r: text.try_cast(types.get(r, "double")) for r, text in sources.items()}
-    )
+    # The models scan the rows many times, so the numbers are parsed only once.
+    typed = {role: text.try_cast(types.get(role, "double")) for role, text in sources.items()}
+    rows = materialize_table(raw.withColumns(typed))
 
     def score(model: str) -> DataFrame:
         return materialize_table(MODELS[model][0](rows, features=axes))
