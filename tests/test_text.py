@@ -12,6 +12,7 @@ from tallyloom.functions.text import terms
 from tallyloom.operators import text, topics
 from tallyloom.operators.embeddings import TransformerEncoder, WordVectorEncoder
 from tallyloom.operators.sentiment import sentiment_score
+from tallyloom.runtime import BROADCAST_SETTING
 from tests.support import records, tuples
 
 THEMES = [["cat", "dog", "pet"], ["tea", "cup", "hot"], ["sun", "sky", "sea"]]
@@ -226,3 +227,15 @@ def test_sparse_vectors_take_more_tasks_as_the_entries_grow(spark, monkeypatch):
     rows = vectors.withColumn("task", F.spark_partition_id()).collect()
     assert [row.features.toArray().tolist() for row in rows] == [[1] * 5] * 400
     assert np.bincount([row.task for row in rows]).max() <= 40
+
+
+def test_tasks_stay_bounded_when_the_vocabulary_is_too_large_to_broadcast(
+    corpus, stop_words, configure, monkeypatch
+):
+    configure(BROADCAST_SETTING, "0")
+    monkeypatch.setattr(text, "TOKENS_PER_TASK", 100)
+    df = corpus(*["cat dog pet tea cup"] * 400)
+    weights = text.tfidf(df, ["id"], "terms", text.fit_tfidf(df, "terms", stop_words))
+    rows = weights.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.weight for row in rows] == pytest.approx([5**-0.5] * 2000)
+    assert np.bincount([row.task for row in rows]).max() <= 200
