@@ -1,5 +1,6 @@
-"""Steps with a row per token take more tasks for more text. All comments are made up."""
+"""Steps with a row per token take more tasks for more text. All texts are made up."""
 
+import math
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,6 +9,7 @@ import pytest
 from tallyloom import runtime
 from tallyloom.operators import clustering, text
 from tallyloom.plans.comments import topics
+from tallyloom.plans.reviews.wording import ailment_centroid_similarity
 from tests.support import tuples, write_table
 
 
@@ -37,3 +39,16 @@ def test_sentiment_and_theme_means_run_in_tasks_sized_by_the_text(
     assert re.findall(r"hashpartitioning\(comment_id#\d+, (\d+)\)", scoring) == ["11"]
     (averaging,) = (plan for plan in stored_plans if "AS mean_weight" in plan)
     assert re.findall(r"hashpartitioning\(comment_id#\d+, (\d+)\)", averaging) == ["12", "12"]
+
+
+def test_ailment_means_run_in_tasks_sized_by_tokens_with_any_vocabulary(
+    spark, folder, tmp_path, stored_plans, configure
+):
+    configure(runtime.BROADCAST_SETTING, "200")
+    rows = [(n, *[("a", "cat dog pet"), ("b", "tea cup pet")][n % 2]) for n in range(60)]
+    write_table(tmp_path, "drug_reviews", rows, "review_id long, ailment string, review string")
+    cosines = [row[-1] for row in tuples(ailment_centroid_similarity(spark, folder))]
+    shared = 1 / (1 + 2 * (math.log(61 / 31) + 1) ** 2)
+    assert cosines == pytest.approx([1, shared, shared, 1])
+    (averaging,) = (plan for plan in stored_plans if "AS mean_weight" in plan)
+    assert re.findall(r"hashpartitioning\(review_id#\w+, ailment#\w+, (\d+)\)", averaging) == ["12"]
