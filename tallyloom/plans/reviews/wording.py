@@ -37,12 +37,12 @@ def top_words(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return text.word_frequencies(tokens, "terms", stop_words, by="rating")
 
 
-def _weighted_reviews(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The TF-IDF vocabulary of the cleaned reviews, and their weights with each one's ailment."""
+def _weighted_reviews(spark: SparkSession, folder: str, *cols: str) -> tuple[DataFrame, DataFrame]:
+    """The TF-IDF vocabulary of the cleaned reviews, and their weights with each one's ``cols``."""
     tokens = terms(strip_special("review")).alias("terms")
-    documents = materialize(widen(load_reviews(spark, folder)).select(ID, "ailment", tokens))
+    documents = materialize(widen(load_reviews(spark, folder)).select(ID, *cols, tokens))
     vocabulary = text.fit_tfidf(documents, "terms", load_stop_words(spark, folder))
-    return vocabulary, text.tfidf(documents, [ID, "ailment"], "terms", vocabulary)
+    return vocabulary, text.tfidf(documents, [ID, *cols], "terms", vocabulary)
 
 
 def review_stem_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +74,7 @@ def review_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_tfidf_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 reviews that best match each drug name."""
+    # Laid out by id alone, reviews are scored and shortlisted in the tasks that weigh them.
     vocabulary, documents = _weighted_reviews(spark, folder)
     names = (
         load_reviews(spark, folder).select(F.col("drug_name").alias("query")).dropna().distinct()
@@ -88,6 +89,6 @@ def ailment_centroid_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """How alike the reviews of any two ailments read."""
     ailments = load_reviews(spark, folder).dropna(subset="ailment").groupBy("ailment")
     sizes = materialize(ailments.agg(F.count("*").alias("size")))
-    _, weights = _weighted_reviews(spark, folder)
+    _, weights = _weighted_reviews(spark, folder, "ailment")
     centroids = materialize(text.group_centroids(weights, sizes, "ailment"))
     return text.cosine_pairs(centroids, sizes, "ailment")

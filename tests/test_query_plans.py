@@ -5,7 +5,8 @@ import re
 from tallyloom.plans.cases.series import case_series_prepare
 from tallyloom.plans.comments.corpus import comment_approx_like_quartiles
 from tallyloom.plans.comments.language import comment_sentiment_scores, comment_tfidf
-from tests.support import executed_plan
+from tallyloom.plans.reviews.wording import review_tfidf_search
+from tests.support import executed_plan, tuples, write_table
 
 
 def _shuffles(plan):
@@ -32,3 +33,13 @@ def test_sentiment_and_term_weights_stay_in_the_jvm_behind_one_shuffle(spark, da
         plan = executed_plan(query(spark, data_dir))
         assert _shuffles(plan) == 1
         assert "Python" not in plan
+
+
+def test_a_search_shuffles_only_each_tasks_best_matches(spark, tmp_path):
+    reviews = [(1, "calm", "ache", "calm at last"), (2, "calm", "flu", "no effect")]
+    schema = "review_id long, drug_name string, ailment string, review string"
+    write_table(tmp_path, "drug_reviews", reviews, schema)
+    folder = write_table(tmp_path, "word_list", [("at", True)], "word string, is_stop boolean")
+    found = review_tfidf_search(spark, folder)
+    assert _shuffles(executed_plan(found)) == 2
+    assert tuples(found, "query", "position", "review_id") == [("calm", 1, 1)]
