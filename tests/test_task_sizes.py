@@ -2,12 +2,14 @@
 
 import math
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom import runtime
-from tallyloom.operators import clustering, text
+from tallyloom.operators import clustering, joins, text
 from tallyloom.plans.comments import topics
 from tallyloom.plans.reviews.wording import ailment_centroid_similarity
 from tests.support import tuples, write_table
@@ -52,3 +54,32 @@ def test_ailment_means_run_in_tasks_sized_by_tokens_with_any_vocabulary(
     assert cosines == pytest.approx([1, shared, shared, 1])
     (averaging,) = (plan for plan in stored_plans if "AS mean_weight" in plan)
     assert re.findall(r"hashpartitioning\(review_id#\w+, ailment#\w+, (\d+)\)", averaging) == ["12"]
+
+
+def test_themes_meet_a_large_vocabulary_and_the_scores_in_tasks_sized_by_the_text(
+    spark, folder, stored_plans, monkeypatch, configure
+):
+    configure(runtime.BROADCAST_SETTING, "400")
+    configure("spark.sql.shuffle.partitions", "2")
+    # Plans can only be recorded one at a time.
+    monkeypatch.setattr(runtime, "ThreadPoolExecutor", lambda _: ThreadPoolExecutor(1))
+    found = topics.comment_topic_sentiment(spark, folder)
+    assert found.columns[:4] == ["comment_id", "topic", "sentiment_score", "sentiment"]
+    assert set(tuples(found, "sentiment", "topic_size")) == {("Neutral", 30), ("Positive", 30)}
+    (weighing,) = (plan for plan in stored_plans if "AS weight#" in plan)
+    assert re.findall(r"hashpartitioning\(term#\w+, _salt#\w+, (\d+)\)", weighing) == ["12", "12"]
+    assert not re.search(r"hashpartitioning\(.*_salt#.*ENSURE_REQUIREMENTS", weighing)
+    by_comment = (plan for plan in stored_plans if "Join [comment_id#" in plan)
+    (pairing,) = (plan for plan in by_comment if "sentiment_score" in plan)
+    assert re.findall(r"hashpartitioning\(comment_id#\d+, (\d+)\)", pairing) == ["4", "4"]
+
+
+def test_a_balanced_join_spreads_a_hot_key_over_more_tasks_than_the_session_has(table, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    known = {"the": 0} | {f"w{n}": n for n in range(1, 900)}
+    words = ["the"] * 1000 + [f"w{n}" for n in range(1, 1000)] + [None]
+    rows = table(enumerate(words), "id int, term string")
+    joined = joins.balanced_join(rows, table(known.items(), "term string, index int"), ["term"], 40)
+    found = tuples(joined.withColumn("task", F.spark_partition_id()), "id", "index", "task")
+    assert [row[:2] for row in found] == [(n, known[w]) for n, w in enumerate(words) if w in known]
+    assert max(Counter(task for *_, task in found).values()) <= 250

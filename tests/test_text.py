@@ -239,3 +239,17 @@ def test_tasks_stay_bounded_when_the_vocabulary_is_too_large_to_broadcast(
     rows = weights.withColumn("task", F.spark_partition_id()).collect()
     assert [row.weight for row in rows] == pytest.approx([5**-0.5] * 2000)
     assert np.bincount([row.task for row in rows]).max() <= 200
+
+
+def test_weights_from_a_large_vocabulary_do_not_depend_on_the_number_of_tasks(
+    corpus, stop_words, configure
+):
+    configure(BROADCAST_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    draw = random.Random(0)
+    df = corpus(*(" ".join(f"w{draw.randrange(300)}" for _ in range(30)) for _ in range(100)))
+    vocabulary = text.fit_tfidf(df, "terms", stop_words)
+    first = tuples(text.tfidf(df, ["id"], "terms", vocabulary))
+    configure("spark.sql.shuffle.partitions", "23")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert tuples(text.tfidf(df, ["id"], "terms", vocabulary)) == first
