@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tallyloom import runtime
 from tallyloom.operators import clustering, joins, text
 from tallyloom.plans.comments import topics
 from tallyloom.plans.reviews.wording import ailment_centroid_similarity
-from tests.support import tuples, write_table
+from tests.support import executed_plan, tuples, write_table
 
 
 @pytest.fixture
@@ -83,3 +84,17 @@ def test_a_balanced_join_spreads_a_hot_key_over_more_tasks_than_the_session_has(
     found = tuples(joined.withColumn("task", F.spark_partition_id()), "id", "index", "task")
     assert [row[:2] for row in found] == [(n, known[w]) for n, w in enumerate(words) if w in known]
     assert max(Counter(task for *_, task in found).values()) <= 250
+
+
+@pytest.mark.parametrize("vocabulary", [100, 500])
+def test_cosines_take_more_tasks_as_the_centroids_grow(table, folder, configure, vocabulary):
+    configure("spark.sql.shuffle.partitions", "2")
+    means = np.random.default_rng(0).random((3, vocabulary))
+    cells = [(group, f"w{n}", mean) for (group, n), mean in np.ndenumerate(means)]
+    centroids = table(cells, "name int, term string, mean_weight double")
+    found = text.cosine_pairs(centroids, table([(0,), (1,), (2,), (3,)], "name int"), "name")
+    shuffles = re.findall(r"hashpartitioning\(term#\w+, (\d+)\)", executed_plan(found))
+    assert shuffles == [str(len(cells) // text.TOKENS_PER_TASK)]
+    unit = means / np.linalg.norm(means, axis=1, keepdims=True)
+    expected = np.pad(unit @ unit.T, (0, 1))
+    assert [cosine for *_, cosine in tuples(found)] == pytest.approx(expected.ravel())
